@@ -1,0 +1,76 @@
+"""The building blocks that the reports share."""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from hearsift.functions.arithmetic import exact_sum, mean_of
+from hearsift.functions.dates import week_start
+from hearsift.operators.ranking import first_per_key
+
+# Shorter keywords are left out of word clouds; the lists of complaints ask for one character more.
+MIN_KEYWORD_LENGTH = 3
+MIN_COMPLAINT_KEYWORD_LENGTH = 4
+
+# Products with fewer pairs are too thinly covered to be judged.
+MIN_PRODUCT_REVIEWS = 5
+
+SMOOTHING_WEEKS = 4
+
+
+def pairs(feedback: DataFrame, results: DataFrame) -> DataFrame:
+    """Every result with its feedback and that feedback's `week_start`, which may be null.
+
+    Both sides grow together, so the join is left to Spark: it prunes the texts from the scan and
+    splits the partition of a feedback item that has very many results.
+    """
+    joined = feedback.join(results, "feedback_id")
+    return joined.withColumn("week_start", week_start("feedback_date"))
+
+
+def dated_pairs(feedback: DataFrame, results: DataFrame) -> DataFrame:
+    return pairs(feedback.where("feedback_date IS NOT NULL"), results)
+
+
+def in_weeks_before(feedback: DataFrame, monday: date, weeks: int) -> DataFrame:
+    """The feedback dated in the given number of whole weeks before a Monday."""
+    first, last = monday - timedelta(weeks=weeks), monday - timedelta(days=1)
+    return feedback.where(F.col("feedback_date").between(first, last))
+
+
+def negative(results: DataFrame) -> DataFrame:
+    return results.where("sentiment = 'negative'")
+
+
+def latest_results(results: DataFrame, per: Sequence[str] = ("feedback_id",)) -> DataFrame:
+    """The newest result of each feedback item; of equally new ones, that with the larger id."""
+    return first_per_key(results, per, [F.desc("processed_at"), F.desc("processed_id")])
+
+
+def sentiment_count(sentiment: str) -> Column:
+    """The rows of a group that have a sentiment, named `<sentiment>_count`."""
+    return F.expr(f"count_if(sentiment = '{sentiment}') AS {sentiment}_count")
+
+
+def keyword_occurrences(rows: DataFrame, min_length: int = MIN_KEYWORD_LENGTH) -> DataFrame:
+    """One row per long enough element of extracted_keywords, as `keyword`, exactly as stored."""
+    exploded = rows.withColumn("keyword", F.explode("extracted_keywords"))
+    return exploded.where(F.length("keyword") >= min_length)
+
+
+def commonest(label: str, count: str) -> Column:
+    """The label with the largest positive count in a group; ties go to the first by code point."""
+    return F.expr(f"min(if({count} > 0, struct(-{count}, {label}), NULL)).{label}")
+
+
+def weeks_in_order(*partition: str) -> WindowSpec:
+    """A window over rows that are already one per week. The undated week follows the latest."""
+    return Window.partitionBy(*partition).orderBy(F.asc_nulls_last("week_start"))
+
+
+def smoothed(weekly_value: str, *partition: str) -> Column:
+    """The unweighted mean of a weekly figure over this row and the three before it."""
+    frame = weeks_in_order(*partition).rowsBetween(1 - SMOOTHING_WEEKS, Window.currentRow)
+    return mean_of(exact_sum(weekly_value).over(frame), F.count(weekly_value).over(frame))

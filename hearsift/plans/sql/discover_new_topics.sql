@@ -1,0 +1,26 @@
+WITH mentions AS (
+    SELECT DISTINCT
+        feedback_id,
+        lower(trim(unnest(extracted_keywords), ' ')) AS subject,
+        date_trunc('week', feedback_date)::DATE AS week_start,
+        sentiment,
+        topic_label
+    FROM raw_feedback JOIN ({{latest_results}}) USING (feedback_id)
+)
+SELECT
+    subject,
+    count() AS feedback_count,
+    (round(10000 * count() / min(all_mentions)) / 100)::DECIMAL(5, 2) AS unfiled_pct,
+    {{negative_share}} AS negative_pct,
+    count(DISTINCT week_start) AS weeks_seen,
+    min(week_start) AS first_week,
+    max(week_start) AS last_week,
+    max(feedback_id) AS example_feedback_id
+FROM (SELECT *, count() OVER (PARTITION BY subject) AS all_mentions FROM mentions)
+WHERE length(subject) > 2 AND topic_label IN ('General Positive', 'General Negative', 'Other')
+GROUP BY subject
+HAVING feedback_count >= 5
+    AND weeks_seen >= 3
+    AND unfiled_pct >= 60
+    AND round(10000 * count() FILTER (topic_label = 'General Positive') / count()) <= 8500
+    AND round(10000 * count() FILTER (topic_label = 'General Negative') / count()) <= 8500

@@ -1,0 +1,26 @@
+"""Throw-away warehouses, for trying a job on real tables without changing them."""
+
+from pyspark.sql import SparkSession
+
+from hearsift.operators.execution import scratch_path
+from hearsift.schema import Table
+from hearsift.sources.parquet import table_path
+from hearsift.warehouse.store import Warehouse
+
+
+def empty_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse in the cluster's shared scratch folder."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
+def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+    """A scratch warehouse that starts out with the given tables of a data folder.
+
+    The copy is shallow: it reads the original files and writes its changes elsewhere, so making it
+    costs nothing however large the tables are.
+    """
+    warehouse = empty_warehouse(spark)
+    with warehouse.transaction() as transaction:
+        for table in tables:
+            transaction.attach(table, table_path(data_dir, table))
+    return warehouse
