@@ -57,7 +57,9 @@ def enrich_backlog(warehouse: Warehouse, model: Model, version: str = FIRST_VERS
 
 def enrich(transaction: Transaction, feedback: DataFrame, model: Model, version: str) -> Enriched:
     """Ask the model about `feedback`, append the sound answers and quarantine the others."""
-    answers = model.answer(feedback).withColumns(
+    # Waiting rows sit in a few files, and labelling a text costs far more than moving it.
+    texts = feedback.select("feedback_id", "raw_text").hint("rebalance", "feedback_id")
+    answers = model.answer(texts).withColumns(
         {"ai_model_used": F.lit(model.name), "processing_version": F.lit(version)}
     )
     violations = F.when(F.isnotnull("error_message"), "model:error").otherwise(
@@ -73,4 +75,5 @@ def enrich(transaction: Transaction, feedback: DataFrame, model: Model, version:
     if not seen.get["refused"]:
         return Enriched(stored, checked.limit(0), 0)
     failed = unsound(checked)
-    return Enriched(stored, failed, quarantine(transaction, failed, F.lit(model.name), "feedback_id"))
+    failed_count = quarantine(transaction, failed, F.lit(model.name), "feedback_id")
+    return Enriched(stored, failed, failed_count)

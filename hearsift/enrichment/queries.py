@@ -8,10 +8,8 @@ from hearsift.enrichment.responses import store_responses
 from hearsift.enrichment.word_list import WordListModel
 from hearsift.functions.text import first_sentence
 from hearsift.operators.execution import spread
-from hearsift.plans.queries import feedback_and_results
-from hearsift.sources.parquet import read_table
 from hearsift.tables import CUE_TERMS, MODEL_RESPONSES, PROCESSED_FEEDBACK, RAW_FEEDBACK, RUN_LOG
-from hearsift.warehouse.copies import working_copy
+from hearsift.warehouse.data_folders import feedback_and_results, read_table, working_copy
 
 RESULT_COLUMNS = (*ANSWER_COLUMNS, "ai_model_used", "processing_version")
 

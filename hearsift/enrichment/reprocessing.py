@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearsift.enrichment.backlog import enrich
 from hearsift.enrichment.model import Model
 from hearsift.operators.joins import lookup_side
-from hearsift.plans.pairs import latest_results
+from hearsift.plans.common import latest_results
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Warehouse
 from hearsift.warehouse.runs import logged_run
@@ -30,7 +30,8 @@ def reprocess_outdated(warehouse: Warehouse, model: Model, version: str) -> Data
             renewed = enrich(transaction, texts, model, version)
             staying = latest.where(is_current)
             if renewed.failed_count:
-                staying = staying.unionByName(latest.join(renewed.failed, "feedback_id", "left_semi"))
+                not_renewed = latest.join(renewed.failed.select("feedback_id"), "feedback_id")
+                staying = staying.unionByName(not_renewed)
             kept = transaction.append(PROCESSED_FEEDBACK, staying)
         run.rows_processed += renewed.stored.count
         run.rows_failed += renewed.failed_count

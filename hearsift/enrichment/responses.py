@@ -7,7 +7,13 @@ from hearsift.operators.execution import cached
 from hearsift.operators.joins import narrowed_to, without_keys
 from hearsift.operators.ranking import first_per_key
 from hearsift.operators.rules import sound, unsound, with_violations
-from hearsift.tables import MODEL_RESPONSES, NEW_RESULTS, PROCESSED_FEEDBACK, RAW_FEEDBACK
+from hearsift.tables import (
+    MODEL_RESPONSES,
+    NEW_RESULTS,
+    PROCESSED_FEEDBACK,
+    QUARANTINE,
+    RAW_FEEDBACK,
+)
 from hearsift.warehouse import Transaction, Warehouse
 from hearsift.warehouse.quarantine import quarantine
 from hearsift.warehouse.runs import logged_run
@@ -45,5 +51,9 @@ def check_responses(transaction: Transaction, responses: DataFrame, count: int)
 
 def quarantine_responses(transaction: Transaction, checked: DataFrame) -> int:
     """Quarantine the invalid responses, each once however often it was delivered."""
-    refused = unsound(checked).dropDuplicates(["response_id"])
-    return quarantine(transaction, refused, F.lit(MODEL_RESPONSES.name), "response_id")
+    origin, key = F.lit(MODEL_RESPONSES.name), ["response_id"]
+    earlier = transaction.read(QUARANTINE).where(F.col("origin") == origin)
+    refused = without_keys(
+        unsound(checked).dropDuplicates(key), earlier.selectExpr("position AS response_id"), key
+    )
+    return quarantine(transaction, refused, origin, "response_id")

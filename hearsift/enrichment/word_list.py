@@ -55,13 +55,13 @@ class WordListModel:
             return f"size(filter(cues, word -> {_is_among(terms)}))" if terms else "0"
 
         counted = set().union(*(terms for cue, terms in self._terms.items() if cue != "stop"))
-        is_candidate = f"length(word) >= {MIN_KEYWORD_LENGTH} AND NOT {_is_among(self._terms['stop'])}"
-        return texts.selectExpr("*", f"filter(words, word -> {_is_among(counted)}) AS cues").selectExpr(
+        cues = F.expr(f"filter(words, word -> {_is_among(counted)})")
+        return texts.withColumn("cues", cues).select(
             "*",
-            f"{hits('positive')} AS positive_hits",
-            f"{hits('negative')} AS negative_hits",
-            f"array({', '.join(map(hits, _TOPICS))}) AS topic_hits",
-            f"filter(words, word -> {is_candidate}) AS candidates",
+            F.expr(f"{hits('positive')} AS positive_hits"),
+            F.expr(f"{hits('negative')} AS negative_hits"),
+            F.expr(f"array({', '.join(map(hits, _TOPICS))}) AS topic_hits"),
+            _candidates(is_stop_word=_is_among(self._terms["stop"])),
         )
 
     def _hits_by_join(self, texts: DataFrame) -> DataFrame:
@@ -81,9 +81,13 @@ class WordListModel:
                 F.expr("collect_set(word) FILTER (WHERE cue = 'stop') AS stop_words"),
             )
         )
-        is_candidate = f"length(word) >= {MIN_KEYWORD_LENGTH} AND NOT array_contains(stop_words, word)"
-        candidates = F.expr(f"filter(words, word -> {is_candidate})")
-        return texts.join(found, "feedback_id").withColumn("candidates", candidates)
+        candidates = _candidates(is_stop_word="array_contains(stop_words, word)")
+        return texts.join(found, "feedback_id").select("*", candidates)
+
+
+def _candidates(is_stop_word: str) -> Column:
+    is_candidate = f"length(word) >= {MIN_KEYWORD_LENGTH} AND NOT {is_stop_word}"
+    return F.expr(f"filter(words, word -> {is_candidate}) AS candidates")
 
 
 def _usable_cues(cue_terms: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from hearsift.functions.arithmetic import ColumnOrName
 
 # Cell contents that mean "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
+_MISSING_CELLS = [*MISSING_MARKERS, *(f'"{marker}"' for marker in MISSING_MARKERS)]
 
 # All repeats are possessive, so matching takes linear time and no stack, however long the cell.
 _OPENED = r'"(?:[^"]++|"")*+'
@@ -37,18 +38,19 @@ def ends_in_quotes(text: ColumnOrName) -> Column:
     return F.rlike(text, F.lit(_ENDS_IN_QUOTES))
 
 
-def unquote(cell: ColumnOrName) -> Column:
-    """A cell without its enclosing quotes and with doubled quotes made single."""
-    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.coalesce(F.when(F.like(cell, F.lit('"%"')), inner), cell)
+def header_names(header_line: ColumnOrName) -> Column:
+    """The column names in a header record."""
+    return F.transform(split_cells(header_line), unquote)
 
 
-def cell_value(cell: ColumnOrName) -> Column:
-    """The text of a cell, or null if it is absent or one of the `MISSING_MARKERS`."""
-    text = unquote(cell)
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def unquote(cell: Column) -> Column:
+    """A cell without its enclosing quotes and with doubled quotes made single."""
+    # Cutting bytes saves counting the characters of a long text.
+    inner = F.substring(cell.cast("binary"), 2, F.octet_length(cell) - 2).cast("string")
+    is_quoted = cell.startswith('"') & cell.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def header_names(header_line: ColumnOrName) -> Column:
-    """The column names in a header record."""
-    return F.transform(split_cells(header_line), unquote)
+def cell_value(cell: Column) -> Column:
+    """The text of a cell, or null if it is absent or one of the `MISSING_MARKERS`."""
+    return F.when(~cell.isin(_MISSING_CELLS), unquote(cell))

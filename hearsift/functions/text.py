@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import ColumnOrName
 
-WORD = r"[\p{L}\p{Nd}]+"
+# Java's class of letters and decimal digits.
+WORD = r"\p{LD}+"
 
 
 def words(text: ColumnOrName) -> Column:

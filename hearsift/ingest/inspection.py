@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearsift.ingest.layouts import reading_plan
 from hearsift.ingest.normalize import cells_as_text, parse_records, with_cells
-from hearsift.sources.archive import leading_records
+from hearsift.sources.archive import archived_records, leading_records
 from hearsift.sources.csv_files import read_records
 from hearsift.sources.filesystem import FileSystem
 
@@ -27,7 +28,10 @@ def scan_csv_folder(spark: SparkSession, folder: str) -> CsvScan:
     """Read every file below a folder as CSV text, whatever its name or layout."""
     file_system = FileSystem(spark, folder)
     files = [file for file in file_system.files(folder, recursive=True) if not file.is_hidden]
-    records = read_records(spark, files, file_system.qualify(folder))
+    if not files:
+        raise FileNotFoundError(f"there are no files in {folder}")
+    width = F.struct(F.size("header").alias("width"))
+    records = read_records(spark, files, file_system.qualify(folder), width)
     split = with_cells(records.where("record_no > 0"))
     broken_count = split.where("is_broken").count()
     if broken_count:
@@ -39,7 +43,7 @@ def trial_load_sizes(files: DataFrame, records: DataFrame, caps: Sequence[int])
     """What a load of each archived file would read and keep under each cap on its records."""
     each_cap = F.explode(F.lit(list(caps))).alias("max_rows")
     sizes = (
-        parse_records(leading_records(files, records, max(caps)))
+        parse_records(archived_records(files, leading_records(records, max(caps)), reading_plan()))
         .select("file_path", "record_no", "kind", F.length("raw_text").alias("length"))
         .select("*", each_cap)
         .where("record_no <= max_rows")

@@ -13,7 +13,7 @@ MAPPED_COLUMNS = ("source_id", "raw_text", "rating", "author", "feedback_date",
 
 @dataclass(frozen=True, kw_only=True)
 class Layout:
-    """The header name that holds each of `MAPPED_COLUMNS`; None where the export has no such column.
+    """The header name that holds each of `MAPPED_COLUMNS`; None where the export has none.
 
     A file gets this layout if one of the lower-case `name_hints` occurs in its name.
     """
@@ -100,6 +100,11 @@ _LAYOUT_TYPE = "struct<name string, source string, epoch_dates boolean, {}>".for
 )
 
 
+def named(name: str, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> list[Layout]:
+    """A list of only the layout with this name, which forces it on every file; empty if unknown."""
+    return [layout for layout in layouts if layout.name == name]
+
+
 def is_top_level_csv(file_path: str) -> Column:
     """Whether a folder load takes the file with this relative path."""
     return F.col(file_path).endswith(".csv") & ~F.col(file_path).contains("/")
@@ -122,6 +127,21 @@ def layout_of(file_path: str, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> C
     return F.get(choices, F.coalesce(*matches, F.lit(len(layouts) - 1)))
 
 
+def reading_plan(layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> Column:
+    """How to read a file's records, from its `file_path` and `header`.
+
+    This is a struct of its layout's name, source and epoch_dates, the header's `width`, and for
+    each of `MAPPED_COLUMNS` the index of its cell, or -1. Of a repeated name the first counts.
+    """
+    layout = layout_of("file_path", layouts)
+    facts = [layout[name].alias(name) for name in ("name", "source", "epoch_dates")]
+    places = [
+        (F.array_position("header", layout[name]).cast("int") - 1).alias(name)
+        for name in MAPPED_COLUMNS
+    ]
+    return F.struct(*facts, F.size("header").alias("width"), *places)
+
+
 def absent_columns(layout: str, header: str) -> Column:
     """The header names that a layout expects and a file's header lacks, sorted."""
     expected = F.array_compact(F.array(*(f"{layout}.{column}" for column in MAPPED_COLUMNS)))

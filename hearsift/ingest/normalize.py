@@ -1,11 +1,9 @@
 """Turn CSV records of any layout into canonical feedback rows.
 
-Each record carries its own header and file name, so all files and layouts go through one plan,
-without a shuffle.
+Each record carries its file's `layouts.reading_plan` in the column `file`, so all files and layouts
+go through the same expressions, without a shuffle.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from hearsift.functions.parsing import (
     parse_tenths,
 )
 from hearsift.functions.text import is_blank
-from hearsift.ingest.layouts import BUILT_IN_LAYOUTS, MAPPED_COLUMNS, Layout, layout_of
+from hearsift.ingest.layouts import MAPPED_COLUMNS
 from hearsift.operators.execution import with_columns_once
 from hearsift.operators.rules import VIOLATIONS, row_violations
 from hearsift.tables import RAW_FEEDBACK
@@ -26,69 +24,67 @@ from hearsift.tables import RAW_FEEDBACK
 # The most characters of a text that the feedback table stores.
 MAX_TEXT_LENGTH = 10_000
 
+# The length in bytes is known at once and settles nearly every text without counting characters.
+_IS_TOO_LONG = (
+    f"octet_length(raw_text_cell) > {MAX_TEXT_LENGTH} AND length(raw_text_cell) > {MAX_TEXT_LENGTH}"
+)
+_CUT_TEXT = f"left(raw_text_cell, {MAX_TEXT_LENGTH})"
+
 FEEDBACK_COLUMNS = ("source", *MAPPED_COLUMNS)
 
 
 def with_cells(records: DataFrame) -> DataFrame:
     """Add a record's `cells` and `is_broken`: it has too many, or the last is never closed."""
-    is_broken = (F.size("cells") > F.size("header")) | ends_in_quotes(F.element_at("cells", -1))
+    too_many = F.size("cells") > F.col("file.width")
     split = records.withColumn("cells", split_cells("record_text"))
-    return with_columns_once(split, is_broken=is_broken)
+    return with_columns_once(split, is_broken=too_many | ends_in_quotes(F.element_at("cells", -1)))
 
 
 def cells_as_text(split: DataFrame) -> DataFrame:
     """The unbroken records of `with_cells`, with one text or null per header column."""
-    padding = F.array_repeat(F.lit(None).cast("string"), F.size("header") - F.size("cells"))
+    padding = F.array_repeat(F.lit(None).cast("string"), F.col("file.width") - F.size("cells"))
     values = F.concat(F.transform("cells", cell_value), padding)
     return split.where("NOT is_broken").select("file_path", values.alias("cells"))
 
 
-def parse_records(records: DataFrame, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> DataFrame:
-    """Add the `FEEDBACK_COLUMNS` to records that have a file_path, header and record_text.
+def parse_records(records: DataFrame) -> DataFrame:
+    """Add the `FEEDBACK_COLUMNS` and `kind`, which is `broken`, `blank` (no text) or `row`.
 
-    `kind` is `broken`, `blank` (no text) or `row`; only the last has meaningful values. `rating` is
-    rounded as it would be stored. The cells as written are kept in columns ending in `_cell`.
+    Only a `row` has meaningful values. `rating` is rounded as it would be stored. The cells as
+    written are kept in columns ending in `_cell`.
     """
+    places = F.array(*(f"file.{name}" for name in MAPPED_COLUMNS))
     picked = (
         with_cells(records)
-        .withColumn("layout", layout_of("file_path", layouts))
-        .selectExpr(
-            *records.columns,
-            "layout",
-            "is_broken",
-            *(
-                f"get(cells, int(array_position(header, layout.{name})) - 1) AS {name}_cell"
-                for name in MAPPED_COLUMNS
-            ),
-        )
-        .withColumns({f"{name}_cell": cell_value(f"{name}_cell") for name in MAPPED_COLUMNS})
+        .withColumn("cells", F.transform(places, lambda place: cell_value(F.get("cells", place))))
+        .selectExpr("*", *(f"cells[{i}] AS {name}_cell" for i, name in enumerate(MAPPED_COLUMNS)))
     )
-    day = F.when(F.col("layout.epoch_dates"), parse_epoch_date("feedback_date_cell"))
-    typed = picked.select(
+    kind = F.when(F.col("is_broken"), "broken").when(is_blank("raw_text_cell"), "blank")
+    day = F.when(F.col("file.epoch_dates"), parse_epoch_date("feedback_date_cell"))
+    typed = with_columns_once(picked, kind=kind.otherwise("row")).select(
         "*",
-        "layout.source",
+        "file.source",
         F.expr("source_id_cell AS source_id"),
-        F.substring("raw_text_cell", 1, MAX_TEXT_LENGTH).alias("raw_text"),
+        F.expr(f"if({_IS_TOO_LONG}, {_CUT_TEXT}, raw_text_cell) AS raw_text"),
         parse_tenths("rating_cell").alias("rating"),
         F.expr("author_cell AS author"),
         day.otherwise(parse_date("feedback_date_cell")).alias("feedback_date"),
         F.expr("product_name_cell AS product_name"),
-    ).withColumn("feedback_date", if_plausible(F.col("feedback_date")))
-    kind = F.when(F.col("is_broken"), "broken").when(is_blank("raw_text_cell"), "blank")
-    return with_columns_once(typed, kind=kind.otherwise("row"))
+    )
+    return typed.withColumn("feedback_date", if_plausible(F.col("feedback_date")))
 
 
-def normalized_rows(records: DataFrame, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> DataFrame:
+def normalized_rows(records: DataFrame) -> DataFrame:
     """The feedback in `records`, unchecked: repeats stay, and ratings are exactly as written."""
     return (
-        parse_records(records, layouts)
+        parse_records(records)
         .where("kind = 'row'")
         .withColumn("rating", parse_number("rating_cell"))
         .select("file_path", *FEEDBACK_COLUMNS)
     )
 
 
-def check_records(records: DataFrame, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> DataFrame:
+def check_records(records: DataFrame) -> DataFrame:
     """Parse numbered records and hold them to the feedback rules.
 
     Header records get the kind `header`. The record's own text is kept only if it has violations.
@@ -99,19 +95,19 @@ def check_records(records: DataFrame, layouts: Sequence[Layout] = BUILT_IN_LAYOU
         .otherwise("")
     )
     return (
-        parse_records(records, layouts)
+        parse_records(records)
         .withColumn("kind", F.expr("if(record_no > 0, kind, 'header')"))
         .withColumn(VIOLATIONS, violations)
         .selectExpr(
             "file_path",
-            "record_no",
-            "layout.name AS layout",
+            "bigint(record_no) AS record_no",
+            "file.name AS layout",
             "kind",
             *FEEDBACK_COLUMNS,
             VIOLATIONS,
             f"if({VIOLATIONS} != '', record_text, NULL) AS record_text",
-            "array_contains(header, layout.raw_text) AS has_text_column",
-            f"length(raw_text_cell) > {MAX_TEXT_LENGTH} AS was_cut",
+            "file.raw_text >= 0 AS has_text_column",
+            f"{_IS_TOO_LONG} AS was_cut",
             "rating_cell IS NOT NULL AND rating IS NULL AS has_bad_rating",
             "feedback_date_cell IS NOT NULL AND feedback_date IS NULL AS has_bad_date",
         )

@@ -1,5 +1,7 @@
 """Layout detection and normalization, run on the export archive in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,14 @@ from hearsift.ingest.layouts import (
     describe_files,
     is_top_level_csv,
     layout_of,
+    named,
+    reading_plan,
 )
 from hearsift.ingest.normalize import normalized_rows
 from hearsift.ingest.staged import load_staged
 from hearsift.sources.archive import archived_headers, archived_records
-from hearsift.sources.parquet import read_table
 from hearsift.tables import EXPORT_FILES, EXPORT_RECORDS, RAW_FEEDBACK, RUN_LOG, STAGED_FEEDBACK
-from hearsift.warehouse.copies import working_copy
+from hearsift.warehouse.data_folders import read_table, working_copy
 
 # The export of the customer questionnaire, which no built-in layout fits.
 QUESTIONNAIRE_SUFFIX = "_survey_answers.csv"
@@ -36,14 +39,14 @@ def _loadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXPORT_FILES).where(is_top_level_csv("file_path"))
 
 
-def _records_of(files: DataFrame, data_dir: str) -> DataFrame:
-    return archived_records(files, read_table(files.sparkSession, data_dir, EXPORT_RECORDS))
+def _normalized(files: DataFrame, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:
+    records = read_table(files.sparkSession, data_dir, EXPORT_RECORDS)
+    return normalized_rows(archived_records(files, records, reading_plan(layouts)))
 
 
 def _adapt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     files = _loadable_files(spark, data_dir).where(layout_of("file_path")["name"] == name)
-    layouts = [layout for layout in BUILT_IN_LAYOUTS if layout.name == name]
-    return normalized_rows(_records_of(files, data_dir), layouts)
+    return _normalized(files, data_dir, named(name))
 
 
 def detect_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +100,12 @@ def adapt_custom_layout(
 ) -> DataFrame:
     """The exports whose names end in `suffix`, read under the caller's own layout."""
     files = _loadable_files(spark, data_dir).where(F.col("file_path").endswith(suffix))
-    return normalized_rows(_records_of(files, data_dir), [layout])
+    return _normalized(files, data_dir, [layout])
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports of all channels as one frame of feedback rows, each file under its own layout."""
-    return normalized_rows(_records_of(_loadable_files(spark, data_dir), data_dir))
+    return _normalized(_loadable_files(spark, data_dir), data_dir, BUILT_IN_LAYOUTS)
 
 
 def load_staged_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

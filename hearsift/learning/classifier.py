@@ -1,7 +1,7 @@
-"""A naive Bayes text classifier over hashed words and word pairs.
+"""A naive Bayes text classifier over hashed words.
 
 Training is one aggregation, whatever the size of the history, and hashing means that there is no
-vocabulary to collect. On stored results it is within about two points of logistic regression, which
+vocabulary to collect. On stored results it is within a few points of logistic regression, which
 needs a pass over the data for every iteration.
 """
 
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, NGram, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from hearsift.sources.filesystem import FileSystem
 
 HASH_BUCKETS = 2**16
 
-# Small, because every text is scaled to length 1 and so adds only a fraction to each of its terms.
+# Small, because every text is scaled to length 1 and so adds only a fraction to each of its words.
 SMOOTHING = 0.01
 
 
@@ -35,7 +35,7 @@ class TextClassifier:
     def train(
         cls, examples: DataFrame, category: Column, value: Column, buckets: int = HASH_BUCKETS
     ) -> "TextClassifier":
-        """Learn a `category` with few values from raw_text. `value` is an aggregate per category."""
+        """Learn `category` from raw_text. The aggregate `value` says what each one stands for."""
         classes = sorted(examples.groupBy(category).agg(value).collect())
         if not classes:
             raise ValueError("there is no labelled feedback to learn from")
@@ -64,8 +64,6 @@ class TextClassifier:
 
 def _with_features(rows: DataFrame, buckets: int) -> DataFrame:
     """Add `features`. Scaling to length 1 keeps long texts from looking overly certain."""
-    with_words = rows.withColumn("_words", words("raw_text"))
-    with_pairs = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(with_words)
-    with_terms = with_pairs.withColumn("_terms", F.concat("_words", "_pairs"))
-    hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="_terms", outputCol="_hashed")
-    return Normalizer(inputCol="_hashed", outputCol="features").transform(hashing.transform(with_terms))
+    hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="_words", outputCol="_hashed")
+    hashed = hashing.transform(rows.withColumn("_words", words("raw_text")))
+    return Normalizer(inputCol="_hashed", outputCol="features").transform(hashed)

@@ -1,4 +1,4 @@
-"""Training, run on a data folder of Parquet tables. Models are saved in the shared scratch folder."""
+"""Training, run on a data folder of Parquet tables. Models go to the shared scratch folder."""
 
 from datetime import UTC, datetime
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearsift.learning.targets import SENTIMENT, SENTIMENT_SCORE, TOPIC, Target
 from hearsift.learning.training import train_and_try
 from hearsift.operators.execution import scratch_path, spread
-from hearsift.plans.queries import feedback_and_results
+from hearsift.warehouse.data_folders import feedback_and_results
 
 TRAINING_CUTOFF = datetime(2025, 5, 1, tzinfo=UTC)
 
@@ -15,7 +15,8 @@ TRAINING_CUTOFF = datetime(2025, 5, 1, tzinfo=UTC)
 def _predictions(spark: SparkSession, data_dir: str, target: Target, cutoff: datetime) -> DataFrame:
     feedback, results = feedback_and_results(spark, data_dir)
     folder = scratch_path(spark, "models")
-    return train_and_try(spread(feedback, "feedback_id"), results, target, cutoff, folder).predictions
+    trial = train_and_try(spread(feedback, "feedback_id"), results, target, cutoff, folder)
+    return trial.predictions
 
 
 def learn_sentiment(
@@ -27,7 +28,9 @@ def learn_sentiment(
     )
 
 
-def learn_topic(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def learn_topic(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """Learn the topic from feedback before `cutoff`, and predict it for all other feedback."""
     return _predictions(spark, data_dir, TOPIC, cutoff).toDF(
         "feedback_id", "stored_topic", "predicted_topic", "topic_confidence"

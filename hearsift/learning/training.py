@@ -11,7 +11,7 @@ from hearsift.functions.arithmetic import rounded
 from hearsift.learning.classifier import TextClassifier
 from hearsift.learning.targets import Target
 from hearsift.operators.execution import cached, checkpointed
-from hearsift.plans.pairs import latest_results
+from hearsift.plans.common import latest_results
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +44,10 @@ def train_and_try(
         (target.stored().isNotNull() & (F.col("ingested_at") < ingested_before)).alias("trains"),
     )
     with cached(examples):
-        TextClassifier.train(examples.where("trains"), *target.category_and_value()).save(spark, path)
+        trained = TextClassifier.train(examples.where("trains"), *target.category_and_value())
+        trained.save(spark, path)
         unseen = predict(examples.where("NOT trains"), target, TextClassifier.load(spark, path))
-        predictions = checkpointed(unseen.select("feedback_id", "stored", "predicted", "confidence"))
+        predictions = checkpointed(unseen.drop("raw_text", "trains"))
     quality = predictions.agg(target.quality()).first()[0]
     log.info("%s of the %s model on later feedback: %s", target.measure, target.column, quality)
     return Trial(predictions, quality)

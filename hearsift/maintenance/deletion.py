@@ -10,12 +10,13 @@ from hearsift.operators.execution import checkpointed, in_parallel
 from hearsift.operators.joins import lookup_side
 from hearsift.operators.rules import repeated_keys
 from hearsift.plans.audits import result_counts
+from hearsift.schema import Table
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Transaction, Warehouse
 
 
 def delete_feedback(warehouse: Warehouse, requests: DataFrame) -> None:
-    """Delete the items whose feedback_id is in `requests`; null, unknown and repeated ids do no harm.
+    """Delete the items whose feedback_id is in `requests`. Null and unknown ids do no harm.
 
     The rows leave the tables at once, and the disk when `Warehouse.unused_folders` are removed.
     """
@@ -52,9 +53,10 @@ def surplus_copies(feedback: DataFrame) -> DataFrame:
 def _delete(transaction: Transaction, ids: DataFrame) -> DataFrame:
     """Rewrite both tables without some distinct ids, and return those ids ready for joining."""
     ids = lookup_side(ids)
-    rewrites = [
-        partial(transaction.replace, table, transaction.read(table).join(ids, "feedback_id", "anti"))
-        for table in (RAW_FEEDBACK, PROCESSED_FEEDBACK)
-    ]
-    in_parallel(transaction.spark, *rewrites)
+
+    def rewrite(table: Table) -> None:
+        transaction.replace(table, transaction.read(table).join(ids, "feedback_id", "left_anti"))
+
+    tables = (RAW_FEEDBACK, PROCESSED_FEEDBACK)
+    in_parallel(transaction.spark, *(partial(rewrite, table) for table in tables))
     return ids

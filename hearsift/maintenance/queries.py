@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from hearsift.maintenance.deletion import delete_feedback, delete_surplus_copies
 from hearsift.maintenance.tidying import correct_processed_flags, keep_latest_results
 from hearsift.plans.audits import result_counts
-from hearsift.sources.parquet import read_table
 from hearsift.tables import DELETE_REQUESTS, PROCESSED_FEEDBACK, RAW_FEEDBACK
-from hearsift.warehouse.copies import working_copy
+from hearsift.warehouse.data_folders import read_table, working_copy
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,9 @@ def correct_processed_flags(warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.transaction() as transaction:
         feedback = transaction.read(RAW_FEEDBACK)
+        counts = result_counts(transaction.read(PROCESSED_FEEDBACK))
         corrections = (
-            feedback.join(result_counts(transaction.read(PROCESSED_FEEDBACK)), "feedback_id", "left")
+            feedback.join(counts, "feedback_id", "left")
             .where("is_processed = (result_count IS NULL)")
             .selectExpr("feedback_id", "NOT is_processed AS corrected")
         )

@@ -36,19 +36,19 @@ def number_rows(
     one place, to give each range its offset. The range bounds come from a sample, so the sorted
     rows are checkpointed: sizes and numbers must see the same ranges.
     """
+    run = F.struct(*within, F.spark_partition_id().alias("_range"))
     ranged = checkpointed(
         rows.repartitionByRange(*within, *order)
         .sortWithinPartitions(*within, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .withColumns({"_run": run, "_place": F.monotonically_increasing_id()})
     )
-    keys = [*within, "_range"]
-    so_far = Window.partitionBy(*within).orderBy("_range")
+    so_far = Window.partitionBy(*(f"_run.{key}" for key in within)).orderBy("_run._range")
     offsets = (
-        ranged.groupBy(*keys)
+        ranged.groupBy("_run")
         .agg(F.count("*").alias("size"), F.max("_place").alias("last"))
-        .select(*keys, (F.sum("size").over(so_far) - F.col("last")).alias("_offset"))
+        .select("_run", (F.sum("size").over(so_far) - F.col("last")).alias("_offset"))
     )
     # Without groups there is one offset per shuffle partition.
     offsets = lookup_side(offsets) if within else F.broadcast(offsets)
     number = F.col("_offset") + F.col("_place")
-    return ranged.join(offsets, keys).select(*rows.columns, number.alias(name))
+    return ranged.join(offsets, "_run").select(*rows.columns, number.alias(name))

@@ -1,5 +1,6 @@
-"""Reports, as functions from the feedback and results tables to DataFrames. Nothing here writes.
+"""Reports, as functions from DataFrames to DataFrames. Nothing here changes a table.
 
 Most reports count *pairs*: a result together with its feedback. Feedback with several results
-counts once per result, and feedback without one does not count.
+counts once per result, and feedback without one does not count. Pairs come from
+`common.join_pairs`, or ready-joined from the published extract of `vw_feedback_enriched`.
 """

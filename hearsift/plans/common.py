@@ -1,7 +1,6 @@
 """The building blocks that the reports share."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,28 +19,22 @@ MIN_PRODUCT_REVIEWS = 5
 SMOOTHING_WEEKS = 4
 
 
-def pairs(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def join_pairs(feedback: DataFrame, results: DataFrame) -> DataFrame:
     """Every result with its feedback and that feedback's `week_start`, which may be null.
 
-    Both sides grow together, so the join is left to Spark: it prunes the texts from the scan and
-    splits the partition of a feedback item that has very many results.
+    Both sides grow together, so the join is left to Spark. It pushes a report's filters into the
+    scans, reads only the columns used, and splits the partition of an item with very many results.
     """
     joined = feedback.join(results, "feedback_id")
     return joined.withColumn("week_start", week_start("feedback_date"))
 
 
-def dated_pairs(feedback: DataFrame, results: DataFrame) -> DataFrame:
-    return pairs(feedback.where("feedback_date IS NOT NULL"), results)
+def dated(pairs: DataFrame) -> DataFrame:
+    return pairs.where("feedback_date IS NOT NULL")
 
 
-def in_weeks_before(feedback: DataFrame, monday: date, weeks: int) -> DataFrame:
-    """The feedback dated in the given number of whole weeks before a Monday."""
-    first, last = monday - timedelta(weeks=weeks), monday - timedelta(days=1)
-    return feedback.where(F.col("feedback_date").between(first, last))
-
-
-def negative(results: DataFrame) -> DataFrame:
-    return results.where("sentiment = 'negative'")
+def negative(rows: DataFrame) -> DataFrame:
+    return rows.where("sentiment = 'negative'")
 
 
 def latest_results(results: DataFrame, per: Sequence[str] = ("feedback_id",)) -> DataFrame:
@@ -60,11 +53,6 @@ def keyword_occurrences(rows: DataFrame, min_length: int = MIN_KEYWORD_LENGTH) -
     return exploded.where(F.length("keyword") >= min_length)
 
 
-def commonest(label: str, count: str) -> Column:
-    """The label with the largest positive count in a group; ties go to the first by code point."""
-    return F.expr(f"min(if({count} > 0, struct(-{count}, {label}), NULL)).{label}")
-
-
 def weeks_in_order(*partition: str) -> WindowSpec:
     """A window over rows that are already one per week. The undated week follows the latest."""
     return Window.partitionBy(*partition).orderBy(F.asc_nulls_last("week_start"))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearsift.plans.pairs import dated_pairs, keyword_occurrences, negative
+from hearsift.plans.common import dated, keyword_occurrences, negative
 
 # HyperLogLog sketches of 2^13 buckets take 4 KB and have a standard error of about 1.1%.
 REACH_SKETCH_BITS = 13
@@ -17,8 +17,8 @@ def dominant_keywords(
     """The keywords that make up at least `min_share` of all keywords in negative results.
 
     This is one pass and the vocabulary is never shuffled: each task keeps a frequent-items sketch.
-    With M counters such a sketch miscounts by at most 3.5 / M of the total. M is chosen to keep that
-    within half of `tolerance`, so every dominant keyword is reported, and none whose share is
+    With M counters such a sketch miscounts by at most 3.5 / M of the total. M is chosen to keep
+    that within half of `tolerance`, so every dominant keyword is reported, and none whose share is
     below `min_share - tolerance`.
     """
     counters = math.ceil(3.5 / (tolerance / 2))
@@ -34,7 +34,7 @@ def dominant_keywords(
     )
 
 
-def complaint_reach(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def complaint_reach(pairs: DataFrame) -> DataFrame:
     """Estimate how many customers and products stand behind each topic's dated complaints.
 
     There is one row per topic and week, and one with a null week for all weeks together. That row
@@ -42,14 +42,13 @@ def complaint_reach(feedback: DataFrame, results: DataFrame) -> DataFrame:
     """
     customer = F.when(F.isnotnull("author"), F.xxhash64("source", "author"))
     product = F.when(F.isnotnull("product_name"), F.xxhash64("product_name"))
-    hashed = feedback.withColumns({"customer": customer, "product": product})
     weekly = (
-        dated_pairs(hashed, negative(results))
+        dated(negative(pairs))
         .groupBy("topic_label", "week_start")
         .agg(
             F.count("*").alias("negative_count"),
-            F.hll_sketch_agg("customer", REACH_SKETCH_BITS).alias("customers"),
-            F.hll_sketch_agg("product", REACH_SKETCH_BITS).alias("products"),
+            F.hll_sketch_agg(customer, REACH_SKETCH_BITS).alias("customers"),
+            F.hll_sketch_agg(product, REACH_SKETCH_BITS).alias("products"),
         )
     )
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearsift.functions.arithmetic import (
+    commonest,
     exact_sum,
     grade,
     mean_of,
@@ -24,15 +25,7 @@ from hearsift.functions.arithmetic import (
 from hearsift.functions.dates import monday_of
 from hearsift.functions.text import lookup
 from hearsift.operators.ranking import top_per_group
-from hearsift.plans.pairs import (
-    commonest,
-    in_weeks_before,
-    keyword_occurrences,
-    negative,
-    pairs,
-    sentiment_count,
-    smoothed,
-)
+from hearsift.plans.common import keyword_occurrences, negative, sentiment_count, smoothed
 from hearsift.plans.trends import week_on_week
 from hearsift.sources.parquet import local_frame
 from hearsift.vocabulary import SENTIMENTS
@@ -62,23 +55,21 @@ OTHER_SOURCES_CAPTION = "Other"
 CLOUD_SIZES = ((12, "sm"), (8, "md"), (4, "lg"))
 
 
-def selected_pairs(
-    feedback: DataFrame,
-    results: DataFrame,
-    today: date,
-    weeks: int = DEFAULT_PERIOD,
-    channel: str = ALL_CHANNELS,
-) -> DataFrame:
-    """The pairs that one choice in the filter bar shows. The running week is never among them."""
-    chosen = in_weeks_before(feedback, monday_of(today), weeks)
-    if channel != ALL_CHANNELS:
-        chosen = chosen.where(F.col("source") == CHANNELS[channel])
-    return pairs(chosen, results)
+def in_period(pairs: DataFrame, today: date, weeks: int = DEFAULT_PERIOD) -> DataFrame:
+    """The pairs dated in the last whole weeks. The running week is never among them."""
+    monday = monday_of(today)
+    first, last = monday - timedelta(weeks=weeks), monday - timedelta(days=1)
+    return pairs.where(F.col("feedback_date").between(first, last))
+
+
+def in_channel(pairs: DataFrame, channel: str) -> DataFrame:
+    """The pairs of one of the `CHANNELS`, or of every source for `ALL_CHANNELS`."""
+    return pairs if channel == ALL_CHANNELS else pairs.where(F.col("source") == CHANNELS[channel])
 
 
-def tally(selected: DataFrame, *keys: str) -> DataFrame:
+def tally(pairs: DataFrame, *keys: str) -> DataFrame:
     """Pairs added up per `keys`. Week, source and topic serve all widgets but the word cloud."""
-    return selected.groupBy(*keys).agg(
+    return pairs.groupBy(*keys).agg(
         F.count("*").alias("feedback_count"),
         *map(sentiment_count, SENTIMENTS),
         exact_sum("topic_confidence").alias("confidence_sum"),
@@ -86,10 +77,10 @@ def tally(selected: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def tally_keywords(selected: DataFrame, *keys: str) -> DataFrame:
+def tally_keywords(pairs: DataFrame, *keys: str) -> DataFrame:
     """The occurrences of each keyword in negative pairs, per `keys`."""
     return (
-        keyword_occurrences(negative(selected))
+        keyword_occurrences(negative(pairs))
         .groupBy(*keys, "keyword")
         .agg(F.count("*").alias("frequency"))
     )
@@ -229,9 +220,9 @@ def kpi_deltas(tallies: DataFrame, today: date, periods: Sequence[int] = PERIODS
     return arrows.select(F.inline("rows"))
 
 
-def compared_pairs(feedback: DataFrame, results: DataFrame, today: date) -> DataFrame:
+def in_compared_weeks(pairs: DataFrame, today: date) -> DataFrame:
     """The pairs that `kpi_deltas` looks at: the running week and twice the longest period."""
-    return selected_pairs(feedback, results, today + timedelta(weeks=1), 2 * max(PERIODS) + 1)
+    return in_period(pairs, today + timedelta(weeks=1), 2 * max(PERIODS) + 1)
 
 
 def source_share(tallies: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import percentage
-from hearsift.plans.pairs import MIN_KEYWORD_LENGTH, latest_results, pairs
+from hearsift.plans.common import MIN_KEYWORD_LENGTH, join_pairs, latest_results
 from hearsift.vocabulary import CATCH_ALL_TOPICS
 
 
@@ -16,7 +16,7 @@ def topic_candidates(
     min_unfiled_pct: int = 60,
     max_one_sided_pct: int = 85,
 ) -> DataFrame:
-    """Candidates for the topic list, commonest first, from the keywords of each item's latest result.
+    """Candidate topics, commonest first, from the keywords of each item's latest result.
 
     An item is *unfiled* if its topic is one of the catch-alls. A keyword is a candidate if
     - it recurs: in `min_items` unfiled items, spread over `min_weeks` weeks;
@@ -28,7 +28,7 @@ def topic_candidates(
     """
     subjects = F.array_distinct(F.transform("extracted_keywords", lambda k: F.lower(F.trim(k))))
     weekly = (
-        pairs(feedback, latest_results(results))
+        join_pairs(feedback, latest_results(results))
         .withColumn("unfiled", F.col("topic_label").isin(*CATCH_ALL_TOPICS))
         .withColumn("subject", F.explode(subjects))
         .where(F.length("subject") >= MIN_KEYWORD_LENGTH)

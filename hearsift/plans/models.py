@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import mean, percentage
-from hearsift.plans.pairs import latest_results, pairs
+from hearsift.plans.common import latest_results
 
 # The audit holds models to a stricter confidence than the base table's flag does.
 AUDIT_CONFIDENCE = Decimal("0.90")
@@ -67,7 +67,7 @@ def model_agreement(results: DataFrame) -> DataFrame:
     )
 
 
-def rating_vs_sentiment(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def rating_vs_sentiment(pairs: DataFrame) -> DataFrame:
     """Each model's sentiment labels against the customers' own stars, as a confusion matrix."""
     rating_class = (
         F.when(F.col("rating") >= PLEASED_FROM, "positive")
@@ -76,7 +76,7 @@ def rating_vs_sentiment(feedback: DataFrame, results: DataFrame) -> DataFrame:
     )
     in_class = F.sum("feedback_count").over(Window.partitionBy("ai_model_used", "rating_class"))
     return (
-        pairs(feedback.where("rating IS NOT NULL"), results)
+        pairs.where("rating IS NOT NULL")
         .groupBy("ai_model_used", rating_class.alias("rating_class"), "sentiment")
         .agg(F.count("*").alias("feedback_count"))
         .withColumn("pct_of_class", percentage("feedback_count", in_class))

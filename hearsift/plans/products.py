@@ -7,31 +7,29 @@ Spark does before the shuffle, and ranks or compares only the counts.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearsift.functions.arithmetic import exact_sum, mean, mean_of, percentage, rounded
+from hearsift.functions.arithmetic import commonest, exact_sum, mean, mean_of, percentage, rounded
 from hearsift.functions.dates import month_start
 from hearsift.operators.execution import checkpointed
 from hearsift.operators.ranking import top_per_group
-from hearsift.plans.pairs import (
+from hearsift.plans.common import (
     MIN_COMPLAINT_KEYWORD_LENGTH,
     MIN_PRODUCT_REVIEWS,
-    commonest,
-    dated_pairs,
-    pairs,
+    dated,
     sentiment_count,
     weeks_in_order,
 )
 
 
-def _with_product(feedback: DataFrame) -> DataFrame:
-    return feedback.where("product_name IS NOT NULL")
+def _with_product(rows: DataFrame) -> DataFrame:
+    return rows.where("product_name IS NOT NULL")
 
 
 def worst_products(
-    feedback: DataFrame, results: DataFrame, count: int = 20, min_reviews: int = MIN_PRODUCT_REVIEWS
+    pairs: DataFrame, count: int = 20, min_reviews: int = MIN_PRODUCT_REVIEWS
 ) -> DataFrame:
     """The products with the lowest mean score, among those with enough reviews."""
     return (
-        pairs(_with_product(feedback), results)
+        _with_product(pairs)
         .groupBy("product_name")
         .agg(
             F.count("*").alias("review_count"),
@@ -46,13 +44,13 @@ def worst_products(
     )
 
 
-def monthly_scorecard(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def monthly_scorecard(pairs: DataFrame) -> DataFrame:
     """Every product month by month: volume, stars, score, negative share and main complaint.
 
     `negative_delta` compares the negative share with the product's latest earlier month.
     """
     by_complaint = (
-        dated_pairs(_with_product(feedback), results)
+        _with_product(dated(pairs))
         .groupBy(
             "product_name",
             month_start("feedback_date").alias("month_start"),
@@ -86,7 +84,7 @@ def monthly_scorecard(feedback: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def complaint_keywords(
-    feedback: DataFrame, results: DataFrame, count: int = 5, min_reviews: int = MIN_PRODUCT_REVIEWS
+    pairs: DataFrame, count: int = 5, min_reviews: int = MIN_PRODUCT_REVIEWS
 ) -> DataFrame:
     """For every product with enough reviews, the keywords that its unhappy customers use most."""
     # Each pair also yields one null keyword. Its frequency is the product's number of reviews and
@@ -98,7 +96,7 @@ def complaint_keywords(
     )
     keyword = F.explode(F.array_append(complaints, F.lit(None).cast("string")))
     counts = (
-        pairs(_with_product(feedback), results)
+        _with_product(pairs)
         .select("product_name", keyword.alias("keyword"))
         .groupBy("product_name", "keyword")
         .agg(F.count("*").alias("frequency"))
@@ -113,10 +111,10 @@ def complaint_keywords(
     )
 
 
-def products_behind_spikes(feedback: DataFrame, results: DataFrame, count: int = 3) -> DataFrame:
+def products_behind_spikes(pairs: DataFrame, count: int = 3) -> DataFrame:
     """For every week in which a topic grew, the products that added most to the rise."""
     counts = checkpointed(
-        dated_pairs(feedback, results)
+        dated(pairs)
         .groupBy("topic_label", "week_start", "product_name")
         .agg(F.count("*").alias("current_count"))
     )
@@ -143,8 +141,8 @@ def products_behind_spikes(feedback: DataFrame, results: DataFrame, count: int =
         )
         .where("current_count > previous_count")
     )
-    largest_first = [F.col("previous_count") - F.col("current_count"), "product_name"]
-    ranked = top_per_group(rises, ["week_start", "topic_label"], largest_first, count, "driver_rank")
+    by_rise = [F.col("previous_count") - F.col("current_count"), "product_name"]
+    ranked = top_per_group(rises, ["week_start", "topic_label"], by_rise, count, "driver_rank")
     return ranked.select(
         "week_start",
         "topic_label",

@@ -1,6 +1,7 @@
-"""The reports, run on a data folder of Parquet tables.
+"""The reports by name, as `hearsift report` runs them.
 
-Each function takes a session and the folder. Those that depend on the date also take `today`.
+Each function takes a session and a data folder, which is a warehouse or a folder of Parquet tables.
+Those that depend on the date also take `today`.
 """
 
 from datetime import date
@@ -20,8 +21,7 @@ from hearsift.plans import (
     themes,
     views,
 )
-from hearsift.plans.pairs import dated_pairs, pairs
-from hearsift.sources.parquet import read_table
+from hearsift.plans.common import dated, join_pairs
 from hearsift.tables import (
     MODEL_RESPONSES,
     PROCESSED_FEEDBACK,
@@ -29,39 +29,39 @@ from hearsift.tables import (
     RUN_LOG,
     STAGED_FEEDBACK,
 )
+from hearsift.warehouse.data_folders import feedback_and_results, read_table
 
-# A data folder is a frozen extract, so its reports are dated to a fixed day and can be reproduced.
+# The default for `today` is fixed, so that a report on unchanged tables can be reproduced.
 REPORT_DAY = date(2025, 6, 29)
 
 
-def feedback_and_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, RAW_FEEDBACK), read_table(spark, data_dir, PROCESSED_FEEDBACK)
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return join_pairs(*feedback_and_results(spark, data_dir))
 
 
 def _opening_tallies(spark: SparkSession, data_dir: str, today: date, key: str) -> DataFrame:
     """The tallies per `key` for the period and channel that the dashboard opens with."""
-    selected = dashboard.selected_pairs(*feedback_and_results(spark, data_dir), today)
-    return dashboard.tally(selected, key)
+    return dashboard.tally(dashboard.in_period(_pairs(spark, data_dir), today), key)
 
 
 def vw_feedback_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feedback item with its model result, calendar fields and flags."""
-    return views.feedback_enriched(*feedback_and_results(spark, data_dir))
+    return views.feedback_enriched(_pairs(spark, data_dir))
 
 
 def vw_weekly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sentiment counts, rates and mean score per channel."""
-    return views.weekly_sentiment_trend(*feedback_and_results(spark, data_dir))
+    return views.weekly_sentiment_trend(_pairs(spark, data_dir))
 
 
 def vw_topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, confidence and score by topic, sentiment, week and channel."""
-    return views.topic_distribution(*feedback_and_results(spark, data_dir))
+    return views.topic_distribution(_pairs(spark, data_dir))
 
 
 def vw_topic_spikes(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """Each topic's volume this week against its previous week."""
-    return views.topic_spikes(*feedback_and_results(spark, data_dir), today)
+    return views.topic_spikes(_pairs(spark, data_dir), today)
 
 
 def vw_keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def vw_keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vw_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, sentiment and date range per channel."""
-    return views.source_summary(*feedback_and_results(spark, data_dir))
+    return views.source_summary(_pairs(spark, data_dir))
 
 
 def sentiment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,49 +86,49 @@ def top_negative_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_negative_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly negative share, flagged where it jumped."""
-    return sentiment.weekly_negative_spikes(*feedback_and_results(spark, data_dir))
+    return sentiment.weekly_negative_spikes(_pairs(spark, data_dir))
 
 
 def source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels ranked by their negative share."""
-    return sentiment.source_comparison(*feedback_and_results(spark, data_dir))
+    return sentiment.source_comparison(_pairs(spark, data_dir))
 
 
 def rolling_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly mean score, smoothed over four weeks."""
-    return sentiment.rolling_sentiment(*feedback_and_results(spark, data_dir))
+    return sentiment.rolling_sentiment(_pairs(spark, data_dir))
 
 
 def negative_keywords_month(
     spark: SparkSession, data_dir: str, today: date = REPORT_DAY
 ) -> DataFrame:
     """The thirty commonest keywords in this month's complaints."""
-    return sentiment.negative_keywords_this_month(*feedback_and_results(spark, data_dir), today)
+    return sentiment.negative_keywords_this_month(_pairs(spark, data_dir), today)
 
 
 def volume_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and mood per day of the week."""
-    return sentiment.volume_by_weekday(*feedback_and_results(spark, data_dir))
+    return sentiment.volume_by_weekday(_pairs(spark, data_dir))
 
 
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products with the worst sentiment."""
-    return products.worst_products(*feedback_and_results(spark, data_dir))
+    return products.worst_products(_pairs(spark, data_dir))
 
 
 def product_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's figures and main complaint, month by month."""
-    return products.monthly_scorecard(*feedback_and_results(spark, data_dir))
+    return products.monthly_scorecard(_pairs(spark, data_dir))
 
 
 def product_complaint_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest complaint keywords of each product."""
-    return products.complaint_keywords(*feedback_and_results(spark, data_dir))
+    return products.complaint_keywords(_pairs(spark, data_dir))
 
 
 def products_behind_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products that added most to each topic spike."""
-    return products.products_behind_spikes(*feedback_and_results(spark, data_dir))
+    return products.products_behind_spikes(_pairs(spark, data_dir))
 
 
 def model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_vs_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's labels against the customers' star ratings."""
-    return models.rating_vs_sentiment(*feedback_and_results(spark, data_dir))
+    return models.rating_vs_sentiment(_pairs(spark, data_dir))
 
 
 def processing_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,14 +193,22 @@ def check_topic_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unlisted_topics(read_table(spark, data_dir, PROCESSED_FEEDBACK))
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
-    """The headline cards, top pain point included, as the dashboard opens."""
-    return dashboard.headline_cards(_opening_tallies(spark, data_dir, today, "topic_label"))
+def kpi_summary(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = REPORT_DAY,
+    weeks: int = dashboard.DEFAULT_PERIOD,
+    channel: str = dashboard.ALL_CHANNELS,
+) -> DataFrame:
+    """The headline cards, top pain point included, for one choice of period and channel."""
+    period = dashboard.in_period(_pairs(spark, data_dir), today, weeks)
+    shown = dashboard.in_channel(period, channel)
+    return dashboard.headline_cards(dashboard.tally(shown, "topic_label"))
 
 
 def kpi_deltas(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """The change arrows on the headline cards, for each period."""
-    compared = dashboard.compared_pairs(*feedback_and_results(spark, data_dir), today)
+    compared = dashboard.in_compared_weeks(_pairs(spark, data_dir), today)
     return dashboard.kpi_deltas(dashboard.tally(compared, "week_start"), today)
 
 
@@ -232,19 +240,18 @@ def topic_detail(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -
 
 def keyword_cloud(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """The dashboard's cloud of twenty negative keywords."""
-    selected = dashboard.selected_pairs(*feedback_and_results(spark, data_dir), today)
+    selected = dashboard.in_period(_pairs(spark, data_dir), today)
     return dashboard.keyword_cloud(dashboard.tally_keywords(selected))
 
 
 def source_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's channel ring."""
-    history = pairs(*feedback_and_results(spark, data_dir))
-    return dashboard.source_share(dashboard.tally(history, "source"))
+    return dashboard.source_share(dashboard.tally(_pairs(spark, data_dir), "source"))
 
 
 def alert_feed(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """The dashboard's card of this week's rising topics."""
-    history = dated_pairs(*feedback_and_results(spark, data_dir))
+    history = dated(_pairs(spark, data_dir))
     return dashboard.alert_feed(dashboard.tally(history, "week_start", "topic_label"), today)
 
 
@@ -255,7 +262,7 @@ def approx_negative_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_complaint_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of customers and products behind each topic's complaints."""
-    return complaints.complaint_reach(*feedback_and_results(spark, data_dir))
+    return complaints.complaint_reach(_pairs(spark, data_dir))
 
 
 def keyword_themes(spark: SparkSession, data_dir: str) -> DataFrame:

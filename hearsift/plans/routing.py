@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearsift.functions.arithmetic import grade
 from hearsift.functions.text import lookup
 from hearsift.operators.ranking import number_rows
-from hearsift.plans.pairs import latest_results
+from hearsift.plans.common import latest_results
 
 # Wording that calls for haste, whatever a model made of the ticket.
 URGENT_WORDING = (

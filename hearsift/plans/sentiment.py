@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import grade, mean, percentage, rounded
 from hearsift.functions.dates import day_name, day_number
-from hearsift.plans.pairs import (
+from hearsift.plans.common import (
     MIN_COMPLAINT_KEYWORD_LENGTH,
-    dated_pairs,
+    dated,
     keyword_occurrences,
     negative,
-    pairs,
     sentiment_count,
     smoothed,
     weeks_in_order,
@@ -49,7 +48,7 @@ def top_negative_topics(results: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def weekly_negative_spikes(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def weekly_negative_spikes(pairs: DataFrame) -> DataFrame:
     """Each week's negative share against the week before, graded by the rise, newest first.
 
     The first week has no change to show, but its status judges its share as a rise from zero.
@@ -57,8 +56,7 @@ def weekly_negative_spikes(feedback: DataFrame, results: DataFrame) -> DataFrame
     """
     share, before = F.col("neg_pct"), F.col("prev_neg_pct")
     return (
-        pairs(feedback, results)
-        .groupBy("week_start")
+        pairs.groupBy("week_start")
         .agg(F.count("*").alias("total"), sentiment_count("negative"))
         .select("week_start", "total", percentage("negative_count", "total").alias("neg_pct"))
         .withColumn("prev_neg_pct", F.lag(share).over(weeks_in_order()))
@@ -72,12 +70,11 @@ def weekly_negative_spikes(feedback: DataFrame, results: DataFrame) -> DataFrame
     )
 
 
-def source_comparison(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def source_comparison(pairs: DataFrame) -> DataFrame:
     """The channels, ranked by their share of negative feedback."""
     total, negatives = F.count("*"), F.count_if(F.col("sentiment") == "negative")
     return (
-        pairs(feedback, results)
-        .groupBy("source")
+        pairs.groupBy("source")
         .agg(
             total.alias("total"),
             negatives.alias("negative"),
@@ -88,24 +85,21 @@ def source_comparison(feedback: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def rolling_sentiment(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def rolling_sentiment(pairs: DataFrame) -> DataFrame:
     """The weekly mean score and its four-week moving mean, newest first."""
     return (
-        pairs(feedback, results)
-        .groupBy("week_start")
+        pairs.groupBy("week_start")
         .agg(mean("sentiment_score").alias("avg_score"))
         .withColumn("rolling_4wk_avg", smoothed("avg_score"))
         .orderBy(F.desc_nulls_first("week_start"))
     )
 
 
-def negative_keywords_this_month(
-    feedback: DataFrame, results: DataFrame, today: date, count: int = 30
-) -> DataFrame:
+def negative_keywords_this_month(pairs: DataFrame, today: date, count: int = 30) -> DataFrame:
     """The commonest keywords of negative feedback dated from the first of the month on."""
-    recent = feedback.where(F.col("feedback_date") >= today.replace(day=1))
+    recent = pairs.where(F.col("feedback_date") >= today.replace(day=1))
     return (
-        keyword_occurrences(pairs(recent, negative(results)), MIN_COMPLAINT_KEYWORD_LENGTH)
+        keyword_occurrences(negative(recent), MIN_COMPLAINT_KEYWORD_LENGTH)
         .groupBy("keyword")
         .agg(F.count("*").alias("frequency"))
         .orderBy(F.desc("frequency"), "keyword")
@@ -113,10 +107,10 @@ def negative_keywords_this_month(
     )
 
 
-def volume_by_weekday(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def volume_by_weekday(pairs: DataFrame) -> DataFrame:
     """Volume and mean score per day of the week, Sunday first."""
     return (
-        dated_pairs(feedback, results)
+        dated(pairs)
         .groupBy(day_number("feedback_date").alias("day_num"))
         .agg(
             day_name(F.min("feedback_date")).alias("day_name"),

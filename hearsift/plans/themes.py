@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearsift.functions.arithmetic import commonest
+from hearsift.operators.cooccurrence import closest_companions
 from hearsift.operators.execution import checkpointed
 from hearsift.operators.forests import with_roots
-from hearsift.plans.pairs import MIN_KEYWORD_LENGTH, commonest, negative
+from hearsift.plans.common import MIN_KEYWORD_LENGTH, negative
 
 
 def keyword_themes(results: DataFrame) -> DataFrame:
@@ -26,30 +28,13 @@ def keyword_themes(results: DataFrame) -> DataFrame:
     themes = members.groupBy("root").agg(
         commonest("keyword", "result_count").alias("theme"), F.count("*").alias("theme_size")
     )
-    alone = partners.where("partner IS NULL").selectExpr("*", "keyword AS theme", "1L AS theme_size")
+    alone = partners.where("partner IS NULL").selectExpr(
+        "*", "keyword AS theme", "1L AS theme_size"
+    )
     return alone.unionByName(members.join(themes, "root").drop("root"))
 
 
 def keyword_partners(results: DataFrame) -> DataFrame:
     """Each keyword of negative results, with their number and its partner, if it has one."""
     usable = F.filter("extracted_keywords", lambda keyword: F.length(keyword) >= MIN_KEYWORD_LENGTH)
-    lists = (
-        negative(results)
-        .groupBy(F.sort_array(F.array_distinct(usable)).alias("keywords"))
-        .agg(F.count("*").alias("weight"))
-    )
-    # A keyword also meets itself in each of its lists, which counts its results.
-    meetings = (
-        lists.withColumn("keyword", F.explode("keywords"))
-        .select("keyword", F.explode("keywords").alias("other"), "weight")
-        .groupBy("keyword", "other")
-        .agg(F.sum("weight").alias("shared"))
-    )
-    return (
-        meetings.withColumn("shared_with_other", F.expr("if(other != keyword, shared, 0)"))
-        .groupBy("keyword")
-        .agg(
-            F.max("shared").alias("result_count"),
-            commonest("other", "shared_with_other").alias("partner"),
-        )
-    )
+    return closest_companions(negative(results), usable).toDF("keyword", "result_count", "partner")

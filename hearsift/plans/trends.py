@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from hearsift.functions.arithmetic import exact_sum, grade, mean_of, percent_change, percentage
-from hearsift.plans.pairs import dated_pairs, sentiment_count, weeks_in_order
+from hearsift.plans.common import dated, sentiment_count, weeks_in_order
 from hearsift.schema import Field
 from hearsift.tables import BIGINT
 from hearsift.vocabulary import SENTIMENTS
@@ -49,10 +49,10 @@ def sentiment_rates() -> list[Column]:
     ]
 
 
-def topic_week_counts(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def topic_week_counts(pairs: DataFrame) -> DataFrame:
     """The dated pairs per week and topic, as `current_count`."""
     return (
-        dated_pairs(feedback, results)
+        dated(pairs)
         .groupBy("week_start", "topic_label")
         .agg(F.count("*").alias("current_count"))
     )

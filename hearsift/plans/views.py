@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import mean
 from hearsift.functions.dates import day_number, monday_of, month_start
-from hearsift.plans.pairs import dated_pairs, keyword_occurrences, pairs, sentiment_count
+from hearsift.plans.common import dated, keyword_occurrences, sentiment_count
 from hearsift.plans.trends import (
     COUNTS,
     sentiment_rates,
@@ -17,11 +17,13 @@ from hearsift.plans.trends import (
     week_on_week,
 )
 
+BASE_VIEW = "vw_feedback_enriched"
+
 # The topic confidence from which the base table flags a result as confident.
 HIGH_CONFIDENCE = Decimal("0.80")
 
 
-def feedback_enriched(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def feedback_enriched(pairs: DataFrame) -> DataFrame:
     """The BI base table: every pair, with calendar fields and numeric flags to slice by."""
     sentiment = F.col("sentiment")
     polarity = (
@@ -29,7 +31,7 @@ def feedback_enriched(feedback: DataFrame, results: DataFrame) -> DataFrame:
         .when(sentiment == "neutral", 0)
         .when(sentiment == "negative", -1)
     )
-    return pairs(feedback, results).select(
+    return pairs.select(
         "feedback_id",
         "source",
         "raw_text",
@@ -56,20 +58,19 @@ def feedback_enriched(feedback: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def weekly_sentiment_trend(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def weekly_sentiment_trend(pairs: DataFrame) -> DataFrame:
     """Sentiment counts, rates and mean score per week and channel, newest week first."""
     return (
-        sentiment_totals(dated_pairs(feedback, results), "week_start", "source")
+        sentiment_totals(dated(pairs), "week_start", "source")
         .select("week_start", "source", *COUNTS, *sentiment_rates())
         .orderBy(F.desc("week_start"), "source")
     )
 
 
-def topic_distribution(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def topic_distribution(pairs: DataFrame) -> DataFrame:
     """Volume, confidence and score by topic, sentiment, week and channel; undated pairs first."""
     return (
-        pairs(feedback, results)
-        .groupBy("topic_label", "sentiment", "week_start", "source")
+        pairs.groupBy("topic_label", "sentiment", "week_start", "source")
         .agg(
             F.count("*").alias("feedback_count"),
             mean("topic_confidence").alias("avg_confidence"),
@@ -79,12 +80,12 @@ def topic_distribution(feedback: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def topic_spikes(feedback: DataFrame, results: DataFrame, today: date) -> DataFrame:
+def topic_spikes(pairs: DataFrame, today: date) -> DataFrame:
     """Each topic's volume this week against its previous week, largest rise first."""
     monday = monday_of(today)
-    until_sunday = feedback.where(F.col("feedback_date") < monday + timedelta(weeks=1))
+    until_sunday = pairs.where(F.col("feedback_date") < monday + timedelta(weeks=1))
     return (
-        week_on_week(topic_week_counts(until_sunday, results))
+        week_on_week(topic_week_counts(until_sunday))
         .where(F.col("week_start") == monday)
         .orderBy(F.desc_nulls_last("pct_change"), "topic_label")
     )
@@ -104,11 +105,10 @@ def keyword_frequency(results: DataFrame) -> DataFrame:
     return keyword_counts(results).orderBy(F.desc("frequency"), "keyword")
 
 
-def source_summary(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def source_summary(pairs: DataFrame) -> DataFrame:
     """Volume, sentiment and date range per channel, largest first."""
     return (
-        pairs(feedback, results)
-        .groupBy("source")
+        pairs.groupBy("source")
         .agg(
             F.count("*").alias("total_feedback"),
             sentiment_count("positive"),
@@ -121,13 +121,12 @@ def source_summary(feedback: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def reporting_views(feedback: DataFrame, results: DataFrame, today: date) -> dict[str, DataFrame]:
-    """All six views, under the names that they are published by."""
+def summary_views(pairs: DataFrame, results: DataFrame, today: date) -> dict[str, DataFrame]:
+    """The five views besides the base table, under the names that they are published by."""
     return {
-        "vw_feedback_enriched": feedback_enriched(feedback, results),
-        "vw_weekly_sentiment_trend": weekly_sentiment_trend(feedback, results),
-        "vw_topic_distribution": topic_distribution(feedback, results),
-        "vw_topic_spikes": topic_spikes(feedback, results, today),
+        "vw_weekly_sentiment_trend": weekly_sentiment_trend(pairs),
+        "vw_topic_distribution": topic_distribution(pairs),
+        "vw_topic_spikes": topic_spikes(pairs, today),
         "vw_keyword_frequency": keyword_frequency(results),
-        "vw_source_summary": source_summary(feedback, results),
+        "vw_source_summary": source_summary(pairs),
     }

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearsift.plans.common import join_pairs
 from hearsift.plans.trends import topic_week_counts, week_on_week
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK, TOPIC_SPIKE_ALERTS
 from hearsift.warehouse import Warehouse
@@ -13,9 +14,9 @@ _KEY = list(TOPIC_SPIKE_ALERTS.unique)
 _FIGURES = ("current_count", "previous_count", "pct_change", "severity")
 
 
-def detect_spikes(feedback: DataFrame, results: DataFrame) -> DataFrame:
+def detect_spikes(pairs: DataFrame) -> DataFrame:
     """Every week in which a topic's volume rose. A topic's first week has nothing to rise from."""
-    return week_on_week(topic_week_counts(feedback, results)).where("pct_change > 0")
+    return week_on_week(topic_week_counts(pairs)).where("pct_change > 0")
 
 
 def refresh_alerts(warehouse: Warehouse, processed_before: datetime | None = None) -> DataFrame:
@@ -28,7 +29,7 @@ def refresh_alerts(warehouse: Warehouse, processed_before: datetime | None = Non
         results = transaction.read(PROCESSED_FEEDBACK)
         if processed_before:
             results = results.where(F.col("processed_at") < processed_before)
-        found = detect_spikes(transaction.read(RAW_FEEDBACK), results).alias("found")
+        found = detect_spikes(join_pairs(transaction.read(RAW_FEEDBACK), results)).alias("found")
         stored = transaction.read(TOPIC_SPIKE_ALERTS).alias("stored")
         merged = found.join(stored, _KEY, "full").selectExpr(
             "alert_id",

@@ -13,31 +13,39 @@ from pyspark.sql import functions as F
 
 from hearsift.operators.execution import checkpointed, in_parallel
 from hearsift.plans import dashboard
-from hearsift.plans.pairs import pairs
-from hearsift.plans.views import reporting_views
+from hearsift.plans.common import join_pairs
+from hearsift.plans.views import BASE_VIEW, feedback_enriched, summary_views
 from hearsift.schema import Table
-from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK, WAREHOUSE_TABLES
-from hearsift.warehouse import Snapshot, Warehouse
+from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
+from hearsift.warehouse import Snapshot, Transaction, Warehouse
 
 
-def register_views(snapshot: Snapshot, today: date) -> dict[str, DataFrame]:
-    """Make the six reporting views queryable by name in the session, and return them."""
-    views = reporting_views(snapshot.read(RAW_FEEDBACK), snapshot.read(PROCESSED_FEEDBACK), today)
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return views
+def stored_pairs(snapshot: Snapshot) -> DataFrame:
+    return join_pairs(snapshot.read(RAW_FEEDBACK), snapshot.read(PROCESSED_FEEDBACK))
 
 
-def register_tables(snapshot: Snapshot) -> None:
-    """Make the stored tables queryable by name in the session."""
-    for name in {table.name for table in WAREHOUSE_TABLES} & snapshot.tables.keys():
-        snapshot.read(name).createOrReplaceTempView(name)
+def register_for_sql(snapshot: Snapshot, today: date) -> None:
+    """Make the stored tables and the six views queryable by name, without writing anything."""
+    pairs = stored_pairs(snapshot)
+    _register({name: snapshot.read(name) for name in snapshot.tables})
+    _register({BASE_VIEW: feedback_enriched(pairs)})
+    _register(summary_views(pairs, snapshot.read(PROCESSED_FEEDBACK), today))
 
 
 def publish_views(warehouse: Warehouse, today: date, output: str | None = None) -> Snapshot:
-    """Register the reporting views and write an extract of each, by default under `extracts`."""
-    views = register_views(warehouse.snapshot(), today)
-    return write_datasets(Warehouse(warehouse.spark, output or f"{warehouse.location}/extracts"), views)
+    """Write an extract of each of the six views, and make the views queryable by name.
+
+    Feedback and results are joined once, for the base table. The other views read its extract.
+    The extracts go to `output`, by default the warehouse's subfolder `extracts`.
+    """
+    stored = warehouse.snapshot()
+    extracts = Warehouse(warehouse.spark, output or f"{warehouse.location}/extracts")
+    with extracts.transaction() as transaction:
+        base = _write(transaction, {BASE_VIEW: feedback_enriched(stored_pairs(stored))})
+        summaries = summary_views(base[BASE_VIEW], stored.read(PROCESSED_FEEDBACK), today)
+        _write(transaction, summaries)
+    _register(base | summaries)
+    return extracts.snapshot()
 
 
 def refresh_dashboard(
@@ -48,10 +56,9 @@ def refresh_dashboard(
     `with_overview` adds the three widgets that the filters do not affect. They need the whole
     history, whereas the others read only the longest period.
     """
-    stored = warehouse.snapshot()
-    feedback, results = stored.read(RAW_FEEDBACK), stored.read(PROCESSED_FEEDBACK)
-    recent = dashboard.selected_pairs(feedback, results, today, max(dashboard.PERIODS))
-    covered = pairs(feedback, results) if with_overview else recent
+    history = stored_pairs(warehouse.snapshot())
+    recent = dashboard.in_period(history, today, max(dashboard.PERIODS))
+    covered = history if with_overview else recent
     tallies = checkpointed(dashboard.tally(covered, "week_start", "source", "topic_label"))
 
     by = list(dashboard.FILTER_COLUMNS)
@@ -78,15 +85,22 @@ def refresh_dashboard(
             "source_share": dashboard.source_share(tallies),
             "alert_feed": dashboard.alert_feed(tallies, today),
         }
-    return write_datasets(Warehouse(warehouse.spark, output), datasets)
-
-
-def write_datasets(target: Warehouse, datasets: Mapping[str, DataFrame]) -> Snapshot:
-    """Replace the named datasets in one commit, and return the folder as it is then."""
+    target = Warehouse(warehouse.spark, output)
     with target.transaction() as transaction:
-        writes = [
-            partial(transaction.replace, Table.shaped_like(name, rows), rows)
-            for name, rows in datasets.items()
-        ]
-        in_parallel(target.spark, *writes)
+        _write(transaction, datasets)
     return target.snapshot()
+
+
+def _register(views: Mapping[str, DataFrame]) -> None:
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+
+
+def _write(transaction: Transaction, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace the named datasets, side by side, and return them as written."""
+    writes = [
+        partial(transaction.replace, Table.shaped_like(name, rows), rows)
+        for name, rows in datasets.items()
+    ]
+    written = in_parallel(transaction.spark, *writes)
+    return {name: dataset.rows for name, dataset in zip(datasets, written)}

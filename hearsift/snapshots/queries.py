@@ -14,10 +14,9 @@ from hearsift.plans.queries import REPORT_DAY
 from hearsift.snapshots import publishing
 from hearsift.snapshots.alerts import acknowledge, refresh_alerts
 from hearsift.snapshots.weekly_summary import build_weekly_summary, refresh_weekly_summary
-from hearsift.sources.parquet import read_table
 from hearsift.tables import ALERT_ACKS, PROCESSED_FEEDBACK, RAW_FEEDBACK, TOPIC_SPIKE_ALERTS
 from hearsift.warehouse import Warehouse
-from hearsift.warehouse.copies import working_copy
+from hearsift.warehouse.data_folders import read_table, working_copy
 
 SUMMARY_CUTOFF = datetime(2025, 6, 16, tzinfo=UTC)
 ALERTS_CUTOFF = datetime(2025, 6, 18, tzinfo=UTC)

@@ -10,8 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearsift.functions.arithmetic import commonest
 from hearsift.operators.rules import repeated_keys
-from hearsift.plans.pairs import commonest, dated_pairs
+from hearsift.plans.common import dated, join_pairs
 from hearsift.plans.trends import (
     COUNTS,
     TOTALS_FIELDS,
@@ -27,11 +28,18 @@ _GRAIN = ("week_start", "source", "topic_label")
 
 WEEKLY_TOTALS = Table(
     "weekly_totals",
-    (Field("week_start", DATE), Field("source", STRING), Field("topic_label", STRING), *TOTALS_FIELDS),
+    (
+        Field("week_start", DATE),
+        Field("source", STRING),
+        Field("topic_label", STRING),
+        *TOTALS_FIELDS,
+    ),
 )
 
 
-def build_weekly_summary(warehouse: Warehouse, processed_before: datetime | None = None) -> DataFrame:
+def build_weekly_summary(
+    warehouse: Warehouse, processed_before: datetime | None = None
+) -> DataFrame:
     """Count all results, or those processed before a time, and store the summary.
 
     Returns the table with a `row_change` of `inserted`, `updated` or `unchanged`. Rows keep their
@@ -80,7 +88,7 @@ def summarize(totals: DataFrame) -> DataFrame:
 
 
 def _totals(transaction: Transaction, results: DataFrame) -> DataFrame:
-    return sentiment_totals(dated_pairs(transaction.read(RAW_FEEDBACK), results), *_GRAIN)
+    return sentiment_totals(dated(join_pairs(transaction.read(RAW_FEEDBACK), results)), *_GRAIN)
 
 
 def _store(

@@ -4,7 +4,7 @@ The frames have the columns that `csv_files.read_records` gives, so everything d
 either source.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearsift.functions.csv_text import header_names
@@ -17,17 +17,21 @@ def archived_headers(files: DataFrame) -> DataFrame:
     return files.select("file_path", header_names("header_line").alias("header"))
 
 
-def archived_records(files: DataFrame, records: DataFrame) -> DataFrame:
-    """The records of the given files, each with its header, in no order and without numbers."""
-    return records.join(archived_headers(files), "file_path")
+def archived_records(files: DataFrame, records: DataFrame, per_file: Column) -> DataFrame:
+    """The records of the given files, in no order and without numbers.
+
+    Their `file` column is `per_file`, computed once per file from its file_path and header.
+    """
+    described = archived_headers(files).select("file_path", per_file.alias("file"))
+    return records.join(described, "file_path")
 
 
-def leading_records(files: DataFrame, records: DataFrame, count: int) -> DataFrame:
-    """The first `count` records of each of the given files, numbered from 1 in `record_no`.
+def leading_records(records: DataFrame, count: int) -> DataFrame:
+    """The first `count` records of each file, numbered from 1 in `record_no`.
 
     Only ids are sorted; texts are fetched for the records that make the cut.
     """
-    ids = records.select("file_path", "record_id").join(files, "file_path", "left_semi")
+    ids = records.select("file_path", "record_id")
     numbered = number_rows(ids, ["record_id"], "record_no", within=["file_path"])
     leading = numbered.where(F.col("record_no") <= count).select("record_id", "record_no")
-    return archived_records(files, records.join(lookup_side(leading), "record_id"))
+    return records.join(lookup_side(leading), "record_id")

@@ -12,14 +12,9 @@ from hearsift.schema import Table
 from hearsift.sources.filesystem import literal_path
 
 
-def table_path(folder: str, table: Table) -> str:
-    """Where a data folder keeps a table: in the file or subfolder `<name>.parquet`."""
-    return f"{folder.rstrip('/')}/{table.name}.parquet"
-
-
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table of a data folder, with its declared schema."""
-    return spark.read.schema(table.schema).parquet(literal_path(table_path(folder, table)))
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A Parquet file or folder, with a table's declared schema."""
+    return spark.read.schema(table.schema).parquet(literal_path(path))
 
 
 def local_frame(

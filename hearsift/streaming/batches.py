@@ -19,16 +19,21 @@ FILES_PER_BATCH = 10_000
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    # By default Spark ignores a file that is moved in with a modification time over a week old.
-    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+    """A reader of all files below a folder.
+
+    By default Spark would take `key=value` subfolders for partitions, and would ignore a file that
+    is moved in with a modification time over a week old.
+    """
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=files_per_batch
+    )
 
 
 def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive anywhere below a folder, as a stream of a table's rows."""
-    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
-    return reader.schema(table.schema).parquet(literal_path(folder))
+    return file_stream(spark, files_per_batch).schema(table.schema).parquet(literal_path(folder))
 
 
 def apply_exactly_once(

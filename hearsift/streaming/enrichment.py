@@ -19,7 +19,8 @@ from hearsift.warehouse import Transaction, Warehouse
 
 
 def _newest_per_item(responses: DataFrame) -> DataFrame:
-    return first_per_key(responses, ["feedback_id"], [F.desc("responded_at"), F.desc("response_id")])
+    newest_first = [F.desc("responded_at"), F.desc("response_id")]
+    return first_per_key(responses, ["feedback_id"], newest_first)
 
 
 LATEST_RESPONSES = KeyedTable(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hearsift.ingest.drop_folder import unfinished
 from hearsift.ingest.exports import LoadOptions, load_files
 from hearsift.sources.filesystem import FileInfo, FileSystem, literal_path
 from hearsift.streaming.batches import UNTIL_CAUGHT_UP, Trigger, apply_exactly_once, file_stream
@@ -24,7 +25,8 @@ def watch_drop_folder(
 
     The stream announces files without reading them. Each batch of files then goes through the
     batch loader, so every file is read by its own header and layout, and large ones in parallel.
-    Files must appear whole: upload under another name, then rename.
+    Files that a batch load has finished are left out. Files must appear whole: upload under another
+    name, then rename.
     """
     options = replace(options, quarantine_bad_records=True)
     folder = FileSystem(warehouse.spark, folder).qualify(folder)
@@ -36,7 +38,8 @@ def watch_drop_folder(
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
         announced = sorted(FileInfo(*row) for row in batch.collect())
-        if files := [file for file in announced if file.folder == folder]:
+        files, _ = unfinished(transaction, [file for file in announced if file.folder == folder])
+        if files:
             load_files(transaction, files, options)
 
     return apply_exactly_once(arrivals, warehouse, "drop_folder", load, trigger)

@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 from hearsift.functions.dates import week_start
 from hearsift.operators.execution import cached, in_parallel
 from hearsift.operators.joins import narrowed_to
+from hearsift.plans.common import join_pairs
 from hearsift.plans.trends import (
     TOTALS_FIELDS,
     sentiment_rates,
@@ -107,9 +108,10 @@ def track_topic_changes(
     keys = ("week_start", "topic_label")
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        feedback = narrowed_to(transaction.read(RAW_FEEDBACK), batch, ["feedback_id"], batch.count())
+        stored = transaction.read(RAW_FEEDBACK)
+        feedback = narrowed_to(stored, batch, ["feedback_id"], batch.count())
         counts = (
-            topic_week_counts(feedback, batch)
+            topic_week_counts(join_pairs(feedback, batch))
             .union(transaction.read(TOPIC_CHANGES).select(*keys, "current_count"))
             .groupBy(*keys)
             .agg(F.sum("current_count").alias("current_count"))
@@ -121,11 +123,14 @@ def track_topic_changes(
 
 
 def track_weekly_trend(
-    warehouse: Warehouse, feedback: DataFrame, results: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    warehouse: Warehouse,
+    feedback: DataFrame,
+    results: DataFrame,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep `WEEKLY_TREND` current from separate streams of feedback and results, in any order."""
-    weeks = feedback.select("feedback_id", week_start("feedback_date").alias("week_start"), "source")
-    events = weeks.withColumn("is_result", F.lit(False)).unionByName(
+    weeks = feedback.withColumn("week_start", week_start("feedback_date"))
+    events = weeks.select(*_FEEDBACK_WEEKS.columns, F.lit(False).alias("is_result")).unionByName(
         results.select(*_EARLY_RESULTS.columns, F.lit(True).alias("is_result")),
         allowMissingColumns=True,
     )

@@ -144,6 +144,9 @@ RUN_LOG = Table(
 
 WAREHOUSE_TABLES = (RAW_FEEDBACK, PROCESSED_FEEDBACK, WEEKLY_SUMMARY, TOPIC_SPIKE_ALERTS, RUN_LOG)
 
+# The tables that cannot be computed from others, and so have to be moved into a new warehouse.
+HISTORY_TABLES = (RAW_FEEDBACK, PROCESSED_FEEDBACK, RUN_LOG)
+
 # One refused input row: the file or feed it came from, its place there, why, and the row itself.
 QUARANTINE = Table(
     "quarantine",

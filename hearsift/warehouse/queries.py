@@ -1,14 +1,11 @@
-"""Warehouse set-up and audit, run on a data folder of Parquet tables."""
+"""Warehouse set-up, run on a data folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearsift.sources.parquet import read_table
-from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK, RUN_LOG
-from hearsift.warehouse.copies import empty_warehouse
+from hearsift.tables import HISTORY_TABLES
+from hearsift.warehouse.data_folders import empty_warehouse, read_table
 from hearsift.warehouse.setup import column_inventory, set_up
 
-HISTORY_TABLES = (RAW_FEEDBACK, PROCESSED_FEEDBACK, RUN_LOG)
-
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a migration: set up a warehouse twice and count the values in every column."""

@@ -6,7 +6,7 @@ from hearsift.enrichment.backlog import enrich_backlog
 from hearsift.enrichment.model import Model
 from hearsift.ingest.exports import LoadOptions, load_exports
 from hearsift.plans.views import weekly_sentiment_trend
-from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
+from hearsift.snapshots.publishing import stored_pairs
 from hearsift.warehouse import Warehouse
 from hearsift.warehouse.runs import logged_run
 from hearsift.warehouse.setup import set_up
@@ -22,5 +22,4 @@ def exports_to_trend(warehouse: Warehouse, folder: str, model: Model) -> DataFra
     with logged_run(warehouse):
         load_exports(warehouse, folder, LoadOptions(quarantine_bad_records=True, resume=True))
         enrich_backlog(warehouse, model)
-    stored = warehouse.snapshot()
-    return weekly_sentiment_trend(stored.read(RAW_FEEDBACK), stored.read(PROCESSED_FEEDBACK))
+    return weekly_sentiment_trend(stored_pairs(warehouse.snapshot()))

@@ -1,5 +1,6 @@
 """Compare a frame with what DuckDB computes from the same Parquet tables."""
 
+import math
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -8,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hearsift.schema import Table
 from hearsift.verification import expand
 
 
@@ -32,6 +34,14 @@ def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
     )
 
 
+def assert_has_new_ids(rows: DataFrame, data_dir: str, table: Table) -> None:
+    """Assert that the rows' ids are unique and above all those in the folder's table."""
+    ids = [row[table.id_column] for row in rows.collect()]
+    stored = run_sql(data_dir, f"SELECT {table.id_column} FROM {table.name}")[0].to_pylist()
+    assert len(set(ids)) == len(ids)
+    assert min(ids, default=math.inf) > max(stored, default=0)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
