@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import commonest
-from hearsift.operators.execution import checkpointed, checkpointed_with_count
+from hearsift.operators.execution import checkpointed, checkpointed_with
 from hearsift.operators.ranking import top_per_group
 
 # The items of a list are paired up one by one only if it is at most this long.
@@ -22,8 +22,8 @@ def closest_companions(
     """
     is_long = F.size("items") > max_paired_length
     as_set = F.sort_array(F.array_distinct(items)).alias("items")
-    lists, long_lists = checkpointed_with_count(
-        rows.groupBy(as_set).agg(F.count("*").alias("weight")), is_long
+    lists, long_lists = checkpointed_with(
+        rows.groupBy(as_set).agg(F.count("*").alias("weight")), F.count_if(is_long)
     )
     # An item also meets itself in each of its lists, which counts its rows.
     meetings = (

@@ -39,11 +39,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint `rows` and count them, or those that meet a condition, in the same pass."""
+def checkpointed_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint `rows` and compute an aggregate of them in the same pass."""
     seen = Observation()
-    count = F.count("*") if where is None else F.count_if(where)
-    return checkpointed(rows.observe(seen, count.alias("rows"))), seen.get["rows"]
+    return checkpointed(rows.observe(seen, figure.alias("figure"))), seen.get["figure"]
 
 
 @contextmanager

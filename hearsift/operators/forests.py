@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearsift.operators.execution import checkpointed_with_count
+from hearsift.operators.execution import checkpointed_with
 
 # Each pass doubles the distance covered, so no forest needs more; only a cycle can get this far.
 _MAX_PASSES = 64
@@ -16,8 +16,8 @@ def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     about log2(n) passes. Finished nodes are only looked up, not joined again.
     """
     is_open = ~F.col("_at_root")
-    state, unfinished = checkpointed_with_count(
-        nodes.withColumn("_at_root", F.col(node) == F.col(parent)), is_open
+    state, unfinished = checkpointed_with(
+        nodes.withColumn("_at_root", F.col(node) == F.col(parent)), F.count_if(is_open)
     )
     for _ in range(_MAX_PASSES):
         if not unfinished:
@@ -29,5 +29,7 @@ def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             .withColumns({parent: F.col("_next"), "_at_root": F.col("_next_is_root")})
             .select(state.columns)
         )
-        state, unfinished = checkpointed_with_count(state.where(~is_open).union(jumped), is_open)
+        state, unfinished = checkpointed_with(
+            state.where(~is_open).union(jumped), F.count_if(is_open)
+        )
     raise ValueError(f"the pointers in {parent} form a cycle")

@@ -5,20 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearsift.operators.execution import checkpointed_with_count
+from hearsift.operators.execution import checkpointed_with
 
-# The most rows of keys and counts that are broadcast: some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# The same bound for a batch of ids or item keys, whose length the table rules limit.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def lookup_side(keys: DataFrame) -> DataFrame:
-    """Compute and count a narrow frame, and mark it for broadcast only if it proves small.
+    """Compute and measure a narrow frame, and mark it for broadcast only if it proves small.
 
     Adaptive execution would learn the size only after shuffling both sides of the join, and the
     other side here is a whole table with its texts.
     """
-    keys, count = checkpointed_with_count(keys)
-    return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
+    size_as_json = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(keys.columns)))))
+    keys, size = checkpointed_with(keys, size_as_json)
+    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
 
 
 def narrowed_to(
@@ -29,7 +32,7 @@ def narrowed_to(
     A small batch filters `stored` during the scan, so that only matching rows are shuffled. For a
     large or uncounted batch `stored` is returned whole. The join's result is the same either way.
     """
-    if batch_rows is None or batch_rows > MAX_BROADCAST_ROWS:
+    if batch_rows is None or batch_rows > MAX_BROADCAST_KEYS:
         return stored
     return stored.join(F.broadcast(batch.select(*on)), list(on), "left_semi")
 

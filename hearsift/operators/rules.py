@@ -98,12 +98,12 @@ def audit(table: Table, stored: Mapping[str, DataFrame]) -> DataFrame:
     the smallest id among its rows.
     """
     rows, row_id = stored[table.name], table.id_column
-    parents = {
-        field.references: stored[field.references].select(field.name).distinct()
-        for field in table.fields
-        if field.references
-    }
-    findings = [list_violations(with_violations(rows, table, parents), row_id)]
+    findings = [list_violations(with_violations(rows, table), row_id)]
+    for field in table.fields:
+        if field.references:
+            linking = rows.where(F.isnotnull(field.name))
+            dangling = linking.join(stored[field.references], field.name, "left_anti")
+            findings.append(dangling.select(row_id, F.lit(field.name), F.lit("reference")))
     for key in filter(None, [(row_id,), table.unique]):
         repeated = repeated_keys(rows, key, F.min(row_id).alias("row_id"))
         findings.append(repeated.select("row_id", F.lit("+".join(key)), F.lit("unique")))

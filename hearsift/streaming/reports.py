@@ -108,10 +108,8 @@ def track_topic_changes(
     keys = ("week_start", "topic_label")
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        stored = transaction.read(RAW_FEEDBACK)
-        feedback = narrowed_to(stored, batch, ["feedback_id"], batch.count())
         counts = (
-            topic_week_counts(join_pairs(feedback, batch))
+            topic_week_counts(join_pairs(transaction.read(RAW_FEEDBACK), batch))
             .union(transaction.read(TOPIC_CHANGES).select(*keys, "current_count"))
             .groupBy(*keys)
             .agg(F.sum("current_count").alias("current_count"))

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearsift.operators.execution import checkpointed_with_count, in_parallel
+from hearsift.operators.execution import checkpointed_with, in_parallel
 from hearsift.operators.rules import audit
 from hearsift.schema import Table
 from hearsift.tables import WAREHOUSE_TABLES
@@ -43,7 +43,7 @@ def set_up(warehouse: Warehouse, history: Mapping[str, DataFrame] | None = None)
     created = [table.name for table in absent]
     if not filled:
         return SetupReport(created)
-    violations, count = checkpointed_with_count(stored_violations(transaction, filled))
+    violations, count = checkpointed_with(stored_violations(transaction, filled), F.count("*"))
     if count:
         log.warning("the history breaks %d rules, for example %s", count, violations.take(3))
     return SetupReport(created, violations, count)

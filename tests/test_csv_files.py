@@ -7,10 +7,12 @@ import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from hearsift.functions.csv_text import header_names
 from hearsift.ingest.inspection import scan_csv_folder
+from hearsift.sources import csv_files
 from hearsift.sources.csv_files import SMALL_FILE_BYTES, read_records
 from hearsift.sources.filesystem import FileSystem
 from tests.rows import settings, sorted_values, write_files
@@ -88,3 +90,10 @@ def test_scan_pads_short_records_and_counts_broken_ones(spark, tmp_path):
     scan = scan_csv_folder(spark, folder)
     assert sorted_values(scan.rows, "cells") == [[None, None], [" NA ", None], ["1", None]]
     assert scan.broken_count == 2
+
+
+def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
+    folder = write_files(tmp_path, {"f.csv": 'h\nfine\n"open\n' + "more lines\n" * 30})
+    with pytest.raises(SparkRuntimeException, match="record 2 of f.csv has an unclosed quote"):
+        read(spark, folder, small_file_bytes=0)

@@ -34,7 +34,8 @@ def test_top_per_group_with_a_hot_and_a_null_group(spark):
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
 def test_only_counted_small_sides_are_broadcast(spark, monkeypatch, limit, is_broadcast):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit * len('{"id":10}'))
     stored, batch = spark.range(10), spark.range(8, 11)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         for joined in (
