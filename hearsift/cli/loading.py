@@ -5,15 +5,19 @@ from argparse import Namespace
 from contextlib import nullcontext
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from hearsift.cli.commands import TRIGGERED_BY, Commands, argument
 from hearsift.ingest.exports import TRIAL_MAX_ROWS, LoadOptions, load_exports
 from hearsift.ingest.layouts import BUILT_IN_LAYOUTS, Layout
 from hearsift.ingest.reports import LoadFailed, LoadReport
 from hearsift.ingest.staged import load_staged
+from hearsift.schema import Table
+from hearsift.sources.jdbc import read_database_table
 from hearsift.sources.parquet import read_parquet
 from hearsift.streaming.batches import UNTIL_CAUGHT_UP
 from hearsift.streaming.exports import watch_drop_folder
-from hearsift.tables import HISTORY_TABLES, STAGED_FEEDBACK
+from hearsift.tables import HISTORY_TABLES, RUN_LOG, STAGED_FEEDBACK
 from hearsift.warehouse import Warehouse
 from hearsift.warehouse.data_folders import read_table
 from hearsift.warehouse.runs import logged_run
@@ -35,11 +39,20 @@ LAYOUTS = argument(
 )
 
 
-@commands(argument("--history", help="a data folder with feedback, results and runs to move in"))
+@commands(
+    argument("--history", help="a data folder or JDBC URL with feedback, results and runs"),
+    argument("--runs-table", help="the database's name for the run log, if it is not run_log"),
+)
 def setup(warehouse: Warehouse, args: Namespace) -> None:
-    """Create the tables that do not exist yet."""
-    tables = HISTORY_TABLES if args.history else ()
-    history = {table.name: read_table(warehouse.spark, args.history, table) for table in tables}
+    """Create the tables that do not exist yet, and move history into them."""
+
+    def existing(table: Table) -> DataFrame:
+        if not args.history.startswith("jdbc:"):
+            return read_table(warehouse.spark, args.history, table)
+        name = args.runs_table if table == RUN_LOG else None
+        return read_database_table(warehouse.spark, args.history, table, name)
+
+    history = {table.name: existing(table) for table in HISTORY_TABLES if args.history}
     report = set_up(warehouse, history)
     print(f"created {len(report.created)} tables; {report.violation_count} rules are broken")
 

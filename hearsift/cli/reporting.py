@@ -1,7 +1,7 @@
 """Commands that compute and publish reports."""
 
 import inspect
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +10,11 @@ from hearsift.plans import queries
 from hearsift.snapshots.alerts import acknowledge, refresh_alerts
 from hearsift.snapshots.publishing import publish_views, refresh_dashboard, register_for_sql
 from hearsift.snapshots.weekly_summary import build_weekly_summary, refresh_weekly_summary
+from hearsift.sources.jdbc import append_to_database
 from hearsift.sources.parquet import read_parquet
-from hearsift.tables import ALERT_ACKS
+from hearsift.tables import ALERT_ACKS, QUARANTINE
 from hearsift.warehouse import Warehouse
+from hearsift.warehouse.quarantine import quarantine_summary
 
 commands = Commands()
 
@@ -23,18 +25,25 @@ REPORTS = {
 }
 
 REPORT_NAME = argument("name", choices=REPORTS, metavar="name", help="one of %(choices)s")
-ROWS = argument("--rows", type=int, default=50, help="how many rows to show")
-OUTPUT = argument("--output", help="write all rows as Parquet to this new folder instead")
+
+
+def _destination(parser: ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group()
+    choice.add_argument("--rows", type=int, default=50, help="show this many rows")
+    choice.add_argument("--output", help="write all rows as Parquet to this new folder")
+    choice.add_argument("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="append all rows there")
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
+    elif args.jdbc:
+        append_to_database(rows, *args.jdbc)
     else:
         rows.show(args.rows, truncate=False)
 
 
-@commands(REPORT_NAME, TODAY, ROWS, OUTPUT)
+@commands(REPORT_NAME, TODAY, _destination)
 def report(warehouse: Warehouse, args: Namespace) -> None:
     """Run one report, on a warehouse or on a folder of Parquet tables."""
     query = REPORTS[args.name]
@@ -42,13 +51,19 @@ def report(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(query(warehouse.spark, warehouse.location, **dated), args)
 
 
-@commands(argument("statement"), TODAY, ROWS, OUTPUT)
+@commands(argument("statement"), TODAY, _destination)
 def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run Spark SQL over the stored tables and the six views."""
     register_for_sql(warehouse.snapshot(), args.today)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
+@commands(_destination)
+def refusals(warehouse: Warehouse, args: Namespace) -> None:
+    """Count the quarantined rows per origin and reason."""
+    _deliver(quarantine_summary(warehouse.read(QUARANTINE)), args)
+
+
 @commands(argument("--rebuild", action="store_true", help="count everything again"))
 def summary(warehouse: Warehouse, args: Namespace) -> None:
     """Bring the weekly summary up to date."""

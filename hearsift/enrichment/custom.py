@@ -39,19 +39,18 @@ class FunctionModel:
         texts = feedback.select("feedback_id", "raw_text")
         if self.partitions:
             texts = texts.repartition(self.partitions, "feedback_id")
-        # Calls may be costly and need not be repeatable, so the replies are kept before any use.
-        replies = checkpointed(
-            texts.mapInArrow(
-                _asking(self.function, self.threads),
-                "feedback_id bigint, reply string, error_message string",
-            )
+        replies = texts.mapInArrow(
+            _asking(self.function, self.threads),
+            "feedback_id bigint, reply string, error_message string",
         )
         answer = F.from_json("reply", _ANSWER_TYPE, {"columnNameOfCorruptRecord": "malformed"})
-        return replies.withColumn("answer", answer).selectExpr(
+        answers = replies.withColumn("answer", answer).selectExpr(
             "feedback_id",
             *(f"answer.{column}" for column in ANSWER_COLUMNS),
             "coalesce(error_message, 'malformed answer: ' || answer.malformed) AS error_message",
         )
+        # Calls may be costly and need not be repeatable, so the answers are kept before any use.
+        return checkpointed(answers)
 
 
 def _asking(

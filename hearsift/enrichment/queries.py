@@ -67,7 +67,7 @@ def reprocess_outdated(spark: SparkSession, data_dir: str, version: str = "v2.0"
     """Bring all results up to `version` with the word list and return each item's result."""
     warehouse = working_copy(spark, data_dir, RAW_FEEDBACK, PROCESSED_FEEDBACK)
     results = reprocessing.reprocess_outdated(warehouse, word_list_model(spark, data_dir), version)
-    return results.select(
+    return results.join(warehouse.read(RAW_FEEDBACK), "feedback_id", "left_semi").select(
         "feedback_id",
         "reprocessed",
         "sentiment",

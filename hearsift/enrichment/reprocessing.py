@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearsift.enrichment.backlog import enrich
 from hearsift.enrichment.model import Model
-from hearsift.operators.joins import lookup_side
+from hearsift.operators.joins import lookup_side, without_keys
 from hearsift.plans.common import latest_results
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Warehouse
@@ -16,7 +16,7 @@ def reprocess_outdated(warehouse: Warehouse, model: Model, version: str) -> Data
     """Leave each processed item with one result of `version`, and log the run.
 
     An item whose latest result has that version keeps it. Any other gets a new result in place of
-    all its old ones; should the model fail on it, its latest result stays until the next run.
+    all its old ones. Where none can be made, say because the model fails, the latest one stays.
     Returns the rewritten table, with `reprocessed` set on the new rows.
     """
     is_current = F.col("processing_version").eqNullSafe(version)
@@ -29,9 +29,8 @@ def reprocess_outdated(warehouse: Warehouse, model: Model, version: str) -> Data
             transaction.clear(PROCESSED_FEEDBACK)
             renewed = enrich(transaction, texts, model, version)
             staying = latest.where(is_current)
-            if renewed.failed_count:
-                not_renewed = latest.join(renewed.failed.select("feedback_id"), "feedback_id")
-                staying = staying.unionByName(not_renewed)
+            if renewed.stored.count < outdated.count():
+                staying = without_keys(latest, renewed.stored.rows, ["feedback_id"])
             kept = transaction.append(PROCESSED_FEEDBACK, staying)
         run.rows_processed += renewed.stored.count
         run.rows_failed += renewed.failed_count

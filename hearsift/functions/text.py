@@ -38,20 +38,19 @@ def lookup(label: str, values: Mapping[str, str]) -> Column:
 def most_frequent(sorted_words: str, count: int) -> Column:
     """The `count` commonest elements of a sorted array column; ties go to the first in order.
 
-    Equal words are neighbours, so the frequencies are the lengths of the runs, and the work stays
-    near linear in the length of the text.
+    Only words that repeat need ranking; the others follow in the order they are in. Equal words
+    are neighbours, so frequencies are lengths of runs, and long texts cost no quadratic work.
     """
-    return F.expr(
-        f"""
-        transform(
-            array(filter(
-                transform({sorted_words}, (word, i) -> i),
-                i -> i = 0 OR {sorted_words}[i] != {sorted_words}[i - 1])),
-            starts -> slice(
-                sort_array(transform(starts, (first, run) -> struct(
-                    first - coalesce(get(starts, run + 1), size({sorted_words})) AS minus_length,
-                    {sorted_words}[first] AS word))),
-                1, {count}).word
-        )[0]
-        """
-    )
+    repeats = f"filter({sorted_words}, (word, i) -> word = get({sorted_words}, i - 1))"
+    starts = "array_compact(transform(repeats, (w, i) -> if(w = get(repeats, i - 1), NULL, i)))"
+    runs = """transform(starts, (start, run) -> struct(
+                  start - coalesce(get(starts, run + 1), size(repeats)) AS minus_length,
+                  repeats[start] AS word))"""
+    ranked = _let("starts", starts, f"sort_array({runs}).word")
+    topped_up = f"array_union({ranked}, slice({sorted_words}, 1, {count} + size(repeats)))"
+    return F.slice(F.expr(_let("repeats", repeats, topped_up)), 1, count)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

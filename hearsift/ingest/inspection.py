@@ -28,8 +28,6 @@ def scan_csv_folder(spark: SparkSession, folder: str) -> CsvScan:
     """Read every file below a folder as CSV text, whatever its name or layout."""
     file_system = FileSystem(spark, folder)
     files = [file for file in file_system.files(folder, recursive=True) if not file.is_hidden]
-    if not files:
-        raise FileNotFoundError(f"there are no files in {folder}")
     width = F.struct(F.size("header").alias("width"))
     records = read_records(spark, files, file_system.qualify(folder), width)
     split = with_cells(records.where("record_no > 0"))

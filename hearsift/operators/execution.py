@@ -55,6 +55,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def ample_partitions(spark: SparkSession) -> int:
+    """A number of partitions that keeps all cores busy and that no shuffle starts out above."""
+    settings = ("shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum")
+    configured = [int(spark.conf.get(f"spark.sql.{name}") or 0) for name in settings]
+    return max(4 * spark.sparkContext.defaultParallelism, *configured)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Ready a plain scan for costly work per row, by sharing it out if it would leave cores idle.
 

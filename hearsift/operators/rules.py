@@ -29,6 +29,15 @@ def _failures(field: Field) -> Iterator[tuple[str, str]]:
         yield "length", f"length({field.name}) > {field.max_length}"
 
 
+def declared_rules(table: Table) -> Iterator[tuple[str, str]]:
+    """The (column_name, rule) of everything that `audit` checks."""
+    for field in table.fields:
+        yield from ((field.name, rule) for rule, _ in _failures(field))
+        if field.references:
+            yield field.name, "reference"
+    yield from (("+".join(key), "unique") for key in table.keys)
+
+
 def row_violations(table: Table, columns: Sequence[str]) -> Column:
     """The violations that show in a row by itself, for those of the table's columns it has."""
     return F.concat_ws(
@@ -104,7 +113,7 @@ def audit(table: Table, stored: Mapping[str, DataFrame]) -> DataFrame:
             linking = rows.where(F.isnotnull(field.name))
             dangling = linking.join(stored[field.references], field.name, "left_anti")
             findings.append(dangling.select(row_id, F.lit(field.name), F.lit("reference")))
-    for key in filter(None, [(row_id,), table.unique]):
+    for key in table.keys:
         repeated = repeated_keys(rows, key, F.min(row_id).alias("row_id"))
         findings.append(repeated.select("row_id", F.lit("+".join(key)), F.lit("unique")))
     return (

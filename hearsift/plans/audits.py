@@ -1,13 +1,42 @@
 """Data-quality reports. Each lists what is wrong and changes nothing."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearsift.operators.rules import list_violations, repeated_keys, with_violations
+from hearsift.operators.rules import (
+    audit,
+    declared_rules,
+    list_violations,
+    repeated_keys,
+    with_violations,
+)
+from hearsift.schema import Table
+from hearsift.sources.parquet import local_frame
 from hearsift.tables import NEW_RESULTS, RAW_FEEDBACK
 from hearsift.vocabulary import TOPICS
 
 
+def rule_scorecard(stored: Mapping[Table, DataFrame]) -> DataFrame:
+    """Every key, reference and rule that the given tables declare, and how often it is broken."""
+    by_name = {table.name: rows for table, rows in stored.items()}
+    found = reduce(DataFrame.union, (audit(table, by_name) for table in stored))
+    keys = found.drop("row_id").schema
+    declared = [
+        dict(zip(keys.names, (table.name, *rule)))
+        for table in stored
+        for rule in declared_rules(table)
+    ]
+    return (
+        found.withColumn("is_broken", F.lit(True))
+        .unionByName(local_frame(found.sparkSession, declared, keys), allowMissingColumns=True)
+        .groupBy(keys.names)
+        .agg(F.count("is_broken").alias("violation_count"))
+    )
+
+
 def staged_violations(staged: DataFrame) -> DataFrame:
     """Every way in which staged rows break the rules of the feedback table."""
     return list_violations(with_violations(staged, RAW_FEEDBACK), "stage_id")

@@ -23,6 +23,7 @@ from hearsift.plans import (
 )
 from hearsift.plans.common import dated, join_pairs
 from hearsift.tables import (
+    HISTORY_TABLES,
     MODEL_RESPONSES,
     PROCESSED_FEEDBACK,
     RAW_FEEDBACK,
@@ -166,6 +167,12 @@ def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.run_log_health(read_table(spark, data_dir, RUN_LOG))
 
 
+def check_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each key, reference and rule of the stored feedback, results and runs is broken."""
+    stored = {table: read_table(spark, data_dir, table) for table in HISTORY_TABLES}
+    return audits.rule_scorecard(stored)
+
+
 def check_staged_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that staged feedback breaks."""
     return audits.staged_violations(read_table(spark, data_dir, STAGED_FEEDBACK))

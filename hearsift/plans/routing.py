@@ -10,7 +10,7 @@ from hearsift.plans.common import latest_results
 
 # Wording that calls for haste, whatever a model made of the ticket.
 URGENT_WORDING = (
-    r"(?iU)\b(?:urgent(?:ly)?|asap|immediately|outage|fraud|overcharged|charged twice"
+    r"\b(?:urgent(?:ly)?|asap|immediately|outage|fraud|overcharged|charged twice"
     r"|data loss|wipe[sd]|locked out|unsafe|lawyer)\b"
 )
 
@@ -50,7 +50,7 @@ def route_tickets(feedback: DataFrame, results: DataFrame) -> DataFrame:
         "source_id",
         "ingested_at",
         "rating",
-        F.col("raw_text").rlike(URGENT_WORDING).alias("has_urgent_wording"),
+        F.lower("raw_text").rlike(URGENT_WORDING).alias("has_urgent_wording"),
     )
     points: Column = sum(F.expr(f"if({test}, {weight}, 0)") for _, weight, test in SIGNALS)
     reasons = F.concat_ws(", ", *(F.when(F.expr(test), name) for name, _, test in SIGNALS))

@@ -43,6 +43,11 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def keys(self) -> list[tuple[str, ...]]:
+        """The sets of columns in which no two rows may be equal."""
+        return [key for key in ((self.id_column,), self.unique) if any(key)]
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.data_type) for field in self.fields])

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hearsift.enrichment.backlog import enrich
+from hearsift.enrichment.model import Model
 from hearsift.ingest.drop_folder import unfinished
 from hearsift.ingest.exports import LoadOptions, load_files
 from hearsift.sources.filesystem import FileInfo, FileSystem, literal_path
 from hearsift.streaming.batches import UNTIL_CAUGHT_UP, Trigger, apply_exactly_once, file_stream
+from hearsift.tables import FIRST_VERSION
 from hearsift.warehouse import Transaction, Warehouse
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -20,13 +23,14 @@ def watch_drop_folder(
     folder: str,
     options: LoadOptions = LoadOptions(),
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    model: Model | None = None,
 ) -> StreamingQuery:
     """Load each `.csv` file that appears directly in `folder`, once. Bad records are quarantined.
 
     The stream announces files without reading them. Each batch of files then goes through the
     batch loader, so every file is read by its own header and layout, and large ones in parallel.
     Files that a batch load has finished are left out. Files must appear whole: upload under another
-    name, then rename.
+    name, then rename. With a `model`, new feedback is stored together with its results.
     """
     options = replace(options, quarantine_bad_records=True)
     folder = FileSystem(warehouse.spark, folder).qualify(folder)
@@ -40,6 +44,8 @@ def watch_drop_folder(
         announced = sorted(FileInfo(*row) for row in batch.collect())
         files, _ = unfinished(transaction, [file for file in announced if file.folder == folder])
         if files:
-            load_files(transaction, files, options)
+            report = load_files(transaction, files, options)
+            if model:
+                enrich(transaction, report.inserted(), model, FIRST_VERSION)
 
     return apply_exactly_once(arrivals, warehouse, "drop_folder", load, trigger)

@@ -97,3 +97,7 @@ def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, tmp_path, monkeypa
     folder = write_files(tmp_path, {"f.csv": 'h\nfine\n"open\n' + "more lines\n" * 30})
     with pytest.raises(SparkRuntimeException, match="record 2 of f.csv has an unclosed quote"):
         read(spark, folder, small_file_bytes=0)
+
+
+def test_scanning_an_empty_folder(spark, tmp_path):
+    assert scan_csv_folder(spark, str(tmp_path)).rows.isEmpty()

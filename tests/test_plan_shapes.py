@@ -14,7 +14,12 @@ from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK, STAGED_FEEDBACK
 from hearsift.warehouse.data_folders import read_table, working_copy
 from tests.rows import physical_plan, settings
 
-NEED_THE_TEXT = {"vw_feedback_enriched", "check_staged_rules", "check_duplicate_source_keys"}
+NEED_THE_TEXT = {
+    "vw_feedback_enriched",
+    "check_stored_rules",
+    "check_staged_rules",
+    "check_duplicate_source_keys",
+}
 
 
 @pytest.fixture
@@ -42,6 +47,11 @@ def test_filters_on_pairs_reach_both_scans(large, small_data):
     assert "EqualTo(sentiment,negative)" in plan
 
 
+def test_the_word_cloud_does_not_rank_the_whole_vocabulary_in_one_task(large, small_data):
+    steps = operators(plans.keyword_cloud(large, small_data))
+    assert steps.index("TakeOrderedAndProject") < steps.index("Window")
+
+
 def test_labelling_is_one_pass_that_splits_each_text_once(large, small_data):
     answers = word_list_model(large, small_data).answer(read_table(large, small_data, RAW_FEEDBACK))
     assert "Exchange" not in operators(answers)

@@ -78,8 +78,13 @@ def test_the_channel_filter_and_hidden_series(spark):
 
 def test_results_without_feedback_are_found(spark):
     results = frame(spark, PROCESSED_FEEDBACK, [result(1, 9), result(2, 9)])
-    problems = audits.result_count_problems(frame(spark, RAW_FEEDBACK, [item(1)]), results)
+    feedback = frame(spark, RAW_FEEDBACK, [item(1)])
+    problems = audits.result_count_problems(feedback, results)
     assert sorted_values(problems) == [(9, "no_feedback", 2), (9, "several_results", 2)]
+    scorecard = audits.rule_scorecard({RAW_FEEDBACK: feedback, PROCESSED_FEEDBACK: results})
+    assert values(scorecard.where("violation_count > 0")) == [
+        ("processed_feedback", "feedback_id", "reference", 2)
+    ]
 
 
 def test_only_recurring_unfiled_subjects_are_proposed_as_topics(spark):
