@@ -10,7 +10,8 @@ from hearsift.enrichment.hosted import ChatClient, hosted_model
 from hearsift.enrichment.model import Model
 from hearsift.enrichment.reprocessing import reprocess_outdated
 from hearsift.enrichment.word_list import WordListModel
-from hearsift.learning.model import TARGETS, LearnedModel
+from hearsift.learning.model import LearnedModel, train_all
+from hearsift.learning.targets import TARGETS
 from hearsift.learning.training import train_and_try
 from hearsift.sources.parquet import read_parquet
 from hearsift.tables import (
@@ -42,11 +43,16 @@ def _model(warehouse: Warehouse, args: Namespace) -> Model:
     return LearnedModel(warehouse.spark, args.learned, word_list) if args.learned else word_list
 
 
-@commands(_model_arguments, argument("--version", default=FIRST_VERSION), TRIGGERED_BY)
+@commands(
+    _model_arguments,
+    argument("--version", default=FIRST_VERSION, help="the processing version to record"),
+    argument("--budget", type=int, help="label at most this many items, the oldest first"),
+    TRIGGERED_BY,
+)
 def enrich(warehouse: Warehouse, args: Namespace) -> None:
     """Label all waiting feedback."""
     with logged_run(warehouse, args.triggered_by):
-        enrich_backlog(warehouse, _model(warehouse, args), args.version)
+        enrich_backlog(warehouse, _model(warehouse, args), args.version, args.budget)
 
 
 @commands(argument("version"), _model_arguments, TRIGGERED_BY)
@@ -74,11 +80,15 @@ def run(warehouse: Warehouse, args: Namespace) -> None:
 
 @commands(
     argument("folder", help="a new folder for the classifiers"),
-    argument("before", type=date.fromisoformat, help="learn from rows ingested before this day"),
+    argument("--test-from", type=date.fromisoformat, help="hold out what came from this day on"),
 )
 def train(warehouse: Warehouse, args: Namespace) -> None:
     """Learn sentiment, score and topic from the stored results."""
-    stored, cutoff = warehouse.snapshot(), datetime.combine(args.before, time.min, UTC)
+    stored = warehouse.snapshot()
     feedback, results = stored.read(RAW_FEEDBACK), stored.read(PROCESSED_FEEDBACK)
-    for target in TARGETS:
-        train_and_try(feedback, results, target, cutoff, args.folder)
+    if args.test_from:
+        cutoff = datetime.combine(args.test_from, time.min, UTC)
+        for target in TARGETS:
+            train_and_try(feedback, results, target, cutoff, args.folder)
+    else:
+        train_all(feedback, results, args.folder)

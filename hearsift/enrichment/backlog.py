@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearsift.enrichment.model import Model
-from hearsift.operators.joins import narrowed_to, without_keys
+from hearsift.operators.joins import lookup_side, narrowed_to, without_keys
 from hearsift.operators.ranking import number_rows
 from hearsift.operators.rules import VIOLATIONS, row_violations, sound, unsound
 from hearsift.tables import FIRST_VERSION, NEW_RESULTS, PROCESSED_FEEDBACK, RAW_FEEDBACK
@@ -40,15 +40,22 @@ def work_queue(feedback: DataFrame, results: DataFrame) -> DataFrame:
     return number_rows(waiting, ["ingested_at", "feedback_id"], "queue_position")
 
 
-def enrich_backlog(warehouse: Warehouse, model: Model, version: str = FIRST_VERSION) -> Enriched:
-    """Store one result for each waiting item, and log the run.
+def enrich_backlog(
+    warehouse: Warehouse, model: Model, version: str = FIRST_VERSION, budget: int | None = None
+) -> Enriched:
+    """Store one result for each waiting item, or for the oldest `budget` of them, and log the run.
 
     Items on which the model fails, or whose answer breaks a rule, stay in the queue. Results and
     processed flags are one commit, so running again after a stop adds no second result.
     """
     with logged_run(warehouse) as run:
         with warehouse.transaction() as transaction:
-            waiting = backlog(transaction.read(RAW_FEEDBACK), transaction.read(PROCESSED_FEEDBACK))
+            feedback, results = transaction.read(RAW_FEEDBACK), transaction.read(PROCESSED_FEEDBACK)
+            if budget is None:
+                waiting = backlog(feedback, results)
+            else:
+                oldest = work_queue(feedback, results).where(F.col("queue_position") <= budget)
+                waiting = feedback.join(lookup_side(oldest.select("feedback_id")), "feedback_id")
             enriched = enrich(transaction, waiting, model, version)
         run.rows_processed += enriched.stored.count
         run.rows_failed += enriched.failed_count

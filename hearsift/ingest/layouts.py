@@ -15,7 +15,9 @@ MAPPED_COLUMNS = ("source_id", "raw_text", "rating", "author", "feedback_date",
 class Layout:
     """The header name that holds each of `MAPPED_COLUMNS`; None where the export has none.
 
-    A file gets this layout if one of the lower-case `name_hints` occurs in its name.
+    A file gets this layout if one of the lower-case `name_hints` occurs in its name. Dates are
+    seconds since 1970 if `epoch_dates` is set, follow the Spark pattern `date_format` if that is,
+    and are otherwise as `parsing.parse_date` expects.
     """
 
     name: str
@@ -28,6 +30,7 @@ class Layout:
     feedback_date: str | None = None
     product_name: str | None = None
     epoch_dates: bool = False
+    date_format: str | None = None
 
 
 # The column names of each channel's export, in the order in which file names are tried.
@@ -95,9 +98,9 @@ BUILT_IN_LAYOUTS = (
     ),
 )
 
-_LAYOUT_TYPE = "struct<name string, source string, epoch_dates boolean, {}>".format(
-    ", ".join(f"{column} string" for column in MAPPED_COLUMNS)
-)
+_FACTS = {"name": "string", "source": "string", "epoch_dates": "boolean", "date_format": "string"}
+_FIELD_TYPES = _FACTS | dict.fromkeys(MAPPED_COLUMNS, "string")
+_LAYOUT_TYPE = f"struct<{', '.join(map(' '.join, _FIELD_TYPES.items()))}>"
 
 
 def named(name: str, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> list[Layout]:
@@ -130,11 +133,11 @@ def layout_of(file_path: str, layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> C
 def reading_plan(layouts: Sequence[Layout] = BUILT_IN_LAYOUTS) -> Column:
     """How to read a file's records, from its `file_path` and `header`.
 
-    This is a struct of its layout's name, source and epoch_dates, the header's `width`, and for
+    This is a struct of its layout's name, source and date style, the header's `width`, and for
     each of `MAPPED_COLUMNS` the index of its cell, or -1. Of a repeated name the first counts.
     """
     layout = layout_of("file_path", layouts)
-    facts = [layout[name].alias(name) for name in ("name", "source", "epoch_dates")]
+    facts = [layout[name].alias(name) for name in _FACTS]
     places = [
         (F.array_position("header", layout[name]).cast("int") - 1).alias(name)
         for name in MAPPED_COLUMNS

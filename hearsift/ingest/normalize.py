@@ -4,7 +4,7 @@ Each record carries its file's `layouts.reading_plan` in the column `file`, so a
 go through the same expressions, without a shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearsift.functions.csv_text import cell_value, ends_in_quotes, split_cells
@@ -60,7 +60,6 @@ def parse_records(records: DataFrame) -> DataFrame:
         .selectExpr("*", *(f"cells[{i}] AS {name}_cell" for i, name in enumerate(MAPPED_COLUMNS)))
     )
     kind = F.when(F.col("is_broken"), "broken").when(is_blank("raw_text_cell"), "blank")
-    day = F.when(F.col("file.epoch_dates"), parse_epoch_date("feedback_date_cell"))
     typed = with_columns_once(picked, kind=kind.otherwise("row")).select(
         "*",
         "file.source",
@@ -68,12 +67,21 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.expr(f"if({_IS_TOO_LONG}, {_CUT_TEXT}, raw_text_cell) AS raw_text"),
         parse_tenths("rating_cell").alias("rating"),
         F.expr("author_cell AS author"),
-        day.otherwise(parse_date("feedback_date_cell")).alias("feedback_date"),
+        _parse_day("feedback_date_cell").alias("feedback_date"),
         F.expr("product_name_cell AS product_name"),
     )
     return typed.withColumn("feedback_date", if_plausible(F.col("feedback_date")))
 
 
+def _parse_day(cell: str) -> Column:
+    own_format = F.try_to_timestamp(F.trim(cell), F.col("file.date_format")).cast("date")
+    return (
+        F.when(F.col("file.epoch_dates"), parse_epoch_date(cell))
+        .when(F.isnotnull("file.date_format"), own_format)
+        .otherwise(parse_date(cell))
+    )
+
+
 def normalized_rows(records: DataFrame) -> DataFrame:
     """The feedback in `records`, unchecked: repeats stay, and ratings are exactly as written."""
     return (

@@ -1,13 +1,20 @@
 """Enrich feedback with saved classifiers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearsift.enrichment.word_list import WordListModel
-from hearsift.learning.classifier import TextClassifier
-from hearsift.learning.targets import SENTIMENT, SENTIMENT_SCORE, TOPIC
-from hearsift.learning.training import predict
+from hearsift.learning.targets import TARGETS, TOPIC
+from hearsift.learning.training import labelled, load, predict, train
+from hearsift.operators.execution import cached, in_parallel
+
 
-TARGETS = (SENTIMENT, SENTIMENT_SCORE, TOPIC)
+def train_all(feedback: DataFrame, results: DataFrame, folder: str) -> None:
+    """Learn every target from all stored results, and save the classifiers in `folder`."""
+    with cached(labelled(feedback, results)) as examples:
+        trainings = [partial(train, examples, target, folder) for target in TARGETS]
+        in_parallel(feedback.sparkSession, *trainings)
 
 
 class LearnedModel:
@@ -21,9 +28,7 @@ class LearnedModel:
     ):
         self.name = name
         self._word_list = word_list
-        self._classifiers = {
-            target: TextClassifier.load(spark, f"{folder}/{target.column}") for target in TARGETS
-        }
+        self._classifiers = {target: load(spark, target, folder) for target in TARGETS}
 
     def answer(self, feedback: DataFrame) -> DataFrame:
         answers = self._word_list.answer(feedback, with_text=True)

@@ -4,10 +4,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearsift.enrichment.backlog import enrich_backlog
+from hearsift.enrichment.queries import RESULT_COLUMNS, word_list_model
+from hearsift.learning.model import LearnedModel, train_all
 from hearsift.learning.targets import SENTIMENT, SENTIMENT_SCORE, TOPIC, Target
 from hearsift.learning.training import train_and_try
 from hearsift.operators.execution import scratch_path, spread
-from hearsift.warehouse.data_folders import feedback_and_results
+from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
+from hearsift.warehouse.data_folders import feedback_and_results, working_copy
 
 TRAINING_CUTOFF = datetime(2025, 5, 1, tzinfo=UTC)
 
@@ -44,3 +48,13 @@ def learn_sentiment_score(
     return _predictions(spark, data_dir, SENTIMENT_SCORE, cutoff).selectExpr(
         "feedback_id", "stored AS stored_score", "predicted AS predicted_score"
     )
+
+
+def enrich_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from all stored results, enrich the backlog with that, and return the new results."""
+    feedback, results = feedback_and_results(spark, data_dir)
+    folder = scratch_path(spark, "models")
+    train_all(spread(feedback, "feedback_id"), results, folder)
+    warehouse = working_copy(spark, data_dir, RAW_FEEDBACK, PROCESSED_FEEDBACK)
+    model = LearnedModel(spark, folder, word_list_model(spark, data_dir))
+    return enrich_backlog(warehouse, model).stored.rows.select("feedback_id", *RESULT_COLUMNS)

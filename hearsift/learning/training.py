@@ -4,12 +4,12 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import rounded
 from hearsift.learning.classifier import TextClassifier
-from hearsift.learning.targets import Target
+from hearsift.learning.targets import TARGETS, Target
 from hearsift.operators.execution import cached, checkpointed
 from hearsift.plans.common import latest_results
 
@@ -28,26 +28,46 @@ class Trial:
     quality: float | None
 
 
+def labelled(feedback: DataFrame, results: DataFrame) -> DataFrame:
+    """Each item's text and time of ingestion, with the labels of its latest result, if any."""
+    return feedback.join(latest_results(results), "feedback_id", "left").select(
+        "feedback_id", "raw_text", "ingested_at", *(target.column for target in TARGETS)
+    )
+
+
+def train(examples: DataFrame, target: Target, folder: str) -> None:
+    """Learn a target from those `labelled` rows that have it, and save the model in `folder`."""
+    usable = examples.withColumn("stored", target.stored()).where("stored IS NOT NULL")
+    classifier = TextClassifier.train(usable, *target.category_and_value())
+    classifier.save(examples.sparkSession, f"{folder}/{target.column}")
+
+
+def load(spark: SparkSession, target: Target, folder: str) -> TextClassifier:
+    return TextClassifier.load(spark, f"{folder}/{target.column}")
+
+
 def train_and_try(
     feedback: DataFrame, results: DataFrame, target: Target, ingested_before: datetime, folder: str
 ) -> Trial:
-    """Learn a target from the feedback ingested before a time, labelled by its latest results.
+    """Learn a target from the feedback ingested before a time, and predict it for all the rest.
 
-    The model is saved in `folder`, under the name of the target's column. The predictions come from
-    the saved copy, so the trial also shows that it is usable.
+    The predictions come from the model as saved in `folder`, so the trial also shows that the
+    saved copy is usable.
     """
-    spark, path = feedback.sparkSession, f"{folder}/{target.column}"
-    examples = feedback.join(latest_results(results), "feedback_id", "left").select(
+    examples = labelled(feedback, results).select(
         "feedback_id",
         "raw_text",
-        target.stored().alias("stored"),
+        target.stored().alias(target.column),
         (target.stored().isNotNull() & (F.col("ingested_at") < ingested_before)).alias("trains"),
     )
     with cached(examples):
-        trained = TextClassifier.train(examples.where("trains"), *target.category_and_value())
-        trained.save(spark, path)
-        unseen = predict(examples.where("NOT trains"), target, TextClassifier.load(spark, path))
-        predictions = checkpointed(unseen.drop("raw_text", "trains"))
+        train(examples.where("trains"), target, folder)
+        saved = load(feedback.sparkSession, target, folder)
+        predictions = checkpointed(
+            predict(examples.where("NOT trains"), target, saved).selectExpr(
+                "feedback_id", f"{target.column} AS stored", "predicted", "confidence"
+            )
+        )
     quality = predictions.agg(target.quality()).first()[0]
     log.info("%s of the %s model on later feedback: %s", target.measure, target.column, quality)
     return Trial(predictions, quality)

@@ -1,7 +1,8 @@
 """The reports by name, as `hearsift report` runs them.
 
 Each function takes a session and a data folder, which is a warehouse or a folder of Parquet tables.
-Those that depend on the date also take `today`.
+Reports on pairs also run on a folder of published extracts, where they need no join. Those that
+depend on the date also take `today`.
 """
 
 from datetime import date
@@ -30,6 +31,7 @@ from hearsift.tables import (
     RUN_LOG,
     STAGED_FEEDBACK,
 )
+from hearsift.warehouse import Warehouse
 from hearsift.warehouse.data_folders import feedback_and_results, read_table
 
 # The default for `today` is fixed, so that a report on unchanged tables can be reproduced.
@@ -37,6 +39,9 @@ REPORT_DAY = date(2025, 6, 29)
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    published = Warehouse(spark, data_dir).snapshot()
+    if views.BASE_VIEW in published.tables:
+        return published.read(views.BASE_VIEW)
     return join_pairs(*feedback_and_results(spark, data_dir))
 
 

@@ -2,8 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
 
@@ -52,7 +51,7 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.data_type) for field in self.fields])
 
-    def conform(self, rows: DataFrame, *extra: str | Column) -> DataFrame:
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Give `rows` this table's columns and types, followed by the `extra` columns.
 
         Defaults fill the columns that `rows` lacks; a null that is present stays null. Decimals
@@ -60,8 +59,8 @@ class Table:
         """
         present = set(rows.columns)
 
-        def value(field: Field) -> Column:
+        def value(field: Field) -> str:
             source = f"`{field.name}`" if field.name in present else field.default or "NULL"
-            return F.expr(f"CAST({source} AS {field.data_type.simpleString()}) AS `{field.name}`")
+            return f"CAST({source} AS {field.data_type.simpleString()}) AS `{field.name}`"
 
-        return rows.select(*map(value, self.fields), *extra)
+        return rows.selectExpr(*map(value, self.fields), *extra)

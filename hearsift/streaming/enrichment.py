@@ -54,11 +54,13 @@ def enrich_arrivals(
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(first_per_key(batch, ["feedback_id"], ["ingested_at"])) as items:
-            waiting = backlog(items, transaction.read(PROCESSED_FEEDBACK), items.count())
-            enrich(transaction, waiting, model, version)
+        with cached(batch):
+            waiting = backlog(batch, transaction.read(PROCESSED_FEEDBACK), batch.count())
+            once_each = first_per_key(waiting, ["feedback_id"], ["ingested_at"])
+            enrich(transaction, once_each, model, version)
 
-    unflagged = feedback.where("NOT is_processed")
+    needed = feedback.select("feedback_id", "raw_text", "ingested_at", "is_processed")
+    unflagged = needed.where("NOT is_processed")
     return apply_exactly_once(unflagged, warehouse, "enrichment", apply, trigger)
 
 

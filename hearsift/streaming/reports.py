@@ -73,6 +73,7 @@ _FEEDBACK_WEEKS = Table(
     "weekly_trend_feedback",
     (Field("feedback_id", BIGINT), Field("week_start", DATE), Field("source", STRING)),
 )
+_BATCHES_PER_COMPACTION = 100
 
 # The results that came before their feedback. They leave this table when it arrives.
 _EARLY_RESULTS = Table(
@@ -136,6 +137,8 @@ def track_weekly_trend(
 
 
 def _add_to_trend(transaction: Transaction, batch: DataFrame) -> None:
+    if len(transaction.folders(_FEEDBACK_WEEKS)) > _BATCHES_PER_COMPACTION:
+        transaction.replace(_FEEDBACK_WEEKS, transaction.read(_FEEDBACK_WEEKS))
     with cached(batch) as events:
         transaction.append(_FEEDBACK_WEEKS, events.where("NOT is_result"))
         uncounted = transaction.read(_EARLY_RESULTS).union(

@@ -22,9 +22,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     return connection.sql(expand(sql)).to_arrow_table()
 
 
-def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """Assert equal column names, types and rows, in any row order."""
-    actual, expected = rows.toArrow(), run_sql(data_dir, sql)
+    actual = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    expected = run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected)
     found, wanted = _rows(actual), _rows(expected)
     surplus, missing = list(found - wanted), list(wanted - found)

@@ -1,8 +1,11 @@
 """The session and data that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -61,3 +64,26 @@ def empty_data(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """In turn: realistic tables, small tables full of edge cases, and tables without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, request) -> Iterator[Callable[[Callable, str], pa.Table]]:
+    """The rows of a `stated_query` on a data folder.
+
+    One small query leaves most cores idle, so asking for the first starts all that the module's
+    selected tests will need for that folder.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    tests = [test for test in tests if "stated_query" in test.fixturenames]
+    queries = dict.fromkeys(test.callspec.params["stated_query"] for test in tests)
+
+    def run(query: Callable, folder: str) -> pa.Table:
+        return query(spark, folder).toArrow()
+
+    @cache
+    def started(folder: str) -> dict[Callable, Future]:
+        return {query: pool.submit(run, query, folder) for query in queries}
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield lambda query, folder: started(folder)[query].result()
+    pool.shutdown(cancel_futures=True)

@@ -81,6 +81,12 @@ def test_enriched_feedback_reads_as_processed_and_is_not_enriched_again(spark, w
     assert sorted_values(warehouse.read(RUN_LOG), "rows_processed") == [0, 1]
 
 
+def test_a_budget_is_spent_on_the_oldest_items(spark, warehouse):
+    fill(warehouse, [item(1), item(2), item(3, ingested_at=at(-1))])
+    enrich_backlog(warehouse, WordListModel(cue_terms(spark)), budget=2)
+    assert waiting_ids(warehouse) == [2]
+
+
 def test_items_that_a_model_fails_on_stay_pending(warehouse):
     texts = ["fine", "off the list", "out of range", "not a number", "wrong type", "nothing", "?"]
     fill(warehouse, [item(number, raw_text=text) for number, text in enumerate(texts)])

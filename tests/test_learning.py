@@ -8,11 +8,12 @@ import pytest
 from hearsift.enrichment.backlog import enrich_backlog
 from hearsift.enrichment.word_list import WordListModel
 from hearsift.learning import queries
-from hearsift.learning.model import TARGETS, LearnedModel
+from hearsift.learning.model import LearnedModel, train_all
 from hearsift.learning.targets import SENTIMENT
 from hearsift.learning.training import train_and_try
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.vocabulary import TOPICS
+from tests.comparison import assert_matches_sql
 from tests.rows import at, cue_terms, fill, frame, item, result, sorted_values, values
 
 
@@ -74,12 +75,16 @@ def test_saved_classifiers_can_enrich_the_backlog(spark, warehouse, tmp_path):
         result(2, 1, sentiment="negative", sentiment_score="-1", topic_label="Billing Issue"),
     ]
     fill(warehouse, [item(number, raw_text=text) for number, text in enumerate(texts)], results)
-    tables = warehouse.read(RAW_FEEDBACK), warehouse.read(PROCESSED_FEEDBACK)
-    for target in TARGETS:
-        train_and_try(*tables, target, at(1), str(tmp_path))
+    train_all(warehouse.read(RAW_FEEDBACK), warehouse.read(PROCESSED_FEEDBACK), str(tmp_path))
     model = LearnedModel(spark, str(tmp_path), WordListModel(cue_terms(spark)))
     stored = enrich_backlog(warehouse, model).stored.rows
     familiar, *others = stored.orderBy("feedback_id").collect()
     assert (familiar.sentiment, familiar.topic_label) == ("negative", "Billing Issue")
     assert familiar.sentiment_score < -0.5 < 0.5 < familiar.topic_confidence
     assert len(others) == 2
+
+
+def test_the_learned_model_answers_the_whole_backlog(spark, odd_data):
+    stored = queries.enrich_with_learned_model(spark, odd_data).select("feedback_id")
+    waiting = "SELECT feedback_id FROM ({{enrichment/pending_feedback}})"
+    assert_matches_sql(stored, odd_data, waiting)

@@ -22,9 +22,9 @@ STATED_IN_SQL = [
 ]
 
 
-@pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, equivalent_sql(query))
+@pytest.mark.parametrize("stated_query", STATED_IN_SQL)
+def test_query_matches_its_sql(result_of, data_dir, stated_query):
+    assert_matches_sql(result_of(stated_query, data_dir), data_dir, equivalent_sql(stated_query))
 
 
 @pytest.mark.parametrize(

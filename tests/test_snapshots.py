@@ -3,14 +3,14 @@
 from datetime import date
 
 from hearsift.maintenance.deletion import delete_feedback
-from hearsift.plans.queries import REPORT_DAY
+from hearsift.plans.queries import REPORT_DAY, product_monthly_scorecard
 from hearsift.snapshots.alerts import acknowledge, refresh_alerts
 from hearsift.snapshots.publishing import publish_views, refresh_dashboard
 from hearsift.snapshots.weekly_summary import build_weekly_summary, refresh_weekly_summary
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse.data_folders import working_copy
 from tests.comparison import assert_matches_sql
-from tests.rows import at, fill, item, result, values
+from tests.rows import at, fill, item, physical_plan, result, values
 
 OLD_WEEK, NEW_WEEK = "2025-04-28", "2025-05-05"
 
@@ -72,6 +72,10 @@ def test_published_views_and_extracts_hold_the_reports(spark, odd_data):
         for rows in (spark.table(name), spark.read.parquet(*extracts.folders(name))):
             assert_matches_sql(rows, odd_data, "{{plans/" + name + "}}")
 
+    scorecard = product_monthly_scorecard(spark, extracts.location)
+    assert "Join" not in physical_plan(scorecard)
+    assert_matches_sql(scorecard, odd_data, "{{plans/product_monthly_scorecard}}")
+
 
 def test_dashboard_datasets_equal_the_single_widgets(spark, odd_data, tmp_path):
     warehouse = working_copy(spark, odd_data, RAW_FEEDBACK, PROCESSED_FEEDBACK)
