@@ -8,7 +8,11 @@ winners AS (
         feedback_id,
         first(topic ORDER BY hits DESC, topic) AS winner,
         (round(1000 * max(hits) / sum(hits)) / 1000)::DECIMAL(4, 3) AS topic_confidence
-    FROM (SELECT feedback_id, topic, count() AS hits FROM ({{words}}) JOIN cues USING (word) GROUP BY ALL)
+    FROM (
+        SELECT feedback_id, topic, count() AS hits
+        FROM ({{words}}) JOIN cues USING (word)
+        GROUP BY ALL
+    )
     GROUP BY ALL
 )
 SELECT

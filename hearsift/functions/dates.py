@@ -45,6 +45,6 @@ def utc_day(instant: ColumnOrName) -> Column:
     return epoch_day(F.unix_seconds(instant))
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The time from `start` to `end`, in seconds with fractions."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000
+def microseconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The time from `start` to `end`. Whole numbers add up alike in any order; seconds do not."""
+    return F.unix_micros(end) - F.unix_micros(start)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import percentage
-from hearsift.functions.dates import month_start, seconds_between, utc_day, week_start
+from hearsift.functions.dates import microseconds_between, month_start, utc_day, week_start
 
 # The estimated quantiles of the waiting time are within 1 / 1000 of their true rank.
 DELAY_ACCURACY = 1_000
@@ -58,7 +58,7 @@ def backlog_by_day(feedback: DataFrame, results: DataFrame) -> DataFrame:
 
 def processing_delay(feedback: DataFrame, results: DataFrame) -> DataFrame:
     """Estimate how long feedback waits for its first result, per channel and month of ingestion."""
-    delay = seconds_between("ingested_at", "first_processed_at")
+    delay = microseconds_between("ingested_at", "first_processed_at") / 1e6
     quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), DELAY_ACCURACY)
     return (
         feedback.join(_first_results(results), "feedback_id")
@@ -72,6 +72,7 @@ def processing_delay(feedback: DataFrame, results: DataFrame) -> DataFrame:
 
 def run_log_health(runs: DataFrame) -> DataFrame:
     """Runs, outcomes, rows handled and mean duration per UTC week and trigger."""
+    duration = microseconds_between("run_started_at", "run_completed_at")
     return runs.groupBy(
         week_start(utc_day("run_started_at")).alias("week_start"), "triggered_by"
     ).agg(
@@ -84,5 +85,5 @@ def run_log_health(runs: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum(name)).alias(name)
             for name in ("rows_ingested", "rows_processed", "rows_failed")
         ),
-        F.avg(seconds_between("run_started_at", "run_completed_at")).alias("avg_seconds"),
+        (F.avg(duration) / 1e6).alias("avg_seconds"),
     )

@@ -13,7 +13,8 @@ departures AS (
 )
 SELECT
     *,
-    (sum(entered_count - left_count) OVER (PARTITION BY source ORDER BY queue_day))::BIGINT AS backlog
+    (sum(entered_count - left_count) OVER (PARTITION BY source ORDER BY queue_day))::BIGINT
+        AS backlog
 FROM (
     SELECT
         source,

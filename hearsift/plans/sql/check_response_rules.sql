@@ -1,7 +1,8 @@
 WITH responses AS (
     SELECT
         *,
-        feedback_id NOTNULL AND feedback_id NOT IN (SELECT feedback_id FROM raw_feedback) AS dangling,
+        feedback_id NOTNULL AND feedback_id NOT IN (SELECT feedback_id FROM raw_feedback)
+            AS dangling,
         topic_label NOT IN ({{topic_list}}) AS unlisted
     FROM model_responses
 )

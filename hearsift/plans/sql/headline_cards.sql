@@ -20,8 +20,10 @@ SELECT
     weeks,
     channel,
     count(sentiment) AS total_feedback,
-    (round(1000 * sum((sentiment = 'positive')::INT) / count()) / 10)::DECIMAL(4, 1) AS positive_pct,
-    (round(1000 * sum((sentiment = 'negative')::INT) / count()) / 10)::DECIMAL(4, 1) AS negative_pct,
+    (round(1000 * sum((sentiment = 'positive')::INT) / count()) / 10)::DECIMAL(4, 1)
+        AS positive_pct,
+    (round(1000 * sum((sentiment = 'negative')::INT) / count()) / 10)::DECIMAL(4, 1)
+        AS negative_pct,
     (round(1000 * sum(topic_confidence) / count(topic_confidence)) / 10)::DECIMAL(4, 1)
         AS avg_confidence_pct,
     min(topic) AS top_pain_point,

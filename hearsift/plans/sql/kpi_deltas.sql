@@ -17,8 +17,9 @@ spans AS (
 )
 SELECT
     weeks,
-    (round(1000 * (period_hits * earlier - earlier_hits * period) / nullif(period * earlier, 0)) / 10)
-        ::DECIMAL(4, 1) AS positive_delta,
+    (round(
+        1000 * (period_hits * earlier - earlier_hits * period) / nullif(period * earlier, 0)
+    ) / 10)::DECIMAL(4, 1) AS positive_delta,
     (round(
         1000 * (this_week_hits * last_week - last_week_hits * this_week)
         / nullif(this_week * last_week, 0)

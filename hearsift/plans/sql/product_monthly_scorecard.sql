@@ -14,7 +14,9 @@ months AS (
     GROUP BY ALL
 ),
 complaints AS (
-    SELECT product_name, month_start, first(topic_label ORDER BY n DESC, topic_label) AS top_complaint
+    SELECT
+        product_name, month_start,
+        first(topic_label ORDER BY n DESC, topic_label) AS top_complaint
     FROM (
         SELECT product_name, month_start, topic_label, count() AS n
         FROM reviews WHERE sentiment = 'negative' GROUP BY ALL

@@ -14,5 +14,7 @@ SELECT
         WHEN max(processed_at) >= TIMESTAMPTZ '2025-06-16 00:00:00+00' THEN 'updated'
         ELSE 'unchanged'
     END AS row_change
-FROM (SELECT *, count() OVER (PARTITION BY week_start, source, topic_label) AS on_topic FROM counted)
+FROM (
+    SELECT *, count() OVER (PARTITION BY week_start, source, topic_label) AS on_topic FROM counted
+)
 GROUP BY week_start, source

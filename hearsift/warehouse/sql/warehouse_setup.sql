@@ -2,7 +2,8 @@ WITH counts AS (
     SELECT 'raw_feedback' AS table_name, to_json(n) AS by_column
     FROM (SELECT count(COLUMNS(*)) FROM raw_feedback) n
     UNION ALL
-    SELECT 'processed_feedback', to_json(n) FROM (SELECT count(COLUMNS(*)) FROM processed_feedback) n
+    SELECT 'processed_feedback', to_json(n)
+    FROM (SELECT count(COLUMNS(*)) FROM processed_feedback) n
     UNION ALL
     SELECT 'run_log', to_json(n) FROM (SELECT count(COLUMNS(*)) FROM run_log) n
 ),

@@ -19,11 +19,11 @@ ITEM_IDS = [-3, *range(1, 400, 2), 2**40]
 
 TEXTS = [
     "",
-    " \t\n 　",
+    " \t\n\u00a0\u3000",
     "GOOD good Bad.",
     "bad,bad;good",
     "Version 4.2 is slow?! Really.",
-    "  two\n\nlines here . And more",
+    "  two\n\nlines\u2003here . And more",
     "refund parcel",
     "parcel parcel refund late",
     "Ärgerlich, ÄRGERLICH! café 画面 🙂",

@@ -74,7 +74,7 @@ def test_record_borders(spark, tmp_path, small_file_bytes, text):
 
 @BOTH_READERS
 def test_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, small_file_bytes):
-    folder = write_files(tmp_path, {"f.csv": '﻿"id",text\r\n1,x\r\n'})
+    folder = write_files(tmp_path, {"f.csv": '\ufeff"id",text\r\n1,x\r\n'})
     assert read(spark, folder, small_file_bytes)[1] == ("f.csv", 1, ["id", "text"], ["1", "x"])
 
 
