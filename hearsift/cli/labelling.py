@@ -9,6 +9,7 @@ from hearsift.enrichment.backlog import enrich_backlog
 from hearsift.enrichment.hosted import ChatClient, hosted_model
 from hearsift.enrichment.model import Model
 from hearsift.enrichment.reprocessing import reprocess_outdated
+from hearsift.enrichment.starter_terms import starter_terms
 from hearsift.enrichment.word_list import WordListModel
 from hearsift.learning.model import LearnedModel, train_all
 from hearsift.learning.targets import TARGETS
@@ -29,18 +30,19 @@ commands = Commands()
 
 
 def _model_arguments(parser: ArgumentParser) -> None:
-    choice = parser.add_mutually_exclusive_group(required=True)
-    choice.add_argument("--cue-terms", help="label with the word list in this Parquet data")
+    parser.add_argument("--cue-terms", help="Parquet data with your own word list")
+    choice = parser.add_mutually_exclusive_group()
+    choice.add_argument("--learned", help="label with the classifiers in this folder")
     choice.add_argument("--hosted", nargs=2, metavar=("URL", "MODEL"), help="ask a hosted model")
-    parser.add_argument("--learned", help="with --cue-terms: use the classifiers in this folder")
     parser.add_argument("--key-variable", help="with --hosted: the variable that holds the API key")
 
 
 def _model(warehouse: Warehouse, args: Namespace) -> Model:
     if args.hosted:
         return hosted_model(ChatClient(*args.hosted, key_variable=args.key_variable))
-    word_list = WordListModel(read_parquet(warehouse.spark, args.cue_terms, CUE_TERMS))
-    return LearnedModel(warehouse.spark, args.learned, word_list) if args.learned else word_list
+    spark, own = warehouse.spark, args.cue_terms
+    word_list = WordListModel(read_parquet(spark, own, CUE_TERMS) if own else starter_terms(spark))
+    return LearnedModel(spark, args.learned, word_list) if args.learned else word_list
 
 
 @commands(

@@ -1,5 +1,5 @@
 """Jobs that rewrite stored tables: deletions, clean-ups and compaction.
 
 Each first works out what has to change from narrow columns, and then passes over the wide rows
-once. When the changes prove few, that pass needs no shuffle.
+once. When the changes prove few, that pass needs no shuffle; when there are none, it is left out.
 """

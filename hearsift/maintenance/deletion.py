@@ -57,6 +57,7 @@ def _delete(transaction: Transaction, ids: DataFrame) -> DataFrame:
     def rewrite(table: Table) -> None:
         transaction.replace(table, transaction.read(table).join(ids, "feedback_id", "left_anti"))
 
-    tables = (RAW_FEEDBACK, PROCESSED_FEEDBACK)
-    in_parallel(transaction.spark, *(partial(rewrite, table) for table in tables))
+    if not ids.isEmpty():
+        tables = (RAW_FEEDBACK, PROCESSED_FEEDBACK)
+        in_parallel(transaction.spark, *(partial(rewrite, table) for table in tables))
     return ids

@@ -8,7 +8,7 @@ from hearsift.operators.rules import repeated_keys
 from hearsift.plans.audits import result_counts
 from hearsift.schema import Table
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
-from hearsift.warehouse import Warehouse
+from hearsift.warehouse import Transaction, Warehouse
 
 # The order in which compaction lays out each table: by what reports filter on, so that Parquet's
 # statistics let them skip most files.
@@ -32,7 +32,7 @@ def keep_latest_results(warehouse: Warehouse) -> DataFrame:
             .where("latest_id IS NULL OR latest_id = processed_id")
             .withColumn("results_dropped", F.expr("coalesce(row_count - 1, 0)"))
         )
-        return transaction.replace(PROCESSED_FEEDBACK, remaining, keep=["results_dropped"]).rows
+        return _rewrite(transaction, PROCESSED_FEEDBACK, remaining, "results_dropped", contested)
 
 
 def correct_processed_flags(warehouse: Warehouse) -> DataFrame:
@@ -43,18 +43,27 @@ def correct_processed_flags(warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as transaction:
         feedback = transaction.read(RAW_FEEDBACK)
         counts = result_counts(transaction.read(PROCESSED_FEEDBACK))
-        corrections = (
+        corrections = lookup_side(
             feedback.join(counts, "feedback_id", "left")
             .where("is_processed = (result_count IS NULL)")
             .selectExpr("feedback_id", "NOT is_processed AS corrected")
         )
-        corrected = feedback.join(lookup_side(corrections), "feedback_id", "left").withColumns(
+        corrected = feedback.join(corrections, "feedback_id", "left").withColumns(
             {
                 "was_processed": F.col("is_processed"),
                 "is_processed": F.coalesce("corrected", "is_processed"),
             }
         )
-        return transaction.replace(RAW_FEEDBACK, corrected, keep=["was_processed"]).rows
+        return _rewrite(transaction, RAW_FEEDBACK, corrected, "was_processed", corrections)
+
+
+def _rewrite(
+    transaction: Transaction, table: Table, rows: DataFrame, reported: str, changes: DataFrame
+) -> DataFrame:
+    """Store `rows` unless there are no `changes`, and return them with the `reported` column."""
+    if changes.isEmpty():
+        return table.conform(rows, reported)
+    return transaction.replace(table, rows, keep=[reported]).rows
 
 
 def compact(warehouse: Warehouse, table: Table) -> None:

@@ -1,6 +1,6 @@
 """The Spark session that the jobs are tuned for."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let Spark drop a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Row counts of writes arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording a call site per column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,11 +27,10 @@ def build_session(
     `settings` win over the cluster's configuration, which wins over `DEFAULTS`. The defaults only
     affect speed and housekeeping: the library gives the same results in any session.
     """
-    builder = SparkSession.builder.appName("hearsift").config(map=settings or {})
-    if master:
-        builder = builder.master(master)
-    configured = SparkConf()
+    chosen = [*(settings or {}).items(), *([("spark.master", master)] if master else [])]
+    # What spark-submit and spark-defaults.conf say can be read only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in DEFAULTS.items():
-        if key not in (settings or {}) and not configured.contains(key):
-            builder = builder.config(key, value)
-    return builder.getOrCreate()
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).appName("hearsift").getOrCreate()

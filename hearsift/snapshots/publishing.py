@@ -16,6 +16,7 @@ from hearsift.plans import dashboard
 from hearsift.plans.common import join_pairs
 from hearsift.plans.views import BASE_VIEW, feedback_enriched, summary_views
 from hearsift.schema import Table
+from hearsift.snapshots.progress import added_since, results_bookmark
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Snapshot, Transaction, Warehouse
 
@@ -35,19 +36,32 @@ def register_for_sql(snapshot: Snapshot, today: date) -> None:
 def publish_views(warehouse: Warehouse, today: date, output: str | None = None) -> Snapshot:
     """Write an extract of each of the six views, and make the views queryable by name.
 
-    Feedback and results are joined once, for the base table. The other views read its extract.
+    Feedback and results are joined once, for the base table, and the other views read its extract.
     The extracts go to `output`, by default the warehouse's subfolder `extracts`.
     """
     stored = warehouse.snapshot()
     extracts = Warehouse(warehouse.spark, output or f"{warehouse.location}/extracts")
     with extracts.transaction() as transaction:
-        base = _write(transaction, {BASE_VIEW: feedback_enriched(stored_pairs(stored))})
-        summaries = summary_views(base[BASE_VIEW], stored.read(PROCESSED_FEEDBACK), today)
+        base = _update_base_extract(transaction, stored)
+        summaries = summary_views(base, stored.read(PROCESSED_FEEDBACK), today)
         _write(transaction, summaries)
-    _register(base | summaries)
+    _register({BASE_VIEW: base} | summaries)
     return extracts.snapshot()
 
 
+def _update_base_extract(extracts: Transaction, stored: Snapshot) -> DataFrame:
+    """Bring the base table up to date. It holds every text, so it is extended if it can be."""
+    pairs = stored_pairs(stored)
+    table = Table.shaped_like(BASE_VIEW, feedback_enriched(pairs))
+    is_new = added_since(stored, extracts.bookmarks.get(BASE_VIEW))
+    if is_new is None:
+        extracts.replace(table, feedback_enriched(pairs))
+    else:
+        extracts.append(table, feedback_enriched(pairs.where(is_new)))
+    extracts.bookmarks[BASE_VIEW] = results_bookmark(stored)
+    return extracts.read(table)
+
+
 def refresh_dashboard(
     warehouse: Warehouse, today: date, output: str, with_overview: bool = True
 ) -> Snapshot:
@@ -96,11 +110,10 @@ def _register(views: Mapping[str, DataFrame]) -> None:
         view.createOrReplaceTempView(name)
 
 
-def _write(transaction: Transaction, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace the named datasets, side by side, and return them as written."""
+def _write(transaction: Transaction, datasets: Mapping[str, DataFrame]) -> None:
+    """Replace the named datasets, side by side."""
     writes = [
         partial(transaction.replace, Table.shaped_like(name, rows), rows)
         for name, rows in datasets.items()
     ]
-    written = in_parallel(transaction.spark, *writes)
-    return {name: dataset.rows for name, dataset in zip(datasets, written)}
+    in_parallel(transaction.spark, *writes)

@@ -21,6 +21,7 @@ from hearsift.plans.trends import (
     summed_totals,
 )
 from hearsift.schema import Field, Table
+from hearsift.snapshots.progress import added_since, results_bookmark
 from hearsift.tables import DATE, PROCESSED_FEEDBACK, RAW_FEEDBACK, STRING, WEEKLY_SUMMARY
 from hearsift.warehouse import Transaction, Warehouse
 
@@ -60,9 +61,9 @@ def refresh_weekly_summary(warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as transaction:
         results = transaction.read(PROCESSED_FEEDBACK)
         counted = transaction.bookmarks.get(WEEKLY_SUMMARY.name)
-        if not counted or counted["rewrites"] != transaction.state(PROCESSED_FEEDBACK).rewrites:
+        is_new = added_since(transaction, counted)
+        if is_new is None:
             return _store(transaction, _totals(transaction, results))
-        is_new = F.col("processed_id") > counted["last_id"]
         if counted["processed_before"]:
             is_new |= F.col("processed_at") >= datetime.fromisoformat(counted["processed_before"])
         totals = transaction.read(WEEKLY_TOTALS).unionByName(
@@ -94,11 +95,8 @@ def _totals(transaction: Transaction, results: DataFrame) -> DataFrame:
 def _store(
     transaction: Transaction, totals: DataFrame, processed_before: datetime | None = None
 ) -> DataFrame:
-    transaction.bookmarks[WEEKLY_SUMMARY.name] = {
-        "rewrites": transaction.state(PROCESSED_FEEDBACK).rewrites,
-        "last_id": transaction.last_id(PROCESSED_FEEDBACK),
-        "processed_before": processed_before and processed_before.isoformat(),
-    }
+    cutoff = {"processed_before": processed_before and processed_before.isoformat()}
+    transaction.bookmarks[WEEKLY_SUMMARY.name] = results_bookmark(transaction) | cutoff
     figures = summarize(transaction.replace(WEEKLY_TOTALS, totals).rows)
     merged = _upserted(transaction.read(WEEKLY_SUMMARY), figures)
     numbered = transaction.with_new_ids(WEEKLY_SUMMARY, merged)

@@ -73,7 +73,8 @@ def _append(run: Run, status: str) -> None:
         "error_message": "; ".join(run.notes) or None,
         "triggered_by": run.triggered_by,
     }
-    log.info("run ended: %s", {name: str(value) for name, value in row.items()})
+    counts = (run.rows_ingested, run.rows_processed, run.rows_failed)
+    log.info("%s: %d rows ingested, %d processed, %d failed", status, *counts)
     entry = local_frame(run.warehouse.spark, [row], RUN_LOG.schema).drop(RUN_LOG.id_column)
     for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
         try:

@@ -35,13 +35,14 @@ CASES = {
         "-0.000": "1970-01-01",
         "9" * 400: None,
     },
-    is_blank: {None: True, "": True, " \t\n \u3000": True, " x ": False, "\u200b": False},
+    is_blank: {None: True, "": True, " \t\n\u00a0\u3000": True, " x ": False, "\u200b": False},
     words: {"It's 4.2, CAFÉ_2 🙂画面": ["it", "s", "4", "2", "café", "2", "画面"], "?!": []},
     first_sentence: {
         " Version\n4.2  is slow?! Really.": "Version 4.2 is slow?!",
         "no mark \n": "no mark",
         ". starts with one": ".",
-        " ": None,
+        "Yes.\u00a0No.": "Yes.",
+        "\u00a0": None,
     },
 }
 

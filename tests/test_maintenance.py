@@ -9,7 +9,7 @@ from hearsift.maintenance.tidying import compact, correct_processed_flags, keep_
 from hearsift.tables import DELETE_REQUESTS, PROCESSED_FEEDBACK, RAW_FEEDBACK, RUN_LOG
 from hearsift.warehouse.data_folders import read_table, working_copy
 from tests.comparison import assert_matches_sql
-from tests.rows import cue_terms, fill, item, sorted_values
+from tests.rows import cue_terms, fill, item, result, sorted_values
 
 
 @pytest.fixture
@@ -49,6 +49,15 @@ def test_correcting_flags_changes_no_other_column(odd_data, copy):
     assert_matches_sql(copy.read(RAW_FEEDBACK), odd_data, corrected)
 
 
+@pytest.mark.parametrize(
+    "job", [delete_surplus_copies, keep_latest_results, correct_processed_flags]
+)
+def test_tidy_tables_are_not_rewritten(warehouse, job):
+    fill(warehouse, [item(1, source_id="a", is_processed=True), item(2)], [result(1, 1)])
+    job(warehouse)
+    assert warehouse.snapshot().version == 1
+
+
 @pytest.mark.parametrize("table", [RAW_FEEDBACK, PROCESSED_FEEDBACK, RUN_LOG])
 def test_compaction_keeps_the_rows_as_they_read(spark, warehouse, table):
     for number in (1, 2):

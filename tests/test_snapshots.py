@@ -4,13 +4,14 @@ from datetime import date
 
 from hearsift.maintenance.deletion import delete_feedback
 from hearsift.plans.queries import REPORT_DAY, product_monthly_scorecard
+from hearsift.plans.views import BASE_VIEW
 from hearsift.snapshots.alerts import acknowledge, refresh_alerts
 from hearsift.snapshots.publishing import publish_views, refresh_dashboard
 from hearsift.snapshots.weekly_summary import build_weekly_summary, refresh_weekly_summary
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse.data_folders import working_copy
 from tests.comparison import assert_matches_sql
-from tests.rows import at, fill, item, physical_plan, result, values
+from tests.rows import at, fill, item, physical_plan, result, sorted_values, values
 
 OLD_WEEK, NEW_WEEK = "2025-04-28", "2025-05-05"
 
@@ -77,6 +78,15 @@ def test_published_views_and_extracts_hold_the_reports(spark, odd_data):
     assert_matches_sql(scorecard, odd_data, "{{plans/product_monthly_scorecard}}")
 
 
+def test_the_base_extract_is_extended_until_something_is_deleted(spark, warehouse):
+    first = publish_views(fill(warehouse, [item(0), item(1)], [result(1, 0)]), REPORT_DAY)
+    second = publish_views(fill(warehouse, results=[result(2, 1)]), REPORT_DAY)
+    assert second.folders(BASE_VIEW)[:1] == first.folders(BASE_VIEW)
+    assert sorted_values(second.read(BASE_VIEW), "feedback_id") == [0, 1]
+    delete_feedback(warehouse, spark.range(1).toDF("feedback_id"))
+    assert values(publish_views(warehouse, REPORT_DAY).read(BASE_VIEW), "feedback_id") == [1]
+
+
 def test_dashboard_datasets_equal_the_single_widgets(spark, odd_data, tmp_path):
     warehouse = working_copy(spark, odd_data, RAW_FEEDBACK, PROCESSED_FEEDBACK)
     refresh_dashboard(warehouse, date(2025, 6, 1), str(tmp_path))
