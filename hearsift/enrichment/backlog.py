@@ -45,8 +45,8 @@ def enrich_backlog(
 ) -> Enriched:
     """Store one result for each waiting item, or for the oldest `budget` of them, and log the run.
 
-    Items on which the model fails, or whose answer breaks a rule, stay in the queue. Results and
-    processed flags are one commit, so running again after a stop adds no second result.
+    Items on which the model fails, or whose answer breaks a rule, keep their place in the queue.
+    Results and processed flags are one commit, so running again after a stop adds no second result.
     """
     with logged_run(warehouse) as run:
         with warehouse.transaction() as transaction:

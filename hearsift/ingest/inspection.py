@@ -25,7 +25,7 @@ class CsvScan:
 
 
 def scan_csv_folder(spark: SparkSession, folder: str) -> CsvScan:
-    """Read every file below a folder as CSV text, whatever its name or layout."""
+    """Read every file below a folder that is not hidden as CSV, whatever its ending or layout."""
     file_system = FileSystem(spark, folder)
     files = [file for file in file_system.files(folder, recursive=True) if not file.is_hidden]
     width = F.struct(F.size("header").alias("width"))

@@ -24,6 +24,17 @@ HASH_BUCKETS = 2**16
 SMOOTHING = 0.01
 
 
+def with_features(rows: DataFrame) -> DataFrame:
+    """Replace raw_text by `features`, the vector that classifiers learn from and predict on.
+
+    Scaling it to length 1 keeps long texts from looking overly certain.
+    """
+    hashing = HashingTF(numFeatures=HASH_BUCKETS, binary=True, inputCol="words", outputCol="hashed")
+    hashed = hashing.transform(rows.withColumn("words", words("raw_text")))
+    scaled = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
+    return scaled.drop("raw_text", "words", "hashed")
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """A trained model, and the value that each of its classes stands for."""
@@ -32,18 +43,16 @@ class TextClassifier:
     values: list[Any]
 
     @classmethod
-    def train(
-        cls, examples: DataFrame, category: Column, value: Column, buckets: int = HASH_BUCKETS
-    ) -> "TextClassifier":
-        """Learn `category` from raw_text. The aggregate `value` says what each one stands for."""
+    def train(cls, examples: DataFrame, category: Column, value: Column) -> "TextClassifier":
+        """Learn `category` from `features`. The aggregate `value` says what each stands for."""
         classes = sorted(examples.groupBy(category).agg(value).collect())
         if not classes:
             raise ValueError("there is no labelled feedback to learn from")
         number = F.array_position(F.lit([row[0] for row in classes]), category) - 1
         # Every task sends one dense vector per class, so there should be no more tasks than cores.
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        numbered = examples.select("raw_text", number.alias("label")).coalesce(cores)
-        model = NaiveBayes(smoothing=SMOOTHING).fit(_with_features(numbered, buckets))
+        numbered = examples.select("features", number.alias("label")).coalesce(cores)
+        model = NaiveBayes(smoothing=SMOOTHING).fit(numbered)
         return cls(model, [row[1] for row in classes])
 
     @classmethod
@@ -57,13 +66,6 @@ class TextClassifier:
         FileSystem(spark, path).create_text(f"{path}/values.json", json.dumps(self.values))
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add `probabilities`, an array in the order of `values`, to rows that have a raw_text."""
-        scored = self.model.transform(_with_features(rows, self.model.numFeatures))
+        """Add `probabilities`, an array in the order of `values`, to rows that have `features`."""
+        scored = self.model.transform(rows)
         return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
-
-
-def _with_features(rows: DataFrame, buckets: int) -> DataFrame:
-    """Add `features`. Scaling to length 1 keeps long texts from looking overly certain."""
-    hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="_words", outputCol="_hashed")
-    hashed = hashing.transform(rows.withColumn("_words", words("raw_text")))
-    return Normalizer(inputCol="_hashed", outputCol="features").transform(hashed)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hearsift.enrichment.word_list import WordListModel
+from hearsift.learning.classifier import with_features
 from hearsift.learning.targets import TARGETS, TOPIC
 from hearsift.learning.training import labelled, load, predict, train
 from hearsift.operators.execution import cached, in_parallel
@@ -12,7 +13,7 @@ from hearsift.operators.execution import cached, in_parallel
 
 def train_all(feedback: DataFrame, results: DataFrame, folder: str) -> None:
     """Learn every target from all stored results, and save the classifiers in `folder`."""
-    with cached(labelled(feedback, results)) as examples:
+    with cached(with_features(labelled(feedback, results))) as examples:
         trainings = [partial(train, examples, target, folder) for target in TARGETS]
         in_parallel(feedback.sparkSession, *trainings)
 
@@ -31,10 +32,10 @@ class LearnedModel:
         self._classifiers = {target: load(spark, target, folder) for target in TARGETS}
 
     def answer(self, feedback: DataFrame) -> DataFrame:
-        answers = self._word_list.answer(feedback, with_text=True)
+        answers = with_features(self._word_list.answer(feedback, with_text=True))
         for target, classifier in self._classifiers.items():
             answers = predict(answers.drop(target.column), target, classifier)
             if target is TOPIC:
                 answers = answers.withColumn("topic_confidence", answers.confidence)
             answers = answers.withColumnRenamed("predicted", target.column).drop("confidence")
-        return answers.drop("raw_text")
+        return answers.drop("features")

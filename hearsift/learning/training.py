@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import rounded
-from hearsift.learning.classifier import TextClassifier
+from hearsift.learning.classifier import TextClassifier, with_features
 from hearsift.learning.targets import TARGETS, Target
 from hearsift.operators.execution import cached, checkpointed
 from hearsift.plans.common import latest_results
@@ -30,13 +30,13 @@ class Trial:
 
 def labelled(feedback: DataFrame, results: DataFrame) -> DataFrame:
     """Each item's text and time of ingestion, with the labels of its latest result, if any."""
-    return feedback.join(latest_results(results), "feedback_id", "left").select(
-        "feedback_id", "raw_text", "ingested_at", *(target.column for target in TARGETS)
-    )
+    joined = feedback.join(latest_results(results), "feedback_id", "left")
+    labels = [target.column for target in TARGETS]
+    return joined.select("feedback_id", "raw_text", "ingested_at", *labels)
 
 
 def train(examples: DataFrame, target: Target, folder: str) -> None:
-    """Learn a target from those `labelled` rows that have it, and save the model in `folder`."""
+    """Learn a target from the `features` of the rows that have it, and save it in `folder`."""
     usable = examples.withColumn("stored", target.stored()).where("stored IS NOT NULL")
     classifier = TextClassifier.train(usable, *target.category_and_value())
     classifier.save(examples.sparkSession, f"{folder}/{target.column}")
@@ -61,10 +61,10 @@ def train_and_try(
         (target.stored().isNotNull() & (F.col("ingested_at") < ingested_before)).alias("trains"),
     )
     with cached(examples):
-        train(examples.where("trains"), target, folder)
+        train(with_features(examples.where("trains")), target, folder)
         saved = load(feedback.sparkSession, target, folder)
         predictions = checkpointed(
-            predict(examples.where("NOT trains"), target, saved).selectExpr(
+            predict(with_features(examples.where("NOT trains")), target, saved).selectExpr(
                 "feedback_id", f"{target.column} AS stored", "predicted", "confidence"
             )
         )

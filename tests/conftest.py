@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -16,6 +17,9 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    # Python workers import the models that the tests define, wherever pytest was started.
+    paths = [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC on purpose: no result may depend on it.

@@ -4,6 +4,7 @@ import json
 from contextlib import nullcontext
 from decimal import Decimal
 from urllib.error import HTTPError
+from urllib.parse import quote
 
 import numpy as np
 import pytest
@@ -117,7 +118,8 @@ def test_a_model_is_asked_once_per_text(spark, warehouse):
 
 
 def test_hosted_model_answers_are_stored(warehouse):
-    client = ChatClient(URL, "chatty", send=lambda request, timeout: REPLY.encode())
+    # A data URL answers every request with its own content.
+    client = ChatClient(f"data:application/json,{quote(REPLY)}", "chatty")
     enrich_backlog(fill(warehouse, [item(1), item(2)]), hosted_model(client, partitions=2))
     stored = values(warehouse.read(PROCESSED_FEEDBACK), "sentiment", "ai_model_used")
     assert stored == [("negative", "chatty")] * 2

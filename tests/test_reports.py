@@ -81,9 +81,23 @@ def test_results_without_feedback_are_found(spark):
     feedback = frame(spark, RAW_FEEDBACK, [item(1)])
     problems = audits.result_count_problems(feedback, results)
     assert sorted_values(problems) == [(9, "no_feedback", 2), (9, "several_results", 2)]
-    scorecard = audits.rule_scorecard({RAW_FEEDBACK: feedback, PROCESSED_FEEDBACK: results})
-    assert values(scorecard.where("violation_count > 0")) == [
-        ("processed_feedback", "feedback_id", "reference", 2)
+
+
+def test_the_scorecard_counts_every_kind_of_violation_and_lists_kept_rules_too(spark):
+    feedback = [item(1), item(1), item(2, source="x" * 51, rating="5.1"), item(3, raw_text=None)]
+    results = [result(1, 1), result(2, 9), result(3, 9), result(4, None)]
+    tables = {RAW_FEEDBACK: feedback, PROCESSED_FEEDBACK: results}
+    stored = {table: frame(spark, table, rows) for table, rows in tables.items()}
+    scorecard = audits.rule_scorecard(stored)
+    assert sorted_values(scorecard.where("violation_count > 0 OR column_name = 'author'")) == [
+        ("processed_feedback", "feedback_id", "not_null", 1),
+        ("processed_feedback", "feedback_id", "reference", 2),
+        ("raw_feedback", "author", "length", 0),
+        ("raw_feedback", "feedback_id", "unique", 1),
+        ("raw_feedback", "rating", "range", 1),
+        ("raw_feedback", "raw_text", "not_null", 1),
+        ("raw_feedback", "source", "domain", 1),
+        ("raw_feedback", "source", "length", 1),
     ]
 
 
