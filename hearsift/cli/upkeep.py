@@ -3,7 +3,7 @@
 from argparse import Namespace
 
 from hearsift.cli.commands import Commands, argument
-from hearsift.maintenance import deletion, tidying
+from hearsift.maintenance import compaction, deletion, tidying
 from hearsift.sources.parquet import read_parquet
 from hearsift.tables import DELETE_REQUESTS, HISTORY_TABLES, LOADED_FILES, QUARANTINE
 from hearsift.warehouse import Warehouse
@@ -41,8 +41,9 @@ def correct_flags(warehouse: Warehouse, args: Namespace) -> None:
 
 @commands(argument("table", choices=GROWING_TABLES))
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Rewrite a table into well-sized, well-ordered files."""
-    tidying.compact(warehouse, GROWING_TABLES[args.table])
+    """Merge a table's small folders into well-sized, ordered files."""
+    with warehouse.transaction() as transaction:
+        compaction.compact(transaction, GROWING_TABLES[args.table])
 
 
 @commands()

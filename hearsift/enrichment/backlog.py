@@ -77,8 +77,7 @@ def enrich(transaction: Transaction, feedback: DataFrame, model: Model, version:
     # Refusals are counted on the way to the table, so a clean run reads the answers only once.
     seen = Observation()
     counted = checked.observe(seen, F.expr(f"count_if({VIOLATIONS} != '') AS refused"))
-    stored = transaction.append(PROCESSED_FEEDBACK, sound(counted))
-    transaction.mark_processed(stored)
+    stored = transaction.append_results(sound(counted))
     if not seen.get["refused"]:
         return Enriched(stored, checked.limit(0), 0)
     failed = unsound(checked)

@@ -36,8 +36,7 @@ def store_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
             earliest = first_per_key(sound(checked), _ITEM, ["responded_at", "response_id"])
             answered = narrowed_to(transaction.read(PROCESSED_FEEDBACK), responses, _ITEM, count)
             fresh = without_keys(earliest, answered, _ITEM)
-            stored = transaction.append(PROCESSED_FEEDBACK, fresh, keep=["response_id"])
-            transaction.mark_processed(stored)
+            stored = transaction.append_results(fresh, keep=["response_id"])
         run.rows_processed += stored.count
         run.rows_failed += refused
     return stored.rows

@@ -18,7 +18,8 @@ from hearsift.warehouse import Transaction, Warehouse
 def delete_feedback(warehouse: Warehouse, requests: DataFrame) -> None:
     """Delete the items whose feedback_id is in `requests`. Null and unknown ids do no harm.
 
-    The rows leave the tables at once, and the disk when `Warehouse.unused_folders` are removed.
+    Only the folders that hold such rows are rewritten. The rows leave the tables at once, and the
+    disk when `Warehouse.unused_folders` are removed.
     """
     with warehouse.transaction() as transaction:
         _delete(transaction, requests.select("feedback_id").dropna().distinct())
@@ -51,13 +52,16 @@ def surplus_copies(feedback: DataFrame) -> DataFrame:
 
 
 def _delete(transaction: Transaction, ids: DataFrame) -> DataFrame:
-    """Rewrite both tables without some distinct ids, and return those ids ready for joining."""
+    """Take some distinct ids out of both tables, and return those ids ready for joining."""
     ids = lookup_side(ids)
 
-    def rewrite(table: Table) -> None:
-        transaction.replace(table, transaction.read(table).join(ids, "feedback_id", "left_anti"))
+    def without_them(rows: DataFrame) -> DataFrame:
+        return rows.join(ids, "feedback_id", "left_anti")
+
+    def purge(table: Table) -> None:
+        transaction.rewrite(table, transaction.folders_with(table, ids), without_them)
 
     if not ids.isEmpty():
         tables = (RAW_FEEDBACK, PROCESSED_FEEDBACK)
-        in_parallel(transaction.spark, *(partial(rewrite, table) for table in tables))
+        in_parallel(transaction.spark, *(partial(purge, table) for table in tables))
     return ids

@@ -1,4 +1,4 @@
-"""Bring stored tables back into shape."""
+"""Restore the rule that a processed item has one result and a waiting item has none."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,6 @@ from hearsift.schema import Table
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Transaction, Warehouse
 
-# The order in which compaction lays out each table: by what reports filter on, so that Parquet's
-# statistics let them skip most files.
-CLUSTERING = {
-    RAW_FEEDBACK.name: ("is_processed", "feedback_date", "source", "feedback_id"),
-    PROCESSED_FEEDBACK.name: ("sentiment", "processed_id"),
-}
-
 
 def keep_latest_results(warehouse: Warehouse) -> DataFrame:
     """Reduce the results to the latest of each item, so that retries no longer inflate reports.
@@ -64,14 +57,3 @@ def _rewrite(
     if changes.isEmpty():
         return table.conform(rows, reported)
     return transaction.replace(table, rows, keep=[reported]).rows
-
-
-def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table that has grown by many small appends into one folder of well-sized files."""
-    with warehouse.transaction() as transaction:
-        rows = transaction.read(table)
-        if order := CLUSTERING.get(table.name):
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            rows = rows.hint("rebalance")
-        transaction.replace(table, rows)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from hearsift.functions.dates import week_start
+from hearsift.maintenance.compaction import compact
 from hearsift.operators.execution import cached, in_parallel
 from hearsift.operators.joins import narrowed_to
 from hearsift.plans.common import join_pairs
@@ -137,8 +138,7 @@ def track_weekly_trend(
 
 
 def _add_to_trend(transaction: Transaction, batch: DataFrame) -> None:
-    if len(transaction.folders(_FEEDBACK_WEEKS)) > _BATCHES_PER_COMPACTION:
-        transaction.replace(_FEEDBACK_WEEKS, transaction.read(_FEEDBACK_WEEKS))
+    compact(transaction, _FEEDBACK_WEEKS, min_folders=_BATCHES_PER_COMPACTION)
     with cached(batch) as events:
         transaction.append(_FEEDBACK_WEEKS, events.where("NOT is_result"))
         uncounted = transaction.read(_EARLY_RESULTS).union(

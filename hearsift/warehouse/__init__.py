@@ -1,5 +1,7 @@
 """The stored tables: all-or-nothing writes, set-up, quarantine and the run log."""
 
-from hearsift.warehouse.store import ConcurrentWrite, Snapshot, Transaction, Warehouse, Written
+from hearsift.warehouse.snapshot import Snapshot
+from hearsift.warehouse.store import ConcurrentWrite, Warehouse
+from hearsift.warehouse.transaction import Transaction, Written
 
 __all__ = ["ConcurrentWrite", "Snapshot", "Transaction", "Warehouse", "Written"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearsift.operators.rules import VIOLATIONS
 from hearsift.tables import QUARANTINE
-from hearsift.warehouse.store import Transaction
+from hearsift.warehouse.transaction import Transaction
 
 
 def quarantine(

@@ -12,7 +12,8 @@ from hearsift.operators.execution import checkpointed_with, in_parallel
 from hearsift.operators.rules import audit
 from hearsift.schema import Table
 from hearsift.tables import WAREHOUSE_TABLES
-from hearsift.warehouse.store import Snapshot, Warehouse
+from hearsift.warehouse.snapshot import Snapshot
+from hearsift.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 

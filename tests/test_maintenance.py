@@ -4,8 +4,10 @@ import pytest
 
 from hearsift.enrichment.backlog import enrich_backlog
 from hearsift.enrichment.word_list import WordListModel
+from hearsift.maintenance.compaction import compact
 from hearsift.maintenance.deletion import delete_feedback, delete_surplus_copies
-from hearsift.maintenance.tidying import compact, correct_processed_flags, keep_latest_results
+from hearsift.maintenance.tidying import correct_processed_flags, keep_latest_results
+from hearsift.snapshots.progress import results_bookmark
 from hearsift.tables import DELETE_REQUESTS, PROCESSED_FEEDBACK, RAW_FEEDBACK, RUN_LOG
 from hearsift.warehouse.data_folders import read_table, working_copy
 from tests.comparison import assert_matches_sql
@@ -62,7 +64,34 @@ def test_tidy_tables_are_not_rewritten(warehouse, job):
 def test_compaction_keeps_the_rows_as_they_read(spark, warehouse, table):
     for number in (1, 2):
         enrich_backlog(fill(warehouse, [item(number)]), WordListModel(cue_terms(spark)))
-    before = sorted_values(warehouse.read(table))
-    compact(warehouse, table)
-    assert sorted_values(warehouse.read(table)) == before
-    assert len(warehouse.snapshot().folders(table)) == 1
+    before = warehouse.snapshot()
+    with warehouse.transaction() as transaction:
+        compact(transaction, table)
+    after = warehouse.snapshot()
+    assert sorted_values(after.read(table)) == sorted_values(before.read(table))
+    assert len(after.folders(table)) == 1
+    assert results_bookmark(after) == results_bookmark(before)
+    assert after.read(RAW_FEEDBACK).where("NOT is_processed").isEmpty()
+
+
+def test_deletion_and_compaction_leave_other_folders_alone(spark, warehouse):
+    for ids in ([5, 6, 7], [0, 1], [2]):
+        fill(warehouse, [item(n) for n in ids], [result(n, n) for n in ids])
+    large, affected, small = warehouse.snapshot().folders(RAW_FEEDBACK)
+
+    delete_feedback(warehouse, spark.range(1).toDF("feedback_id"))
+    assert len(warehouse.unused_folders()) == 2 and affected in warehouse.unused_folders()
+    with warehouse.transaction() as transaction:
+        compact(transaction, RAW_FEEDBACK, full_rows=3)
+    assert small in warehouse.unused_folders() and large not in warehouse.unused_folders()
+    for table in (RAW_FEEDBACK, PROCESSED_FEEDBACK):
+        assert sorted_values(warehouse.read(table), "feedback_id") == [1, 2, 5, 6, 7]
+
+
+def test_results_stored_during_a_rewrite_of_the_feedback_still_count(spark, warehouse):
+    model = WordListModel(cue_terms(spark))
+    enrich_backlog(fill(warehouse, [item(1), item(2)]), model, budget=1)
+    with warehouse.transaction() as slow:
+        slow.replace(RAW_FEEDBACK, slow.read(RAW_FEEDBACK))
+        enrich_backlog(warehouse, model)
+    assert warehouse.read(RAW_FEEDBACK).where("NOT is_processed").isEmpty()
