@@ -1,6 +1,7 @@
 """Commands that maintain the stored tables."""
 
 from argparse import Namespace
+from datetime import timedelta
 
 from hearsift.cli.commands import Commands, argument
 from hearsift.maintenance import compaction, deletion, tidying
@@ -46,8 +47,8 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
         compaction.compact(transaction, GROWING_TABLES[args.table])
 
 
-@commands()
+@commands(argument("--days", type=float, default=7, help="least age; longer than any job runs"))
 def unused(warehouse: Warehouse, args: Namespace) -> None:
     """List the folders that no table uses any more."""
-    for folder in warehouse.unused_folders():
+    for folder in warehouse.unused_folders(older_than=timedelta(days=args.days)):
         print(folder)

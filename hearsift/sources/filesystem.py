@@ -1,8 +1,10 @@
 """Listings and small text files on any file system that Spark is configured for."""
 
+import math
 import re
 import uuid
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -64,9 +66,14 @@ class FileSystem:
                 found.extend(self.files(child, recursive))
         return sorted(found)
 
-    def subfolders(self, folder: str) -> list[str]:
+    def subfolders(self, folder: str, modified_before: datetime | None = None) -> list[str]:
         entries = self.hadoop.listStatus(self.to_path(folder)) if self.exists(folder) else []
-        return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
+        limit = modified_before.timestamp() * 1000 if modified_before else math.inf
+        return sorted(
+            entry.getPath().toString()
+            for entry in entries
+            if entry.isDirectory() and entry.getModificationTime() < limit
+        )
 
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The path in `folder` that sorts last among those matching a glob pattern."""

@@ -12,7 +12,7 @@ from hearsift.functions.parsing import (
     parse_number,
     parse_tenths,
 )
-from hearsift.functions.text import first_sentence, is_blank, words
+from hearsift.functions.text import first_sentence, is_blank, most_frequent, words
 from hearsift.sources.parquet import local_frame
 from tests.rows import values
 
@@ -73,3 +73,10 @@ def test_percentages_stay_exact_for_trillions_of_rows(spark):
     whole = 32 * 10**12
     shares = [percentage(F.lit(10**12 + nudge), F.lit(whole)) for nudge in (-1, 0)]
     assert values(spark.range(1).select(shares)) == [("3.12", "3.13")]
+
+
+def test_a_text_of_a_million_characters_is_read_to_its_end(spark):
+    text = F.expr("repeat('v4.2 is ok ', 100000) || 'last last. ' || id")
+    rows = spark.range(1).select(text.alias("text"), F.sort_array(words(text)).alias("sorted"))
+    figures = rows.select(F.length(first_sentence("text")), most_frequent("sorted", 5))
+    assert values(figures) == [(1_100_010, ["2", "is", "ok", "v4", "last"])]

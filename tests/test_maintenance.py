@@ -1,5 +1,7 @@
 """Jobs that rewrite tables change exactly what they should, and nothing the second time."""
 
+from datetime import timedelta
+
 import pytest
 
 from hearsift.enrichment.backlog import enrich_backlog
@@ -80,10 +82,12 @@ def test_deletion_and_compaction_leave_other_folders_alone(spark, warehouse):
     large, affected, small = warehouse.snapshot().folders(RAW_FEEDBACK)
 
     delete_feedback(warehouse, spark.range(1).toDF("feedback_id"))
-    assert len(warehouse.unused_folders()) == 2 and affected in warehouse.unused_folders()
+    unused = warehouse.unused_folders(older_than=timedelta(0))
+    assert len(unused) == 2 and affected in unused
     with warehouse.transaction() as transaction:
         compact(transaction, RAW_FEEDBACK, full_rows=3)
-    assert small in warehouse.unused_folders() and large not in warehouse.unused_folders()
+    unused = warehouse.unused_folders(older_than=timedelta(0))
+    assert small in unused and large not in unused
     for table in (RAW_FEEDBACK, PROCESSED_FEEDBACK):
         assert sorted_values(warehouse.read(table), "feedback_id") == [1, 2, 5, 6, 7]
 

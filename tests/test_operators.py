@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from itertools import permutations
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearsift.operators import joins
 from hearsift.operators.cooccurrence import closest_companions
+from hearsift.operators.execution import shared_folder
 from hearsift.operators.forests import with_roots
 from hearsift.operators.ranking import number_rows, top_per_group
 from tests.rows import physical_plan, settings, sorted_values
@@ -75,3 +77,10 @@ def test_a_huge_list_is_not_paired_up(spark):
     rows = spark.range(1).selectExpr("transform(sequence(100000, 129999), n -> string(n)) AS items")
     counts = closest_companions(rows, F.col("items")).groupBy("companion").count()
     assert sorted_values(counts) == [("100000", 29_999), ("100001", 1)]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

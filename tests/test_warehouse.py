@@ -1,5 +1,7 @@
 """Transactions, ids, set-up and the run log."""
 
+from datetime import timedelta
+
 import pytest
 
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK, RUN_LOG, WEEKLY_SUMMARY
@@ -23,7 +25,8 @@ def test_a_stopped_transaction_changes_no_table(spark, warehouse):
         raise KeyboardInterrupt
     assert values(warehouse.read(RAW_FEEDBACK), "feedback_id") == [1]
     assert warehouse.read(PROCESSED_FEEDBACK).count() == 1
-    assert warehouse.unused_folders() == transaction.folders(RAW_FEEDBACK)
+    assert warehouse.unused_folders(older_than=timedelta(hours=1)) == []
+    assert warehouse.unused_folders(older_than=timedelta(0)) == transaction.folders(RAW_FEEDBACK)
 
 
 def test_a_reader_keeps_its_rows_through_a_rewrite(spark, warehouse):
