@@ -4,7 +4,7 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from hearsift.cli import labelling, loading, reporting, upkeep
+from hearsift.cli import labelling, loading, reporting, streams, upkeep
 from hearsift.ingest.reports import LoadFailed
 from hearsift.session import build_session
 from hearsift.warehouse import ConcurrentWrite, Warehouse
@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hearsift", description="Customer feedback analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for group in (loading, labelling, reporting, upkeep):
+    for group in (loading, labelling, reporting, streams, upkeep):
         group.commands.add_to(subparsers)
     return parser
 

@@ -29,7 +29,7 @@ from hearsift.workflows import exports_to_trend
 commands = Commands()
 
 
-def _model_arguments(parser: ArgumentParser) -> None:
+def model_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--cue-terms", help="Parquet data with your own word list")
     choice = parser.add_mutually_exclusive_group()
     choice.add_argument("--learned", help="label with the classifiers in this folder")
@@ -37,7 +37,7 @@ def _model_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--key-variable", help="with --hosted: the variable that holds the API key")
 
 
-def _model(warehouse: Warehouse, args: Namespace) -> Model:
+def chosen_model(warehouse: Warehouse, args: Namespace) -> Model:
     if args.hosted:
         return hosted_model(ChatClient(*args.hosted, key_variable=args.key_variable))
     spark, own = warehouse.spark, args.cue_terms
@@ -46,7 +46,7 @@ def _model(warehouse: Warehouse, args: Namespace) -> Model:
 
 
 @commands(
-    _model_arguments,
+    model_arguments,
     argument("--version", default=FIRST_VERSION, help="the processing version to record"),
     argument("--budget", type=int, help="label at most this many items, the oldest first"),
     TRIGGERED_BY,
@@ -54,14 +54,14 @@ def _model(warehouse: Warehouse, args: Namespace) -> Model:
 def enrich(warehouse: Warehouse, args: Namespace) -> None:
     """Label all waiting feedback."""
     with logged_run(warehouse, args.triggered_by):
-        enrich_backlog(warehouse, _model(warehouse, args), args.version, args.budget)
+        enrich_backlog(warehouse, chosen_model(warehouse, args), args.version, args.budget)
 
 
-@commands(argument("version"), _model_arguments, TRIGGERED_BY)
+@commands(argument("version"), model_arguments, TRIGGERED_BY)
 def reprocess(warehouse: Warehouse, args: Namespace) -> None:
     """Label again the feedback whose result is not of the given version."""
     with logged_run(warehouse, args.triggered_by):
-        reprocess_outdated(warehouse, _model(warehouse, args), args.version)
+        reprocess_outdated(warehouse, chosen_model(warehouse, args), args.version)
 
 
 @commands(argument("path", help="Parquet data with the answers"), TRIGGERED_BY)
@@ -72,11 +72,11 @@ def store_responses(warehouse: Warehouse, args: Namespace) -> None:
         responses.store_responses(warehouse, answers)
 
 
-@commands(argument("folder", help="the drop folder"), _model_arguments, TRIGGERED_BY)
+@commands(argument("folder", help="the drop folder"), model_arguments, TRIGGERED_BY)
 def run(warehouse: Warehouse, args: Namespace) -> None:
     """Load new exports, label them and show the latest weeks of the trend."""
     with logged_run(warehouse, args.triggered_by):
-        trend = exports_to_trend(warehouse, args.folder, _model(warehouse, args))
+        trend = exports_to_trend(warehouse, args.folder, chosen_model(warehouse, args))
     trend.show(truncate=False)
 
 

@@ -15,8 +15,6 @@ from hearsift.ingest.staged import load_staged
 from hearsift.schema import Table
 from hearsift.sources.jdbc import read_database_table
 from hearsift.sources.parquet import read_parquet
-from hearsift.streaming.batches import UNTIL_CAUGHT_UP
-from hearsift.streaming.exports import watch_drop_folder
 from hearsift.tables import HISTORY_TABLES, RUN_LOG, STAGED_FEEDBACK
 from hearsift.warehouse import Warehouse
 from hearsift.warehouse.data_folders import read_table
@@ -96,14 +94,3 @@ def ingest_staged(warehouse: Warehouse, args: Namespace) -> None:
     """Load rows that another system has staged."""
     with logged_run(warehouse, args.triggered_by):
         load_staged(warehouse, read_parquet(warehouse.spark, args.path, STAGED_FEEDBACK))
-
-
-@commands(
-    argument("folder", help="the drop folder"),
-    LAYOUTS,
-    argument("--every", help="keep watching at this interval, such as '1 minute'"),
-)
-def watch(warehouse: Warehouse, args: Namespace) -> None:
-    """Load the exports that have arrived in a folder since the last time."""
-    trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
-    watch_drop_folder(warehouse, args.folder, LoadOptions(args.layouts), trigger).awaitTermination()

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 
 from hearsift.cli.commands import TODAY, Commands, argument
 from hearsift.plans import queries
+from hearsift.plans.dashboard import ALL_CHANNELS, CHANNELS, DEFAULT_PERIOD, FilterChoice
 from hearsift.snapshots.alerts import acknowledge, refresh_alerts
 from hearsift.snapshots.publishing import publish_views, refresh_dashboard, register_for_sql
 from hearsift.snapshots.weekly_summary import build_weekly_summary, refresh_weekly_summary
 from hearsift.sources.jdbc import append_to_database
 from hearsift.sources.parquet import read_parquet
+from hearsift.streaming.enrichment import LATEST_RESPONSES
+from hearsift.streaming.reports import KEYWORD_COUNTS
 from hearsift.tables import ALERT_ACKS, QUARANTINE
 from hearsift.warehouse import Warehouse
 from hearsift.warehouse.quarantine import quarantine_summary
@@ -43,18 +46,28 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.rows, truncate=False)
 
 
-@commands(REPORT_NAME, TODAY, _destination)
+@commands(
+    REPORT_NAME,
+    TODAY,
+    argument("--weeks", type=int, default=DEFAULT_PERIOD, help="for dashboard widgets"),
+    argument("--channel", choices=[ALL_CHANNELS, *CHANNELS], default=ALL_CHANNELS, help="likewise"),
+    _destination,
+)
 def report(warehouse: Warehouse, args: Namespace) -> None:
     """Run one report, on a warehouse or on a folder of Parquet tables."""
     query = REPORTS[args.name]
-    dated = {"today": args.today} if "today" in inspect.signature(query).parameters else {}
-    _deliver(query(warehouse.spark, warehouse.location, **dated), args)
+    offered = {"today": args.today, "choice": FilterChoice(args.weeks, args.channel)}
+    taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
+    _deliver(query(warehouse.spark, warehouse.location, **taken), args)
 
 
 @commands(argument("statement"), TODAY, _destination)
 def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run Spark SQL over the stored tables and the six views."""
-    register_for_sql(warehouse.snapshot(), args.today)
+    stored = warehouse.snapshot()
+    register_for_sql(stored, args.today)
+    for keyed in (KEYWORD_COUNTS, LATEST_RESPONSES):
+        keyed.read(stored).createOrReplaceTempView(keyed.table.name)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 

@@ -7,6 +7,8 @@ These are patterns rather than `from_csv`, which needs one schema for all rows a
 record with too many cells (broken) from one with too few (allowed).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from hearsift.functions.arithmetic import ColumnOrName
 
 # Cell contents that mean "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
-_MISSING_CELLS = [*MISSING_MARKERS, *(f'"{marker}"' for marker in MISSING_MARKERS)]
 
 # All repeats are possessive, so matching takes linear time and no stack, however long the cell.
 _OPENED = r'"(?:[^"]++|"")*+'
@@ -51,6 +52,7 @@ def unquote(cell: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def cell_value(cell: Column) -> Column:
-    """The text of a cell, or null if it is absent or one of the `MISSING_MARKERS`."""
-    return F.when(~cell.isin(_MISSING_CELLS), unquote(cell))
+def cell_value(cell: Column, missing: Sequence[str]) -> Column:
+    """The text of a cell, or null if it is absent or, quoted or not, a `missing` marker."""
+    spellings = [*missing, *(f'"{marker}"' for marker in missing)]
+    return F.when(~cell.isin(spellings), unquote(cell))

@@ -4,10 +4,12 @@ Each record carries its file's `layouts.reading_plan` in the column `file`, so a
 go through the same expressions, without a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearsift.functions.csv_text import cell_value, ends_in_quotes, split_cells
+from hearsift.functions.csv_text import MISSING_MARKERS, cell_value, ends_in_quotes, split_cells
 from hearsift.functions.parsing import (
     if_plausible,
     parse_date,
@@ -43,20 +45,21 @@ def with_cells(records: DataFrame) -> DataFrame:
 def cells_as_text(split: DataFrame) -> DataFrame:
     """The unbroken records of `with_cells`, with one text or null per header column."""
     padding = F.array_repeat(F.lit(None).cast("string"), F.col("file.width") - F.size("cells"))
-    values = F.concat(F.transform("cells", cell_value), padding)
+    values = F.concat(F.transform("cells", lambda cell: cell_value(cell, MISSING_MARKERS)), padding)
     return split.where("NOT is_broken").select("file_path", values.alias("cells"))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """Add the `FEEDBACK_COLUMNS` and `kind`, which is `broken`, `blank` (no text) or `row`.
 
     Only a `row` has meaningful values. `rating` is rounded as it would be stored. The cells as
     written are kept in columns ending in `_cell`.
     """
     places = F.array(*(f"file.{name}" for name in MAPPED_COLUMNS))
+    chosen = F.transform(places, lambda place: cell_value(F.get("cells", place), missing))
     picked = (
         with_cells(records)
-        .withColumn("cells", F.transform(places, lambda place: cell_value(F.get("cells", place))))
+        .withColumn("cells", chosen)
         .selectExpr("*", *(f"cells[{i}] AS {name}_cell" for i, name in enumerate(MAPPED_COLUMNS)))
     )
     kind = F.when(F.col("is_broken"), "broken").when(is_blank("raw_text_cell"), "blank")
@@ -92,7 +95,7 @@ def normalized_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def check_records(records: DataFrame) -> DataFrame:
+def check_records(records: DataFrame, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """Parse numbered records and hold them to the feedback rules.
 
     Header records get the kind `header`. The record's own text is kept only if it has violations.
@@ -103,7 +106,7 @@ def check_records(records: DataFrame) -> DataFrame:
         .otherwise("")
     )
     return (
-        parse_records(records)
+        parse_records(records, missing)
         .withColumn("kind", F.expr("if(record_no > 0, kind, 'header')"))
         .withColumn(VIOLATIONS, violations)
         .selectExpr(

@@ -6,6 +6,7 @@ a widget is computed for all choices at once.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,16 +56,24 @@ OTHER_SOURCES_CAPTION = "Other"
 CLOUD_SIZES = ((12, "sm"), (8, "md"), (4, "lg"))
 
 
-def in_period(pairs: DataFrame, today: date, weeks: int = DEFAULT_PERIOD) -> DataFrame:
+def in_period(pairs: DataFrame, today: date, weeks: int) -> DataFrame:
     """The pairs dated in the last whole weeks. The running week is never among them."""
     monday = monday_of(today)
     first, last = monday - timedelta(weeks=weeks), monday - timedelta(days=1)
     return pairs.where(F.col("feedback_date").between(first, last))
 
 
-def in_channel(pairs: DataFrame, channel: str) -> DataFrame:
-    """The pairs of one of the `CHANNELS`, or of every source for `ALL_CHANNELS`."""
-    return pairs if channel == ALL_CHANNELS else pairs.where(F.col("source") == CHANNELS[channel])
+@dataclass(frozen=True)
+class FilterChoice:
+    """A setting of the filter bar. The defaults are what the dashboard opens with."""
+
+    weeks: int = DEFAULT_PERIOD
+    channel: str = ALL_CHANNELS
+
+    def select(self, pairs: DataFrame, today: date) -> DataFrame:
+        if self.channel != ALL_CHANNELS:
+            pairs = pairs.where(F.col("source") == CHANNELS[self.channel])
+        return in_period(pairs, today, self.weeks)
 
 
 def tally(pairs: DataFrame, *keys: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each function takes a session and a data folder, which is a warehouse or a folder of Parquet tables.
 Reports on pairs also run on a folder of published extracts, where they need no join. Those that
-depend on the date also take `today`.
+depend on the date also take `today`, and dashboard widgets a `choice` of period and channel.
 """
 
 from datetime import date
@@ -23,6 +23,7 @@ from hearsift.plans import (
     views,
 )
 from hearsift.plans.common import dated, join_pairs
+from hearsift.plans.dashboard import FilterChoice
 from hearsift.tables import (
     HISTORY_TABLES,
     MODEL_RESPONSES,
@@ -36,6 +37,7 @@ from hearsift.warehouse.data_folders import feedback_and_results, read_table
 
 # The default for `today` is fixed, so that a report on unchanged tables can be reproduced.
 REPORT_DAY = date(2025, 6, 29)
+OPENING = FilterChoice()
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +47,6 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_pairs(*feedback_and_results(spark, data_dir))
 
 
-def _opening_tallies(spark: SparkSession, data_dir: str, today: date, key: str) -> DataFrame:
-    """The tallies per `key` for the period and channel that the dashboard opens with."""
-    return dashboard.tally(dashboard.in_period(_pairs(spark, data_dir), today), key)
-
-
 def vw_feedback_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feedback item with its model result, calendar fields and flags."""
     return views.feedback_enriched(_pairs(spark, data_dir))
@@ -206,15 +203,10 @@ def check_topic_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(
-    spark: SparkSession,
-    data_dir: str,
-    today: date = REPORT_DAY,
-    weeks: int = dashboard.DEFAULT_PERIOD,
-    channel: str = dashboard.ALL_CHANNELS,
+    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
 ) -> DataFrame:
-    """The headline cards, top pain point included, for one choice of period and channel."""
-    period = dashboard.in_period(_pairs(spark, data_dir), today, weeks)
-    shown = dashboard.in_channel(period, channel)
+    """The headline cards, top pain point included."""
+    shown = choice.select(_pairs(spark, data_dir), today)
     return dashboard.headline_cards(dashboard.tally(shown, "topic_label"))
 
 
@@ -225,35 +217,43 @@ def kpi_deltas(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) ->
 
 
 def sentiment_trend_series(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
 ) -> DataFrame:
     """The dashboard's positive and negative trend lines."""
-    tallies = _opening_tallies(spark, data_dir, today, "week_start")
-    return dashboard.trend_series(tallies, shown=("positive", "negative"))
+    shown = choice.select(_pairs(spark, data_dir), today)
+    return dashboard.trend_series(dashboard.tally(shown, "week_start"), ("positive", "negative"))
 
 
 def rolling_net_sentiment(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
 ) -> DataFrame:
     """The dashboard's smoothed sentiment line."""
-    tallies = _opening_tallies(spark, data_dir, today, "week_start")
-    return dashboard.rolling_net_sentiment(tallies)
+    shown = choice.select(_pairs(spark, data_dir), today)
+    return dashboard.rolling_net_sentiment(dashboard.tally(shown, "week_start"))
 
 
-def topic_volume(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def topic_volume(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
+) -> DataFrame:
     """The dashboard's bar chart of the seven largest topics."""
-    return dashboard.topic_bars(_opening_tallies(spark, data_dir, today, "topic_label"))
+    shown = choice.select(_pairs(spark, data_dir), today)
+    return dashboard.topic_bars(dashboard.tally(shown, "topic_label"))
 
 
-def topic_detail(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def topic_detail(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
+) -> DataFrame:
     """The dashboard's table of all topics."""
-    return dashboard.topic_table(_opening_tallies(spark, data_dir, today, "topic_label"))
+    shown = choice.select(_pairs(spark, data_dir), today)
+    return dashboard.topic_table(dashboard.tally(shown, "topic_label"))
 
 
-def keyword_cloud(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def keyword_cloud(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
+) -> DataFrame:
     """The dashboard's cloud of twenty negative keywords."""
-    selected = dashboard.in_period(_pairs(spark, data_dir), today)
-    return dashboard.keyword_cloud(dashboard.tally_keywords(selected))
+    shown = choice.select(_pairs(spark, data_dir), today)
+    return dashboard.keyword_cloud(dashboard.tally_keywords(shown))
 
 
 def source_share(spark: SparkSession, data_dir: str) -> DataFrame:

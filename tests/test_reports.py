@@ -72,7 +72,8 @@ def test_products_need_five_reviews_and_unscored_ones_come_last(spark):
 def test_the_channel_filter_and_hidden_series(spark):
     pairs = pairs_of(spark, (1, NEGATIVE | {"source": "support_ticket"}), (3, {}))
     for channel, share in (("all", "25.0"), ("support", "100.0")):
-        tallies = dashboard.tally(dashboard.in_channel(pairs, channel), "week_start")
+        shown = dashboard.FilterChoice(4, channel).select(pairs, date(2025, 6, 8))
+        tallies = dashboard.tally(shown, "week_start")
         assert values(dashboard.trend_series(tallies, ["negative"]), "pct") == [share]
 
 
