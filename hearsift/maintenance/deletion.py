@@ -9,7 +9,7 @@ from hearsift.ingest.dedupe import ITEM_KEY
 from hearsift.operators.execution import checkpointed, in_parallel
 from hearsift.operators.joins import lookup_side
 from hearsift.operators.rules import repeated_keys
-from hearsift.plans.audits import result_counts
+from hearsift.plans.common import result_counts
 from hearsift.schema import Table
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Transaction, Warehouse

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearsift.maintenance.deletion import delete_feedback, delete_surplus_copies
 from hearsift.maintenance.tidying import correct_processed_flags, keep_latest_results
-from hearsift.plans.audits import result_counts
+from hearsift.plans.common import result_counts
 from hearsift.tables import DELETE_REQUESTS, PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse.data_folders import read_table, working_copy
 

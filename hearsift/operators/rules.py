@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearsift.operators.joins import lookup_side, without_keys
 from hearsift.schema import Field, Table
 
 # Lists a row's violations, separated by commas; empty for a sound row.
@@ -110,8 +111,10 @@ def audit(table: Table, stored: Mapping[str, DataFrame]) -> DataFrame:
     findings = [list_violations(with_violations(rows, table), row_id)]
     for field in table.fields:
         if field.references:
-            linking = rows.where(F.isnotnull(field.name))
-            dangling = linking.join(stored[field.references], field.name, "left_anti")
+            # Each value is looked up once, however many rows refer to it.
+            linked = rows.select(field.name).dropna().distinct()
+            unknown = without_keys(linked, stored[field.references], [field.name])
+            dangling = rows.join(lookup_side(unknown), field.name, "left_semi")
             findings.append(dangling.select(row_id, F.lit(field.name), F.lit("reference")))
     for key in table.keys:
         repeated = repeated_keys(rows, key, F.min(row_id).alias("row_id"))

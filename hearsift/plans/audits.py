@@ -13,6 +13,7 @@ from hearsift.operators.rules import (
     repeated_keys,
     with_violations,
 )
+from hearsift.plans.common import result_counts
 from hearsift.schema import Table
 from hearsift.sources.parquet import local_frame
 from hearsift.tables import NEW_RESULTS, RAW_FEEDBACK
@@ -61,11 +62,6 @@ def duplicate_source_keys(feedback: DataFrame) -> DataFrame:
     )
 
 
-def result_counts(results: DataFrame) -> DataFrame:
-    """The number of results of each feedback item that has any."""
-    return results.groupBy("feedback_id").agg(F.count("*").alias("result_count"))
-
-
 def result_count_problems(feedback: DataFrame, results: DataFrame) -> DataFrame:
     """The items that break the rule of one result if processed and none while waiting."""
     problems = {

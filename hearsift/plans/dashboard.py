@@ -26,7 +26,13 @@ from hearsift.functions.arithmetic import (
 from hearsift.functions.dates import monday_of
 from hearsift.functions.text import lookup
 from hearsift.operators.ranking import top_per_group
-from hearsift.plans.common import keyword_occurrences, negative, sentiment_count, smoothed
+from hearsift.plans.common import (
+    keyword_occurrences,
+    negative,
+    result_counts,
+    sentiment_count,
+    smoothed,
+)
 from hearsift.plans.trends import week_on_week
 from hearsift.sources.parquet import local_frame
 from hearsift.vocabulary import SENTIMENTS
@@ -86,6 +92,16 @@ def tally(pairs: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def tally_items(feedback: DataFrame, results: DataFrame) -> DataFrame:
+    """Each item with its number of pairs, for widgets that need nothing else of the results.
+
+    Counting comes before the join. Repeats of a bare id compress so well that Spark, which judges
+    skew by bytes, would not notice a hot item.
+    """
+    counts = result_counts(results).withColumnRenamed("result_count", "feedback_count")
+    return feedback.join(counts, "feedback_id")
+
+
 def tally_keywords(pairs: DataFrame, *keys: str) -> DataFrame:
     """The occurrences of each keyword in negative pairs, per `keys`."""
     return (

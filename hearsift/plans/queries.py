@@ -1,7 +1,7 @@
 """The reports by name, as `hearsift report` runs them.
 
 Each function takes a session and a data folder, which is a warehouse or a folder of Parquet tables.
-Reports on pairs also run on a folder of published extracts, where they need no join. Those that
+Most reports on pairs also run on a folder of published extracts, without a join. Those that
 depend on the date also take `today`, and dashboard widgets a `choice` of period and channel.
 """
 
@@ -258,7 +258,7 @@ def keyword_cloud(
 
 def source_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's channel ring."""
-    return dashboard.source_share(dashboard.tally(_pairs(spark, data_dir), "source"))
+    return dashboard.source_share(dashboard.tally_items(*feedback_and_results(spark, data_dir)))
 
 
 def alert_feed(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:

@@ -71,6 +71,11 @@ def test_repeats_of_a_hot_key_are_dropped_before_the_shuffle(large, small_data):
     assert before_shuffles == ["WindowGroupLimit", "HashAggregate"]
 
 
+def test_bare_result_ids_are_counted_before_they_are_shuffled(large, small_data):
+    steps = operators(plans.source_share(large, small_data))
+    assert steps.index("HashAggregate") < steps.index("SortMergeJoin")
+
+
 def test_processed_marks_cost_nothing_unless_the_flag_is_read(spark, small_data):
     warehouse = working_copy(spark, small_data, RAW_FEEDBACK, PROCESSED_FEEDBACK)
     enrich_backlog(warehouse, word_list_model(spark, small_data))
