@@ -5,7 +5,6 @@ from collections.abc import Callable
 from datetime import date
 from typing import Any
 
-from hearsift.functions.dates import utc_now
 from hearsift.warehouse import Warehouse
 
 Handler = Callable[[Warehouse, Namespace], None]
@@ -16,9 +15,8 @@ def argument(*names: str, **settings: Any) -> Argument:
     return lambda parser: parser.add_argument(*names, **settings)
 
 
-TODAY = argument(
-    "--today", type=date.fromisoformat, default=utc_now().date(), help="default: the UTC date"
-)
+TODAY = argument("--today", type=date.fromisoformat, help="default: the UTC date")
+DATABASE = argument("--database", help="the catalog's database for the views; default: the current")
 TRIGGERED_BY = argument("--triggered-by", default="manual", help="who to name in the run log")
 
 

@@ -1,9 +1,9 @@
 """Commands that produce results."""
 
 from argparse import ArgumentParser, Namespace
-from datetime import UTC, date, datetime, time
+from datetime import date
 
-from hearsift.cli.commands import TRIGGERED_BY, Commands, argument
+from hearsift.cli.commands import DATABASE, TODAY, TRIGGERED_BY, Commands, argument
 from hearsift.enrichment import responses
 from hearsift.enrichment.backlog import enrich_backlog
 from hearsift.enrichment.hosted import ChatClient, hosted_model
@@ -11,6 +11,7 @@ from hearsift.enrichment.model import Model
 from hearsift.enrichment.reprocessing import reprocess_outdated
 from hearsift.enrichment.starter_terms import starter_terms
 from hearsift.enrichment.word_list import WordListModel
+from hearsift.functions.dates import utc_midnight
 from hearsift.learning.model import LearnedModel, train_all
 from hearsift.learning.targets import TARGETS
 from hearsift.learning.training import train_and_try
@@ -24,10 +25,12 @@ from hearsift.tables import (
 )
 from hearsift.warehouse import Warehouse
 from hearsift.warehouse.runs import logged_run
-from hearsift.workflows import exports_to_trend
+from hearsift.workflows import exports_to_trend, scheduled_refresh
 
 commands = Commands()
 
+DROP_FOLDER = argument("folder", help="the drop folder")
+
 
 def model_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--cue-terms", help="Parquet data with your own word list")
@@ -48,13 +51,12 @@ def chosen_model(warehouse: Warehouse, args: Namespace) -> Model:
 @commands(
     model_arguments,
     argument("--version", default=FIRST_VERSION, help="the processing version to record"),
-    argument("--budget", type=int, help="label at most this many items, the oldest first"),
     TRIGGERED_BY,
 )
 def enrich(warehouse: Warehouse, args: Namespace) -> None:
     """Label all waiting feedback."""
     with logged_run(warehouse, args.triggered_by):
-        enrich_backlog(warehouse, chosen_model(warehouse, args), args.version, args.budget)
+        enrich_backlog(warehouse, chosen_model(warehouse, args), args.version)
 
 
 @commands(argument("version"), model_arguments, TRIGGERED_BY)
@@ -72,7 +74,7 @@ def store_responses(warehouse: Warehouse, args: Namespace) -> None:
         responses.store_responses(warehouse, answers)
 
 
-@commands(argument("folder", help="the drop folder"), model_arguments, TRIGGERED_BY)
+@commands(DROP_FOLDER, model_arguments, TRIGGERED_BY)
 def run(warehouse: Warehouse, args: Namespace) -> None:
     """Load new exports, label them and show the latest weeks of the trend."""
     with logged_run(warehouse, args.triggered_by):
@@ -80,6 +82,14 @@ def run(warehouse: Warehouse, args: Namespace) -> None:
     trend.show(truncate=False)
 
 
+@commands(DROP_FOLDER, model_arguments, TODAY, DATABASE, TRIGGERED_BY)
+def refresh(warehouse: Warehouse, args: Namespace) -> None:
+    """Load and label what is new, and update the summary, alerts, views and dashboard data."""
+    with logged_run(warehouse, args.triggered_by):
+        model = chosen_model(warehouse, args)
+        scheduled_refresh(warehouse, args.folder, args.today, model, args.database)
+
+
 @commands(
     argument("folder", help="a new folder for the classifiers"),
     argument("--test-from", type=date.fromisoformat, help="hold out what came from this day on"),
@@ -89,7 +99,7 @@ def train(warehouse: Warehouse, args: Namespace) -> None:
     stored = warehouse.snapshot()
     feedback, results = stored.read(RAW_FEEDBACK), stored.read(PROCESSED_FEEDBACK)
     if args.test_from:
-        cutoff = datetime.combine(args.test_from, time.min, UTC)
+        cutoff = utc_midnight(args.test_from)
         for target in TARGETS:
             train_and_try(feedback, results, target, cutoff, args.folder)
     else:

@@ -5,16 +5,16 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame
 
-from hearsift.cli.commands import TODAY, Commands, argument
+from hearsift.cli.commands import DATABASE, TODAY, Commands, argument
+from hearsift.functions.dates import utc_today
 from hearsift.plans import queries
 from hearsift.plans.dashboard import ALL_CHANNELS, CHANNELS, DEFAULT_PERIOD, FilterChoice
 from hearsift.snapshots.alerts import acknowledge, refresh_alerts
+from hearsift.snapshots.live_views import define_live_views
 from hearsift.snapshots.publishing import publish_views, refresh_dashboard, register_for_sql
 from hearsift.snapshots.weekly_summary import build_weekly_summary, refresh_weekly_summary
 from hearsift.sources.jdbc import append_to_database
 from hearsift.sources.parquet import read_parquet
-from hearsift.streaming.enrichment import LATEST_RESPONSES
-from hearsift.streaming.reports import KEYWORD_COUNTS
 from hearsift.tables import ALERT_ACKS, QUARANTINE
 from hearsift.warehouse import Warehouse
 from hearsift.warehouse.quarantine import quarantine_summary
@@ -64,10 +64,7 @@ def report(warehouse: Warehouse, args: Namespace) -> None:
 @commands(argument("statement"), TODAY, _destination)
 def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run Spark SQL over the stored tables and the six views."""
-    stored = warehouse.snapshot()
-    register_for_sql(stored, args.today)
-    for keyed in (KEYWORD_COUNTS, LATEST_RESPONSES):
-        keyed.read(stored).createOrReplaceTempView(keyed.table.name)
+    register_for_sql(warehouse.snapshot(), args.today or utc_today())
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -94,17 +91,23 @@ def alerts(warehouse: Warehouse, args: Namespace) -> None:
     stored.groupBy("severity", "is_acknowledged").count().show()
 
 
-@commands(argument("--output", help="default: the warehouse's subfolder 'extracts'"), TODAY)
+@commands(TODAY, DATABASE)
+def views(warehouse: Warehouse, args: Namespace) -> None:
+    """Define the six views in the catalog, where they always show the current data."""
+    define_live_views(warehouse, args.today, args.database)
+
+
+@commands(argument("--output", help="default: the subfolder 'extracts'"), TODAY, DATABASE)
 def publish(warehouse: Warehouse, args: Namespace) -> None:
-    """Write extracts of the six views for BI tools, and print where they are."""
-    extracts = publish_views(warehouse, args.today, args.output)
+    """Write extracts of the six views for BI tools, name them in the catalog, and list them."""
+    extracts = publish_views(warehouse, args.today, args.output, args.database)
     for name in sorted(extracts.tables):
-        print(name, *extracts.folders(name))
+        print(name, *extracts.paths(name))
 
 
 @commands(argument("output", help="the folder that the dashboard reads"), TODAY)
 def dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Write the dashboard's datasets, and print where they are."""
-    datasets = refresh_dashboard(warehouse, args.today, args.output)
+    datasets = refresh_dashboard(warehouse, args.today or utc_today(), args.output)
     for name in sorted(datasets.tables):
-        print(name, *datasets.folders(name))
+        print(name, *datasets.paths(name))

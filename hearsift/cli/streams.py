@@ -2,8 +2,8 @@
 
 from argparse import Namespace
 
-from hearsift.cli.commands import Commands, argument
-from hearsift.cli.labelling import chosen_model, model_arguments
+from hearsift.cli.commands import TRIGGERED_BY, Commands, argument
+from hearsift.cli.labelling import DROP_FOLDER, chosen_model, model_arguments
 from hearsift.cli.loading import LAYOUTS
 from hearsift.ingest.exports import LoadOptions
 from hearsift.streaming.batches import UNTIL_CAUGHT_UP, read_feed
@@ -27,19 +27,21 @@ FEEDBACK_FEED = argument("feedback", help="the folder in which feedback arrives
 RESULTS_FEED = argument("results", help="the folder in which results arrive as Parquet")
 
 
-@commands(argument("folder", help="the drop folder"), LAYOUTS, EVERY)
+@commands(DROP_FOLDER, LAYOUTS, EVERY, TRIGGERED_BY)
 def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Load the exports that have arrived in a folder since the last time."""
+    settings = {"trigger": args.trigger, "triggered_by": args.triggered_by}
     options = LoadOptions(args.layouts)
-    watch_drop_folder(warehouse, args.folder, options, args.trigger).awaitTermination()
+    watch_drop_folder(warehouse, args.folder, options, **settings).awaitTermination()
 
 
-@commands(FEEDBACK_FEED, model_arguments, EVERY)
+@commands(FEEDBACK_FEED, model_arguments, EVERY, TRIGGERED_BY)
 def enrich_feed(warehouse: Warehouse, args: Namespace) -> None:
     """Label feedback as it arrives."""
     feedback = read_feed(warehouse.spark, args.feedback, RAW_FEEDBACK)
     model = chosen_model(warehouse, args)
-    enrich_arrivals(warehouse, feedback, model, trigger=args.trigger).awaitTermination()
+    settings = {"trigger": args.trigger, "triggered_by": args.triggered_by}
+    enrich_arrivals(warehouse, feedback, model, **settings).awaitTermination()
 
 
 @commands(argument("responses", help="the folder in which answers arrive as Parquet"), EVERY)

@@ -6,12 +6,23 @@ from datetime import timedelta
 from hearsift.cli.commands import Commands, argument
 from hearsift.maintenance import compaction, deletion, tidying
 from hearsift.sources.parquet import read_parquet
+from hearsift.streaming.enrichment import LATEST_RESPONSES
+from hearsift.streaming.reports import KEYWORD_COUNTS
 from hearsift.tables import DELETE_REQUESTS, HISTORY_TABLES, LOADED_FILES, QUARANTINE
 from hearsift.warehouse import Warehouse
 
 commands = Commands()
 
-GROWING_TABLES = {table.name: table for table in (*HISTORY_TABLES, QUARANTINE, LOADED_FILES)}
+GROWING_TABLES = {
+    table.name: table
+    for table in (
+        *HISTORY_TABLES,
+        QUARANTINE,
+        LOADED_FILES,
+        KEYWORD_COUNTS.table,
+        LATEST_RESPONSES.table,
+    )
+}
 
 
 @commands(argument("requests", help="Parquet data with the feedback_id of each item"))
@@ -40,15 +51,22 @@ def correct_flags(warehouse: Warehouse, args: Namespace) -> None:
     print(f"corrected {changed.count()} flags")
 
 
-@commands(argument("table", choices=GROWING_TABLES))
+@commands(
+    argument("tables", nargs="+", choices=GROWING_TABLES),
+    argument("--file-mb", type=int, default=128, help="the size of file to aim at"),
+)
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge a table's small folders into well-sized, ordered files."""
-    with warehouse.transaction() as transaction:
-        compaction.compact(transaction, GROWING_TABLES[args.table])
+    """Merge tables' small files into well-sized, ordered ones."""
+    tables = [GROWING_TABLES[name] for name in dict.fromkeys(args.tables)]
+    for done in compaction.compact_tables(warehouse, tables, args.file_mb * 2**20):
+        print(
+            f"{done.table_name}: {done.rows_before} rows in {done.files_before} files, "
+            f"now {done.rows_after} rows in {done.files_after} files"
+        )
 
 
 @commands(argument("--days", type=float, default=7, help="least age; longer than any job runs"))
 def unused(warehouse: Warehouse, args: Namespace) -> None:
-    """List the folders that no table uses any more."""
-    for folder in warehouse.unused_folders(older_than=timedelta(days=args.days)):
-        print(folder)
+    """List the folders and files that no table uses any more."""
+    for path in warehouse.unused_paths(older_than=timedelta(days=args.days)):
+        print(path)

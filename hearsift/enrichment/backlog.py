@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearsift.enrichment.model import Model
-from hearsift.operators.joins import lookup_side, narrowed_to, without_keys
+from hearsift.operators.joins import IdFilter, without_keys
 from hearsift.operators.ranking import number_rows
 from hearsift.operators.rules import VIOLATIONS, row_violations, sound, unsound
 from hearsift.tables import FIRST_VERSION, NEW_RESULTS, PROCESSED_FEEDBACK, RAW_FEEDBACK
-from hearsift.warehouse import Transaction, Warehouse, Written
+from hearsift.warehouse import Snapshot, Transaction, Warehouse, Written
 from hearsift.warehouse.quarantine import quarantine
-from hearsift.warehouse.runs import logged_run
+from hearsift.warehouse.runs import Run, logged_run
+
+# The bookmark for the feedback_id through which no item waits.
+_WORKED_OFF = "worked_off"
 
 
 @dataclass(frozen=True)
@@ -22,16 +25,35 @@ class Enriched:
     stored: Written
     failed: DataFrame
     failed_count: int
+    example_failure: str | None = None
+
+    def add_to(self, run: Run) -> None:
+        """Count this into a run, which has failed as long as all its items have."""
+        run.rows_processed += self.stored.count
+        run.rows_failed += self.failed_count
+        if self.failed_count:
+            run.note(f"the model failed on {self.failed_count} items: {self.example_failure}")
+        if self.failed_count or self.stored.count:
+            run.has_failed = not run.rows_processed
+
 
+def backlog(feedback: DataFrame, results: DataFrame) -> DataFrame:
+    """The feedback that is not flagged as processed and has no result."""
+    return without_keys(feedback.where("NOT is_processed"), results, ["feedback_id"])
 
-def backlog(feedback: DataFrame, results: DataFrame, at_most: int | None = None) -> DataFrame:
-    """The feedback that is not flagged as processed and has no result.
 
-    `at_most` is an upper bound on the rows of `feedback`, if the caller knows one.
+def waiting_feedback(snapshot: Snapshot) -> DataFrame:
+    """The `backlog` of a warehouse, at a cost that follows its size rather than the history's.
+
+    The waiting ids are found on narrow columns, above the ids that earlier runs have worked off.
+    Only then are their rows fetched, so no text that has a result is shuffled.
     """
-    waiting = feedback.where("NOT is_processed")
-    answered = narrowed_to(results, waiting, ["feedback_id"], at_most)
-    return without_keys(waiting, answered, ["feedback_id"])
+    feedback, results = map(snapshot.read_stored, (RAW_FEEDBACK, PROCESSED_FEEDBACK))
+    noted = snapshot.bookmarks.get(_WORKED_OFF)
+    if noted and noted["history"] == _history(snapshot):
+        is_later = F.col("feedback_id") > noted["through"]
+        feedback, results = feedback.where(is_later), results.where(is_later)
+    return IdFilter.of(backlog(feedback, results)).select(feedback)
 
 
 def work_queue(feedback: DataFrame, results: DataFrame) -> DataFrame:
@@ -40,30 +62,33 @@ def work_queue(feedback: DataFrame, results: DataFrame) -> DataFrame:
     return number_rows(waiting, ["ingested_at", "feedback_id"], "queue_position")
 
 
-def enrich_backlog(
-    warehouse: Warehouse, model: Model, version: str = FIRST_VERSION, budget: int | None = None
-) -> Enriched:
-    """Store one result for each waiting item, or for the oldest `budget` of them, and log the run.
+def enrich_backlog(warehouse: Warehouse, model: Model, version: str = FIRST_VERSION) -> Enriched:
+    """Store one result for each waiting item, and log the run.
 
-    Items on which the model fails, or whose answer breaks a rule, keep their place in the queue.
-    Results and processed flags are one commit, so running again after a stop adds no second result.
+    Items on which the model fails, or whose answer breaks a rule, keep their place in the queue; if
+    that is all of them, the run is logged as failed. Results and processed flags are one commit, so
+    running again after a stop adds no second result.
     """
     with logged_run(warehouse) as run:
         with warehouse.transaction() as transaction:
-            feedback, results = transaction.read(RAW_FEEDBACK), transaction.read(PROCESSED_FEEDBACK)
-            if budget is None:
-                waiting = backlog(feedback, results)
-            else:
-                oldest = work_queue(feedback, results).where(F.col("queue_position") <= budget)
-                waiting = feedback.join(lookup_side(oldest.select("feedback_id")), "feedback_id")
-            enriched = enrich(transaction, waiting, model, version)
-        run.rows_processed += enriched.stored.count
-        run.rows_failed += enriched.failed_count
+            enriched = enrich(transaction, waiting_feedback(transaction), model, version)
+            # For attached feedback the last id is not known, and not worth a scan.
+            if (through := transaction.state(RAW_FEEDBACK).last_id) is not None:
+                if enriched.failed_count:
+                    through = enriched.failed.agg(F.min("feedback_id")).first()[0] - 1
+                noted = {"history": _history(transaction), "through": through}
+                transaction.bookmarks[_WORKED_OFF] = noted
+        enriched.add_to(run)
     return enriched
 
 
+def _history(snapshot: Snapshot) -> list[int]:
+    """Changes whenever old items may have come to wait again."""
+    return [snapshot.state(table).rewrites for table in (RAW_FEEDBACK, PROCESSED_FEEDBACK)]
+
+
 def enrich(transaction: Transaction, feedback: DataFrame, model: Model, version: str) -> Enriched:
-    """Ask the model about `feedback`, append the sound answers and quarantine the others."""
+    """Ask the model about `feedback`, append the sound answers, and quarantine the others once."""
     # Waiting rows sit in a few files, and labelling a text costs far more than moving it.
     texts = feedback.select("feedback_id", "raw_text").hint("rebalance", "feedback_id")
     answers = model.answer(texts).withColumns(
@@ -78,8 +103,9 @@ def enrich(transaction: Transaction, feedback: DataFrame, model: Model, version:
     seen = Observation()
     counted = checked.observe(seen, F.expr(f"count_if({VIOLATIONS} != '') AS refused"))
     stored = transaction.append_results(sound(counted))
-    if not seen.get["refused"]:
+    if not (refused := seen.get["refused"]):
         return Enriched(stored, checked.limit(0), 0)
     failed = unsound(checked)
-    failed_count = quarantine(transaction, failed, F.lit(model.name), "feedback_id")
-    return Enriched(stored, failed, failed_count)
+    quarantine(transaction, failed, F.lit(model.name), "feedback_id", once=True)
+    example = failed.select(F.coalesce("error_message", VIOLATIONS)).first()[0]
+    return Enriched(stored, failed, refused, example)

@@ -25,7 +25,8 @@ _ANSWER_TYPE = """
 class FunctionModel:
     """Calls `function` on the executors, once per text.
 
-    The function returns a mapping with the `ANSWER_COLUMNS`. If it raises, only that text fails.
+    The function returns a mapping with the `ANSWER_COLUMNS`. If it raises, only that text fails;
+    but a `PermissionError`, as for a missing or refused key, concerns all texts and ends the run.
     For a function that mostly waits, `threads` calls run at once in each task, and `partitions`
     sets the number of tasks; together they bound the load on a remote service.
     """
@@ -64,6 +65,8 @@ def _asking(
     def ask(text: str) -> tuple[str | None, str | None]:
         try:
             return json.dumps(dict(function(text)), default=plain, allow_nan=False), None
+        except PermissionError:
+            raise
         except Exception as error:
             return None, repr(error)
 

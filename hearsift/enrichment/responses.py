@@ -4,16 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsift.operators.execution import cached
-from hearsift.operators.joins import narrowed_to, without_keys
+from hearsift.operators.joins import IdFilter, without_keys
 from hearsift.operators.ranking import first_per_key
 from hearsift.operators.rules import sound, unsound, with_violations
-from hearsift.tables import (
-    MODEL_RESPONSES,
-    NEW_RESULTS,
-    PROCESSED_FEEDBACK,
-    QUARANTINE,
-    RAW_FEEDBACK,
-)
+from hearsift.tables import MODEL_RESPONSES, NEW_RESULTS, PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Transaction, Warehouse
 from hearsift.warehouse.quarantine import quarantine
 from hearsift.warehouse.runs import logged_run
@@ -26,15 +20,15 @@ def store_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
     Invalid answers go to the quarantine. Returns the new results, each with its response_id.
     """
-    count = responses.count()
     with logged_run(warehouse) as run:
+        items = IdFilter.of(responses)
         with (
             warehouse.transaction() as transaction,
-            cached(check_responses(transaction, responses, count)) as checked,
+            cached(check_responses(transaction, responses, items)) as checked,
         ):
             refused = quarantine_responses(transaction, checked)
             earliest = first_per_key(sound(checked), _ITEM, ["responded_at", "response_id"])
-            answered = narrowed_to(transaction.read(PROCESSED_FEEDBACK), responses, _ITEM, count)
+            answered = items.narrow(transaction.read(PROCESSED_FEEDBACK))
             fresh = without_keys(earliest, answered, _ITEM)
             stored = transaction.append_results(fresh, keep=["response_id"])
         run.rows_processed += stored.count
@@ -42,17 +36,13 @@ def store_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return stored.rows
 
 
-def check_responses(transaction: Transaction, responses: DataFrame, count: int) -> DataFrame:
-    """Add their violations to `count` responses, the link to stored feedback included."""
-    feedback = narrowed_to(transaction.read(RAW_FEEDBACK), responses, _ITEM, count)
+def check_responses(transaction: Transaction, responses: DataFrame, items: IdFilter) -> DataFrame:
+    """Add their violations to responses about `items`, the link to stored feedback included."""
+    feedback = items.narrow(transaction.read_stored(RAW_FEEDBACK))
     return with_violations(responses, NEW_RESULTS, {RAW_FEEDBACK.name: feedback})
 
 
 def quarantine_responses(transaction: Transaction, checked: DataFrame) -> int:
     """Quarantine the invalid responses, each once however often it was delivered."""
-    origin, key = F.lit(MODEL_RESPONSES.name), ["response_id"]
-    earlier = transaction.read(QUARANTINE).where(F.col("origin") == origin)
-    refused = without_keys(
-        unsound(checked).dropDuplicates(key), earlier.selectExpr("position AS response_id"), key
-    )
-    return quarantine(transaction, refused, origin, "response_id")
+    refused = unsound(checked).dropDuplicates(["response_id"])
+    return quarantine(transaction, refused, F.lit(MODEL_RESPONSES.name), "response_id", once=True)

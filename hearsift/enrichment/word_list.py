@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hearsift.enrichment.model import ANSWER_COLUMNS
 from hearsift.functions.arithmetic import mean_of
 from hearsift.functions.text import WORD, first_sentence, most_frequent, words
+from hearsift.operators.joins import look_up_hot_keys
 from hearsift.vocabulary import TOPICS
 
 KEYWORDS_PER_TEXT = 5
@@ -70,9 +71,9 @@ class WordListModel:
         def hits(cue: str) -> Column:
             return F.count_if(F.col("cue") == cue)
 
+        occurrences = texts.select("feedback_id", F.explode_outer("words").alias("word"))
         found = (
-            texts.select("feedback_id", F.explode_outer("words").alias("word"))
-            .join(self._cues.distinct(), "word", "left")
+            look_up_hot_keys(occurrences, self._cues.distinct(), "word", spread_by="feedback_id")
             .groupBy("feedback_id")
             .agg(
                 hits("positive").alias("positive_hits"),

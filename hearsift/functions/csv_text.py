@@ -1,4 +1,4 @@
-"""Records and cells of CSV text.
+"""The cells of CSV records.
 
 A cell that starts with a double quote runs to its closing quote and may hold commas, line breaks
 and doubled quotes. Anywhere else a quote is an ordinary character, and so is a backslash.
@@ -20,13 +20,6 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 # All repeats are possessive, so matching takes linear time and no stack, however long the cell.
 _OPENED = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_OPENED}"?)?+[^,\n]*+'
-_RECORD = rf"(?!\z)({_CELL}(?:,{_CELL})*+)\n?"
-_ENDS_IN_QUOTES = rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
-
-
-def split_records(text: ColumnOrName) -> Column:
-    """The records of a CSV text, without the line feeds that end them."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
 def split_cells(record: ColumnOrName) -> Column:
@@ -34,9 +27,9 @@ def split_cells(record: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
 
 
-def ends_in_quotes(text: ColumnOrName) -> Column:
-    """Whether text that begins at the start of a cell stops inside a quoted cell."""
-    return F.rlike(text, F.lit(_ENDS_IN_QUOTES))
+def is_left_open(cell: Column) -> Column:
+    """Whether a cell starts with a quote that it never closes."""
+    return cell.rlike(rf"\A{_OPENED}\z")
 
 
 def header_names(header_line: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """Calendar fields. Weeks start on Monday, and nothing depends on the session's time zone."""
 
-from datetime import UTC, date, datetime, timedelta
+import os
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,11 +10,24 @@ from hearsift.functions.arithmetic import ColumnOrName
 
 SECONDS_PER_DAY = 86_400
 
+# Set to a date such as 2030-01-31, this variable fixes "today", so that a run can be reproduced.
+TODAY_VARIABLE = "HEARSIFT_TODAY"
+
 
 def utc_now() -> datetime:
     return datetime.now(UTC)
 
 
+def utc_today() -> date:
+    """The clock's UTC date, unless `TODAY_VARIABLE` names another."""
+    fixed = os.environ.get(TODAY_VARIABLE)
+    return date.fromisoformat(fixed) if fixed else utc_now().date()
+
+
+def utc_midnight(day: date) -> datetime:
+    return datetime.combine(day, time.min, UTC)
+
+
 def monday_of(day: date) -> date:
     return day - timedelta(days=day.weekday())
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearsift.ingest.layouts import reading_plan
 from hearsift.ingest.normalize import cells_as_text, parse_records, with_cells
 from hearsift.sources.archive import archived_records, leading_records
-from hearsift.sources.csv_files import read_records
+from hearsift.sources.csv_files import read_csv_files
 from hearsift.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -18,23 +18,29 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CsvScan:
-    """The (file_path, cells) of every unbroken record, and the number of broken ones."""
+    """The (file_path, cells) of every unbroken record, and the number of broken ones.
+
+    A file with an `unclosed` quote gives no rows, and is listed with the number of that record.
+    """
 
     rows: DataFrame
     broken_count: int
+    unclosed: dict[str, int]
 
 
 def scan_csv_folder(spark: SparkSession, folder: str) -> CsvScan:
-    """Read every file below a folder that is not hidden as CSV, whatever its ending or layout."""
+    """Read every file below a folder as CSV, whatever its name, ending or layout."""
     file_system = FileSystem(spark, folder)
-    files = [file for file in file_system.files(folder, recursive=True) if not file.is_hidden]
+    files = file_system.files(folder, recursive=True)
     width = F.struct(F.size("header").alias("width"))
-    records = read_records(spark, files, file_system.qualify(folder), width)
-    split = with_cells(records.where("record_no > 0"))
+    found = read_csv_files(spark, files, file_system.qualify(folder), width)
+    split = with_cells(found.records.where("record_no > 0"))
     broken_count = split.where("is_broken").count()
     if broken_count:
         log.warning("left out %d broken records in %s", broken_count, folder)
-    return CsvScan(cells_as_text(split), broken_count)
+    for name, record_no in found.unclosed.items():
+        log.warning("left out %s, whose record %d has an unclosed quote", name, record_no)
+    return CsvScan(cells_as_text(split), broken_count, found.unclosed)
 
 
 def trial_load_sizes(files: DataFrame, records: DataFrame, caps: Sequence[int]) -> DataFrame:

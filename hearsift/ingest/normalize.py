@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearsift.functions.csv_text import MISSING_MARKERS, cell_value, ends_in_quotes, split_cells
+from hearsift.functions.csv_text import MISSING_MARKERS, cell_value, is_left_open, split_cells
 from hearsift.functions.parsing import (
     if_plausible,
     parse_date,
@@ -39,7 +39,7 @@ def with_cells(records: DataFrame) -> DataFrame:
     """Add a record's `cells` and `is_broken`: it has too many, or the last is never closed."""
     too_many = F.size("cells") > F.col("file.width")
     split = records.withColumn("cells", split_cells("record_text"))
-    return with_columns_once(split, is_broken=too_many | ends_in_quotes(F.element_at("cells", -1)))
+    return with_columns_once(split, is_broken=too_many | is_left_open(F.element_at("cells", -1)))
 
 
 def cells_as_text(split: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Training, run on a data folder of Parquet tables. Models go to the shared scratch folder."""
+"""Training, run on a data folder of Parquet tables. Models go to the shared scratch folder.
 
-from datetime import UTC, datetime
+A cutoff between training and trying is by default the start of last month.
+"""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearsift.enrichment.backlog import enrich_backlog
 from hearsift.enrichment.queries import RESULT_COLUMNS, word_list_model
+from hearsift.functions.dates import utc_midnight, utc_today
 from hearsift.learning.model import LearnedModel, train_all
 from hearsift.learning.targets import SENTIMENT, SENTIMENT_SCORE, TOPIC, Target
 from hearsift.learning.training import train_and_try
@@ -13,10 +17,15 @@ from hearsift.operators.execution import scratch_path, spread
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse.data_folders import feedback_and_results, working_copy
 
-TRAINING_CUTOFF = datetime(2025, 5, 1, tzinfo=UTC)
+
+def _start_of_last_month() -> datetime:
+    return utc_midnight((utc_today().replace(day=1) - timedelta(days=1)).replace(day=1))
 
 
-def _predictions(spark: SparkSession, data_dir: str, target: Target, cutoff: datetime) -> DataFrame:
+def _predictions(
+    spark: SparkSession, data_dir: str, target: Target, cutoff: datetime | None
+) -> DataFrame:
+    cutoff = cutoff or _start_of_last_month()
     feedback, results = feedback_and_results(spark, data_dir)
     folder = scratch_path(spark, "models")
     trial = train_and_try(spread(feedback, "feedback_id"), results, target, cutoff, folder)
@@ -24,7 +33,7 @@ def _predictions(spark: SparkSession, data_dir: str, target: Target, cutoff: dat
 
 
 def learn_sentiment(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:
     """Learn the sentiment from feedback before `cutoff`, and predict it for all other feedback."""
     return _predictions(spark, data_dir, SENTIMENT, cutoff).selectExpr(
@@ -33,7 +42,7 @@ def learn_sentiment(
 
 
 def learn_topic(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:
     """Learn the topic from feedback before `cutoff`, and predict it for all other feedback."""
     return _predictions(spark, data_dir, TOPIC, cutoff).toDF(
@@ -42,7 +51,7 @@ def learn_topic(
 
 
 def learn_sentiment_score(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:
     """Learn the score from feedback before `cutoff`, and predict it for all other feedback."""
     return _predictions(spark, data_dir, SENTIMENT_SCORE, cutoff).selectExpr(

@@ -1,33 +1,103 @@
-"""Merge the many small folders that frequent loads and streams leave behind."""
+"""Merge the many small files that frequent loads and streams leave behind into few, ordered ones.
 
-from pyspark.sql import DataFrame
+Afterwards no two files overlap in their table's order, so that Parquet's statistics lead a lookup
+by id to one file. Files that are in order and of a good size already are left alone.
+"""
 
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from urllib.parse import unquote
+
+from pyspark.sql import functions as F
+
+from hearsift.operators.execution import in_parallel
 from hearsift.schema import Table
-from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
-from hearsift.warehouse import Transaction
+from hearsift.sources.filesystem import FileInfo
+from hearsift.warehouse import Snapshot, Transaction, Warehouse
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+@dataclass(frozen=True, order=True)
+class FileRange:
+    """A file's first and last key in its table's order, both empty if it has no rows."""
+
+    first: tuple
+    last: tuple
+    rows: int
+    file: FileInfo
+
 
-# A folder of this many rows is tens of gigabytes, and is left as it is.
-FULL_FOLDER_ROWS = 200_000_000
+@dataclass(frozen=True)
+class Compacted:
+    table_name: str
+    files_before: int
+    files_after: int
+    rows_before: int
+    rows_after: int
 
-# The order in which each table's rows are laid out: by what reports filter on, so that Parquet's
-# statistics let them skip most files.
-CLUSTERING = {
-    RAW_FEEDBACK.name: ("feedback_date", "source", "feedback_id"),
-    PROCESSED_FEEDBACK.name: ("sentiment", "processed_id"),
-}
+
+def compact_tables(
+    warehouse: Warehouse, tables: Sequence[Table], target_bytes: int = TARGET_FILE_BYTES
+) -> list[Compacted]:
+    """Compact some tables in one commit. Until then, and after a stop, they read as before."""
+    with warehouse.transaction() as transaction:
+        jobs = [partial(compact, transaction, table, target_bytes) for table in tables]
+        return in_parallel(warehouse.spark, *jobs)
 
 
 def compact(
-    transaction: Transaction, table: Table, min_folders: int = 2, full_rows: int = FULL_FOLDER_ROWS
-) -> None:
-    """Merge a table's small folders into well-sized, ordered files, if there are enough of them."""
-    sizes = transaction.state(table).folders
-    small = [folder for folder, rows in sizes.items() if rows is not None and rows < full_rows]
-
-    def laid_out(rows: DataFrame) -> DataFrame:
-        if order := CLUSTERING.get(table.name):
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return rows.hint("rebalance")
-
-    if len(small) >= min_folders:
-        transaction.rewrite(table, small, laid_out, same_rows=True)
+    transaction: Transaction, table: Table, target_bytes: int = TARGET_FILE_BYTES
+) -> Compacted:
+    """Rewrite each stretch of a table's small, large or overlapping files."""
+    before, surplus = file_ranges(transaction, table), 0
+    for stretch in _untidy_stretches(before, transaction.location, target_bytes):
+        files = [entry.file for entry in stretch]
+        count = math.ceil(sum(file.size for file in files) / target_bytes)
+        in_order = partial(table.in_ranges, partitions=count)
+        written = transaction.rewrite(table, files, in_order, same_rows=True)
+        surplus += written.count - sum(entry.rows for entry in stretch)
+    rows = sum(entry.rows for entry in before)
+    return Compacted(table.name, len(before), len(transaction.files(table)), rows, rows + surplus)
+
+
+def file_ranges(snapshot: Snapshot, table: Table) -> list[FileRange]:
+    """A table's files, by their first key. This reads only the columns of the table's order."""
+    files = snapshot.files(table)
+    if not files:
+        return []
+    # A flag before each value keeps nulls comparable in Python.
+    key = F.struct(*(part for name in table.order for part in (F.isnotnull(name), name)))
+    figures = (
+        snapshot.read_stored(table)
+        .groupBy("_metadata.file_path")
+        .agg(F.min(key), F.max(key), F.count("*"))
+    )
+    found = {unquote(uri): rest for uri, *rest in figures.collect()}
+    return sorted(FileRange(*found.get(file.path, ((), (), 0)), file) for file in files)
+
+
+def _untidy_stretches(
+    ranges: Sequence[FileRange], location: str, target_bytes: int
+) -> Iterator[list[FileRange]]:
+    clusters: list[list[FileRange]] = []
+    reached = ()
+    for entry in ranges:
+        if not clusters or entry.first >= reached:
+            clusters.append([])
+        clusters[-1].append(entry)
+        reached = max(reached, entry.last)
+
+    def is_sound(entries: list[FileRange], min_bytes: int) -> bool:
+        """Whether this is one file of the right size that the warehouse wrote, and so sorted."""
+        file = entries[0].file
+        fits = min_bytes <= file.size <= 2 * target_bytes
+        return len(entries) == 1 and fits and file.path.startswith(f"{location}/")
+
+    for is_tidy, run in groupby(clusters, partial(is_sound, min_bytes=target_bytes // 2)):
+        stretch = [entry for cluster in run for entry in cluster]
+        if not is_tidy and not is_sound(stretch, min_bytes=0):
+            yield stretch

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearsift.ingest.dedupe import ITEM_KEY
 from hearsift.operators.execution import checkpointed, in_parallel
-from hearsift.operators.joins import lookup_side
+from hearsift.operators.joins import IdFilter, lookup_side
 from hearsift.operators.rules import repeated_keys
 from hearsift.plans.common import result_counts
 from hearsift.schema import Table
@@ -18,11 +18,12 @@ from hearsift.warehouse import Transaction, Warehouse
 def delete_feedback(warehouse: Warehouse, requests: DataFrame) -> None:
     """Delete the items whose feedback_id is in `requests`. Null and unknown ids do no harm.
 
-    Only the folders that hold such rows are rewritten. The rows leave the tables at once, and the
-    disk when `Warehouse.unused_folders` are removed.
+    Only the files that hold such rows are rewritten. The rows leave the tables at once, and the
+    disk when `Warehouse.unused_paths` are removed. Of a deletion and a job that stores results at
+    the same time, the later raises `ConcurrentWrite`, so no result outlives its feedback.
     """
     with warehouse.transaction() as transaction:
-        _delete(transaction, requests.select("feedback_id").dropna().distinct())
+        _delete(transaction, IdFilter.of(requests))
 
 
 def delete_surplus_copies(warehouse: Warehouse) -> DataFrame:
@@ -33,8 +34,8 @@ def delete_surplus_copies(warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as transaction:
         results = transaction.read(PROCESSED_FEEDBACK)
         surplus = checkpointed(surplus_copies(transaction.read(RAW_FEEDBACK)))
-        deleted = _delete(transaction, surplus.select("feedback_id"))
-    lost = result_counts(results.join(deleted, "feedback_id", "left_semi"))
+        _delete(transaction, deleted := IdFilter.of(surplus))
+    lost = result_counts(deleted.select(results))
     return surplus.join(lost, "feedback_id", "left").select(
         *surplus.columns, F.zeroifnull("result_count").alias("results_deleted")
     )
@@ -51,17 +52,13 @@ def surplus_copies(feedback: DataFrame) -> DataFrame:
     )
 
 
-def _delete(transaction: Transaction, ids: DataFrame) -> DataFrame:
-    """Take some distinct ids out of both tables, and return those ids ready for joining."""
-    ids = lookup_side(ids)
-
-    def without_them(rows: DataFrame) -> DataFrame:
-        return rows.join(ids, "feedback_id", "left_anti")
-
+def _delete(transaction: Transaction, ids: IdFilter) -> None:
     def purge(table: Table) -> None:
-        transaction.rewrite(table, transaction.folders_with(table, ids), without_them)
+        if files := transaction.files_with(table, ids.select):
+            transaction.rewrite(table, files, ids.exclude)
 
-    if not ids.isEmpty():
+    if ids.count:
         tables = (RAW_FEEDBACK, PROCESSED_FEEDBACK)
+        # An item that has no result yet may be getting one from a job that is running just now.
+        transaction.claim(PROCESSED_FEEDBACK)
         in_parallel(transaction.spark, *(partial(purge, table) for table in tables))
-    return ids

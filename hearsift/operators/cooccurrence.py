@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import commonest
-from hearsift.operators.execution import checkpointed, checkpointed_with
+from hearsift.operators.execution import ample_partitions, checkpointed, checkpointed_with
+from hearsift.operators.joins import lookup_side
 from hearsift.operators.ranking import top_per_group
 
 # The items of a list are paired up one by one only if it is at most this long.
 MAX_PAIRED_LENGTH = 32
 
+# A long list's families meet in blocks of this many, so that one list spreads over many tasks.
+FAMILIES_PER_BLOCK = 256
+
 
 def closest_companions(
     rows: DataFrame, items: Column, max_paired_length: int = MAX_PAIRED_LENGTH
@@ -63,11 +67,7 @@ def _with_long_lists(meetings: DataFrame, lists: DataFrame) -> DataFrame:
     # Only a family's first item can win for others, and its second for the first.
     leaders = top_per_group(families, ["family"], ["item"], 2, "place")
     attendance = members.join(leaders.where("place = 1"), "item")
-    between_families = checkpointed(
-        attendance.join(attendance.selectExpr("list", "family AS other_family"), "list")
-        .groupBy("family", "other_family")
-        .agg(F.sum("weight").alias("shared_long"))
-    )
+    between_families = checkpointed(_shared_lists(attendance))
 
     others = families.toDF("other", "other_family")
     met = (
@@ -82,3 +82,24 @@ def _with_long_lists(meetings: DataFrame, lists: DataFrame) -> DataFrame:
     return met.union(families.join(best, "family").select("item", "other", "shared_long")).union(
         families.join(own, "family").select("item", "item", "shared_long")
     )
+
+
+def _shared_lists(attendance: DataFrame) -> DataFrame:
+    """The weight of the lists that each two families share, worked out block against block."""
+    blocks = F.ceil(F.count("*") / FAMILIES_PER_BLOCK).alias("blocks")
+    placed = attendance.join(lookup_side(attendance.groupBy("list").agg(blocks)), "list").select(
+        "list",
+        "family",
+        "weight",
+        F.pmod(F.xxhash64("family"), "blocks").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block"),
+    )
+    opposite = placed.drop("weight").toDF("list", "other_family", "other_block", "block")
+    # A tile is small to read and large to write, so its partitions must not be coalesced by size.
+    tile, tasks = ["list", "block", "other_block"], ample_partitions(attendance.sparkSession)
+    return (
+        placed.repartition(tasks, *tile)
+        .join(opposite.repartition(tasks, *tile).hint("shuffle_hash"), tile)
+        .groupBy("family", "other_family")
+        .agg(F.sum("weight").alias("shared_long"))
+    )

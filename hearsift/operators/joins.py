@@ -1,6 +1,7 @@
 """Joins with large tables: no shuffle where the other side proves small, and no hot keys."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,17 @@ from hearsift.operators.execution import checkpointed_with
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# The same bound for a batch of ids or item keys, whose length the table rules limit.
+# The same bound for a batch of item keys, whose length the table rules limit.
 MAX_BROADCAST_KEYS = 500_000
 
+_BYTES_PER_ID = 16
+
+# Ids are summed up in at most this many ranges, none cut finer than a file would hold.
+_MAX_ID_RANGES = 32
+_MIN_RANGE_WIDTH = 1_000_000
+
+_SALTS = 32
+
 
 def lookup_side(keys: DataFrame) -> DataFrame:
     """Compute and measure a narrow frame, and mark it for broadcast only if it proves small.
@@ -19,9 +28,75 @@ def lookup_side(keys: DataFrame) -> DataFrame:
     Adaptive execution would learn the size only after shuffling both sides of the join, and the
     other side here is a whole table with its texts.
     """
-    size_as_json = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(keys.columns)))))
-    keys, size = checkpointed_with(keys, size_as_json)
-    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+    keys, is_small = _measured(keys)
+    return F.broadcast(keys) if is_small else keys
+
+
+def look_up_hot_keys(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """Left-join rows that repeat some keys very often to a lookup table.
+
+    A lookup that proves small is broadcast. Otherwise it is repeated once per salt, and the rows of
+    a key are spread over the salts by their column `spread_by`.
+    """
+    lookup, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), on, "left")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated, [on, "_salt"], "left").drop("_salt")
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    size_as_json = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(rows.columns)))))
+    rows, size = checkpointed_with(rows, size_as_json)
+    return rows, size <= MAX_BROADCAST_BYTES
+
+
+@dataclass(frozen=True)
+class IdFilter:
+    """The ids of a batch, measured so that a lookup in a large table reads little of it.
+
+    Their `ranges` are pushed into the table's scan, where they skip files and row groups. The ids
+    themselves are broadcast if they are few, so that other rows never reach a shuffle.
+    """
+
+    ids: DataFrame
+    count: int
+    ranges: Sequence[tuple[int, int]]
+
+    @classmethod
+    def of(cls, batch: DataFrame, column: str = "feedback_id") -> "IdFilter":
+        figures = F.array(F.count("*"), F.min(column), F.max(column))
+        ids, (count, low, high) = checkpointed_with(batch.select(column).dropna(), figures)
+        if not count or high - low < _MIN_RANGE_WIDTH:
+            return cls(ids, count, [(low, high)] if count else [])
+        width = max((high - low) // (_MAX_ID_RANGES - 1) + 1, _MIN_RANGE_WIDTH)
+        ranges = ids.groupBy(F.expr(f"{column} div {width}")).agg(F.min(column), F.max(column))
+        return cls(ids, count, sorted(row[1:] for row in ranges.collect()))
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """Prepare `stored` for a join with the batch: drop what can go without a shuffle."""
+        return self.select(stored) if self._is_small else self._in_ranges(stored)
+
+    def select(self, stored: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the ids."""
+        return self._in_ranges(stored).join(self._side, self.ids.columns, "left_semi")
+
+    def exclude(self, stored: DataFrame) -> DataFrame:
+        """Exactly the rows that have none of the ids."""
+        return stored.join(self._side, self.ids.columns, "left_anti")
+
+    @property
+    def _is_small(self) -> bool:
+        return self.count * _BYTES_PER_ID <= MAX_BROADCAST_BYTES
+
+    @property
+    def _side(self) -> DataFrame:
+        return F.broadcast(self.ids) if self._is_small else self.ids.distinct()
+
+    def _in_ranges(self, stored: DataFrame) -> DataFrame:
+        tests = (f"{self.ids.columns[0]} BETWEEN {low}L AND {high}L" for low, high in self.ranges)
+        return stored.where(" OR ".join(tests) or "false")
 
 
 def narrowed_to(

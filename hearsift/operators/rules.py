@@ -63,12 +63,14 @@ def with_violations(
     for field in table.fields:
         if parents and field.references in parents:
             known = parents[field.references].select(field.name, F.lit(True).alias("_known"))
-            dangling = F.isnotnull(field.name) & F.isnull("_known")
-            listed = F.concat_ws(
-                ",", F.nullif(VIOLATIONS, F.lit("")), F.when(dangling, f"{field.name}:reference")
-            )
-            checked = checked.join(known, field.name, "left").select(
-                *rows.columns, listed.alias(VIOLATIONS)
+            dangling = F.when(F.isnull("_known"), f"{field.name}:reference")
+            listed = F.concat_ws(",", F.nullif(VIOLATIONS, F.lit("")), dangling)
+            # Rows that refer to nothing would all meet in one task, so they bypass the join.
+            checked = (
+                checked.where(F.isnotnull(field.name))
+                .join(known, field.name, "left")
+                .select(*rows.columns, listed.alias(VIOLATIONS))
+                .union(checked.where(F.isnull(field.name)))
             )
     return checked
 

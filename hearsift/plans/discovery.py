@@ -1,65 +1,162 @@
 """Find the subjects that customers keep raising but the topic list has no place for."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearsift.functions.arithmetic import percentage
-from hearsift.plans.common import MIN_KEYWORD_LENGTH, join_pairs, latest_results
+from hearsift.functions.dates import utc_day, week_start
+from hearsift.operators.execution import checkpointed_with
+from hearsift.operators.forests import with_roots
+from hearsift.operators.joins import lookup_side
+from hearsift.operators.ranking import first_per_key, top_per_group
+from hearsift.plans.common import latest_results
 from hearsift.vocabulary import CATCH_ALL_TOPICS
 
+# English words that may stand before the name of a subject: function words and opinions.
+LEAD_INS = frozenset(
+    """
+    a about after again all already also always an and any as at because before but by can cannot
+    could did do does even every far for from had has have he her here his honestly how i if in its
+    just me more most much my never no not now of on once one only or our out please really say she
+    should so some still than that the their them then there these they this those to too very we
+    what when which while why will with would yet you your
+    amazing average awful bad best better disappointed excellent fine general good great happy hate
+    like love nice okay overall perfect poor terrible thanks whole wonderful worse worst
+    """.split()
+)
+
+# Words after which a clause names no subject any more: linking verbs, and nouns that fit anything.
+FILLER = frozenset(
+    """
+    am are be been is was were
+    anything everything it nothing something
+    day evening month morning season week year
+    experience item product purchase quality service stuff thing things time value visit way
+    """.split()
+)
+
+# A subject is named at the start of a clause, or after one of these.
+INTRODUCERS = "the this that these those my our your their its every about with".split()
+
+TERMS_SHOWN = 12
+
+# A clause has at least two words. A word that stands alone is a tag or a code.
+_CLAUSE_START = r"(?:\A|[.!?,;:(\n])[^\p{L}.!?,;:(\n]*+(?=[\p{L}'’]++ ++\p{L})"
+
+# A term joins a commoner one that is in this share of its items, and this much likelier there.
+_MIN_OVERLAP, _MIN_ATTRACTION = 0.3, 3
+
+
+def labelled_items(feedback: DataFrame, results: DataFrame) -> DataFrame:
+    """The feedback that has a result, as `item_id`, with the topic_label of its latest one."""
+    labels = latest_results(results).select("feedback_id", "topic_label")
+    return feedback.join(labels, "feedback_id").withColumnRenamed("feedback_id", "item_id")
+
+
+def with_terms(
+    texts: DataFrame, lead_ins: Collection[str] = LEAD_INS, filler: Collection[str] = FILLER
+) -> DataFrame:
+    """Replace raw_text by its `terms`: the phrases that name something, and their first words.
+
+    Such a phrase is the first one or two words, `lead_ins` aside, of a clause or after one of the
+    `INTRODUCERS`. What is then said about it, such as "is a nuisance", yields no term.
+    """
+    skipped = rf"(?:{'|'.join(sorted(lead_ins))}|\p{{L}}++['’]\p{{L}}++)(?!\p{{LD}})"
+    nameless = rf"(?:{'|'.join(sorted(filler))})(?!\p{{LD}})"
+    word = rf"(?!{skipped}|{nameless})\p{{L}}{{3,}}+(?!\p{{LD}})"
+    introduced = rf"(?<!\p{{LD}})(?:{'|'.join(INTRODUCERS)}) ++"
+    pattern = rf"(?:{_CLAUSE_START}|{introduced})(?:{skipped} ++)*+({word}(?: {word})?)"
+    phrases = F.regexp_extract_all(F.lower("raw_text"), F.lit(pattern), 1)
+    with_heads = F.transform(phrases, lambda p: F.array(p, F.substring_index(p, " ", 1)))
+    return texts.withColumn("terms", F.array_distinct(F.flatten(with_heads))).drop("raw_text")
+
 
 def topic_candidates(
-    feedback: DataFrame,
-    results: DataFrame,
-    min_items: int = 5,
-    min_weeks: int = 3,
-    min_unfiled_pct: int = 60,
-    max_one_sided_pct: int = 85,
+    items: DataFrame, min_share: float = 0.002, min_lift: float = 3, min_z_score: float = 3.5
 ) -> DataFrame:
-    """Candidate topics, commonest first, from the keywords of each item's latest result.
+    """Candidate topics among labelled items `with_terms`, the most distinctive first.
 
-    An item is *unfiled* if its topic is one of the catch-alls. A keyword is a candidate if
-    - it recurs: in `min_items` unfiled items, spread over `min_weeks` weeks;
-    - no topic covers it yet: `min_unfiled_pct` of all items that mention it are unfiled;
-    - it names a subject and not an opinion such as "awful": at most `max_one_sided_pct` of its
-      unfiled items are general praise, and likewise general complaint.
+    An item is *unfiled* if its topic is one of the catch-alls. A term stands out if it is in
+    `min_share` of the unfiled items, so that rare noise stays out at any size, and if its *lift*,
+    how much commoner it is there than in filed items, exceeds `min_lift` by `min_z_score` standard
+    errors. Terms that appear together form one subject, which is named after the commonest.
 
-    The figures returned are about a candidate's unfiled items.
+    The figures are about a subject's unfiled items, but for `filed_count`. An undated item counts
+    in the week that it was loaded.
     """
-    subjects = F.array_distinct(F.transform("extracted_keywords", lambda k: F.lower(F.trim(k))))
-    weekly = (
-        join_pairs(feedback, latest_results(results))
-        .withColumn("unfiled", F.col("topic_label").isin(*CATCH_ALL_TOPICS))
-        .withColumn("subject", F.explode(subjects))
-        .where(F.length("subject") >= MIN_KEYWORD_LENGTH)
-        .groupBy("subject", "week_start")
+    is_unfiled = F.col("topic_label").isin(*CATCH_ALL_TOPICS)
+    week = week_start(F.coalesce("feedback_date", utc_day("ingested_at")))
+    items, (unfiled, filed) = checkpointed_with(
+        items.select("item_id", "terms", is_unfiled.alias("is_unfiled"), week.alias("week")).select(
+            "*", F.monotonically_increasing_id().alias("row")
+        ),
+        F.array(*_counts()),
+    )
+    mentions = items.withColumn("term", F.explode("terms")).drop("terms")
+
+    # The share of a term's items that are unfiled, if its lift is just `min_lift`. Without the
+    # ceiling, nothing could stand out where hardly anything is filed.
+    expected = min(min_lift * (unfiled + 1) / (min_lift * (unfiled + 1) + filed + 1), 0.8)
+    own, other = F.col("feedback_count"), F.col("filed_count")
+    z_score = (own - (own + other) * expected) / F.sqrt((own + other) * expected * (1 - expected))
+    terms = lookup_side(
+        mentions.groupBy("term")
+        .agg(*_counts())
+        .where((own >= min_share * unfiled) & (z_score >= min_z_score))
+        .where(own * float(filed) >= other * float(min_lift * unfiled))
+        .select("term", own.alias("term_count"))
+    )
+    mentions = mentions.join(terms, "term")
+    subjects = lookup_side(_subjects(terms, mentions.where("is_unfiled"), unfiled))
+
+    in_unfiled = F.when(F.col("is_unfiled"), F.col("week"))
+    figures = (
+        mentions.join(subjects.drop("term_count"), "term")
+        .select("subject", "row", "item_id", "is_unfiled", "week")
+        .distinct()
+        .groupBy("subject")
         .agg(
-            F.count("*").alias("mentions"),
-            F.expr("count_if(unfiled) AS items"),
-            F.expr("count_if(unfiled AND sentiment = 'negative') AS negatives"),
-            F.expr("count_if(topic_label = 'General Positive') AS general_praise"),
-            F.expr("count_if(topic_label = 'General Negative') AS general_complaints"),
-            F.expr("max(feedback_id) FILTER (WHERE unfiled) AS example"),
+            *_counts(),
+            F.count_distinct(in_unfiled).alias("weeks_seen"),
+            F.min(in_unfiled).alias("first_week"),
+            F.max(in_unfiled).alias("last_week"),
+            F.expr("max(item_id) FILTER (WHERE is_unfiled) AS example_id"),
         )
     )
-    items, week_seen = F.sum("items"), F.expr("if(items > 0, week_start, NULL)")
-    one_sided = F.greatest(F.sum("general_praise"), F.sum("general_complaints"))
+    lift = F.round((own / (unfiled + 1)) / ((other + 1) / (filed + 1)), 1)
     return (
-        weekly.groupBy("subject")
-        .agg(
-            items.alias("feedback_count"),
-            percentage(items, F.sum("mentions")).alias("unfiled_pct"),
-            percentage(F.sum("negatives"), items).alias("negative_pct"),
-            percentage(one_sided, items).alias("one_sided_pct"),
-            F.count(week_seen).alias("weeks_seen"),
-            F.min(week_seen).alias("first_week"),
-            F.max(week_seen).alias("last_week"),
-            F.max("example").alias("example_feedback_id"),
-        )
-        .where(F.col("feedback_count") >= min_items)
-        .where(F.col("weeks_seen") >= min_weeks)
-        .where(F.col("unfiled_pct") >= min_unfiled_pct)
-        .where(F.col("one_sided_pct") <= max_one_sided_pct)
-        .drop("one_sided_pct")
-        .orderBy(F.desc("feedback_count"), "subject")
+        figures.join(_wordings(subjects), "subject")
+        .select("subject", "terms", lift.alias("lift"), *figures.columns[1:])
+        .orderBy(F.desc("lift"), "subject")
     )
+
+
+def _counts() -> list[Column]:
+    unfiled = F.col("is_unfiled")
+    return [F.count_if(unfiled).alias("feedback_count"), F.count_if(~unfiled).alias("filed_count")]
+
+
+def _subjects(terms: DataFrame, mentions: DataFrame, unfiled: int) -> DataFrame:
+    """Give each term its `subject`: the root of its chain of commoner companions."""
+    own = mentions.select("row", "term", "term_count")
+    overlap = F.col("count") / F.col("term_count")
+    is_attracted = overlap * unfiled >= _MIN_ATTRACTION * F.col("other_count")
+    companions = (
+        own.join(own.toDF("row", "other", "other_count"), "row")
+        .where("other_count > term_count OR other_count = term_count AND other < term")
+        .groupBy("term", "term_count", "other", "other_count")
+        .count()
+        .where((overlap == 1) | (overlap >= _MIN_OVERLAP) & is_attracted)
+    )
+    closest = first_per_key(companions, ["term"], [F.desc("count"), "other"])
+    linked = terms.join(closest.select("term", "other"), "term", "left")
+    parents = linked.select("term", "term_count", F.coalesce("other", "term").alias("subject"))
+    return with_roots(parents, "term", "subject")
+
+
+def _wordings(subjects: DataFrame) -> DataFrame:
+    """Each subject's commonest `terms`, as text."""
+    shown = top_per_group(subjects, ["subject"], [F.desc("term_count"), "term"], TERMS_SHOWN, "n")
+    in_order = F.sort_array(F.collect_list(F.struct("n", "term")))["term"]
+    return shown.groupBy("subject").agg(F.array_join(in_order, ", ").alias("terms"))

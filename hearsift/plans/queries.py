@@ -2,13 +2,16 @@
 
 Each function takes a session and a data folder, which is a warehouse or a folder of Parquet tables.
 Most reports on pairs also run on a folder of published extracts, without a join. Those that
-depend on the date also take `today`, and dashboard widgets a `choice` of period and channel.
+depend on the date also take `today`, by default the clock's, and dashboard widgets a `choice` of
+period and channel.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearsift.functions.dates import utc_today
+from hearsift.operators.execution import spread
 from hearsift.plans import (
     audits,
     complaints,
@@ -20,23 +23,24 @@ from hearsift.plans import (
     routing,
     sentiment,
     themes,
+    tickets,
     views,
 )
 from hearsift.plans.common import dated, join_pairs
 from hearsift.plans.dashboard import FilterChoice
 from hearsift.tables import (
+    BRANCH_FEEDBACK,
     HISTORY_TABLES,
     MODEL_RESPONSES,
     PROCESSED_FEEDBACK,
     RAW_FEEDBACK,
     RUN_LOG,
     STAGED_FEEDBACK,
+    TICKET_OUTCOMES,
 )
 from hearsift.warehouse import Warehouse
 from hearsift.warehouse.data_folders import feedback_and_results, read_table
 
-# The default for `today` is fixed, so that a report on unchanged tables can be reproduced.
-REPORT_DAY = date(2025, 6, 29)
 OPENING = FilterChoice()
 
 
@@ -62,9 +66,9 @@ def vw_topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.topic_distribution(_pairs(spark, data_dir))
 
 
-def vw_topic_spikes(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def vw_topic_spikes(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Each topic's volume this week against its previous week."""
-    return views.topic_spikes(_pairs(spark, data_dir), today)
+    return views.topic_spikes(_pairs(spark, data_dir), today or utc_today())
 
 
 def vw_keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +107,10 @@ def rolling_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_keywords_month(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, today: date | None = None
 ) -> DataFrame:
     """The thirty commonest keywords in this month's complaints."""
-    return sentiment.negative_keywords_this_month(_pairs(spark, data_dir), today)
+    return sentiment.negative_keywords_this_month(_pairs(spark, data_dir), today or utc_today())
 
 
 def volume_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,56 +207,57 @@ def check_topic_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
+    spark: SparkSession, data_dir: str, today: date | None = None, choice: FilterChoice = OPENING
 ) -> DataFrame:
     """The headline cards, top pain point included."""
-    shown = choice.select(_pairs(spark, data_dir), today)
+    shown = choice.select(_pairs(spark, data_dir), today or utc_today())
     return dashboard.headline_cards(dashboard.tally(shown, "topic_label"))
 
 
-def kpi_deltas(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def kpi_deltas(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The change arrows on the headline cards, for each period."""
+    today = today or utc_today()
     compared = dashboard.in_compared_weeks(_pairs(spark, data_dir), today)
     return dashboard.kpi_deltas(dashboard.tally(compared, "week_start"), today)
 
 
 def sentiment_trend_series(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
+    spark: SparkSession, data_dir: str, today: date | None = None, choice: FilterChoice = OPENING
 ) -> DataFrame:
     """The dashboard's positive and negative trend lines."""
-    shown = choice.select(_pairs(spark, data_dir), today)
+    shown = choice.select(_pairs(spark, data_dir), today or utc_today())
     return dashboard.trend_series(dashboard.tally(shown, "week_start"), ("positive", "negative"))
 
 
 def rolling_net_sentiment(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
+    spark: SparkSession, data_dir: str, today: date | None = None, choice: FilterChoice = OPENING
 ) -> DataFrame:
     """The dashboard's smoothed sentiment line."""
-    shown = choice.select(_pairs(spark, data_dir), today)
+    shown = choice.select(_pairs(spark, data_dir), today or utc_today())
     return dashboard.rolling_net_sentiment(dashboard.tally(shown, "week_start"))
 
 
 def topic_volume(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
+    spark: SparkSession, data_dir: str, today: date | None = None, choice: FilterChoice = OPENING
 ) -> DataFrame:
     """The dashboard's bar chart of the seven largest topics."""
-    shown = choice.select(_pairs(spark, data_dir), today)
+    shown = choice.select(_pairs(spark, data_dir), today or utc_today())
     return dashboard.topic_bars(dashboard.tally(shown, "topic_label"))
 
 
 def topic_detail(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
+    spark: SparkSession, data_dir: str, today: date | None = None, choice: FilterChoice = OPENING
 ) -> DataFrame:
     """The dashboard's table of all topics."""
-    shown = choice.select(_pairs(spark, data_dir), today)
+    shown = choice.select(_pairs(spark, data_dir), today or utc_today())
     return dashboard.topic_table(dashboard.tally(shown, "topic_label"))
 
 
 def keyword_cloud(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DAY, choice: FilterChoice = OPENING
+    spark: SparkSession, data_dir: str, today: date | None = None, choice: FilterChoice = OPENING
 ) -> DataFrame:
     """The dashboard's cloud of twenty negative keywords."""
-    shown = choice.select(_pairs(spark, data_dir), today)
+    shown = choice.select(_pairs(spark, data_dir), today or utc_today())
     return dashboard.keyword_cloud(dashboard.tally_keywords(shown))
 
 
@@ -261,10 +266,10 @@ def source_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.source_share(dashboard.tally_items(*feedback_and_results(spark, data_dir)))
 
 
-def alert_feed(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def alert_feed(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The dashboard's card of this week's rising topics."""
-    history = dated(_pairs(spark, data_dir))
-    return dashboard.alert_feed(dashboard.tally(history, "week_start", "topic_label"), today)
+    history = dashboard.tally(dated(_pairs(spark, data_dir)), "week_start", "topic_label")
+    return dashboard.alert_feed(history, today or utc_today())
 
 
 def approx_negative_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,9 +289,29 @@ def keyword_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_new_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring subjects that the topic list has no place for."""
-    return discovery.topic_candidates(*feedback_and_results(spark, data_dir))
+    feedback, results = feedback_and_results(spark, data_dir)
+    named = discovery.with_terms(spread(feedback, "feedback_id"))
+    return discovery.topic_candidates(discovery.labelled_items(named, results))
+
+
+def discover_branch_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring subjects without a topic in the feedback that branches labelled themselves."""
+    items = spread(read_table(spark, data_dir, BRANCH_FEEDBACK), "item_id")
+    return discovery.topic_candidates(discovery.with_terms(items))
 
 
 def route_ticket_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each support ticket's priority, team and place in that team's queue."""
     return routing.route_tickets(*feedback_and_results(spark, data_dir))
+
+
+def routing_vs_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The computed priorities against the grades that staff gave the same tickets."""
+    outcomes = read_table(spark, data_dir, TICKET_OUTCOMES)
+    return routing.agreement_with_staff(*feedback_and_results(spark, data_dir), outcomes)
+
+
+def ticket_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open tickets and hours to resolve, per topic and staff grade."""
+    outcomes = read_table(spark, data_dir, TICKET_OUTCOMES)
+    return tickets.resolution_times(*feedback_and_results(spark, data_dir), outcomes)

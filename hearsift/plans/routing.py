@@ -1,12 +1,13 @@
 """Route support tickets to teams, the urgent ones first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearsift.functions.arithmetic import grade
+from hearsift.functions.arithmetic import grade, percentage
 from hearsift.functions.text import lookup
 from hearsift.operators.ranking import number_rows
 from hearsift.plans.common import latest_results
+from hearsift.plans.tickets import latest_outcomes, tickets
 
 # Wording that calls for haste, whatever a model made of the ticket.
 URGENT_WORDING = (
@@ -40,22 +41,39 @@ DEFAULT_TEAM = "front desk"
 
 
 def route_tickets(feedback: DataFrame, results: DataFrame) -> DataFrame:
-    """Every support ticket's team, priority and the reasons for it, and its place in the queue.
+    """The `prioritized_tickets`, each with its place in its team's queue.
 
-    A ticket is judged by its latest result. A team's queue runs from most points to fewest, and
-    from the longest wait to the shortest.
+    A queue runs from most points to fewest, and from the longest wait to the shortest.
     """
-    tickets = feedback.where("source = 'support_ticket'").select(
-        "feedback_id",
-        "source_id",
-        "ingested_at",
-        "rating",
-        F.lower("raw_text").rlike(URGENT_WORDING).alias("has_urgent_wording"),
+    order = [F.desc("points"), "ingested_at", "feedback_id"]
+    scored = prioritized_tickets(feedback, results)
+    return number_rows(scored, order, "queue_position", within=["team"])
+
+
+def agreement_with_staff(feedback: DataFrame, results: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How staff graded the tickets of each computed priority. Ungraded tickets are left out."""
+    graded = latest_outcomes(outcomes).where("grade IS NOT NULL")
+    of_priority = F.sum("ticket_count").over(Window.partitionBy("priority"))
+    return (
+        prioritized_tickets(feedback, results)
+        .join(graded, "feedback_id")
+        .groupBy("priority", "grade")
+        .agg(F.count("*").alias("ticket_count"))
+        .withColumn("pct_of_priority", percentage("ticket_count", of_priority))
     )
+
+
+def prioritized_tickets(feedback: DataFrame, results: DataFrame) -> DataFrame:
+    """Every support ticket's team, priority and the reasons for it.
+
+    A ticket that was stored several times counts once, and is judged by its latest result.
+    """
+    is_urgent = F.lower("raw_text").rlike(URGENT_WORDING).alias("has_urgent_wording")
     points: Column = sum(F.expr(f"if({test}, {weight}, 0)") for _, weight, test in SIGNALS)
     reasons = F.concat_ws(", ", *(F.when(F.expr(test), name) for name, _, test in SIGNALS))
-    scored = (
-        tickets.join(latest_results(results), "feedback_id", "left")
+    return (
+        tickets(feedback, "rating", is_urgent)
+        .join(latest_results(results), "feedback_id", "left")
         .withColumn("team", F.coalesce(lookup("topic_label", TEAMS), F.lit(DEFAULT_TEAM)))
         .select(
             "feedback_id",
@@ -67,5 +85,3 @@ def route_tickets(feedback: DataFrame, results: DataFrame) -> DataFrame:
             reasons.alias("reasons"),
         )
     )
-    order = [F.desc("points"), "ingested_at", "feedback_id"]
-    return number_rows(scored, order, "queue_position", within=["team"])

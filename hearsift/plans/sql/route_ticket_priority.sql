@@ -28,8 +28,7 @@ WITH tickets AS (
             if(sentiment ISNULL, ('not assessed yet', 2), NULL)
         ].list_filter(lambda signal: signal NOTNULL) AS signals,
         ifnull(list_sum([signal[2] FOR signal IN signals]), 0)::INT AS points
-    FROM raw_feedback LEFT JOIN ({{latest_results}}) USING (feedback_id)
-    WHERE source = 'support_ticket'
+    FROM ({{tickets}}) LEFT JOIN ({{latest_results}}) USING (feedback_id)
 )
 SELECT
     feedback_id,

@@ -26,12 +26,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named list of fields. The warehouse numbers new rows in `id_column`."""
+    """A named list of fields.
+
+    The warehouse numbers new rows in `id_column`, and sorts the rows of every file by `order`.
+    """
 
     name: str
     fields: tuple[Field, ...]
     id_column: str | None = None
     unique: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     @classmethod
     def shaped_like(cls, name: str, rows: DataFrame) -> "Table":
@@ -51,6 +55,12 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.data_type) for field in self.fields])
 
+    def in_ranges(self, rows: DataFrame, partitions: int | None = None) -> DataFrame:
+        """Partition rows so that their files do not overlap in the table's order, if it has one."""
+        counts = [partitions] if partitions else []
+        is_ordered = self.order and set(self.order) <= set(rows.columns)
+        return rows.repartitionByRange(*counts, *self.order) if is_ordered else rows
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Give `rows` this table's columns and types, followed by the `extra` columns.
 

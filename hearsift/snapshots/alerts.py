@@ -7,16 +7,28 @@ from pyspark.sql import functions as F
 
 from hearsift.plans.common import join_pairs
 from hearsift.plans.trends import topic_week_counts, week_on_week
+from hearsift.snapshots.weekly_summary import current_totals
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK, TOPIC_SPIKE_ALERTS
-from hearsift.warehouse import Warehouse
+from hearsift.warehouse import Snapshot, Warehouse
 
 _KEY = list(TOPIC_SPIKE_ALERTS.unique)
 _FIGURES = ("current_count", "previous_count", "pct_change", "severity")
 
 
-def detect_spikes(pairs: DataFrame) -> DataFrame:
-    """Every week in which a topic's volume rose. A topic's first week has nothing to rise from."""
-    return week_on_week(topic_week_counts(pairs)).where("pct_change > 0")
+def detect_spikes(snapshot: Snapshot, processed_before: datetime | None = None) -> DataFrame:
+    """Every week in which a topic's volume rose. A topic's first week has nothing to rise from.
+
+    If the weekly summary is up to date, its totals have the counts, and no history is read.
+    """
+    totals = None if processed_before else current_totals(snapshot)
+    if totals is not None:
+        counts = totals.groupBy(_KEY).agg(F.sum("total_feedback").alias("current_count"))
+    else:
+        results = snapshot.read(PROCESSED_FEEDBACK)
+        if processed_before:
+            results = results.where(F.col("processed_at") < processed_before)
+        counts = topic_week_counts(join_pairs(snapshot.read(RAW_FEEDBACK), results))
+    return week_on_week(counts).where("pct_change > 0")
 
 
 def refresh_alerts(warehouse: Warehouse, processed_before: datetime | None = None) -> DataFrame:
@@ -26,10 +38,7 @@ def refresh_alerts(warehouse: Warehouse, processed_before: datetime | None = Non
     acknowledgement. One that is not found again stays as it is. Returns the table.
     """
     with warehouse.transaction() as transaction:
-        results = transaction.read(PROCESSED_FEEDBACK)
-        if processed_before:
-            results = results.where(F.col("processed_at") < processed_before)
-        found = detect_spikes(join_pairs(transaction.read(RAW_FEEDBACK), results)).alias("found")
+        found = detect_spikes(transaction, processed_before).alias("found")
         stored = transaction.read(TOPIC_SPIKE_ALERTS).alias("stored")
         merged = found.join(stored, _KEY, "full").selectExpr(
             "alert_id",

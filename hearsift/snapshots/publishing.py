@@ -1,7 +1,7 @@
 """Hand reports to BI tools and to the dashboard.
 
 An output folder has the layout of a warehouse, so a new run replaces all its datasets at the same
-moment and a reader never sees half of one. `Snapshot.folders` gives a dataset's Parquet files.
+moment and a reader never sees half of one. `Snapshot.paths` gives a dataset's Parquet data.
 """
 
 from collections.abc import Mapping
@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearsift.functions.dates import utc_today
 from hearsift.operators.execution import checkpointed, in_parallel
 from hearsift.plans import dashboard
 from hearsift.plans.common import join_pairs
@@ -19,6 +20,7 @@ from hearsift.schema import Table
 from hearsift.snapshots.progress import added_since, results_bookmark
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Snapshot, Transaction, Warehouse
+from hearsift.warehouse.catalog import full_name
 
 
 def stored_pairs(snapshot: Snapshot) -> DataFrame:
@@ -33,19 +35,26 @@ def register_for_sql(snapshot: Snapshot, today: date) -> None:
     _register(summary_views(pairs, snapshot.read(PROCESSED_FEEDBACK), today))
 
 
-def publish_views(warehouse: Warehouse, today: date, output: str | None = None) -> Snapshot:
-    """Write an extract of each of the six views, and make the views queryable by name.
+def publish_views(
+    warehouse: Warehouse,
+    today: date | None = None,
+    output: str | None = None,
+    database: str | None = None,
+) -> Snapshot:
+    """Write an extract of each of the six views, and show it in Spark's catalog under their name.
 
     Feedback and results are joined once, for the base table, and the other views read its extract.
-    The extracts go to `output`, by default the warehouse's subfolder `extracts`.
+    The extracts go to `output`, by default the warehouse's subfolder `extracts`, and the names to
+    `database`, by default the current one. There they replace any live views.
     """
     stored = warehouse.snapshot()
     extracts = Warehouse(warehouse.spark, output or f"{warehouse.location}/extracts")
     with extracts.transaction() as transaction:
         base = _update_base_extract(transaction, stored)
-        summaries = summary_views(base, stored.read(PROCESSED_FEEDBACK), today)
+        summaries = summary_views(base, stored.read(PROCESSED_FEEDBACK), today or utc_today())
         _write(transaction, summaries)
-    _register({BASE_VIEW: base} | summaries)
+    names = (BASE_VIEW, *summaries)
+    extracts.show_in_catalog({full_name(warehouse.spark, database, name): name for name in names})
     return extracts.snapshot()
 
 
@@ -91,6 +100,7 @@ def refresh_dashboard(
         "weekly_trend": dashboard.trend_series(filtered, by=by),
         "rolling_sentiment": dashboard.rolling_net_sentiment(filtered, by),
         "topics": dashboard.topic_table(filtered, by),
+        "topic_bars": dashboard.topic_bars(filtered, by=by),
         "negative_keywords": dashboard.keyword_cloud(keywords, by=by),
     }
     if with_overview:

@@ -3,23 +3,26 @@
 The refresh jobs are replayed: a first run sees the results up to a cut-off, a second run all.
 """
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearsift.functions.dates import monday_of, utc_midnight, utc_today
 from hearsift.operators.execution import scratch_path
-from hearsift.plans.queries import REPORT_DAY
 from hearsift.snapshots import publishing
 from hearsift.snapshots.alerts import acknowledge, refresh_alerts
 from hearsift.snapshots.weekly_summary import build_weekly_summary, refresh_weekly_summary
 from hearsift.tables import ALERT_ACKS, PROCESSED_FEEDBACK, RAW_FEEDBACK, TOPIC_SPIKE_ALERTS
 from hearsift.warehouse import Warehouse
+from hearsift.warehouse.catalog import full_name
 from hearsift.warehouse.data_folders import read_table, working_copy
 
-SUMMARY_CUTOFF = datetime(2025, 6, 16, tzinfo=UTC)
-ALERTS_CUTOFF = datetime(2025, 6, 18, tzinfo=UTC)
+
+def _last_week(weekday: int) -> datetime:
+    """The start of a day of last week, Monday being 0."""
+    return utc_midnight(monday_of(utc_today()) + timedelta(days=weekday - 7))
 
 
 def _working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -33,11 +36,11 @@ def weekly_summary_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_summary_refresh(
-    spark: SparkSession, data_dir: str, cutoff: datetime = SUMMARY_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:
-    """Refresh a summary that was built at `cutoff`, and return the figures with what changed."""
+    """Refresh a summary built at `cutoff`, by default last week's Monday, and show what changed."""
     warehouse = _working_copy(spark, data_dir)
-    build_weekly_summary(warehouse, processed_before=cutoff)
+    build_weekly_summary(warehouse, processed_before=cutoff or _last_week(0))
     return refresh_weekly_summary(warehouse).drop("summary_id", "computed_at")
 
 
@@ -47,13 +50,14 @@ def spike_alerts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spike_alerts_refresh(
-    spark: SparkSession, data_dir: str, cutoff: datetime = ALERTS_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:
     """Refresh the alerts as they were detected and acknowledged at `cutoff`.
 
     `first_run` is 1 for the alerts that existed by then, and 2 for those that the refresh added.
+    The cutoff is by default last week's Wednesday.
     """
-    warehouse = _working_copy(spark, data_dir)
+    warehouse, cutoff = _working_copy(spark, data_dir), cutoff or _last_week(2)
     refresh_alerts(warehouse, processed_before=cutoff)
     acknowledgements = read_table(spark, data_dir, ALERT_ACKS)
     acknowledge(warehouse, acknowledgements.where(F.col("acknowledged_at") < cutoff))
@@ -70,17 +74,17 @@ def acknowledge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.drop("alert_id", "detected_at")
 
 
-def publish_views(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
-    """Publish the reporting views, and count each view's rows by its name and in its extract."""
+def publish_views(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
+    """Publish the reporting views, and count their rows for another session and in the extracts."""
     extracts = publishing.publish_views(_working_copy(spark, data_dir), today)
+    client = spark.newSession()
 
     def sizes(name: str) -> DataFrame:
-        view = spark.table(name)
+        view = client.table(full_name(spark, None, name))
         label = [F.lit(name).alias("view_name"), F.lit(len(view.columns)).alias("column_count")]
-        return view.select(*label, F.count("*").alias("view_rows")).unionByName(
-            extracts.read(name).select(*label, F.count("*").alias("extract_rows")),
-            allowMissingColumns=True,
-        )
+        written = extracts.read(name).select(*label, F.count("*").alias("extract_rows"))
+        shown = view.select(*label, F.count("*").alias("view_rows"))
+        return written.unionByName(shown, allowMissingColumns=True)
 
     return (
         reduce(DataFrame.union, map(sizes, extracts.tables))
@@ -89,8 +93,9 @@ def publish_views(spark: SparkSession, data_dir: str, today: date = REPORT_DAY)
     )
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Write the dashboard's data for every filter choice and return the headline cards."""
     warehouse, output = _working_copy(spark, data_dir), scratch_path(spark, "dashboard")
+    today = today or utc_today()
     datasets = publishing.refresh_dashboard(warehouse, today, output, with_overview=False)
     return datasets.read("headline_cards")

@@ -23,7 +23,7 @@ from hearsift.plans.trends import (
 from hearsift.schema import Field, Table
 from hearsift.snapshots.progress import added_since, results_bookmark
 from hearsift.tables import DATE, PROCESSED_FEEDBACK, RAW_FEEDBACK, STRING, WEEKLY_SUMMARY
-from hearsift.warehouse import Transaction, Warehouse
+from hearsift.warehouse import Snapshot, Transaction, Warehouse
 
 _GRAIN = ("week_start", "source", "topic_label")
 
@@ -72,6 +72,14 @@ def refresh_weekly_summary(warehouse: Warehouse) -> DataFrame:
         return _store(transaction, totals.groupBy(*_GRAIN).agg(*summed_totals()))
 
 
+def current_totals(snapshot: Snapshot) -> DataFrame | None:
+    """The stored `WEEKLY_TOTALS`, if they count exactly the results that there are."""
+    counted = snapshot.bookmarks.get(WEEKLY_SUMMARY.name)
+    if counted and counted == results_bookmark(snapshot) | {"processed_before": None}:
+        return snapshot.read(WEEKLY_TOTALS)
+    return None
+
+
 def summarize(totals: DataFrame) -> DataFrame:
     """The summary's figures per week and source, and with a null source for all sources."""
     return (

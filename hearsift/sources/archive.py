@@ -23,7 +23,7 @@ def archived_records(files: DataFrame, records: DataFrame, per_file: Column) ->
     Their `file` column is `per_file`, computed once per file from its file_path and header.
     """
     described = archived_headers(files).select("file_path", per_file.alias("file"))
-    return records.join(described, "file_path")
+    return records.join(lookup_side(described), "file_path")
 
 
 def leading_records(records: DataFrame, count: int) -> DataFrame:

@@ -1,10 +1,13 @@
 """Listings and small text files on any file system that Spark is configured for."""
 
+import copy
 import math
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -27,23 +30,50 @@ class FileInfo:
 
     @property
     def is_hidden(self) -> bool:
-        """Whether the name marks an upload in progress or metadata, which Spark does not read."""
+        """Whether Spark's listings pass over the file, taking it for metadata."""
         return self.name.startswith((".", "_"))
 
+    @property
+    def has_plain_name(self) -> bool:
+        """Whether Spark is sure to read the file as the plain text that it is.
+
+        It overlooks hidden files, decompresses by the ending, and on a local disk fails on a colon.
+        """
+        return not self.is_hidden and self.name.endswith(".csv") and ":" not in self.name
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def under_plain_names(files: Sequence[FileInfo]) -> tuple[dict[str, str], dict[str, str]]:
+    """An alias for each file's path, and the reader options that make the aliases work.
+
+    The aliases are links in a Hadoop view file system, so nothing is copied or renamed.
+    """
+    table = f"files-{uuid.uuid4().hex}"
+    # The checksum layer of the local file system is what fails on a colon.
+    options = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"}
+    for number, file in enumerate(files):
+        options[f"fs.viewfs.mounttable.{table}.link./{number}"] = quote(file.path, safe="/:@")
+    return {f"viewfs://{table}/{number}": file.path for number, file in enumerate(files)}, options
+
+
 class FileSystem:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         self.to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self.hadoop = self.to_path(location).getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self.hadoop = self.to_path(location).getFileSystem(self._settings)
+
+    def beside(self, location: str) -> "FileSystem":
+        """The file system of another location, with the same settings."""
+        other = copy.copy(self)
+        other.hadoop = self.to_path(location).getFileSystem(self._settings)
+        return other
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -55,6 +85,9 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self.hadoop.isDirectory(self.to_path(path))
 
+    def make_folder(self, path: str) -> None:
+        self.hadoop.mkdirs(self.to_path(path))
+
     def files(self, path: str, recursive: bool = False) -> list[FileInfo]:
         """The files in a folder, or the file itself, sorted by path."""
         found = []

@@ -40,14 +40,16 @@ def apply_exactly_once(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply: Callable[[Transaction, DataFrame], object],
+    apply: Callable[[Transaction, DataFrame], Any],
     trigger: Trigger,
+    committed: Callable[[Any], None] = lambda outcome: None,
 ) -> StreamingQuery:
     """Start a query that calls `apply` on each micro-batch, in a transaction of its own.
 
     Spark repeats the last batch if it was stopped before noting its end. The batch number is
     committed together with the batch's changes, so a repeat is recognised and passed over. The
     checkpoint lives in the warehouse, under `name`, because the two are only valid together.
+    After each commit, `committed` gets what `apply` returned.
     """
     bookmark = f"stream:{name}"
 
@@ -56,9 +58,11 @@ def apply_exactly_once(
             applied = transaction.bookmarks.get(bookmark, -1)
             if number < applied:
                 raise RuntimeError(f"the checkpoint of {name} is older than the warehouse's tables")
-            if number > applied:
-                apply(transaction, batch)
-                transaction.bookmarks[bookmark] = number
+            if number == applied:
+                return
+            outcome = apply(transaction, batch)
+            transaction.bookmarks[bookmark] = number
+        committed(outcome)
 
     return (
         stream.writeStream.foreachBatch(on_batch)

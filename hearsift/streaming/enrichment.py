@@ -5,17 +5,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
-from hearsift.enrichment.backlog import backlog, enrich
+from hearsift.enrichment.backlog import Enriched, backlog, enrich
 from hearsift.enrichment.model import Model
 from hearsift.enrichment.responses import check_responses, quarantine_responses
 from hearsift.operators.execution import cached
+from hearsift.operators.joins import IdFilter
 from hearsift.operators.ranking import first_per_key
 from hearsift.operators.rules import sound
 from hearsift.schema import Field, Table
 from hearsift.streaming.batches import UNTIL_CAUGHT_UP, Trigger, apply_exactly_once
+from hearsift.streaming.logged import LoggedStream
 from hearsift.streaming.upserts import KeyedTable
-from hearsift.tables import BIGINT, FIRST_VERSION, PROCESSED_FEEDBACK, STRING, TIMESTAMP
+from hearsift.tables import (
+    BIGINT,
+    FIRST_VERSION,
+    PROCESSED_FEEDBACK,
+    RAW_FEEDBACK,
+    STRING,
+    TIMESTAMP,
+)
 from hearsift.warehouse import Transaction, Warehouse
+from hearsift.warehouse.runs import Run
 
 
 def _newest_per_item(responses: DataFrame) -> DataFrame:
@@ -36,6 +46,7 @@ LATEST_RESPONSES = KeyedTable(
             Field("ai_model_used", STRING),
             Field("responded_at", TIMESTAMP),
         ),
+        order=("feedback_id",),
     ),
     _newest_per_item,
 )
@@ -47,21 +58,31 @@ def enrich_arrivals(
     model: Model,
     version: str = FIRST_VERSION,
     trigger: Trigger = UNTIL_CAUGHT_UP,
-) -> StreamingQuery:
-    """Store one result for each waiting item in a stream of stored feedback rows.
+    triggered_by: str = "manual",
+) -> LoggedStream:
+    """Store one result for each waiting item in a stream of stored feedback rows, and log the run.
 
-    An item that is delivered again, in the same batch or a later one, gets no second result.
+    An item that is delivered again, in the same batch or a later one, gets no second result. If the
+    warehouse keeps the feedback too, an item that has been deleted from it gets none.
     """
+    needed = feedback.select("feedback_id", "raw_text", "ingested_at", "is_processed")
+    unflagged, run = needed.where("NOT is_processed"), Run.start(warehouse, triggered_by)
 
-    def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(batch):
-            waiting = backlog(batch, transaction.read(PROCESSED_FEEDBACK), batch.count())
-            once_each = first_per_key(waiting, ["feedback_id"], ["ingested_at"])
-            enrich(transaction, once_each, model, version)
+    def apply(transaction: Transaction, batch: DataFrame) -> Enriched:
+        items = IdFilter.of(batch)
+        waiting = backlog(batch, items.narrow(transaction.read(PROCESSED_FEEDBACK)))
+        once_each = first_per_key(waiting, ["feedback_id"], ["ingested_at"])
+        if transaction.paths(RAW_FEEDBACK):
+            stored = items.narrow(transaction.read_stored(RAW_FEEDBACK))
+            once_each = once_each.join(stored, "feedback_id", "left_semi")
+        return enrich(transaction, once_each, model, version)
 
-    needed = feedback.select("feedback_id", "raw_text", "ingested_at", "is_processed")
-    unflagged = needed.where("NOT is_processed")
-    return apply_exactly_once(unflagged, warehouse, "enrichment", apply, trigger)
+    def start() -> StreamingQuery:
+        return apply_exactly_once(
+            unflagged, warehouse, "enrichment", apply, trigger, lambda done: done.add_to(run)
+        )
+
+    return LoggedStream(run, start)
 
 
 def track_latest_responses(
@@ -70,7 +91,7 @@ def track_latest_responses(
     """Keep each item's newest valid answer in `LATEST_RESPONSES`, and quarantine invalid ones."""
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(check_responses(transaction, batch, batch.count())) as checked:
+        with cached(check_responses(transaction, batch, IdFilter.of(batch))) as checked:
             LATEST_RESPONSES.upsert(transaction, sound(checked))
             quarantine_responses(transaction, checked)
 

@@ -1,21 +1,28 @@
 """Watch the drop folder and load exports as they arrive."""
 
-from dataclasses import replace
+import hashlib
+import json
+from contextlib import suppress
+from dataclasses import asdict, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from hearsift.enrichment.backlog import enrich
+from hearsift.enrichment.backlog import Enriched, enrich
 from hearsift.enrichment.model import Model
-from hearsift.ingest.drop_folder import unfinished
+from hearsift.ingest.drop_folder import find_exports, unfinished
 from hearsift.ingest.exports import LoadOptions, load_files
+from hearsift.ingest.reports import LoadReport
 from hearsift.sources.filesystem import FileInfo, FileSystem, literal_path
 from hearsift.streaming.batches import UNTIL_CAUGHT_UP, Trigger, apply_exactly_once, file_stream
+from hearsift.streaming.logged import LoggedStream
 from hearsift.tables import FIRST_VERSION
 from hearsift.warehouse import Transaction, Warehouse
+from hearsift.warehouse.runs import Run
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_NOTICE_SCHEMA = "path string, size bigint, modified bigint"
 
 
 def watch_drop_folder(
@@ -24,28 +31,59 @@ def watch_drop_folder(
     options: LoadOptions = LoadOptions(),
     trigger: Trigger = UNTIL_CAUGHT_UP,
     model: Model | None = None,
-) -> StreamingQuery:
+    triggered_by: str = "manual",
+) -> LoggedStream:
     """Load each `.csv` file that appears directly in `folder`, once. Bad records are quarantined.
 
     The stream announces files without reading them. Each batch of files then goes through the
     batch loader, so every file is read by its own header and layout, and large ones in parallel.
     Files that a batch load has finished are left out. Files must appear whole: upload under another
-    name, then rename. With a `model`, new feedback is stored together with its results.
+    ending, then rename. With a `model`, new feedback is stored together with its results.
     """
-    options = replace(options, quarantine_bad_records=True)
-    folder = FileSystem(warehouse.spark, folder).qualify(folder)
-    arrivals = (
-        file_stream(warehouse.spark, options.files_per_commit)
-        .load(literal_path(folder), "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv")
-        .select("path", "length", F.unix_millis("modificationTime"))
-    )
+    spark, options = warehouse.spark, replace(options, quarantine_bad_records=True)
+    folder = FileSystem(spark, folder).qualify(folder)
+    notices = f"{warehouse.location}/_streams/drop_folder_notices"
+    run = Run.start(warehouse, triggered_by)
 
-    def load(transaction: Transaction, batch: DataFrame) -> None:
-        announced = sorted(FileInfo(*row) for row in batch.collect())
+    def load(transaction: Transaction, batch: DataFrame) -> list[LoadReport | Enriched]:
+        announced = sorted({FileInfo(*row) for row in batch.collect()})
         files, _ = unfinished(transaction, [file for file in announced if file.folder == folder])
-        if files:
-            report = load_files(transaction, files, options)
-            if model:
-                enrich(transaction, report.inserted(), model, FIRST_VERSION)
+        if not files:
+            return []
+        report = load_files(transaction, files, options)
+        if not model:
+            return [report]
+        return [report, enrich(transaction, report.inserted(), model, FIRST_VERSION)]
+
+    def count(steps: list[LoadReport | Enriched]) -> None:
+        for step in steps:
+            step.add_to(run)
+
+    def start():
+        arrivals = _arrivals(spark, folder, notices, options.files_per_commit)
+        return apply_exactly_once(arrivals, warehouse, "drop_folder", load, trigger, count)
+
+    return LoggedStream(run, start, partial(_give_notice, spark, folder, notices))
+
+
+def _arrivals(spark: SparkSession, folder: str, notices: str, files_per_batch: int) -> DataFrame:
+    """A stream of the path, size and modification time of each new export."""
+    seen = file_stream(spark, files_per_batch).load(
+        literal_path(folder), "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv"
+    )
+    unseen = file_stream(spark, files_per_batch).load(
+        literal_path(notices), "json", _NOTICE_SCHEMA, pathGlobFilter="*.json"
+    )
+    return unseen.union(seen.select("path", "length", F.unix_millis("modificationTime")))
+
 
-    return apply_exactly_once(arrivals, warehouse, "drop_folder", load, trigger)
+def _give_notice(spark: SparkSession, folder: str, notices: str) -> None:
+    """Write a notice for each export that Spark's file source overlooks because of its name."""
+    file_system = FileSystem(spark, notices)
+    file_system.make_folder(notices)
+    for file in find_exports(spark, folder)[0]:
+        entry = json.dumps(asdict(file))
+        path = f"{notices}/{hashlib.sha256(entry.encode()).hexdigest()}.json"
+        if file.is_hidden and not file_system.exists(path):
+            with suppress(FileExistsError):
+                file_system.create_text(path, entry)

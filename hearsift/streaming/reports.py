@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 from hearsift.functions.dates import week_start
 from hearsift.maintenance.compaction import compact
 from hearsift.operators.execution import cached, in_parallel
-from hearsift.operators.joins import narrowed_to
+from hearsift.operators.joins import IdFilter
 from hearsift.plans.common import join_pairs
 from hearsift.plans.trends import (
     TOTALS_FIELDS,
@@ -40,6 +40,7 @@ KEYWORD_COUNTS = KeyedTable(
             Field("topic_label", STRING),
             Field("frequency", BIGINT),
         ),
+        order=("keyword",),
     ),
     _added_frequencies,
 )
@@ -73,8 +74,10 @@ WEEKLY_TREND = Table(
 _FEEDBACK_WEEKS = Table(
     "weekly_trend_feedback",
     (Field("feedback_id", BIGINT), Field("week_start", DATE), Field("source", STRING)),
+    order=("feedback_id",),
 )
 _BATCHES_PER_COMPACTION = 100
+_BATCH_COUNT = "weekly_trend_batches"
 
 # The results that came before their feedback. They leave this table when it arrives.
 _EARLY_RESULTS = Table(
@@ -110,8 +113,9 @@ def track_topic_changes(
     keys = ("week_start", "topic_label")
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
+        feedback = IdFilter.of(batch).narrow(transaction.read_stored(RAW_FEEDBACK))
         counts = (
-            topic_week_counts(join_pairs(transaction.read(RAW_FEEDBACK), batch))
+            topic_week_counts(join_pairs(feedback, batch))
             .union(transaction.read(TOPIC_CHANGES).select(*keys, "current_count"))
             .groupBy(*keys)
             .agg(F.sum("current_count").alias("current_count"))
@@ -138,15 +142,15 @@ def track_weekly_trend(
 
 
 def _add_to_trend(transaction: Transaction, batch: DataFrame) -> None:
-    compact(transaction, _FEEDBACK_WEEKS, min_folders=_BATCHES_PER_COMPACTION)
+    batches = transaction.bookmarks[_BATCH_COUNT] = transaction.bookmarks.get(_BATCH_COUNT, 0) + 1
+    if batches % _BATCHES_PER_COMPACTION == 0:
+        compact(transaction, _FEEDBACK_WEEKS)
     with cached(batch) as events:
         transaction.append(_FEEDBACK_WEEKS, events.where("NOT is_result"))
         uncounted = transaction.read(_EARLY_RESULTS).union(
             events.where("is_result").select(_EARLY_RESULTS.columns)
         )
-        known = narrowed_to(
-            transaction.read(_FEEDBACK_WEEKS), uncounted, ["feedback_id"], uncounted.count()
-        )
+        known = IdFilter.of(uncounted).narrow(transaction.read(_FEEDBACK_WEEKS))
         with cached(uncounted.join(known, "feedback_id", "left")) as joined:
             added = sentiment_totals(joined.where("week_start IS NOT NULL"), "week_start", "source")
             trend = (

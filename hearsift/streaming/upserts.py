@@ -1,35 +1,39 @@
-"""Upserts whose cost follows the size of the batch rather than that of the table."""
+"""Upserts that rewrite only the files which a batch touches."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hearsift.operators.execution import checkpointed
+from hearsift.operators.joins import IdFilter, lookup_side
 from hearsift.schema import Table
-from hearsift.warehouse import Snapshot, Transaction
+from hearsift.tables import BIGINT
+from hearsift.warehouse import Transaction
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. `combine` reduces any set of its rows to that.
+    """A table whose files hold one row per key. `combine` reduces any set of its rows to that.
 
-    A table of up to `rewrite_rows` rows is rewritten by every upsert. A larger one takes up to
-    `max_pending` upserts as appends, which `read` folds in, before it is rewritten.
+    The table must be ordered by a key column that is never null.
     """
 
     table: Table
     combine: Callable[[DataFrame], DataFrame]
-    rewrite_rows: int = 10_000_000
-    max_pending: int = 20
-
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        rows = snapshot.read(self.table)
-        return self.combine(rows) if len(snapshot.folders(self.table)) > 1 else rows
 
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
-        rows = self.table.conform(rows)
-        sizes = transaction.state(self.table).folders.values()
-        if sum(sizes) > self.rewrite_rows and len(sizes) <= self.max_pending:
-            transaction.append(self.table, self.combine(rows))
-        else:
-            transaction.replace(self.table, self.combine(transaction.read(self.table).union(rows)))
+        batch = checkpointed(self.combine(self.table.conform(rows)))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return self.table.in_ranges(self.combine(stored.union(batch)))
+
+        touched = transaction.files_with(self.table, lambda stored: self._near(stored, batch))
+        transaction.rewrite(self.table, touched, merged)
+
+    def _near(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The stored rows that share their leading key column with the batch."""
+        key = self.table.order[0]
+        if batch.schema[key].dataType == BIGINT:
+            return IdFilter.of(batch, key).select(stored)
+        return stored.join(lookup_side(batch.select(key)), key, "left_semi")

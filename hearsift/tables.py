@@ -41,6 +41,7 @@ RAW_FEEDBACK = Table(
         Field("is_processed", BOOLEAN, required=True, default="false"),
     ),
     id_column="feedback_id",
+    order=("feedback_id",),
 )
 
 # One model result for a feedback item.
@@ -60,6 +61,7 @@ PROCESSED_FEEDBACK = Table(
         Field("processing_version", STRING, max_length=20, default=f"'{FIRST_VERSION}'"),
     ),
     id_column="processed_id",
+    order=("feedback_id", "processed_id"),
 )
 
 # New results are also held to the topic list, which stored history need not keep.
@@ -140,6 +142,7 @@ RUN_LOG = Table(
         Field("triggered_by", STRING, max_length=50, default="'manual'"),
     ),
     id_column="run_id",
+    order=("run_id",),
 )
 
 WAREHOUSE_TABLES = (RAW_FEEDBACK, PROCESSED_FEEDBACK, WEEKLY_SUMMARY, TOPIC_SPIKE_ALERTS, RUN_LOG)
@@ -157,9 +160,11 @@ QUARANTINE = Table(
         Field("content", STRING),
         Field("quarantined_at", TIMESTAMP, required=True, default=NOW),
     ),
+    order=("origin", "position"),
 )
 
-# One export file that a load has finished. Size and modification time tell its versions apart.
+# One load of an export file. Size and modification time tell the file's versions apart. If a cap
+# ended the load early, `stopped_after` is the last record that it took.
 LOADED_FILES = Table(
     "loaded_files",
     (
@@ -169,7 +174,9 @@ LOADED_FILES = Table(
         Field("layout", STRING),
         Field("rows_inserted", BIGINT, required=True),
         Field("loaded_at", TIMESTAMP, required=True, default=NOW),
+        Field("stopped_after", BIGINT),
     ),
+    order=("path",),
 )
 
 # One archived export file.
@@ -235,6 +242,32 @@ ALERT_ACKS = Table(
     ),
 )
 
+# One feedback item that a branch collected and labelled itself.
+BRANCH_FEEDBACK = Table(
+    "branch_feedback",
+    (
+        Field("item_id", BIGINT),
+        Field("source", STRING),
+        Field("raw_text", STRING),
+        Field("feedback_date", DATE),
+        Field("ingested_at", TIMESTAMP),
+        Field("topic_label", STRING),
+    ),
+)
+
+# One report of the help desk on a support ticket; `resolved_at` is null while the ticket is open.
+TICKET_OUTCOMES = Table(
+    "ticket_outcomes",
+    (
+        Field("outcome_id", BIGINT),
+        Field("feedback_id", BIGINT),
+        Field("staff_priority", STRING),
+        Field("opened_at", TIMESTAMP),
+        Field("resolved_at", TIMESTAMP),
+        Field("recorded_at", TIMESTAMP),
+    ),
+)
+
 # The word list of the built-in model; `kind` is positive, negative, stop or topic.
 CUE_TERMS = Table(
     "cue_terms",

@@ -1,8 +1,8 @@
 """DuckDB SQL that states what the queries return, as an independent check on them.
 
 A package's `sql` folder has one file per query, under the query function's name, and files for the
-parts that queries share. `{{name}}` includes a file of the same folder, and `{{package/name}}` one
-from another package of this library.
+parts that queries share. `{{name}}` includes a file of the same folder, `{{package/name}}` one from
+a package of this library, and `{{../package/name}}` one from a package beside the statement's own.
 
 DuckDB divides in floating point. A half is exact there only if it is the whole fraction, so the
 statements scale a quotient up, round it to a whole number and scale it back.
@@ -14,15 +14,16 @@ from collections.abc import Callable
 from pathlib import Path
 
 _LIBRARY = Path(__file__).parent
-_INCLUDE = re.compile(r"\{\{(?:(\w+)/)?(\w+)\}\}")
+_INCLUDE = re.compile(r"\{\{(\.\./)?(?:(\w+)/)?(\w+)\}\}")
 
 
 def expand(sql: str, folder: Path = _LIBRARY) -> str:
     """Replace the includes in a statement that belongs to `folder`."""
 
     def included(match: re.Match) -> str:
-        package, name = match.groups()
-        home = _LIBRARY / package / "sql" if package else folder
+        is_beside, package, name = match.groups()
+        root = folder.parents[1] if is_beside else _LIBRARY
+        home = root / package / "sql" if package else folder
         return "\n" + expand((home / f"{name}.sql").read_text("utf-8"), home)
 
     return _INCLUDE.sub(included, sql)

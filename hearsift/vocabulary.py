@@ -25,4 +25,7 @@ CATCH_ALL_TOPICS = ("General Positive", "General Negative", "Other")
 
 SEVERITIES = ("info", "warning", "critical")
 
+# The priorities that help desk staff give to tickets, rising.
+STAFF_GRADES = ("low", "medium", "high", "critical")
+
 RUN_STATUSES = ("running", "success", "failed")

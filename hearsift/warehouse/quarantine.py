@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearsift.operators.joins import without_keys
 from hearsift.operators.rules import VIOLATIONS
 from hearsift.tables import QUARANTINE
 from hearsift.warehouse.transaction import Transaction
@@ -14,11 +15,13 @@ def quarantine(
     origin: Column,
     position: str,
     content: Column | None = None,
+    once: bool = False,
 ) -> int:
     """Store rows that have violations and return their number.
 
     `origin` and the `position` column say where a row came from. `content` is what is kept of it,
-    by default all its columns as JSON.
+    by default all its columns as JSON. With `once`, rows whose origin and position are in the
+    quarantine already are left out.
     """
     if content is None:
         content = F.to_json(F.struct(*refused.drop(VIOLATIONS).columns))
@@ -28,6 +31,8 @@ def quarantine(
         F.split(VIOLATIONS, ",").alias("reasons"),
         content.alias("content"),
     )
+    if once and transaction.paths(QUARANTINE):
+        entries = without_keys(entries, transaction.read(QUARANTINE), ["origin", "position"])
     return transaction.append(QUARANTINE, entries).count
 
 

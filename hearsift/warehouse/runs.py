@@ -1,4 +1,7 @@
-"""The run log: one row for every run of a load or enrichment job."""
+"""The run log: one row for every execution of a load or enrichment, batch or stream.
+
+The row is stored as `running` before the work begins, so a run that is killed leaves a trace.
+"""
 
 import logging
 from collections.abc import Iterator
@@ -7,20 +10,26 @@ from contextvars import ContextVar
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from hearsift.functions.dates import utc_now
 from hearsift.sources.parquet import local_frame
 from hearsift.tables import RUN_LOG
 from hearsift.warehouse.store import ConcurrentWrite, Warehouse
+from hearsift.warehouse.transaction import Transaction
 
 log = logging.getLogger(__name__)
 
-# All jobs share the log, so two that end together may have to take turns.
-_WRITE_ATTEMPTS = 5
+# All jobs share the log, so two that start or end together may have to take turns.
+_WRITE_ATTEMPTS = 8
 
 
 @dataclass
 class Run:
-    """The figures of a run in progress. `notes` end up in its error_message."""
+    """A run in progress. `notes` end up in its error_message, each once.
+
+    A job sets `has_failed` if it achieved nothing, although it did not have to stop.
+    """
 
     warehouse: Warehouse
     triggered_by: str
@@ -29,10 +38,73 @@ class Run:
     rows_processed: int = 0
     rows_failed: int = 0
     notes: list[str] = field(default_factory=list)
+    has_failed: bool = False
+    run_id: int | None = None
+    _folder: str | None = None
+
+    @classmethod
+    def start(cls, warehouse: Warehouse, triggered_by: str) -> "Run":
+        run = cls(warehouse, triggered_by)
+        run._store("running")
+        return run
 
     def note(self, message: str) -> None:
         log.warning(message)
-        self.notes.append(message)
+        if message not in self.notes:
+            self.notes.append(message)
+
+    @contextmanager
+    def ending(self) -> Iterator[None]:
+        """End the run with the block, as a failure if that raises."""
+        try:
+            yield
+        except BaseException as error:
+            self.end(error)
+            raise
+        self.end()
+
+    def end(self, error: BaseException | None = None) -> None:
+        """Complete the run's row: as a failure if there was an `error`, else as a success."""
+        if error:
+            self.notes.append(str(error) or type(error).__name__)
+        status = "failed" if error or self.has_failed else "success"
+        counts = (self.rows_ingested, self.rows_processed, self.rows_failed)
+        log.info("%s: %d rows ingested, %d processed, %d failed", status, *counts)
+        self._store(status)
+
+    def _store(self, status: str) -> None:
+        for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
+            try:
+                with self.warehouse.transaction() as transaction:
+                    run_id = self.run_id or transaction.last_id(RUN_LOG) + 1
+                    folder = self._write_row(transaction, run_id, status)
+            except ConcurrentWrite:
+                if not attempts_left:
+                    raise
+            else:
+                self.run_id, self._folder = run_id, folder
+                return
+
+    def _write_row(self, transaction: Transaction, run_id: int, status: str) -> str:
+        """Put the run's row in place of its earlier one, and return the folder that has it."""
+        row = {
+            "run_id": run_id,
+            "run_started_at": self.started_at,
+            "run_completed_at": None if status == "running" else utc_now(),
+            "rows_ingested": self.rows_ingested,
+            "rows_processed": self.rows_processed,
+            "rows_failed": self.rows_failed,
+            "status": status,
+            "error_message": "; ".join(self.notes) or None,
+            "triggered_by": self.triggered_by,
+        }
+        # The earlier row has its folder to itself, unless the log was compacted meanwhile.
+        if self._folder and not transaction.withdraw(RUN_LOG, self._folder):
+            is_own = F.col("run_id") == run_id
+            files = transaction.files_with(RUN_LOG, lambda rows: rows.where(is_own))
+            transaction.rewrite(RUN_LOG, files, lambda rows: rows.where(~is_own))
+        entry = local_frame(transaction.spark, [row], RUN_LOG.schema)
+        return transaction.append(RUN_LOG, entry).folder
 
 
 _current_run: ContextVar[Run | None] = ContextVar("current_run", default=None)
@@ -48,39 +120,10 @@ def logged_run(warehouse: Warehouse, triggered_by: str = "manual") -> Iterator[R
     if outer and outer.warehouse.location == warehouse.location:
         yield outer
         return
-    run = Run(warehouse, triggered_by)
+    run = Run.start(warehouse, triggered_by)
     token = _current_run.set(run)
     try:
-        yield run
-    except BaseException as error:
-        run.notes.append(str(error) or type(error).__name__)
-        _append(run, "failed")
-        raise
-    else:
-        _append(run, "success")
+        with run.ending():
+            yield run
     finally:
         _current_run.reset(token)
-
-
-def _append(run: Run, status: str) -> None:
-    row = {
-        "run_started_at": run.started_at,
-        "run_completed_at": utc_now(),
-        "rows_ingested": run.rows_ingested,
-        "rows_processed": run.rows_processed,
-        "rows_failed": run.rows_failed,
-        "status": status,
-        "error_message": "; ".join(run.notes) or None,
-        "triggered_by": run.triggered_by,
-    }
-    counts = (run.rows_ingested, run.rows_processed, run.rows_failed)
-    log.info("%s: %d rows ingested, %d processed, %d failed", status, *counts)
-    entry = local_frame(run.warehouse.spark, [row], RUN_LOG.schema).drop(RUN_LOG.id_column)
-    for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
-        try:
-            with run.warehouse.transaction() as transaction:
-                transaction.append(RUN_LOG, entry)
-            return
-        except ConcurrentWrite:
-            if not attempts_left:
-                raise

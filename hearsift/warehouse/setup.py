@@ -30,8 +30,8 @@ class SetupReport:
 def set_up(warehouse: Warehouse, history: Mapping[str, DataFrame] | None = None) -> SetupReport:
     """Create the tables that are absent and fill them from `history`, which is keyed by table name.
 
-    Tables that exist are left alone, so this is safe to run again. History is moved in unchanged:
-    rows that break a rule are reported, not refused.
+    Tables that exist are left alone, so this is safe to run again. History is moved in unchanged
+    but for its order: rows that break a rule are reported, not refused.
     """
     history = history or {}
     with warehouse.transaction() as transaction:
@@ -39,8 +39,8 @@ def set_up(warehouse: Warehouse, history: Mapping[str, DataFrame] | None = None)
         filled = [table for table in absent if table.name in history]
         for table in absent:
             transaction.create(table)
-        writes = [partial(transaction.append, table, history[table.name]) for table in filled]
-        in_parallel(warehouse.spark, *writes)
+        moved = [(table, table.in_ranges(history[table.name])) for table in filled]
+        in_parallel(warehouse.spark, *(partial(transaction.append, *move) for move in moved))
     created = [table.name for table in absent]
     if not filled:
         return SetupReport(created)

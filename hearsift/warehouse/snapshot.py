@@ -1,15 +1,16 @@
 """Read the warehouse as it was at one commit."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearsift.schema import Table
-from hearsift.sources.filesystem import literal_path
+from hearsift.sources.filesystem import FileInfo, FileSystem, literal_path
 from hearsift.sources.parquet import local_frame
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 
@@ -22,14 +23,16 @@ FLAGS_COVER = "flags_cover"
 class TableState:
     """What a commit records about one table.
 
-    `folders` maps each folder to its row count. Counts and `last_id` are None for attached data
-    that has not been read yet. `rewrites` counts how often the rows were replaced.
+    `paths` are folders, or single files where the rest of their folder has been replaced. `last_id`
+    is None for attached data that has not been read yet. `rewrites` counts the changes other than
+    appending rows with new ids, and `claims` how often a job needed the table to itself.
     """
 
     schema: dict[str, Any]
-    folders: dict[str, int | None] = field(default_factory=dict)
+    paths: list[str] = field(default_factory=list)
     last_id: int | None = 0
     rewrites: int = 0
+    claims: int = 0
 
 
 class Snapshot:
@@ -48,25 +51,31 @@ class Snapshot:
             return self.tables[table]
         return self.tables.get(table.name) or TableState(table.schema.jsonValue())
 
-    def folders(self, table: Table | str) -> list[str]:
-        """The Parquet paths that make up a table, for tools that read the files themselves."""
-        return [self._resolve(folder) for folder in self.state(table).folders]
-
-    def folders_with(self, table: Table, keys: DataFrame) -> list[str]:
-        """The `folders` that hold a row with one of the given keys, and any attached ones."""
-        sizes = {self._resolve(folder): size for folder, size in self.state(table).folders.items()}
-        own = [folder for folder, size in sizes.items() if size is not None]
-        if not own:
-            return list(sizes)
-        parent = F.expr("split_part(_metadata.file_path, '/', -2) AS parent")
-        located = self._scan(own, table.schema).select(*keys.columns, parent)
-        found = located.join(keys, keys.columns, "left_semi").select("parent").distinct().collect()
-        endings = tuple(f"/{row.parent}" for row in found)
-        return [folder for folder in sizes if folder not in own or folder.endswith(endings)]
+    def paths(self, table: Table | str) -> list[str]:
+        """The Parquet folders and files that make up a table, for tools that read them directly."""
+        return [self._resolve(path) for path in self.state(table).paths]
+
+    def files(self, table: Table | str) -> list[FileInfo]:
+        """The Parquet files that make up a table."""
+        return self._list(self.paths(table))
+
+    def files_with(self, table: Table, wanted: Callable[[DataFrame], DataFrame]) -> list[FileInfo]:
+        """The `files` that hold any of the rows that the filter `wanted` lets through."""
+        if not self.state(table).paths:
+            return []
+        located = self.read_stored(table).select("*", "_metadata.file_name")
+        found = wanted(located).select("file_name").distinct().collect()
+        names = {unquote(row.file_name) for row in found}
+        return [file for file in self.files(table) if file.name in names]
+
+    def read_stored(self, table: Table | str) -> DataFrame:
+        """A table's rows as they are in its files, which costs no join."""
+        schema = getattr(table, "schema", None) or StructType.fromJson(self.state(table).schema)
+        return self._scan(self.paths(table), schema)
 
     def read(self, table: Table | str) -> DataFrame:
-        state = self.state(table)
-        rows = self._scan(list(state.folders), StructType.fromJson(state.schema))
+        """A table's rows. Feedback is flagged as processed from the moment its result is stored."""
+        rows = self.read_stored(table)
         if table not in (RAW_FEEDBACK, RAW_FEEDBACK.name) or FLAGS_COVER not in self.bookmarks:
             return rows
         # The ids are distinct, so Spark drops this join from plans that do not use the flag.
@@ -83,13 +92,23 @@ class Snapshot:
         known = self.state(table).last_id
         if known is not None or not table.id_column:
             return known or 0
-        return max(self.read(table).agg(F.max(table.id_column)).first()[0] or 0, 0)
-
-    def _resolve(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.location}/{folder}"
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
+        return max(self.read_stored(table).agg(F.max(table.id_column)).first()[0] or 0, 0)
+
+    def _resolve(self, path: str) -> str:
+        return path if ":/" in path else f"{self.location}/{path}"
+
+    def _list(self, paths: Sequence[str]) -> list[FileInfo]:
+        own, found = FileSystem(self.spark, self.location), []
+        for path in paths:
+            file_system = own if path.startswith(self.location) else own.beside(path)
+            for file in file_system.files(path, recursive=True):
+                if "=" in file.folder[len(path) :]:
+                    raise ValueError(f"the files of {path} lack its partition columns")
+                if path in (file.path, file.folder) and not file.is_hidden:
+                    found.append(file)
+        return found
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
             return local_frame(self.spark, [], schema)
-        paths = [literal_path(self._resolve(folder)) for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*map(literal_path, paths))

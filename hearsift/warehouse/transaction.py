@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearsift.operators.execution import ample_partitions
 from hearsift.schema import Table
-from hearsift.sources.filesystem import FileSystem
+from hearsift.sources.filesystem import FileInfo, FileSystem
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse.snapshot import FLAGS_COVER, Snapshot, TableState
 
@@ -24,6 +25,7 @@ class Written:
     rows: DataFrame
     count: int
     folder: str
+    first_id: int | None
 
 
 class Transaction(Snapshot):
@@ -36,10 +38,20 @@ class Transaction(Snapshot):
         """Make the table exist; one that does already stays as it is."""
         self.tables[table.name] = self.state(table)
 
-    def attach(self, table: Table, path: str) -> None:
+    def attach(self, table: Table, *paths: str) -> None:
         """Make existing Parquet data a table's content, without copying or ever modifying it."""
-        folders = {FileSystem(self.spark, path).qualify(path): None}
-        self._update(table, folders=folders, last_id=None, rewrites=self.state(table).rewrites + 1)
+        own = FileSystem(self.spark, self.location)
+        qualified = [own.beside(path).qualify(path) for path in paths]
+        self._update(table, paths=qualified, last_id=None, rewrites=self.state(table).rewrites + 1)
+
+    def claim(self, table: Table) -> None:
+        """Conflict with any job that writes the table meanwhile, as if this one wrote it too."""
+        self._update(table, claims=self.state(table).claims + 1)
+
+    def last_id(self, table: Table) -> int:
+        if self.state(table).last_id is None:
+            self._update(table, last_id=super().last_id(table))
+        return self.state(table).last_id
 
     def append(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> Written:
         """Add rows, filling in defaults and, if they have no id column, new ids.
@@ -47,16 +59,15 @@ class Transaction(Snapshot):
         The columns named in `keep` are stored beside the table's own and show in the result, which
         lets a job report where each new row came from.
         """
+        last_id = self.last_id(table)
         written = self._write(table, rows, keep)
-        folders = self.state(table).folders
-        # An empty write is worth listing only as a table's first folder, to show its columns.
-        if written.count or not folders:
-            self._update(table, folders=folders | {written.folder: written.count})
+        # Jobs that follow a table by its last id would miss rows that bring older ids of their own.
+        if written.first_id is not None and written.first_id <= last_id:
+            self._update(table, rewrites=self.state(table).rewrites + 1)
         return written
 
     def append_results(self, results: DataFrame, keep: Sequence[str] = ()) -> Written:
         """Add new results. Their feedback reads as processed from then on."""
-        self._update(PROCESSED_FEEDBACK, last_id=self.last_id(PROCESSED_FEEDBACK))
         self.bookmarks.setdefault(FLAGS_COVER, self.last_id(PROCESSED_FEEDBACK))
         return self.append(PROCESSED_FEEDBACK, results, keep)
 
@@ -78,21 +89,34 @@ class Transaction(Snapshot):
     def rewrite(
         self,
         table: Table,
-        folders: Sequence[str],
+        files: Sequence[FileInfo],
         change: Callable[[DataFrame], DataFrame],
         same_rows: bool = False,
-    ) -> None:
-        """Replace some of a table's `folders` by one that holds their rows after `change`.
+    ) -> Written:
+        """Replace some of a table's `files` by new ones that hold their rows after `change`.
 
         With `same_rows`, reports that follow the table need not start afresh.
         """
-        if not folders:
-            return
-        state, replaced = self.state(table), set(map(self._resolve, folders))
-        kept = {name: n for name, n in state.folders.items() if self._resolve(name) not in replaced}
-        rewrites = state.rewrites if same_rows else state.rewrites + 1
-        self._update(table, folders=kept, last_id=self.last_id(table), rewrites=rewrites)
-        self.append(table, change(self._scan(folders, table.schema)))
+        replaced = {file.path for file in files}
+        touched = replaced | {file.folder for file in files}
+        paths = self.paths(table)
+        others = [file.path for file in self._list([path for path in paths if path in touched])]
+        self._update(
+            table,
+            last_id=self.last_id(table),
+            paths=[p.removeprefix(f"{self.location}/") for p in paths + others if p not in touched],
+            rewrites=self.state(table).rewrites + (not same_rows),
+        )
+        return self._write(table, change(self._scan(sorted(replaced), table.schema)))
+
+    def withdraw(self, table: Table, folder: str) -> bool:
+        """Take the folder of an earlier write out of a table. False if it has been rewritten."""
+        state = self.state(table)
+        if folder not in state.paths:
+            return False
+        others = [path for path in state.paths if path != folder]
+        self._update(table, paths=others, rewrites=state.rewrites + 1)
+        return True
 
     def with_new_ids(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give the rows that have no id a new one. The frame must be written, and only once.
@@ -100,7 +124,6 @@ class Transaction(Snapshot):
         Each partition draws from its own residue class above the last id, so there is no sort and
         no second pass, and a retried task cannot collide with another. Ids may have gaps.
         """
-        self._update(table, last_id=self.last_id(table))
         stride = ample_partitions(self.spark)
         # The low 33 bits of this id are the row's place in its partition.
         place = f"monotonically_increasing_id() % {2**33}"
@@ -109,22 +132,24 @@ class Transaction(Snapshot):
             new_id = F.coalesce(table.id_column, new_id)
         return rows.coalesce(stride).withColumn(table.id_column, new_id)
 
-    def _write(self, table: Table, rows: DataFrame, keep: Sequence[str]) -> Written:
-        figures = [F.count("*").alias("count")]
-        if table.id_column:
-            figures.append(F.max(table.id_column).alias("last_id"))
-            if table.id_column not in rows.columns:
-                rows = self.with_new_ids(table, rows)
-        rows = table.conform(rows, *keep)
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        seen = Observation()
-        writer = rows.observe(seen, *figures).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    def _write(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> Written:
+        # New ids ascend within each partition, so they continue the order of the other columns.
+        if order := list(takewhile(set(rows.columns).__contains__, table.order)):
+            rows = rows.sortWithinPartitions(order)
+        if table.id_column and table.id_column not in rows.columns:
+            rows = self.with_new_ids(table, rows)
+        rows, ids = table.conform(rows, *keep), F.expr(table.id_column or "bigint(NULL)")
+        folder, seen = f"{table.name}/{uuid.uuid4().hex}", Observation()
+        figures = F.array(F.count("*"), F.min(ids), F.max(ids)).alias("figures")
+        writer = rows.observe(seen, figures).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.parquet(self._resolve(folder))
-        observed = seen.get
-        self.create(table)
-        if table.id_column:
-            self._update(table, last_id=max(self.last_id(table), observed["last_id"] or 0))
-        return Written(self._scan([folder], rows.schema), observed["count"], folder)
+
+        count, first_id, last_id = seen.get["figures"]
+        paths = self.state(table).paths
+        # An empty write is worth listing only as a table's first folder, to show its columns.
+        listed = [*paths, folder] if count or not paths else paths
+        self._update(table, last_id=max(self.last_id(table), last_id or 0), paths=listed)
+        return Written(self._scan([self._resolve(folder)], rows.schema), count, folder, first_id)
 
     def _update(self, table: Table, **changes: Any) -> None:
         self.tables[table.name] = replace(self.state(table), **changes)

@@ -1,16 +1,27 @@
 """Jobs chained from end to end."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from hearsift.enrichment.backlog import enrich_backlog
 from hearsift.enrichment.model import Model
+from hearsift.enrichment.starter_terms import starter_terms
+from hearsift.enrichment.word_list import WordListModel
+from hearsift.functions.dates import utc_today
+from hearsift.ingest.drop_folder import find_exports
 from hearsift.ingest.exports import LoadOptions, load_exports
 from hearsift.plans.views import weekly_sentiment_trend
-from hearsift.snapshots.publishing import stored_pairs
-from hearsift.warehouse import Warehouse
+from hearsift.snapshots.alerts import refresh_alerts
+from hearsift.snapshots.live_views import define_live_views
+from hearsift.snapshots.publishing import refresh_dashboard, stored_pairs
+from hearsift.snapshots.weekly_summary import refresh_weekly_summary
+from hearsift.warehouse import Snapshot, Warehouse
 from hearsift.warehouse.runs import logged_run
 from hearsift.warehouse.setup import set_up
 
+_NEW_FILES_ONLY = LoadOptions(quarantine_bad_records=True, resume=True)
+
 
 def exports_to_trend(warehouse: Warehouse, folder: str, model: Model) -> DataFrame:
     """Load a drop folder's new files, enrich all that waits and return the weekly trend.
@@ -20,6 +31,32 @@ def exports_to_trend(warehouse: Warehouse, folder: str, model: Model) -> DataFra
     """
     set_up(warehouse)
     with logged_run(warehouse):
-        load_exports(warehouse, folder, LoadOptions(quarantine_bad_records=True, resume=True))
+        load_exports(warehouse, folder, _NEW_FILES_ONLY)
         enrich_backlog(warehouse, model)
     return weekly_sentiment_trend(stored_pairs(warehouse.snapshot()))
+
+
+def scheduled_refresh(
+    warehouse: Warehouse,
+    folder: str,
+    today: date | None = None,
+    model: Model | None = None,
+    database: str | None = None,
+) -> Snapshot:
+    """The recurring run: take in what is new, and bring every report up to date.
+
+    It loads the drop folder's new files, if there are any, enriches all that waits, and updates the
+    weekly summary, the spike alerts and the live views in `database`. It returns the dashboard's
+    datasets, which it writes to the warehouse's subfolder `dashboard`. The model is by default the
+    built-in word list. The whole is logged as one run, and each step is a commit that a later run
+    builds on, so it is safe to run again after a stop.
+    """
+    set_up(warehouse)
+    with logged_run(warehouse):
+        if any(find_exports(warehouse.spark, folder)):
+            load_exports(warehouse, folder, _NEW_FILES_ONLY)
+        enrich_backlog(warehouse, model or WordListModel(starter_terms(warehouse.spark)))
+        refresh_weekly_summary(warehouse)
+        refresh_alerts(warehouse)
+        define_live_views(warehouse, today, database)
+        return refresh_dashboard(warehouse, today or utc_today(), f"{warehouse.location}/dashboard")

@@ -10,9 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from hearsift.functions.dates import TODAY_VARIABLE
 from hearsift.session import build_session
 from hearsift.warehouse import Warehouse
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.rows import LAST_DAY
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     # Python workers import the models that the tests define, wherever pytest was started.
     paths = [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH")]
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+    os.environ[TODAY_VARIABLE] = LAST_DAY.isoformat()
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC on purpose: no result may depend on it.

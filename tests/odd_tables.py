@@ -80,6 +80,10 @@ HEADERS = {
     "2025-06-19_café.csv": "source_id,raw_text,rating,author,feedback_date,product_name",
     "2025-06-20_yelp.csv": "review_id,user_id,business_id,stars,text,date",
     "2025-06-21_yelp.CSV": "review_id,text",
+    "_hidden.csv": "raw_text,rating",
+    ".yelp.csv": "review_id,text",
+    "2025-06-22T10:00.csv": "source_id,raw_text",
+    "plain.csv.gz": "raw_text",
     "notes.amazon": "raw_text",
     "yelp/batch.csv": "raw_text,rating",
 }
@@ -175,6 +179,16 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
             tables.CUE_TERMS: [dict(zip(tables.CUE_TERMS.columns, cue)) for cue in CUES],
             tables.EXPORT_FILES: _export_files(),
             tables.EXPORT_RECORDS: _export_records(chance),
+            tables.TICKET_OUTCOMES: rows(
+                "outcome_id",
+                chance.sample(range(5000), 500),
+                feedback_id=[None, 0, *ITEM_IDS],
+                staff_priority=[None, "low", "low", "critical", "High"],
+                opened_at=[None, *INSTANTS[:5]],
+                resolved_at=[None, *INSTANTS],
+                recorded_at=INSTANTS[:2],
+            ),
+            tables.BRANCH_FEEDBACK: rows("item_id", range(100), **feedback, topic_label=LABELS),
         },
     )
 
@@ -189,6 +203,8 @@ def write_empty_tables(folder: Path) -> str:
         tables.ALERT_ACKS,
         tables.CUE_TERMS,
         tables.EXPORT_RECORDS,
+        tables.TICKET_OUTCOMES,
+        tables.BRANCH_FEEDBACK,
     )
     return _write(folder, {table: [] for table in empty} | {tables.EXPORT_FILES: _export_files()})
 

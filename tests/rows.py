@@ -14,10 +14,13 @@ from hearsift.plans.common import join_pairs
 from hearsift.schema import Table
 from hearsift.sources.parquet import local_frame
 from hearsift.tables import CUE_TERMS, DATE, PROCESSED_FEEDBACK, RAW_FEEDBACK
-from hearsift.warehouse import Warehouse
+from hearsift.warehouse import Transaction, Warehouse
 
 NOON = datetime(2025, 5, 5, 12, tzinfo=UTC)
 
+# The day on which the realistic and the odd tables end.
+LAST_DAY = date(2025, 6, 29)
+
 
 def at(hours: float) -> datetime:
     return NOON + timedelta(hours=hours)
@@ -128,3 +131,15 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def written_plans(monkeypatch) -> dict[str, str]:
+    """From now on, the plan of the latest write to each table of any warehouse."""
+    plans, write = {}, Transaction._write
+
+    def recording(transaction, table, rows, *rest):
+        plans[table.name] = physical_plan(rows)
+        return write(transaction, table, rows, *rest)
+
+    monkeypatch.setattr(Transaction, "_write", recording)
+    return plans

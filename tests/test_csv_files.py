@@ -7,35 +7,36 @@ import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from hearsift.functions.csv_text import header_names
 from hearsift.ingest.inspection import scan_csv_folder
 from hearsift.sources import csv_files
-from hearsift.sources.csv_files import SMALL_FILE_BYTES, read_records
+from hearsift.sources.csv_files import read_csv_files
 from hearsift.sources.filesystem import FileSystem
-from tests.rows import settings, sorted_values, write_files
+from tests.rows import physical_plan, settings, sorted_values, write_files
 
-BOTH_READERS = pytest.mark.parametrize("small_file_bytes", [SMALL_FILE_BYTES, 0])
+ANY_BLOCKS = pytest.mark.parametrize("block_bytes", [24, 100, 2**20])
 
 CELLS = st.text(alphabet='ab,"\n\r\\ é🙂', max_size=12)
 FILES = st.lists(st.lists(CELLS, min_size=1, max_size=4), min_size=10, max_size=30)
 
 
-def read(spark, folder: str, small_file_bytes: int, block_bytes: int = 24) -> list[tuple]:
-    """The (file_path, record_no, header, cells) of all records, read in very small blocks."""
+def read(spark, folder: str, block_bytes: int) -> list[tuple]:
+    """The (file_path, record_no, header, cells) of all records, read a few lines at a time."""
     file_system = FileSystem(spark, folder)
     files = file_system.files(folder, recursive=True)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
-        records = read_records(
-            spark, files, file_system.qualify(folder), F.col("header"), small_file_bytes
-        )
-        split = records.withColumn("cells", header_names("record_text"))
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": block_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+    }
+    with settings(spark, sizes):
+        found = read_csv_files(spark, files, file_system.qualify(folder), F.col("header"))
+        split = found.records.withColumn("cells", header_names("record_text"))
         return sorted_values(split, "file_path", "record_no", "file", "cells")
 
 
-@BOTH_READERS
+@ANY_BLOCKS
 @hypothesis_settings(
     max_examples=5,
     deadline=None,
@@ -44,19 +45,19 @@ def read(spark, folder: str, small_file_bytes: int, block_bytes: int = 24) -> li
     suppress_health_check=list(HealthCheck),
 )
 @given(files=st.lists(FILES, min_size=2, max_size=2))
-def test_round_trip(spark, tmp_path_factory, small_file_bytes, files):
+def test_round_trip(spark, tmp_path_factory, block_bytes, files):
     texts, expected = {}, []
-    for name, rows in zip(("a b+%20.csv", "sub/[é].csv"), files):
+    for name, rows in zip(("a b+%20.csv", "sub/_[é] 5%:.csv.gz"), files):
         header = [name[0], "two\nlines"]
         text = io.StringIO()
         csv.writer(text).writerows([header, *rows])
         texts[name] = text.getvalue()
         expected += [(name, number, header, row) for number, row in enumerate([header, *rows])]
     folder = write_files(tmp_path_factory.mktemp("drop {1}"), texts)
-    assert read(spark, folder, small_file_bytes) == expected
+    assert read(spark, folder, block_bytes) == expected
 
 
-@BOTH_READERS
+@ANY_BLOCKS
 @pytest.mark.parametrize(
     "text",
     [
@@ -66,37 +67,52 @@ def test_round_trip(spark, tmp_path_factory, small_file_bytes, files):
         pytest.param("h\n" + "1,2\n" * 30 + "last", id="no quotes and no final line feed"),
     ],
 )
-def test_record_borders(spark, tmp_path, small_file_bytes, text):
-    found = read(spark, write_files(tmp_path, {"f.csv": text}), small_file_bytes)
+def test_record_borders(spark, tmp_path, block_bytes, text):
+    found = read(spark, write_files(tmp_path, {"f.csv": text}), block_bytes)
     assert [cells for *_, cells in found] == list(csv.reader(io.StringIO(text)))
     assert [number for _, number, *_ in found] == list(range(len(found)))
 
 
-@BOTH_READERS
-def test_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, small_file_bytes):
+@ANY_BLOCKS
+def test_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, block_bytes):
     folder = write_files(tmp_path, {"f.csv": '\ufeff"id",text\r\n1,x\r\n'})
-    assert read(spark, folder, small_file_bytes)[1] == ("f.csv", 1, ["id", "text"], ["1", "x"])
+    assert read(spark, folder, block_bytes)[1] == ("f.csv", 1, ["id", "text"], ["1", "x"])
 
 
-@BOTH_READERS
-def test_very_long_cell(spark, tmp_path, small_file_bytes):
+@pytest.mark.parametrize("block_bytes", [200_000, 2**20])
+def test_very_long_cell(spark, tmp_path, block_bytes):
     folder = write_files(tmp_path, {"f.csv": 'h\n"' + 'a""' * 300_000 + '"\n'})
-    assert read(spark, folder, small_file_bytes, 200_000)[1][3] == ['a"' * 300_000]
+    assert read(spark, folder, block_bytes)[1][3] == ['a"' * 300_000]
 
 
 def test_scan_pads_short_records_and_counts_broken_ones(spark, tmp_path):
-    # The last two records are broken on purpose.
-    folder = write_files(tmp_path, {"old/f.bak": 'a,b\n NA ,"NA"\n1\n\n1,2,\n1,"open\n'})
+    # The last record is broken on purpose.
+    folder = write_files(tmp_path, {"old/f.bak": 'a,b\n NA ,"NA"\n1\n\n1,2,\n'})
     scan = scan_csv_folder(spark, folder)
     assert sorted_values(scan.rows, "cells") == [[None, None], [" NA ", None], ["1", None]]
-    assert scan.broken_count == 2
+    assert scan.broken_count == 1
 
 
-def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, tmp_path, monkeypatch):
+@ANY_BLOCKS
+def test_an_unclosed_quote_costs_only_its_own_file(spark, tmp_path, monkeypatch, block_bytes):
+    # Two of the files are broken on purpose: in one of them a much later quote closes the first.
     monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
-    folder = write_files(tmp_path, {"f.csv": 'h\nfine\n"open\n' + "more lines\n" * 30})
-    with pytest.raises(SparkRuntimeException, match="record 2 of f.csv has an unclosed quote"):
-        read(spark, folder, small_file_bytes=0)
+    runaway = 'h\nfine\n"open\n' + "more lines\n" * 30
+    files = {"open.csv": runaway, "late.csv": f'{runaway}"\nlast\n', "sound.csv": "h\nkept\n"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        scan = scan_csv_folder(spark, write_files(tmp_path, files))
+        assert sorted_values(scan.rows) == [("sound.csv", ["kept"])]
+    assert scan.unclosed == {"open.csv": 2, "late.csv": 2}
+
+
+def test_only_records_that_straddle_blocks_are_shuffled(spark, tmp_path):
+    def shuffles(text: str) -> int:
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": 24}):
+            rows = scan_csv_folder(spark, write_files(tmp_path, {"f.csv": text})).rows
+            return physical_plan(rows).count(") Exchange")
+
+    assert shuffles('h\n"a\nb"\n' + "one line\n" * 30) == 0
+    assert shuffles('h\n"' + "one cell\n" * 30 + '"\n') == 1
 
 
 def test_scanning_an_empty_folder(spark, tmp_path):

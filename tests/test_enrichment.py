@@ -8,6 +8,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from hearsift.enrichment.backlog import backlog, enrich_backlog
 from hearsift.enrichment.custom import FunctionModel
@@ -82,10 +83,24 @@ def test_enriched_feedback_reads_as_processed_and_is_not_enriched_again(spark, w
     assert sorted_values(warehouse.read(RUN_LOG), "rows_processed") == [0, 1]
 
 
-def test_a_budget_is_spent_on_the_oldest_items(spark, warehouse):
-    fill(warehouse, [item(1), item(2), item(3, ingested_at=at(-1))])
-    enrich_backlog(warehouse, WordListModel(cue_terms(spark)), budget=2)
-    assert waiting_ids(warehouse) == [2]
+def test_failed_items_are_tried_again_and_quarantined_once(warehouse):
+    model = FunctionModel("mine", unreliable)
+    enrich_backlog(fill(warehouse, [item(5), item(6, raw_text="?"), item(7)]), model)
+    enrich_backlog(warehouse, model)
+    enrich_backlog(fill(warehouse, [item(1)]), model)
+    assert waiting_ids(warehouse) == values(warehouse.read(QUARANTINE), "position") == [6]
+    runs = warehouse.read(RUN_LOG).orderBy("run_id")
+    assert values(runs, "status") == ["success", "failed", "success"]
+    assert set(values(runs, "error_message")) == {"the model failed on 1 items: KeyError('?')"}
+
+
+def test_a_missing_key_ends_the_run_as_failed(warehouse):
+    model = hosted_model(ChatClient(URL, "chatty", "UNSET_MODEL_KEY"), partitions=1)
+    with pytest.raises(PythonException):
+        enrich_backlog(fill(warehouse, [item(1)]), model)
+    (run,) = warehouse.read(RUN_LOG).collect()
+    assert run.status == "failed" and "UNSET_MODEL_KEY" in run.error_message
+    assert warehouse.read(QUARANTINE).isEmpty()
 
 
 def test_items_that_a_model_fails_on_stay_pending(warehouse):

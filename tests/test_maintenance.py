@@ -1,19 +1,21 @@
 """Jobs that rewrite tables change exactly what they should, and nothing the second time."""
 
 from datetime import timedelta
+from hashlib import sha256
 
 import pytest
 
-from hearsift.enrichment.backlog import enrich_backlog
+from hearsift.enrichment.backlog import enrich, enrich_backlog, waiting_feedback
 from hearsift.enrichment.word_list import WordListModel
-from hearsift.maintenance.compaction import compact
+from hearsift.maintenance.compaction import Compacted, compact, compact_tables, file_ranges
 from hearsift.maintenance.deletion import delete_feedback, delete_surplus_copies
 from hearsift.maintenance.tidying import correct_processed_flags, keep_latest_results
 from hearsift.snapshots.progress import results_bookmark
 from hearsift.tables import DELETE_REQUESTS, PROCESSED_FEEDBACK, RAW_FEEDBACK, RUN_LOG
+from hearsift.warehouse import ConcurrentWrite, Warehouse
 from hearsift.warehouse.data_folders import read_table, working_copy
 from tests.comparison import assert_matches_sql
-from tests.rows import cue_terms, fill, item, result, sorted_values
+from tests.rows import cue_terms, fill, frame, item, result, sorted_values, values
 
 
 @pytest.fixture
@@ -71,31 +73,76 @@ def test_compaction_keeps_the_rows_as_they_read(spark, warehouse, table):
         compact(transaction, table)
     after = warehouse.snapshot()
     assert sorted_values(after.read(table)) == sorted_values(before.read(table))
-    assert len(after.folders(table)) == 1
+    assert len(after.paths(table)) == 1
     assert results_bookmark(after) == results_bookmark(before)
     assert after.read(RAW_FEEDBACK).where("NOT is_processed").isEmpty()
 
 
-def test_deletion_and_compaction_leave_other_folders_alone(spark, warehouse):
-    for ids in ([5, 6, 7], [0, 1], [2]):
-        fill(warehouse, [item(n) for n in ids], [result(n, n) for n in ids])
-    large, affected, small = warehouse.snapshot().folders(RAW_FEEDBACK)
+def test_deletion_rewrites_only_the_files_that_hold_the_ids(spark, warehouse):
+    feedback = frame(spark, RAW_FEEDBACK, [item(n) for n in range(9)])
+    results = frame(spark, PROCESSED_FEEDBACK, [result(n, n) for n in range(9)])
+    with warehouse.transaction() as before:
+        for table, rows in ((RAW_FEEDBACK, feedback), (PROCESSED_FEEDBACK, results)):
+            before.append(table, table.in_ranges(rows, 3))
+    for doomed in (0, 1):
+        delete_feedback(warehouse, spark.range(doomed, doomed + 1).toDF("feedback_id"))
 
-    delete_feedback(warehouse, spark.range(1).toDF("feedback_id"))
-    unused = warehouse.unused_folders(older_than=timedelta(0))
-    assert len(unused) == 2 and affected in unused
-    with warehouse.transaction() as transaction:
-        compact(transaction, RAW_FEEDBACK, full_rows=3)
-    unused = warehouse.unused_folders(older_than=timedelta(0))
-    assert small in unused and large not in unused
+    unused = warehouse.unused_paths(older_than=timedelta(0))
+    assert len(unused) == 4
+    for table in (RAW_FEEDBACK, PROCESSED_FEEDBACK):
+        first, *others = before.files(table)
+        assert first.path in unused and set(others) < set(warehouse.snapshot().files(table))
+        assert sorted_values(warehouse.read(table), "feedback_id") == list(range(2, 9))
+
+
+@pytest.mark.parametrize("deletion_commits_first", [True, False])
+def test_a_deletion_during_enrichment_leaves_no_orphan(
+    spark, warehouse, monkeypatch, deletion_commits_first
+):
+    def delete(target):
+        delete_feedback(target, spark.range(1).toDF("feedback_id"))
+
+    def label(target):
+        with target.transaction() as transaction:
+            model = WordListModel(cue_terms(spark))
+            enrich(transaction, waiting_feedback(transaction), model, "v1")
+
+    quick, slow = (delete, label) if deletion_commits_first else (label, delete)
+    overtaken = Warehouse(spark, fill(warehouse, [item(0), item(1)]).location)
+
+    def commit_late(base, transaction):
+        quick(warehouse)
+        warehouse.commit(base, transaction)
+
+    monkeypatch.setattr(overtaken, "commit", commit_late)
+    with pytest.raises(ConcurrentWrite):
+        slow(overtaken)
+    slow(warehouse)
     for table in (RAW_FEEDBACK, PROCESSED_FEEDBACK):
-        assert sorted_values(warehouse.read(table), "feedback_id") == [1, 2, 5, 6, 7]
+        assert values(warehouse.read(table), "feedback_id") == [1]
+
+
+def test_compaction_orders_the_files_and_leaves_tidy_ones_alone(spark, warehouse):
+    fill(warehouse, [item(n, raw_text=sha256(b"%d" % n).hexdigest()) for n in range(100, 600)])
+    (tidy,) = warehouse.snapshot().files(RAW_FEEDBACK)
+    for ids in ([1, 3], [2], [700], [600, 800]):
+        fill(warehouse, [item(n) for n in ids])
+
+    assert compact_tables(warehouse, [RAW_FEEDBACK], tidy.size) == [
+        Compacted("raw_feedback", files_before=5, files_after=3, rows_before=506, rows_after=506)
+    ]
+    after = warehouse.snapshot()
+    files = [entry.file for entry in file_ranges(after, RAW_FEEDBACK)]
+    stored = [n for file in files for n in values(spark.read.parquet(file.path), "feedback_id")]
+    assert files[1] == tidy and stored == [1, 2, 3, *range(100, 601), 700, 800]
+    compact_tables(warehouse, [RAW_FEEDBACK], tidy.size)
+    assert warehouse.snapshot().version == after.version
 
 
 def test_results_stored_during_a_rewrite_of_the_feedback_still_count(spark, warehouse):
     model = WordListModel(cue_terms(spark))
-    enrich_backlog(fill(warehouse, [item(1), item(2)]), model, budget=1)
-    with warehouse.transaction() as slow:
+    enrich_backlog(fill(warehouse, [item(1)]), model)
+    with fill(warehouse, [item(2)]).transaction() as slow:
         slow.replace(RAW_FEEDBACK, slow.read(RAW_FEEDBACK))
         enrich_backlog(warehouse, model)
     assert warehouse.read(RAW_FEEDBACK).where("NOT is_processed").isEmpty()

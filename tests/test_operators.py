@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from hearsift.operators import joins
+from hearsift.operators import cooccurrence, joins
 from hearsift.operators.cooccurrence import closest_companions
 from hearsift.operators.execution import shared_folder
 from hearsift.operators.forests import with_roots
@@ -48,6 +48,24 @@ def test_only_counted_small_sides_are_broadcast(spark, monkeypatch, limit, is_br
             assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_id_filters_and_hot_lookups_give_the_same_rows_at_any_size(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    wanted = [-(2**63), -5, 7, 10**12, 2**63 - 1]
+    stored = spark.createDataFrame([(n,) for n in [*wanted, 6, 2**62]], "id long")
+    batch = spark.createDataFrame([(n,) for n in [*wanted, 7, None]], "id long")
+    ids = joins.IdFilter.of(batch, "id")
+    assert not any(low <= 2**62 <= high for low, high in ids.ranges)
+    assert sorted_values(ids.select(stored), "id") == wanted
+    assert sorted_values(ids.exclude(stored), "id") == [6, 2**62]
+    assert set(wanted) <= set(sorted_values(ids.narrow(stored), "id")) <= {*wanted, 6}
+
+    rows = spark.range(100).selectExpr("id", "int(id > 0) AS key")
+    lookup = spark.range(1, 2).selectExpr("int(id) AS key", "'hot' AS label")
+    found = joins.look_up_hot_keys(rows, lookup, "key", spread_by="id")
+    assert sorted_values(found, "label") == [None, *["hot"] * 99]
+
+
 def test_roots_of_a_long_chain_and_a_lone_node(spark):
     nodes = spark.range(-1, 100).selectExpr("id", "if(id <= 0, id, id - 1) AS parent")
     roots = sorted_values(with_roots(nodes, "id", "parent"))
@@ -55,7 +73,8 @@ def test_roots_of_a_long_chain_and_a_lone_node(spark):
 
 
 @pytest.mark.parametrize("max_paired_length", [0, 3, 100])
-def test_companions_match_brute_force(spark, max_paired_length):
+def test_companions_match_brute_force(spark, monkeypatch, max_paired_length):
+    monkeypatch.setattr(cooccurrence, "FAMILIES_PER_BLOCK", 3)
     chance = random.Random(max_paired_length)
     names = [f"k{number}" for number in range(120)]
     lists = [chance.choices(names[:40], k=chance.randint(0, 3)) for _ in range(80)]

@@ -5,20 +5,22 @@ import re
 import pytest
 
 from hearsift.cli.reporting import REPORTS
-from hearsift.enrichment.backlog import enrich_backlog
+from hearsift.enrichment.backlog import enrich_backlog, waiting_feedback
 from hearsift.enrichment.queries import word_list_model
 from hearsift.ingest import queries as ingest
 from hearsift.ingest.dedupe import new_items
+from hearsift.operators.joins import IdFilter
 from hearsift.plans import queries as plans
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK, STAGED_FEEDBACK
 from hearsift.warehouse.data_folders import read_table, working_copy
-from tests.rows import physical_plan, settings
+from tests.rows import fill, item, physical_plan, settings, values
 
 NEED_THE_TEXT = {
     "vw_feedback_enriched",
     "check_stored_rules",
     "check_staged_rules",
     "check_duplicate_source_keys",
+    "routing_vs_staff",
 }
 
 
@@ -82,3 +84,16 @@ def test_processed_marks_cost_nothing_unless_the_flag_is_read(spark, small_data)
     feedback = warehouse.read(RAW_FEEDBACK)
     assert "Join" in physical_plan(feedback.select("is_processed"))
     assert "Join" not in physical_plan(feedback.select("source"))
+
+
+def test_enrichment_reads_only_what_is_new(large, small_data, warehouse, monkeypatch):
+    fill(warehouse, [item(number) for number in range(1, 9)])
+    enrich_backlog(warehouse, word_list_model(large, small_data))
+    searches, measure = [], IdFilter.of
+    monkeypatch.setattr(IdFilter, "of", lambda rows: searches.append(rows) or measure(rows))
+    waiting = waiting_feedback(fill(warehouse, [item(9)]).snapshot())
+
+    search = physical_plan(searches[0].select("feedback_id"))
+    assert search.count("GreaterThan(feedback_id,8)") == 2 and "raw_text" not in search
+    assert "Exchange" not in operators(waiting)
+    assert values(waiting, "feedback_id") == [9]

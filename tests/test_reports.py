@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from hearsift.plans import audits, dashboard, discovery, products, routing, sentiment, views
+from hearsift.functions.dates import TODAY_VARIABLE, utc_now
+from hearsift.plans import audits, dashboard, products, queries, routing, sentiment, views
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.vocabulary import TOPICS
-from tests.rows import at, frame, item, pairs_of, result, sorted_values, values
+from tests.rows import at, fill, frame, item, pairs_of, result, sorted_values, values
 
 TODAY = date(2025, 5, 7)
 NEGATIVE = {"sentiment": "negative"}
@@ -102,23 +103,10 @@ def test_the_scorecard_counts_every_kind_of_violation_and_lists_kept_rules_too(s
     ]
 
 
-def test_only_recurring_unfiled_subjects_are_proposed_as_topics(spark):
-    days = ["2025-04-07", "2025-04-14", "2025-04-21"] * 2
-    mentions = [
-        *((day, "Other", [" Parking", "parking", "invoice"]) for day in days),
-        *((day, "Billing Issue", ["invoice"]) for day in days),
-        *((day, "General Negative", ["awful"]) for day in days),
-        *((days[0], "Other", ["eclipse"]) for _ in days),
-    ]
-    feedback = [item(number, feedback_date=day) for number, (day, _, _) in enumerate(mentions)]
-    results = [
-        result(number, number, topic_label=topic, extracted_keywords=keywords)
-        for number, (_, topic, keywords) in enumerate(mentions)
-    ]
-    candidates = discovery.topic_candidates(
-        frame(spark, RAW_FEEDBACK, feedback), frame(spark, PROCESSED_FEEDBACK, results)
-    )
-    assert values(candidates, "subject", "feedback_count", "weeks_seen") == [("parking", 6, 3)]
+def test_reports_follow_the_clock(spark, warehouse, monkeypatch):
+    monkeypatch.delenv(TODAY_VARIABLE)
+    fill(warehouse, [item(1, feedback_date=utc_now().date())], [result(1, 1)])
+    assert queries.vw_topic_spikes(spark, warehouse.location).count() == 1
 
 
 def test_tickets_queue_by_urgency_then_by_age(spark):
@@ -129,7 +117,8 @@ def test_tickets_queue_by_urgency_then_by_age(spark):
         item(2, **ticket),
         item(3, **ticket, raw_text="word " * 1900 + "I was CHARGED TWICE", ingested_at=at(2)),
         item(4, **ticket, raw_text=""),
-        item(5, **ticket),
+        item(5, **ticket, source_id="T-1"),
+        item(0, **ticket, source_id="T-1", ingested_at=at(3), raw_text="stored again, urgent"),
         item(6),
     ]
     results = [result(number, number, **billing) for number in (1, 2, 3, 5, 6)]

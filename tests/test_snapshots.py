@@ -2,16 +2,20 @@
 
 from datetime import date
 
+from hearsift.functions.dates import utc_now
+from hearsift.maintenance.compaction import compact_tables
 from hearsift.maintenance.deletion import delete_feedback
-from hearsift.plans.queries import REPORT_DAY, product_monthly_scorecard
+from hearsift.plans.queries import product_monthly_scorecard
 from hearsift.plans.views import BASE_VIEW
-from hearsift.snapshots.alerts import acknowledge, refresh_alerts
+from hearsift.snapshots.alerts import acknowledge, detect_spikes, refresh_alerts
+from hearsift.snapshots.live_views import DEFINITIONS, define_live_views
 from hearsift.snapshots.publishing import publish_views, refresh_dashboard
 from hearsift.snapshots.weekly_summary import build_weekly_summary, refresh_weekly_summary
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
+from hearsift.warehouse import Warehouse
 from hearsift.warehouse.data_folders import working_copy
 from tests.comparison import assert_matches_sql
-from tests.rows import at, fill, item, physical_plan, result, sorted_values, values
+from tests.rows import LAST_DAY, at, fill, item, physical_plan, result, sorted_values, values
 
 OLD_WEEK, NEW_WEEK = "2025-04-28", "2025-05-05"
 
@@ -67,10 +71,10 @@ def test_an_alert_keeps_its_identity_and_acknowledgement(warehouse):
 def test_published_views_and_extracts_hold_the_reports(spark, odd_data):
     warehouse = working_copy(spark, odd_data, RAW_FEEDBACK, PROCESSED_FEEDBACK)
     publish_views(warehouse, date(2020, 1, 1))
-    extracts = publish_views(warehouse, REPORT_DAY)
+    extracts = publish_views(warehouse, LAST_DAY)
     assert len(extracts.tables) == 6
     for name in extracts.tables:
-        for rows in (spark.table(name), spark.read.parquet(*extracts.folders(name))):
+        for rows in (spark.newSession().table(name), spark.read.parquet(*extracts.paths(name))):
             assert_matches_sql(rows, odd_data, "{{plans/" + name + "}}")
 
     scorecard = product_monthly_scorecard(spark, extracts.location)
@@ -79,18 +83,19 @@ def test_published_views_and_extracts_hold_the_reports(spark, odd_data):
 
 
 def test_the_base_extract_is_extended_until_something_is_deleted(spark, warehouse):
-    first = publish_views(fill(warehouse, [item(0), item(1)], [result(1, 0)]), REPORT_DAY)
-    second = publish_views(fill(warehouse, results=[result(2, 1)]), REPORT_DAY)
-    assert second.folders(BASE_VIEW)[:1] == first.folders(BASE_VIEW)
+    first = publish_views(fill(warehouse, [item(0), item(1)], [result(1, 0)]), LAST_DAY)
+    second = publish_views(fill(warehouse, results=[result(2, 1)]), LAST_DAY)
+    assert second.paths(BASE_VIEW)[:1] == first.paths(BASE_VIEW)
     assert sorted_values(second.read(BASE_VIEW), "feedback_id") == [0, 1]
+    assert values(spark.newSession().table("vw_source_summary"), "total_feedback") == [2]
     delete_feedback(warehouse, spark.range(1).toDF("feedback_id"))
-    assert values(publish_views(warehouse, REPORT_DAY).read(BASE_VIEW), "feedback_id") == [1]
+    assert values(publish_views(warehouse, LAST_DAY).read(BASE_VIEW), "feedback_id") == [1]
 
 
 def test_dashboard_datasets_equal_the_single_widgets(spark, odd_data, tmp_path):
     warehouse = working_copy(spark, odd_data, RAW_FEEDBACK, PROCESSED_FEEDBACK)
     refresh_dashboard(warehouse, date(2025, 6, 1), str(tmp_path))
-    datasets = refresh_dashboard(warehouse, REPORT_DAY, str(tmp_path))
+    datasets = refresh_dashboard(warehouse, LAST_DAY, str(tmp_path))
 
     def opening(name: str):
         return datasets.read(name).where("weeks = 8 AND channel = 'all'").drop("weeks", "channel")
@@ -99,9 +104,48 @@ def test_dashboard_datasets_equal_the_single_widgets(spark, odd_data, tmp_path):
         "sentiment_trend_series": opening("weekly_trend").where("sentiment != 'neutral'"),
         "rolling_net_sentiment": opening("rolling_sentiment"),
         "topic_detail": opening("topics"),
+        "topic_volume": opening("topic_bars"),
         "keyword_cloud": opening("negative_keywords"),
     }
     for name in ("headline_cards", "kpi_deltas", "source_share", "alert_feed"):
         widgets[name] = datasets.read(name)
     for name, rows in widgets.items():
         assert_matches_sql(rows, odd_data, "{{plans/" + name + "}}")
+
+
+def test_spikes_come_from_the_weekly_totals_while_those_are_current(spark, odd_data):
+    warehouse = working_copy(spark, odd_data, RAW_FEEDBACK, PROCESSED_FEEDBACK)
+    from_history = detect_spikes(warehouse.snapshot())
+    refresh_weekly_summary(warehouse)
+    from_totals = detect_spikes(warehouse.snapshot())
+    assert "Join" not in physical_plan(from_totals)
+    assert sorted_values(from_totals) == sorted_values(from_history)
+    fill(warehouse, results=[result(9000, 1)])
+    assert "Join" in physical_plan(detect_spikes(warehouse.snapshot()))
+
+
+def test_live_views_hold_the_reports_for_other_sessions(spark, data_dir):
+    warehouse = working_copy(spark, data_dir, RAW_FEEDBACK, PROCESSED_FEEDBACK)
+    define_live_views(warehouse, LAST_DAY)
+    client = spark.newSession()
+    for name in DEFINITIONS:
+        assert_matches_sql(client.sql(f"FROM {name}"), data_dir, "{{plans/" + name + "}}")
+
+
+def test_live_views_follow_every_commit_and_the_clock(spark, tmp_path, warehouse):
+    def seen(view: str, column: str) -> list:
+        return sorted_values(spark.newSession().table(view), column)
+
+    define_live_views(warehouse)
+    own = Warehouse(spark, str(tmp_path / "it's {a} `b`, 5%"))
+    define_live_views(own)
+    assert seen(BASE_VIEW, "feedback_id") == []
+    fill(own, [item(0), item(1, feedback_date=utc_now().date())], [result(1, 0)])
+    fill(own, results=[result(2, 1), result(3, 1)])
+    assert seen(BASE_VIEW, "feedback_id") == [0, 1, 1]
+    assert seen("vw_topic_spikes", "current_count") == [2]
+    delete_feedback(own, spark.range(1).toDF("feedback_id"))
+    compact_tables(own, [PROCESSED_FEEDBACK])
+    # The warehouse that had the names before does not take them back.
+    fill(warehouse, [item(5)], [result(5, 5)])
+    assert seen(BASE_VIEW, "feedback_id") == [1, 1]

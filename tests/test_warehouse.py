@@ -4,10 +4,11 @@ from datetime import timedelta
 
 import pytest
 
+from hearsift.maintenance.compaction import compact_tables
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK, RUN_LOG, WEEKLY_SUMMARY
 from hearsift.warehouse import ConcurrentWrite
 from hearsift.warehouse.data_folders import read_table, working_copy
-from hearsift.warehouse.runs import logged_run
+from hearsift.warehouse.runs import Run, logged_run
 from hearsift.warehouse.setup import set_up
 from tests.rows import fill, frame, item, result, sorted_values, values
 
@@ -25,8 +26,8 @@ def test_a_stopped_transaction_changes_no_table(spark, warehouse):
         raise KeyboardInterrupt
     assert values(warehouse.read(RAW_FEEDBACK), "feedback_id") == [1]
     assert warehouse.read(PROCESSED_FEEDBACK).count() == 1
-    assert warehouse.unused_folders(older_than=timedelta(hours=1)) == []
-    assert warehouse.unused_folders(older_than=timedelta(0)) == transaction.folders(RAW_FEEDBACK)
+    assert warehouse.unused_paths(older_than=timedelta(hours=1)) == []
+    assert warehouse.unused_paths(older_than=timedelta(0)) == transaction.paths(RAW_FEEDBACK)
 
 
 def test_a_reader_keeps_its_rows_through_a_rewrite(spark, warehouse):
@@ -103,3 +104,21 @@ def test_nested_jobs_are_one_run_and_a_failure_is_logged(warehouse):
     (run,) = warehouse.read(RUN_LOG).collect()
     assert run[3:] == (2, 1, 0, "failed", "out of coffee", "api")
     assert run.run_started_at < run.run_completed_at
+
+
+@pytest.mark.parametrize("is_compacted_meanwhile", [False, True])
+def test_a_run_is_on_record_while_it_works(warehouse, is_compacted_meanwhile):
+    Run.start(warehouse, "killed")
+    with logged_run(warehouse):
+        earlier, running = warehouse.read(RUN_LOG).orderBy("run_id").collect()
+        assert (running.status, running.run_completed_at) == ("running", None)
+        if is_compacted_meanwhile:
+            compact_tables(warehouse, [RUN_LOG])
+    unchanged, ended = warehouse.read(RUN_LOG).orderBy("run_id").collect()
+    assert (unchanged, ended[:2], ended.status) == (earlier, running[:2], "success")
+
+
+def test_files_are_written_in_id_order(spark, warehouse):
+    fill(warehouse, [item(3), item(1), item(2)], [result(1, 3), result(3, 1), result(2, 1)])
+    assert values(warehouse.read(RAW_FEEDBACK), "feedback_id") == [1, 2, 3]
+    assert values(warehouse.read(PROCESSED_FEEDBACK), "processed_id") == [2, 3, 1]
