@@ -1,7 +1,9 @@
 """Identify a text's language by which language's zstandard dictionary compresses it best."""
 
+from bisect import bisect_right
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ _SEGMENT_BYTES = 8 * 1024
 # Without a compressible tail, zstandard stores a short text as it is, whatever the dictionary.
 _PADDING = bytes(64)
 
+_BANDS_PER_DOUBLING = 16
+_SHARES = 256
+
 _NON_LETTERS_TO_SPACES = bytes(b if b >= 128 or chr(b).isalpha() else ord(" ") for b in range(256))
 _WORD = r"[\p{L}\p{M}]{1,32}"
 _PREDICTION = "struct<lang: string, best_lang: string, margin: double, score: double>"
@@ -64,27 +69,17 @@ class LanguageModel:
             labelled.select(labelled[lang_col].cast("string"), text_or_empty(labelled[text_col]))
             .toDF("lang", "text")
             .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .withColumn("draw", F.xxhash64("text"))
-        )
-        drawn = top_per_group(texts.drop("text").distinct(), ["lang"], ["draw"], sample_texts, "n")
-        # The more texts a language has, the lower the last of its draws.
-        languages = (
-            drawn.groupBy("lang")
-            .agg(F.max("n").alias("size"), F.max("draw").alias("last_draw"))
-            .orderBy(F.desc("size"), "last_draw", "lang")
-            .take(MAX_LANGUAGES + 1)
+            .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+            .withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("draw") + 1.0)))
         )
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} different values")
-        if not languages:
+        last_bands = _bands_to_sample(texts, sample_texts)
+        if not last_bands:
             return cls({})
-
-        last_draws = F.create_map(
-            *(F.lit(value) for row in languages for value in (row.lang, row.last_draw))
-        )
-        sampled = texts.where(F.col("draw") <= last_draws[F.col("lang")])
-        contents = _word_lists(first_per_key(sampled, ["lang", "draw"], ["draw"]), dictionary_bytes)
-        return cls({row.lang: contents[row.lang].encode()[-dictionary_bytes:] for row in languages})
+        last_band = F.create_map(*map(F.lit, chain(*last_bands.items())))[F.col("lang")]
+        sample = first_per_key(texts.where(F.col("band") <= last_band), ["lang", "draw"], ["draw"])
+        words = _common_words(sample, dictionary_bytes // 4)
+        contents = {lang: f" {' '.join(words[lang])} ".encode() for lang in last_bands}
+        return cls({lang: content[-dictionary_bytes:] for lang, content in contents.items()})
 
     def identify(self, text: ColumnOrName, min_margin: float = 0.02) -> Column:
         """A struct of `lang`, `best_lang`, `margin` and `score`, from the whole text alone.
@@ -110,14 +105,40 @@ class LanguageModel:
         return cls({row.lang: bytes(row.dictionary) for row in rows})
 
 
-def _word_lists(sample: DataFrame, dictionary_bytes: int) -> dict[str, str]:
-    """Per language, enough words to fill a dictionary, by ascending number of texts."""
+def _bands_to_sample(texts: DataFrame, sample_texts: int) -> dict[str, int]:
+    """For each language, commonest first, the last band of draws that its sample has room for.
+
+    A histogram finds the lowest draws without ranking all of a language's texts in one task.
+    """
+    histogram = texts.groupBy("lang", "band").agg(F.count_distinct("draw").alias("size"))
+    languages = (
+        histogram.groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("band", "size"))), F.sum("size").alias("size"))
+        .orderBy(F.desc("size"), "lang")
+        .take(MAX_LANGUAGES + 1)
+    )
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    last_bands = {}
+    for lang, bands, _ in languages:
+        fitting = bisect_right(list(accumulate(size for _, size in bands)), sample_texts)
+        last_bands[lang] = bands[max(fitting - 1, 0)].band
+    return last_bands
+
+
+def _common_words(sample: DataFrame, count: int) -> dict[str, list[str]]:
+    """Per language, up to `count` of the words that most texts use, the commonest last.
+
+    The words are dealt into shares by hash, and each share gives its own commonest.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     counts = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
-    ranked = top_per_group(counts, ["lang"], [F.desc("count"), "word"], dictionary_bytes // 4, "n")
-    in_order = F.sort_array(F.collect_list(F.struct("n", "word")), asc=False)["word"]
-    between_spaces = F.concat_ws(" ", F.lit(""), in_order, F.lit(""))
-    return dict(ranked.groupBy("lang").agg(between_spaces).collect())
+    dealt = counts.withColumn("share", F.pmod(F.xxhash64("word"), F.lit(_SHARES)))
+    commonest_first, each = [F.desc("count"), "word"], max(count // _SHARES, 1)
+    best = top_per_group(dealt, ["lang", "share"], commonest_first, each, "n").toArrow()
+    ordered = best.sort_by([("count", "ascending"), ("word", "descending")])
+    lists = ordered.group_by("lang", use_threads=False).aggregate([("word", "list")])
+    return dict(zip(lists["lang"].to_pylist(), lists["word_list"].to_pylist()))
 
 
 class _Judge:
@@ -136,7 +157,7 @@ class _Judge:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(False)
         lowered = pc.utf8_lower(texts).cast(pa.binary())
         for row in np.flatnonzero(has_letter).tolist() if self._quick else ():
-            letters = lowered[row].as_py().translate(_NON_LETTERS_TO_SPACES)
+            letters = b" ".join(lowered[row].as_py().translate(_NON_LETTERS_TO_SPACES).split())
             segments = [
                 b" %b %b" % (letters[start : start + _SEGMENT_BYTES], _PADDING)
                 for start in range(0, len(letters), _SEGMENT_BYTES)
