@@ -127,13 +127,12 @@ def find_secrets(
 def peak_entropy(value: Column, characters: CharacterClass) -> Column:
     """The highest Shannon entropy of a window of the class's characters; null if none fits."""
     pattern = f"[{characters.characters}]{{{characters.window},}}"
-    runs = F.regexp_extract_all(value, F.lit(pattern), 0)
-    codes = F.transform(runs, lambda run: F.transform(F.split(run, ""), lambda c: F.ascii(c)))
-    return F.array_max(F.transform(codes, lambda run: _slide(run, characters.window)))
+    runs = F.regexp_extract_all(value, F.lit(pattern), 0).cast("array<binary>")
+    return F.array_max(F.transform(runs, lambda run: _slide(run, characters.window)))
 
 
-def _slide(codes: Column, window: int) -> Column:
-    """Slide a window over character codes, updating two counts per step.
+def _slide(run: Column, window: int) -> Column:
+    """Slide a window over the bytes of a run, updating two counts per step.
 
     The entropy of a window is log2(window) - sum(c * log2(c)) / window over its characters' counts
     c, so only that sum is carried along. The counts are a string with one character per ASCII code,
@@ -145,7 +144,8 @@ def _slide(codes: Column, window: int) -> Column:
     def state(counts: Column, term_sum: Column, lowest: Column) -> Column:
         return F.struct(counts.alias("counts"), term_sum.alias("sum"), lowest.alias("lowest"))
 
-    def recounted(before: Column, code: Column, change: int) -> Column:
+    def recounted(before: Column, place: Column, change: int) -> Column:
+        code = F.ascii(F.substring(run, place + 1, 1).cast("string"))
         return let(
             F.ascii(F.substring(before["counts"], code + 1, 1)),
             lambda count: state(
@@ -160,13 +160,12 @@ def _slide(codes: Column, window: int) -> Column:
             lowest = F.when(i >= window - 1, F.least(after["lowest"], after["sum"]))
             return state(after["counts"], after["sum"], lowest)
 
-        leaving = F.get(codes, i - window)
-        shortened = F.when(i >= window, recounted(before, leaving, -1)).otherwise(before)
-        return let(let(shortened, lambda between: recounted(between, codes[i], 1)), noted)
+        shortened = F.when(i >= window, recounted(before, i - window, -1)).otherwise(before)
+        return let(let(shortened, lambda between: recounted(between, i, 1)), noted)
 
     no_counts = F.repeat(F.char(F.lit(0)), _ASCII)
     return F.aggregate(
-        F.sequence(F.lit(0), F.size(codes) - 1),
+        F.sequence(F.lit(0), F.length(run) - 1),
         state(no_counts, F.lit(0).cast("long"), F.lit(None).cast("long")),
         step,
         lambda last: math.log2(window) - last["lowest"] / (_UNITS * window),
