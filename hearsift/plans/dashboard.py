@@ -137,7 +137,7 @@ def headline_cards(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Volume, positive and negative rate, mean confidence and the topic with most complaints."""
     total = F.sum("feedback_count")
     return (
-        _added_up(tallies, *by, "topic_label")
+        added_up(tallies, *by, "topic_label")
         .groupBy(*by)
         .agg(
             F.zeroifnull(total).alias("total_feedback"),
@@ -159,7 +159,7 @@ def trend_series(
     shares = [percentage(f"{name}_count", "feedback_count", 1).alias(name) for name in SENTIMENTS]
     keys = [*by, "week_start"]
     return (
-        _added_up(tallies, *keys)
+        added_up(tallies, *keys)
         .select(*keys, F.col("feedback_count").alias("total_feedback"), *shares)
         .unpivot([*keys, "total_feedback"], list(SENTIMENTS), "sentiment", "pct")
         .where(F.col("sentiment").isin(list(shown)))
@@ -175,7 +175,7 @@ def rolling_net_sentiment(tallies: DataFrame, by: Sequence[str] = ()) -> DataFra
     """
     balance, total = F.col("positive_count") - F.col("negative_count"), F.col("feedback_count")
     return (
-        _added_up(tallies, *by, "week_start")
+        added_up(tallies, *by, "week_start")
         .select(
             *by,
             "week_start",
@@ -195,7 +195,7 @@ def topic_table(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                ELSE 'positive'
            END"""
     )
-    return _added_up(tallies, *by, "topic_label").select(
+    return added_up(tallies, *by, "topic_label").select(
         *by,
         "topic_label",
         "feedback_count",
@@ -267,7 +267,7 @@ def alert_feed(tallies: DataFrame, today: date) -> DataFrame:
     A topic's previous week may lie any time back, so `tallies` must cover the whole history.
     """
     monday = monday_of(today)
-    counts = _added_up(tallies.where(F.col("week_start") <= monday), "week_start", "topic_label")
+    counts = added_up(tallies.where(F.col("week_start") <= monday), "week_start", "topic_label")
     days = [F.date_format(F.date_add("week_start", offset), "dd MMM") for offset in (0, 6)]
     rise = percent_change("current_count", "previous_count", places=0)
     return (
@@ -285,6 +285,7 @@ def alert_feed(tallies: DataFrame, today: date) -> DataFrame:
     )
 
 
-def _added_up(tallies: DataFrame, *keys: str) -> DataFrame:
+def added_up(tallies: DataFrame, *keys: str) -> DataFrame:
+    """Tallies summed into one row per `keys`."""
     figures = [name for name in tallies.columns if name.endswith(("_count", "_sum"))]
     return tallies.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in figures))

@@ -6,10 +6,12 @@ rewrite, such as a deletion, the report has to start afresh.
 
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearsift.tables import PROCESSED_FEEDBACK
+from hearsift.operators.joins import IdFilter
+from hearsift.plans.common import join_pairs
+from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Snapshot
 
 
@@ -25,5 +27,11 @@ def added_since(snapshot: Snapshot, bookmark: dict[str, Any] | None) -> Column |
     return F.col("processed_id") > bookmark["last_id"]
 
 
+def new_pairs(snapshot: Snapshot, is_new: Column) -> DataFrame:
+    """The pairs of the new results. Only the feedback within their id ranges is read."""
+    results = snapshot.read(PROCESSED_FEEDBACK).where(is_new)
+    return join_pairs(IdFilter.of(results).narrow(snapshot.read_stored(RAW_FEEDBACK)), results)
+
+
 def _history(snapshot: Snapshot) -> str:
     return f"{snapshot.location}#{snapshot.state(PROCESSED_FEEDBACK).rewrites}"

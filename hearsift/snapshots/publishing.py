@@ -17,11 +17,13 @@ from hearsift.plans import dashboard
 from hearsift.plans.common import join_pairs
 from hearsift.plans.views import BASE_VIEW, feedback_enriched, summary_views
 from hearsift.schema import Table
-from hearsift.snapshots.progress import added_since, results_bookmark
+from hearsift.snapshots.progress import added_since, new_pairs, results_bookmark
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Snapshot, Transaction, Warehouse
 from hearsift.warehouse.catalog import full_name
 
+_TALLY_KEYS = ("week_start", "source", "topic_label")
+
 
 def stored_pairs(snapshot: Snapshot) -> DataFrame:
     return join_pairs(snapshot.read(RAW_FEEDBACK), snapshot.read(PROCESSED_FEEDBACK))
@@ -66,7 +68,7 @@ def _update_base_extract(extracts: Transaction, stored: Snapshot) -> DataFrame:
     if is_new is None:
         extracts.replace(table, feedback_enriched(pairs))
     else:
-        extracts.append(table, feedback_enriched(pairs.where(is_new)))
+        extracts.append(table, feedback_enriched(new_pairs(stored, is_new)))
     extracts.bookmarks[BASE_VIEW] = results_bookmark(stored)
     return extracts.read(table)
 
@@ -76,13 +78,14 @@ def refresh_dashboard(
 ) -> Snapshot:
     """Write the dashboard's datasets for every choice of period and channel.
 
-    `with_overview` adds the three widgets that the filters do not affect. They need the whole
-    history, whereas the others read only the longest period.
+    `with_overview` adds the three widgets that the filters do not affect. They need tallies of
+    the whole history, which the warehouse keeps, whereas the others need only the longest period.
     """
-    history = stored_pairs(warehouse.snapshot())
-    recent = dashboard.in_period(history, today, max(dashboard.PERIODS))
-    covered = history if with_overview else recent
-    tallies = checkpointed(dashboard.tally(covered, "week_start", "source", "topic_label"))
+    recent = dashboard.in_period(stored_pairs(warehouse.snapshot()), today, max(dashboard.PERIODS))
+    if with_overview:
+        tallies = _updated_tallies(warehouse)
+    else:
+        tallies = checkpointed(dashboard.tally(recent, *_TALLY_KEYS))
 
     by = list(dashboard.FILTER_COLUMNS)
     filtered = dashboard.under_each_filter(tallies, today)
@@ -115,6 +118,18 @@ def refresh_dashboard(
     return target.snapshot()
 
 
+def _updated_tallies(warehouse: Warehouse) -> DataFrame:
+    """Add the results that the stored tallies lack, or after a rewrite count all again."""
+    with warehouse.transaction() as transaction:
+        tallies = dashboard.tally(stored_pairs(transaction), *_TALLY_KEYS)
+        table = Table.shaped_like("dashboard_tallies", tallies)
+        if (is_new := added_since(transaction, transaction.bookmarks.get(table.name))) is not None:
+            added = dashboard.tally(new_pairs(transaction, is_new), *_TALLY_KEYS)
+            tallies = dashboard.added_up(transaction.read(table).union(added), *_TALLY_KEYS)
+        transaction.bookmarks[table.name] = results_bookmark(transaction)
+        return transaction.replace(table, tallies).rows
+
+
 def _register(views: Mapping[str, DataFrame]) -> None:
     for name, view in views.items():
         view.createOrReplaceTempView(name)

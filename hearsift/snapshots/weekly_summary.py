@@ -21,7 +21,7 @@ from hearsift.plans.trends import (
     summed_totals,
 )
 from hearsift.schema import Field, Table
-from hearsift.snapshots.progress import added_since, results_bookmark
+from hearsift.snapshots.progress import added_since, new_pairs, results_bookmark
 from hearsift.tables import DATE, PROCESSED_FEEDBACK, RAW_FEEDBACK, STRING, WEEKLY_SUMMARY
 from hearsift.warehouse import Snapshot, Transaction, Warehouse
 
@@ -66,9 +66,8 @@ def refresh_weekly_summary(warehouse: Warehouse) -> DataFrame:
             return _store(transaction, _totals(transaction, results))
         if counted["processed_before"]:
             is_new |= F.col("processed_at") >= datetime.fromisoformat(counted["processed_before"])
-        totals = transaction.read(WEEKLY_TOTALS).unionByName(
-            _totals(transaction, results.where(is_new))
-        )
+        added = sentiment_totals(dated(new_pairs(transaction, is_new)), *_GRAIN)
+        totals = transaction.read(WEEKLY_TOTALS).unionByName(added)
         return _store(transaction, totals.groupBy(*_GRAIN).agg(*summed_totals()))
 
 
