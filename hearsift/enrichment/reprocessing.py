@@ -32,8 +32,7 @@ def reprocess_outdated(warehouse: Warehouse, model: Model, version: str) -> Data
             if renewed.stored.count < outdated.count():
                 staying = without_keys(latest, renewed.stored.rows, ["feedback_id"])
             kept = transaction.append(PROCESSED_FEEDBACK, staying)
-        run.rows_processed += renewed.stored.count
-        run.rows_failed += renewed.failed_count
+        renewed.add_to(run)
     return kept.rows.withColumn("reprocessed", F.lit(False)).unionByName(
         renewed.stored.rows.withColumn("reprocessed", F.lit(True))
     )

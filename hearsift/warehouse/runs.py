@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # All jobs share the log, so two that start or end together may have to take turns.
 _WRITE_ATTEMPTS = 8
 
+# A stream may run for months. Later notes go only to the application's log.
+_MAX_NOTES = 100
+
 
 @dataclass
 class Run:
@@ -50,7 +53,7 @@ class Run:
 
     def note(self, message: str) -> None:
         log.warning(message)
-        if message not in self.notes:
+        if message not in self.notes and len(self.notes) < _MAX_NOTES:
             self.notes.append(message)
 
     @contextmanager

@@ -34,6 +34,12 @@ class TableState:
     rewrites: int = 0
     claims: int = 0
 
+    @classmethod
+    def from_json(cls, entry: dict[str, Any]) -> "TableState":
+        # Commits of version 0.1 call the paths `folders`.
+        known = {name: value for name, value in entry.items() if name != "folders"}
+        return cls(**{"paths": list(entry.get("folders", ()))} | known)
+
 
 class Snapshot:
     """The warehouse as of one commit. In `bookmarks`, jobs note how far they got."""
@@ -42,7 +48,7 @@ class Snapshot:
         self.spark = spark
         self.location = location
         self.version: int = commit["version"]
-        self.tables = {name: TableState(**state) for name, state in commit["tables"].items()}
+        self.tables = {name: TableState.from_json(each) for name, each in commit["tables"].items()}
         self.bookmarks: dict[str, Any] = dict(commit["bookmarks"])
 
     def state(self, table: Table | str) -> TableState:
