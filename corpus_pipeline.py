@@ -4,20 +4,27 @@ A stage takes (spark, docs, sf_dir) and works on everything that the stage befor
 the last return the columns that they were given, with `n_chars` corrected where the text changed.
 Extra columns are carried along whatever their names, nulls are allowed in any column, texts are
 read whole however long they are, and no rows give no rows.
+
+Run as a script, it writes one row per finished sequence:
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsift.llm.bpe import tokenizer_path
 from hearsift.llm.jaccard import drop_near_duplicates
-from hearsift.llm.packing import cut_pieces, pack
+from hearsift.llm.packing import assemble_sequences, cut_pieces, pack
 from hearsift.llm.pii import mask_pii
 from hearsift.llm.quality import keep_good_documents
 from hearsift.llm.queries import BYTE_TOKENIZER, END_OF_DOCUMENT, read_table
 from hearsift.llm.storage import stored_releasing_shuffles
 from hearsift.llm.substrings import remove_repeats
 from hearsift.operators.execution import spread
+from hearsift.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -100,3 +107,15 @@ def _with_new_text(rows: DataFrame, columns: list[str], is_changed: Column) -> D
         length = F.length("text").cast(rows.schema["others"].dataType["n_chars"].dataType)
         values["n_chars"] = F.when(is_changed, length).otherwise(values["n_chars"])
     return rows.select(*(value.alias(name) for name, value in values.items()))
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
