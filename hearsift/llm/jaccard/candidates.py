@@ -6,15 +6,18 @@ shingles as their sets demand. Groups are cut into chunks of bounded weight, and
 that meet make one tile. How sets are grouped affects only the cost, never the result.
 
 A frame of *members* has one row per set: node, weight, centrality, group, is_settled, and the
-group's `population`, number of `chunks` and most central member, `pivot`.
+`group_weight`, the group's number of `chunks` and its most central member, `pivot`.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearsift.llm.jaccard.settings import JoinSettings
 from hearsift.llm.jaccard.tiles import BOTH, LEFT, RIGHT, TILE_KEY, tile_links
-from hearsift.operators.execution import checkpointed_with
+from hearsift.operators.execution import checkpointed, checkpointed_with
+from hearsift.operators.joins import lookup_side
 from hearsift.operators.ranking import first_per_key
 
 # Pivots are tried again only while a round settles at least this share of the crowded sets.
@@ -41,10 +44,9 @@ def find_links(sets: DataFrame, settings: JoinSettings, spanning: bool) -> DataF
         members, crowded = _measured(_settle(members, to_pivots), settings)
         if not was_worthwhile:
             break
-    links = tile_links(_seats(members, _meetings(members, distinct)), sets, settings, spanning)
-    for more in edges:
-        links = links.union(more)
-    return links
+    visits = checkpointed(_visits(members, distinct))
+    seats = _home_seats(members).union(_visit_seats(members, visits, settings))
+    return reduce(DataFrame.union, edges, tile_links(seats, sets, settings, spanning))
 
 
 def _grouped(distinct: DataFrame) -> DataFrame:
@@ -72,29 +74,23 @@ def _is_crowded() -> Column:
     return (F.col("chunks") > 1) & ~F.col("is_settled")
 
 
-def _chunk() -> Column:
-    return F.pmod(F.xxhash64("node"), F.col("chunks"))
+def _own_chunk(chunks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(chunks))
+
+
+def _every_chunk(chunks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(chunks) - 1))
 
 
 def _measured(grouped: DataFrame, settings: JoinSettings) -> tuple[DataFrame, int]:
     """The members of the groups as they are now, and how many are in crowded groups."""
-    by_weight = F.ceil(F.sum("weight") / settings.chunk_weight)
+    grouped = checkpointed(grouped)
     groups = grouped.groupBy("group").agg(
-        F.count("*").alias("population"),
-        F.least(by_weight, F.count("*")).alias("chunks"),
+        F.sum("weight").alias("group_weight"),
+        F.least(F.ceil(F.sum("weight") / settings.chunk_weight), F.count("*")).alias("chunks"),
         _most_central("node", "pivot"),
     )
-    return checkpointed_with(grouped.join(groups, "group"), F.count_if(_is_crowded()))
-
-
-def _pivot_seats(members: DataFrame) -> DataFrame:
-    """Tiles of a crowded group's pivot with each of its chunks, the pivot's own included."""
-    tile = (F.col("pivot"), F.lit(0).cast("long"), F.col("group"), _chunk())
-    seated = members.where(_is_crowded()).select(
-        "node", *(part.alias(name) for part, name in zip(tile, TILE_KEY))
-    )
-    pivots = seated.select(F.col("left_group").alias("node"), *TILE_KEY).distinct()
-    return pivots.withColumn("side", F.lit(LEFT)).union(seated.withColumn("side", F.lit(RIGHT)))
+    return checkpointed_with(grouped.join(lookup_side(groups), "group"), F.count_if(_is_crowded()))
 
 
 def _settle(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
@@ -109,51 +105,65 @@ def _settle(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(members: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The pairs of groups to compare: (left_group, left_chunks, right_group, right_chunks)."""
+def _visits(members: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The groups that have to meet: the heavier as `host`, and the other as `guest`."""
+    facts = ("group", "group_weight", "chunks")
     postings = (
         members.join(distinct.select("node", "matches", "prefix"), "node")
-        .select(F.explode("prefix").alias("shingle"), "group", "chunks", "matches")
-        .groupBy("shingle", "group", "chunks")
+        .select(F.explode("prefix").alias("shingle"), *facts, "matches")
+        .groupBy("shingle", *facts)
         .agg(F.min("matches"))
     )
-    left, right = (
-        postings.toDF("shingle", f"{side}_group", f"{side}_chunks", f"{side}_matches")
-        for side in ("left", "right")
+    hosts, guests = (
+        postings.toDF("shingle", role, f"{role}_weight", f"{role}_chunks", f"{role}_matches")
+        for role in ("host", "guest")
     )
-    pair = ("left_group", "left_chunks", "right_group", "right_chunks")
-    demanded = F.min(F.least("left_matches", "right_matches"))
-    across = (
-        left.join(right, "shingle")
-        .where("left_group < right_group")
-        .groupBy(*pair)
+    demanded = F.min(F.least("host_matches", "guest_matches"))
+    return (
+        hosts.join(guests, "shingle")
+        .where("host_weight > guest_weight OR host_weight = guest_weight AND host > guest")
+        .groupBy("host", "host_chunks", "guest", "guest_weight")
         .agg((F.count("*") >= demanded).alias("is_candidate"))
         .where("is_candidate")
-        .select(*pair)
     )
-    within = members.where("node = pivot AND population > 1 AND NOT is_settled")
-    return across.union(within.select("group", "chunks", "group", "chunks").toDF(*pair))
 
 
-def _seats(members: DataFrame, meetings: DataFrame) -> DataFrame:
-    """One row for each set in each tile of the groups that meet."""
+def _seated(rows: DataFrame, group: str, left: Column, right: Column, side: Column) -> DataFrame:
+    """Seats in a group's tiles. Chunks that are not the group's own are numbered below zero."""
+    tile = (F.col(group), left.cast("long"), right.cast("long"))
+    return rows.select("node", *tile, side).toDF("node", *TILE_KEY, "side")
+
+
+def _pivot_seats(members: DataFrame) -> DataFrame:
+    """Tiles of a crowded group's pivot with each of its chunks, the pivot's own included."""
+    crowd = members.where(_is_crowded())
+    pivots = crowd.where("node = pivot").withColumn("other", _every_chunk("chunks"))
+    return _seated(pivots, "group", F.lit(-1), F.col("other"), F.lit(LEFT)).union(
+        _seated(crowd, "group", F.lit(-1), _own_chunk("chunks"), F.lit(RIGHT))
+    )
+
 
-    def each_chunk(side: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(f"{side}_chunks") - 1))
+def _home_seats(members: DataFrame) -> DataFrame:
+    """Tiles of every two chunks of a group that has several sets and is not settled."""
+    at_home = members.where("weight < group_weight AND NOT is_settled")
+    own, other = _own_chunk("chunks"), F.col("other")
+    side = F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH)
+    paired = at_home.withColumn("other", _every_chunk("chunks"))
+    return _seated(paired, "group", F.least(own, other), F.greatest(own, other), side)
 
-    def place(side: str, role: Column) -> Column:
-        group, chunk = F.col(f"{side}_group"), F.col(f"{side}_chunk")
-        return F.struct(group.alias("group"), chunk.alias("chunk"), role.alias("side"))
 
-    tiles = (
-        meetings.withColumn("left_chunk", each_chunk("left"))
-        .withColumn("right_chunk", each_chunk("right"))
-        .where("left_group < right_group OR left_chunk <= right_chunk")
+def _visit_seats(members: DataFrame, visits: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Tiles of each host with its guests, who come in parties so that the host travels less."""
+    parties = lookup_side(
+        visits.groupBy("host").agg(
+            F.ceil(F.sum("guest_weight") / settings.chunk_weight).alias("parties")
+        )
+    )
+    invitations = lookup_side(visits.join(parties, "host"))
+    hosts = members.join(parties, F.col("group") == F.col("host"))
+    guests = members.join(invitations, F.col("group") == F.col("guest"))
+    hosts = hosts.withColumn("other", _every_chunk("parties"))
+    guests = guests.withColumn("other", _every_chunk("host_chunks"))
+    return _seated(hosts, "host", _own_chunk("chunks"), -1 - F.col("other"), F.lit(LEFT)).union(
+        _seated(guests, "host", F.col("other"), -1 - _own_chunk("parties"), F.lit(RIGHT))
     )
-    places = F.when(
-        F.expr("left_group = right_group AND left_chunk = right_chunk"),
-        F.array(place("left", F.lit(BOTH))),
-    ).otherwise(F.array(place("left", F.lit(LEFT)), place("right", F.lit(RIGHT))))
-    chunked = members.select("node", "group", _chunk().alias("chunk"))
-    seats = tiles.select(*TILE_KEY, F.inline(places)).join(chunked, ["group", "chunk"])
-    return seats.select("node", *TILE_KEY, "side")

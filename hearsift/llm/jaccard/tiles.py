@@ -14,7 +14,7 @@ from hearsift.llm.words import Distinct
 # What a set is in a tile. A chunk that is compared with itself is sent once, as BOTH.
 LEFT, RIGHT, BOTH = 1, 2, 3
 
-TILE_KEY = ("left_group", "left_chunk", "right_group", "right_chunk")
+TILE_KEY = ("group", "left_chunk", "right_chunk")
 
 _SHINGLES_PER_PRODUCT = 2048
 
