@@ -5,8 +5,11 @@ of one text form one group, however many they are. Two groups meet if their pref
 shingles as their sets demand. Groups are cut into chunks of bounded weight, and every two chunks
 that meet make one tile. How sets are grouped affects only the cost, never the result.
 
-A frame of *members* has one row per set: node, weight, centrality, group, is_settled, and the
-`group_weight`, the group's number of `chunks` and its most central member, `pivot`.
+A set with so much of its own that only smaller sets are within its reach is *loose*, as pages made
+from one template often are. No two loose sets link, so they get groups that never meet each other.
+
+A frame of *members* has one row per set: the `_SET_FACTS`, its `group`, and that group's
+`group_weight`, `smallest` size, number of `chunks` and most central member, `pivot`.
 """
 
 from functools import reduce
@@ -23,6 +26,11 @@ from hearsift.operators.ranking import first_per_key
 # Pivots are tried again only while a round settles at least this share of the crowded sets.
 _WORTHWHILE_SHARE = 0.2
 
+_SET_FACTS = ("node", "size", "reach", "weight", "centrality")
+
+# The kinds of group. A group's number is made of its kind and the node that it is named after.
+_KINDS = _OPEN, _LOOSE, _SETTLED = range(3)
+
 
 def find_links(sets: DataFrame, settings: JoinSettings, spanning: bool) -> DataFrame:
     """Links (left, right, similarity) between distinct sets, each named by its smallest node.
@@ -32,7 +40,7 @@ def find_links(sets: DataFrame, settings: JoinSettings, spanning: bool) -> DataF
     that link with the pivot are *settled*: being connected, they need not meet each other, so that
     n near copies cost n comparisons. They still meet every other candidate.
     """
-    linkable = sets.where("matches > 0").drop("id", "text_hash", "size", "suffix")
+    linkable = sets.where("matches > 0").drop("id", "text_hash", "suffix")
     distinct = first_per_key(linkable, ["fingerprint"], ["node"])
     members, crowded = _measured(_grouped(distinct), settings)
     edges = []
@@ -51,19 +59,24 @@ def find_links(sets: DataFrame, settings: JoinSettings, spanning: bool) -> DataF
 
 def _grouped(distinct: DataFrame) -> DataFrame:
     """The sets that share a prefix shingle with another, each in its first group."""
-    postings = distinct.select("node", "weight", "centrality", F.explode("prefix").alias("shingle"))
+    postings = distinct.select(*_SET_FACTS, F.explode("prefix").alias("shingle"))
     leaders = (
         postings.groupBy("shingle")
         .agg(F.count("*").alias("sets"), _most_central("node", "leader"), F.max("centrality"))
         .toDF("shingle", "sets", "leader", "lead")
         .where("sets > 1")
     )
-    return (
-        postings.join(leaders, "shingle")
-        .groupBy("node", "weight", "centrality")
-        .agg(F.max(F.struct("lead", "leader"))["leader"].alias("group"))
-        .withColumn("is_settled", F.lit(False))
-    )
+    leader = F.max(F.struct("lead", "leader"))["leader"]
+    kind = F.when(F.col("reach") < F.col("size"), _LOOSE).otherwise(_OPEN)
+    return postings.join(leaders, "shingle").groupBy(*_SET_FACTS).agg(_group(leader, kind))
+
+
+def _group(node: Column, kind: Column | int) -> Column:
+    return (node * len(_KINDS) + kind).alias("group")
+
+
+def _kind(group: str = "group") -> Column:
+    return F.col(group) % len(_KINDS)
 
 
 def _most_central(column: str, name: str) -> Column:
@@ -71,7 +84,7 @@ def _most_central(column: str, name: str) -> Column:
 
 
 def _is_crowded() -> Column:
-    return (F.col("chunks") > 1) & ~F.col("is_settled")
+    return (F.col("chunks") > 1) & (_kind() == _OPEN)
 
 
 def _own_chunk(chunks: str) -> Column:
@@ -87,6 +100,7 @@ def _measured(grouped: DataFrame, settings: JoinSettings) -> tuple[DataFrame, in
     grouped = checkpointed(grouped)
     groups = grouped.groupBy("group").agg(
         F.sum("weight").alias("group_weight"),
+        F.min("size").alias("smallest"),
         F.least(F.ceil(F.sum("weight") / settings.chunk_weight), F.count("*")).alias("chunks"),
         _most_central("node", "pivot"),
     )
@@ -94,35 +108,32 @@ def _measured(grouped: DataFrame, settings: JoinSettings) -> tuple[DataFrame, in
 
 
 def _settle(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
-    """Move the sets that link with their pivot to a settled group, numbered below zero."""
-    linked = to_pivots.select(F.col("right").alias("node"), (-1 - F.col("left")).alias("moved"))
-    return members.join(linked, "node", "left").select(
-        "node",
-        "weight",
-        "centrality",
-        F.coalesce("moved", "group").alias("group"),
-        (F.col("is_settled") | F.col("moved").isNotNull()).alias("is_settled"),
-    )
+    """Move the sets that link with their pivot to a settled group that is named after it."""
+    linked = to_pivots.select("right", _group(F.col("left"), _SETTLED)).toDF("node", "moved")
+    group = F.coalesce("moved", "group").alias("group")
+    return members.join(linked, "node", "left").select(*_SET_FACTS, group)
 
 
 def _visits(members: DataFrame, distinct: DataFrame) -> DataFrame:
     """The groups that have to meet: the heavier as `host`, and the other as `guest`."""
-    facts = ("group", "group_weight", "chunks")
+    facts = ("group", "group_weight", "smallest", "chunks")
     postings = (
         members.join(distinct.select("node", "matches", "prefix"), "node")
         .select(F.explode("prefix").alias("shingle"), *facts, "matches")
         .groupBy("shingle", *facts)
         .agg(F.min("matches"))
     )
+    figures = ("weight", "smallest", "chunks", "matches")
     hosts, guests = (
-        postings.toDF("shingle", role, f"{role}_weight", f"{role}_chunks", f"{role}_matches")
+        postings.toDF("shingle", role, *(f"{role}_{name}" for name in figures))
         for role in ("host", "guest")
     )
     demanded = F.min(F.least("host_matches", "guest_matches"))
     return (
         hosts.join(guests, "shingle")
         .where("host_weight > guest_weight OR host_weight = guest_weight AND host > guest")
-        .groupBy("host", "host_chunks", "guest", "guest_weight")
+        .where((_kind("host") != _LOOSE) | (_kind("guest") != _LOOSE))
+        .groupBy("host", "host_smallest", "host_chunks", "guest", "guest_smallest", "guest_weight")
         .agg((F.count("*") >= demanded).alias("is_candidate"))
         .where("is_candidate")
     )
@@ -144,8 +155,8 @@ def _pivot_seats(members: DataFrame) -> DataFrame:
 
 
 def _home_seats(members: DataFrame) -> DataFrame:
-    """Tiles of every two chunks of a group that has several sets and is not settled."""
-    at_home = members.where("weight < group_weight AND NOT is_settled")
+    """Tiles of every two chunks of an open group that has several sets."""
+    at_home = members.where(_kind() == _OPEN).where("weight < group_weight")
     own, other = _own_chunk("chunks"), F.col("other")
     side = F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH)
     paired = at_home.withColumn("other", _every_chunk("chunks"))
@@ -156,14 +167,15 @@ def _visit_seats(members: DataFrame, visits: DataFrame, settings: JoinSettings)
     """Tiles of each host with its guests, who come in parties so that the host travels less."""
     parties = lookup_side(
         visits.groupBy("host").agg(
-            F.ceil(F.sum("guest_weight") / settings.chunk_weight).alias("parties")
+            F.ceil(F.sum("guest_weight") / settings.chunk_weight).alias("parties"),
+            F.min("guest_smallest").alias("smallest_guest"),
         )
     )
     invitations = lookup_side(visits.join(parties, "host"))
     hosts = members.join(parties, F.col("group") == F.col("host"))
     guests = members.join(invitations, F.col("group") == F.col("guest"))
-    hosts = hosts.withColumn("other", _every_chunk("parties"))
-    guests = guests.withColumn("other", _every_chunk("host_chunks"))
+    hosts = hosts.where("reach >= smallest_guest").withColumn("other", _every_chunk("parties"))
+    guests = guests.where("reach >= host_smallest").withColumn("other", _every_chunk("host_chunks"))
     return _seated(hosts, "host", _own_chunk("chunks"), -1 - F.col("other"), F.lit(LEFT)).union(
         _seated(guests, "host", F.col("other"), -1 - _own_chunk("parties"), F.lit(RIGHT))
     )

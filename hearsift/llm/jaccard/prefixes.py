@@ -27,7 +27,7 @@ from hearsift.llm.words import Distinct, Words, scrambled, window_hashes
 
 _SET_COLUMNS = """
     id long, text_hash long, size long, fingerprint binary, prefix array<long>, suffix binary,
-    matches int, weight long, centrality float
+    matches int, reach long, weight long, centrality float
 """
 
 
@@ -36,8 +36,9 @@ def shingle_sets(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
     Equal sets have equal `fingerprint`. `prefix` and `suffix` hold only shingles that occur in
     another row too. A set whose prefix has none of those can link with nothing; it has `matches` 0
-    and carries no shingles, which is the case for most of a corpus. `centrality` is the higher the
-    commoner a set's shingles are, so among variants of one text the least edited has the highest.
+    and carries no shingles, which is the case for most of a corpus. `reach` is the size of its
+    largest possible partner, given the shingles that it alone has. `centrality` is the higher the
+    commoner its shingles are, so among variants of one text the least edited has the highest.
     """
     rows = texts.withColumn("text_hash", F.xxhash64("text"))
     blocks = Blocks(rows, F.struct("id", "text_hash"), settings.block_bytes)
@@ -122,6 +123,7 @@ class _Sets:
             "prefix": list_column(shingles[in_prefix], bounds_of(prefix_sizes)),
             "suffix": binary_column(shingles[~in_prefix], bounds_of(shared - prefix_sizes)),
             "matches": matches,
+            "reach": settings.largest_partner(self.sizes, shared),
             "weight": shared + SET_WEIGHT,
             "centrality": np.float32(run_totals(steps, set_bounds) / np.maximum(self.sizes, 1)),
         }

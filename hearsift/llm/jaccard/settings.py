@@ -35,5 +35,13 @@ class JoinSettings:
 
     def least_overlap(self, union: np.ndarray) -> np.ndarray:
         """The smallest intersection that reaches the threshold for a union of this size."""
-        share = Fraction(self.threshold).limit_denominator(1_000_000)
-        return -(-union * share.numerator // share.denominator)
+        part, whole = self._ratio()
+        return -(-union * part // whole)
+
+    def largest_partner(self, size: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+        """The size of the largest set that can link with one of `size`, given at most `overlap`."""
+        part, whole = self._ratio()
+        return overlap * (part + whole) // part - size
+
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()

@@ -16,7 +16,8 @@ LEFT, RIGHT, BOTH = 1, 2, 3
 
 TILE_KEY = ("group", "left_chunk", "right_chunk")
 
-_SHINGLES_PER_PRODUCT = 2048
+# Incidence matrices are multiplied in slabs of this many cells, which float32 counts exactly.
+_SLAB_CELLS = 4_000_000
 
 
 def tile_links(
@@ -64,17 +65,17 @@ class _Memberships:
         for on_side in sides:
             is_useful &= found.reduce(np.logical_or, on_side)
         column = np.where(is_useful, np.cumsum(is_useful) - 1, -1)[found.place]
-        columns = int(is_useful.sum())
+        columns, slab = int(is_useful.sum()), max(_SLAB_CELLS // len(is_left), 1)
 
         def incidence(is_chosen: np.ndarray, on_side: np.ndarray, start: int) -> np.ndarray:
-            width = min(_SHINGLES_PER_PRODUCT, columns - start)
+            width = min(slab, columns - start)
             cells = np.flatnonzero(on_side & (column >= start) & (column < start + width))
             matrix = np.zeros((is_chosen.sum(), width), np.float32)
             matrix[(np.cumsum(is_chosen) - 1)[self.rows[cells]], column[cells] - start] = 1
             return matrix
 
         counts = np.zeros((is_left.sum(), is_right.sum()), np.int64)
-        for start in range(0, columns, _SHINGLES_PER_PRODUCT):
+        for start in range(0, columns, slab):
             product = incidence(is_left, sides[0], start) @ incidence(is_right, sides[1], start).T
             counts += product.astype(np.int64)
         return counts

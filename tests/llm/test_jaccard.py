@@ -50,6 +50,7 @@ def families() -> list[str | None]:
     for family in range(5):
         base = prose(family, chance.choice([30, 80, 150]))
         texts += [edited(base, 100 * family + n, chance.randrange(5)) for n in range(25)]
+    texts += [f"{base} {prose(50 + extra, extra)}" for extra in range(0, 60, 3)]
     chain = prose(9, 400).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 6)]
     lines = [prose(20 + n, 12) for n in range(4)]
@@ -86,7 +87,14 @@ def test_a_similarity_on_the_threshold_links(spark):
     assert sorted_values(pairs) == [(0, 1, 0.8)]
 
 
-def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("variant", "components"),
+    [
+        pytest.param(lambda base, seed: edited(base, seed, 1), 1, id="near copies"),
+        pytest.param(lambda base, seed: f"{base} {prose(seed, 30)}", 2000, id="one template"),
+    ],
+)
+def test_a_crowd_costs_a_few_comparisons_each(spark, monkeypatch, variant, components):
     seated, tile_links = [], candidates.tile_links
 
     def counting(seats, *rest, **named):
@@ -95,9 +103,9 @@ def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch)
 
     monkeypatch.setattr(candidates, "tile_links", counting)
     base = prose(0, 150)
-    docs = documents(spark, [edited(base, seed, 1) for seed in range(2000)])
+    docs = documents(spark, [variant(base, seed) for seed in range(1, 2001)])
     groups = near_duplicate_groups(docs, JoinSettings(chunk_weight=8000))
-    assert sorted_values(groups.select("component_id", "component_size").distinct()) == [(0, 2000)]
+    assert groups.select("component_id").distinct().count() == components
     assert sum(seated) < 3 * 2000
 
 
