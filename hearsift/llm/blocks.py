@@ -1,9 +1,8 @@
 """Texts dealt into blocks of bounded size, which learn facts about the corpus by key.
 
 Joining one row per word window back to its document would move several times the corpus. Here a
-block sends each of its distinct keys once, in one binary parcel per key bucket and without any
-document id, and gets one byte per key back, in the same order. The texts are shuffled once,
-however many questions are asked, and a hot key reaches its bucket once per block.
+block sends each of its distinct keys once through an `Exchange`, and finds the answers by their
+order. The texts are shuffled once, however many questions are asked.
 """
 
 import math
@@ -18,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hearsift.llm.arrays import binary_column, flat_bytes, run_starts
-from hearsift.llm.words import Distinct
+from hearsift.llm.exchange import PARCELS, Exchange, Reduction, answers_in_order
 
 # A task needs about 30 times this much memory. Larger blocks make for fewer, fuller parcels.
 BLOCK_BYTES = 4 * 1024 * 1024
@@ -29,7 +27,20 @@ STEPS_PER_DOUBLING = 6
 
 _BYTES_PER_ROW = 64
 _BLOCKS_PER_BUCKET = 2
-_BLOCKS_PER_TASK = 16
+_BLOCKS_PER_TASK = 64
+
+_FREQUENCY = Reduction(
+    np.uint32,
+    np.add,
+    answer=lambda own, total: (STEPS_PER_DOUBLING * np.log2(total)).round(),
+    pass_on=lambda own, total, told: told,
+)
+_IS_LOWEST = Reduction(
+    np.int64,
+    np.minimum,
+    answer=lambda own, lowest: own == lowest,
+    pass_on=lambda own, lowest, told: told & (own == lowest),
+)
 
 # Given a block's rows and the answers to earlier questions: ascending hashes, and arrays beside.
 Question = Callable[..., tuple[np.ndarray, ...]]
@@ -44,18 +55,17 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, dealt_by: Column, block_bytes: int = BLOCK_BYTES):
         spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
         row_bytes = F.zeroifnull(F.octet_length("text")).cast("long") + _BYTES_PER_ROW
         needed = math.ceil((rows.agg(F.sum(row_bytes)).first()[0] or 0) / block_bytes)
-        count = max(needed, 3 * spark.sparkContext.defaultParallelism)
+        count = max(needed, 3 * cores)
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._tasks = max(configured, count // _BLOCKS_PER_TASK)
+        self._tasks = max(configured, cores, count // _BLOCKS_PER_TASK)
         self._buckets = max(self._tasks, count // _BLOCKS_PER_BUCKET)
         block = F.pmod(F.xxhash64(dealt_by), F.lit(count))
         self._rows = rows.withColumn("block", block).repartition(self._tasks, "block")
 
-    def map(
-        self, function: Callable[..., dict], schema: StructType | str, *answers: DataFrame
-    ) -> DataFrame:
+    def map(self, function: Callable, schema: StructType | str, *answers: DataFrame) -> DataFrame:
         """Call `function(rows, *answers)` for each block; it returns its columns by name."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         columns, asked = to_arrow_schema(schema), len(answers)
@@ -63,18 +73,16 @@ class Blocks:
         def alone(rows: pa.Table) -> pa.Table:
             return pa.table(function(rows)).cast(columns)
 
-        def informed(rows: pa.Table, parcels: pa.Table) -> pa.Table:
-            parcels = parcels.sort_by("bucket")
-            each = (parcels.filter(pc.field("question") == number) for number in range(asked))
-            told = [flat_bytes(own["answers"])[0] for own in each]
-            return pa.table(function(rows, *told)).cast(columns)
+        def informed(rows: pa.Table, mail: pa.Table) -> pa.Table:
+            each = (mail.filter(pc.equal(mail["question"], number)) for number in range(asked))
+            return pa.table(function(rows, *map(answers_in_order, each))).cast(columns)
 
         blocks = self._rows.groupBy("block")
         if not answers:
             return blocks.applyInArrow(alone, schema)
         numbered = (frame.withColumn("question", F.lit(n)) for n, frame in enumerate(answers))
-        mail = reduce(DataFrame.union, numbered).withColumnRenamed("block", "to")
-        return blocks.cogroup(mail.groupBy("to")).applyInArrow(informed, schema)
+        by_block = reduce(DataFrame.union, numbered).groupBy("sender")
+        return blocks.cogroup(by_block).applyInArrow(informed, schema)
 
     def frequencies(self, question: Question, *earlier: DataFrame) -> DataFrame:
         """For the (hashes, counts) of every block: the count over all blocks, on the byte scale.
@@ -87,55 +95,20 @@ class Blocks:
             hashes, counts = question(*block)
             return hashes, hashes.astype(np.uint32), counts.astype(np.uint32)
 
-        def answer(tags: Distinct, counts: np.ndarray) -> np.ndarray:
-            steps = STEPS_PER_DOUBLING * np.log2(tags.reduce(np.add, counts))
-            return np.minimum(steps.round(), 255)[tags.place]
-
-        return self._ask(tagged, earlier, np.uint32, answer)
+        return self._ask(tagged, earlier, _FREQUENCY)
 
     def minima(self, question: Question, *earlier: DataFrame) -> DataFrame:
         """For the (hashes, second hashes, ranks) of every block: 1 where no block has a lower rank.
 
         Keys are told apart by their bucket and all 64 bits of the second, independent hash.
         """
+        return self._ask(question, earlier, _IS_LOWEST)
+
+    def _ask(self, question: Question, earlier: tuple, reduction: Reduction) -> DataFrame:
+        exchange = Exchange(self._buckets, self._tasks, reduction)
+
+        def send(rows: pa.Table, *told: np.ndarray) -> pa.Table:
+            return exchange.pack(rows["block"][0], *question(rows, *told))
 
-        def answer(tags: Distinct, ranks: np.ndarray) -> np.ndarray:
-            return ranks == tags.reduce(np.minimum, ranks)[tags.place]
-
-        return self._ask(question, earlier, np.int64, answer)
-
-    def _ask(
-        self,
-        question: Question,
-        earlier: tuple[DataFrame, ...],
-        unit: type[np.integer],
-        answer: Callable[[Distinct, np.ndarray], np.ndarray],
-    ) -> DataFrame:
-        """Send each key's tag and value, both one `unit` wide, to the bucket of its hash."""
-        buckets = self._buckets
-
-        def send(rows: pa.Table, *told: np.ndarray) -> dict:
-            hashes, tags, values = question(rows, *told)
-            bucket = ((hashes >> 32) * np.uint64(buckets)) >> 32
-            starts = run_starts(bucket)
-            bounds = np.append(starts, len(hashes))
-            return {
-                "block": pa.repeat(rows["block"][0], len(starts)),
-                "bucket": bucket[starts],
-                "tags": binary_column(tags, bounds),
-                "values": binary_column(values, bounds),
-            }
-
-        def reply(parcels: pa.Table) -> pa.Table:
-            (tags, bounds), (values, _) = flat_bytes(parcels["tags"]), flat_bytes(parcels["values"])
-            answers = answer(Distinct(tags.view(unit)), values.view(unit)).astype(np.uint8)
-            packed = binary_column(answers, bounds // np.dtype(unit).itemsize)
-            return parcels.select(["block", "bucket"]).append_column("answers", packed)
-
-        return (
-            self.map(send, "block long, bucket long, tags binary, values binary", *earlier)
-            .repartition(self._tasks, "bucket")
-            .groupBy("bucket")
-            .applyInArrow(reply, "block long, bucket long, answers binary")
-            .repartition(self._tasks, "block")
-        )
+        answers = exchange.answers(self.map(send, PARCELS, *earlier))
+        return answers.repartition(self._tasks, "sender")
