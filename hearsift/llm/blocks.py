@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hearsift.llm.exchange import PARCELS, Exchange, Reduction, answers_in_order
+from hearsift.llm.exchange import PARCELS, Exchange, Reduction, answers_in_order, dealt_evenly
 
 # A task needs about 30 times this much memory. Larger blocks make for fewer, fuller parcels.
 BLOCK_BYTES = 4 * 1024 * 1024
@@ -27,7 +27,13 @@ STEPS_PER_DOUBLING = 6
 
 _BYTES_PER_ROW = 64
 _BLOCKS_PER_BUCKET = 2
-_BLOCKS_PER_TASK = 64
+
+# Few enough that a task's input fits the buffer of its Python worker's socket. When that overflows
+# while the worker is writing, some Linux kernels stall the connection for good.
+_BLOCKS_PER_TASK = 4
+
+# Beyond this, only `spark.sql.shuffle.partitions` adds tasks.
+_MAX_TASKS = 50_000
 
 _FREQUENCY = Reduction(
     np.uint32,
@@ -60,10 +66,10 @@ class Blocks:
         needed = math.ceil((rows.agg(F.sum(row_bytes)).first()[0] or 0) / block_bytes)
         count = max(needed, 3 * cores)
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._tasks = max(configured, cores, count // _BLOCKS_PER_TASK)
+        self._tasks = max(configured, cores, min(math.ceil(count / _BLOCKS_PER_TASK), _MAX_TASKS))
         self._buckets = max(self._tasks, count // _BLOCKS_PER_BUCKET)
         block = F.pmod(F.xxhash64(dealt_by), F.lit(count))
-        self._rows = rows.withColumn("block", block).repartition(self._tasks, "block")
+        self._blocks = dealt_evenly(rows.withColumn("block", block), "block", self._tasks)
 
     def map(self, function: Callable, schema: StructType | str, *answers: DataFrame) -> DataFrame:
         """Call `function(rows, *answers)` for each block; it returns its columns by name."""
@@ -77,12 +83,11 @@ class Blocks:
             each = (mail.filter(pc.equal(mail["question"], number)) for number in range(asked))
             return pa.table(function(rows, *map(answers_in_order, each))).cast(columns)
 
-        blocks = self._rows.groupBy("block")
         if not answers:
-            return blocks.applyInArrow(alone, schema)
+            return self._blocks.applyInArrow(alone, schema)
         numbered = (frame.withColumn("question", F.lit(n)) for n, frame in enumerate(answers))
-        by_block = reduce(DataFrame.union, numbered).groupBy("sender")
-        return blocks.cogroup(by_block).applyInArrow(informed, schema)
+        by_block = dealt_evenly(reduce(DataFrame.union, numbered), "sender", self._tasks)
+        return self._blocks.cogroup(by_block).applyInArrow(informed, schema)
 
     def frequencies(self, question: Question, *earlier: DataFrame) -> DataFrame:
         """For the (hashes, counts) of every block: the count over all blocks, on the byte scale.
@@ -110,5 +115,4 @@ class Blocks:
         def send(rows: pa.Table, *told: np.ndarray) -> pa.Table:
             return exchange.pack(rows["block"][0], *question(rows, *told))
 
-        answers = exchange.answers(self.map(send, PARCELS, *earlier))
-        return answers.repartition(self._tasks, "sender")
+        return exchange.answers(self.map(send, PARCELS, *earlier))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearsift.llm.arrays import binary_column, flat_bytes, run_starts
@@ -75,10 +75,10 @@ class Exchange:
             told = answers_in_order(answered)[keys.distinct.place]
             return keys.reply(reduction.pass_on(keys.values, keys.combined_for_each(), told))
 
-        relay = F.expr(f"sender div {width} * {self._buckets}L + address")
-        relays = parcels.withColumn("relay", relay).repartition(self._tasks, "relay")
-        answered = self._answered_by_buckets(relays.groupBy("relay").applyInArrow(forward, PARCELS))
-        both = relays.groupBy("relay").cogroup(answered.groupBy("sender"))
+        relay = F.expr(f"sender div {width} * {math.ceil(self._buckets / width)} + address")
+        relays = dealt_evenly(parcels.withColumn("relay", relay), "relay", self._tasks)
+        answered = self._answered_by_buckets(relays.applyInArrow(forward, PARCELS))
+        both = relays.cogroup(dealt_evenly(answered, "sender", self._tasks))
         return both.applyInArrow(hand_back, _ANSWERS)
 
     def _answered_by_buckets(self, parcels: DataFrame) -> DataFrame:
@@ -88,8 +88,16 @@ class Exchange:
             keys = _Received(received, reduction)
             return keys.reply(reduction.answer(keys.values, keys.combined_for_each()))
 
-        buckets = parcels.repartition(self._tasks, "address").groupBy("address")
-        return buckets.applyInArrow(reply, _ANSWERS)
+        return dealt_evenly(parcels, "address", self._tasks).applyInArrow(reply, _ANSWERS)
+
+
+def dealt_evenly(rows: DataFrame, number: str, tasks: int) -> GroupedData:
+    """Group rows by a column of consecutive numbers, and give the groups to the tasks in turn.
+
+    By hash, some tasks would get several times their share of such few, large groups.
+    """
+    placed = rows.withColumn("task", (F.col(number) % tasks).cast("int"))
+    return placed.repartitionById(tasks, "task").groupBy("task", number)
 
 
 def answers_in_order(answered: pa.Table) -> np.ndarray:
