@@ -9,7 +9,7 @@ A set with so much of its own that only smaller sets are within its reach is *lo
 from one template often are. No two loose sets link, so they get groups that never meet each other.
 
 A frame of *members* has one row per set: the `_SET_FACTS`, its `group`, and that group's
-`group_weight`, `smallest` size, number of `chunks` and most central member, `pivot`.
+`population`, `group_weight`, `smallest` size, number of `chunks` and most central member, `pivot`.
 """
 
 from functools import reduce
@@ -98,13 +98,17 @@ def _every_chunk(chunks: str) -> Column:
 def _measured(grouped: DataFrame, settings: JoinSettings) -> tuple[DataFrame, int]:
     """The members of the groups as they are now, and how many are in crowded groups."""
     grouped = checkpointed(grouped)
-    groups = grouped.groupBy("group").agg(
-        F.sum("weight").alias("group_weight"),
-        F.min("size").alias("smallest"),
-        F.least(F.ceil(F.sum("weight") / settings.chunk_weight), F.count("*")).alias("chunks"),
-        _most_central("node", "pivot"),
+    groups = lookup_side(
+        grouped.groupBy("group").agg(
+            F.count("*").alias("population"),
+            F.sum("weight").alias("group_weight"),
+            F.min("size").alias("smallest"),
+            F.least(F.ceil(F.sum("weight") / settings.chunk_weight), F.count("*")).alias("chunks"),
+            _most_central("node", "pivot"),
+        )
     )
-    return checkpointed_with(grouped.join(lookup_side(groups), "group"), F.count_if(_is_crowded()))
+    crowded = groups.where(_is_crowded()).agg(F.sum("population")).first()[0]
+    return grouped.join(groups, "group"), crowded or 0
 
 
 def _settle(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
@@ -156,7 +160,7 @@ def _pivot_seats(members: DataFrame) -> DataFrame:
 
 def _home_seats(members: DataFrame) -> DataFrame:
     """Tiles of every two chunks of an open group that has several sets."""
-    at_home = members.where(_kind() == _OPEN).where("weight < group_weight")
+    at_home = members.where(_kind() == _OPEN).where("population > 1")
     own, other = _own_chunk("chunks"), F.col("other")
     side = F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH)
     paired = at_home.withColumn("other", _every_chunk("chunks"))

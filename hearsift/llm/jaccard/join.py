@@ -53,13 +53,8 @@ def drop_near_duplicates(
     Null ids count as largest. Of rows that are equal in id and text, one stays.
     """
     sets = _sets_of(docs, settings, id_col, text_col)
-    members = sets.join(_with_components(sets, settings), "fingerprint")
-    firsts = first_per_key(
-        members.select("component", "id", "text_hash"),
-        ["component"],
-        [F.asc_nulls_last("id"), "text_hash"],
-    )
-    keepers = firsts.select(F.struct("id", "text_hash").alias("key"))
+    first = F.min("first_row").dropFields("lacks_id").alias("key")
+    keepers = _with_components(sets, settings).groupBy("component").agg(first)
     key = F.struct(
         docs[id_col].cast("long").alias("id"),
         F.xxhash64(docs[text_col].cast("string")).alias("text_hash"),
@@ -96,8 +91,12 @@ def _sets_of(docs: DataFrame, settings: JoinSettings, id_col: str, text_col: str
 
 
 def _distinct(sets: DataFrame) -> DataFrame:
+    row = F.struct(F.isnull("id").alias("lacks_id"), "id", "text_hash")
     return sets.groupBy("fingerprint").agg(
-        F.min("node").alias("node"), F.min("id").alias("set_id"), F.count("*").alias("copies")
+        F.min("node").alias("node"),
+        F.min("id").alias("set_id"),
+        F.count("*").alias("copies"),
+        F.min(row).alias("first_row"),
     )
 
 
