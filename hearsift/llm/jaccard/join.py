@@ -13,6 +13,7 @@ from hearsift.llm.components import with_components
 from hearsift.llm.jaccard.candidates import find_links
 from hearsift.llm.jaccard.prefixes import shingle_sets
 from hearsift.llm.jaccard.settings import JoinSettings
+from hearsift.llm.storage import releasing_shuffles
 from hearsift.operators.ranking import first_per_key
 
 
@@ -101,5 +102,6 @@ def _distinct(sets: DataFrame) -> DataFrame:
 
 
 def _with_components(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    edges = find_links(sets, settings, spanning=True)
-    return with_components(_distinct(sets), edges).drop("node")
+    with releasing_shuffles(sets.sparkSession):
+        edges = find_links(sets, settings, spanning=True)
+        return with_components(_distinct(sets), edges).drop("node")

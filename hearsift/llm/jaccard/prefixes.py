@@ -22,7 +22,7 @@ from hearsift.llm.arrays import (
 )
 from hearsift.llm.blocks import STEPS_PER_DOUBLING, Blocks
 from hearsift.llm.jaccard.settings import SET_WEIGHT, JoinSettings
-from hearsift.llm.storage import stored_releasing_shuffles
+from hearsift.llm.storage import stored
 from hearsift.llm.words import Distinct, Words, scrambled, window_hashes
 
 _SET_COLUMNS = """
@@ -64,7 +64,7 @@ def shingle_sets(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     numbered = found.withColumns(
         {"fingerprint": fingerprint, "node": F.monotonically_increasing_id()}
     )
-    return stored_releasing_shuffles(numbered, "shingle-sets")
+    return stored(numbered, "shingle-sets")
 
 
 def cheapest_matches(postings: np.ndarray, sizes: np.ndarray, most: np.ndarray) -> np.ndarray:

@@ -1,6 +1,9 @@
 """Intermediate tables in the folder that all executors share."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from hearsift.operators.execution import scratch_path
 from hearsift.sources.filesystem import literal_path
@@ -14,19 +17,20 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     The table outlives any executor, and unlike a checkpoint it can be read column by column.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path, compression="zstd")
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def stored_releasing_shuffles(rows: DataFrame, label: str) -> DataFrame:
-    """Like `stored`, and have Spark free the plan's shuffle files as soon as the table exists.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write or checkpoint in a block as soon as it ends.
 
     They would otherwise fill the executors' disks until the next garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return stored(rows, label)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
