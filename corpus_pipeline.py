@@ -21,7 +21,7 @@ from hearsift.llm.packing import assemble_sequences, cut_pieces, pack
 from hearsift.llm.pii import mask_pii
 from hearsift.llm.quality import keep_good_documents
 from hearsift.llm.queries import BYTE_TOKENIZER, END_OF_DOCUMENT, read_table
-from hearsift.llm.storage import stored_releasing_shuffles
+from hearsift.llm.storage import stored
 from hearsift.llm.substrings import remove_repeats
 from hearsift.operators.execution import spread
 from hearsift.session import build_session
@@ -92,7 +92,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored_releasing_shuffles(stage(spark, docs, sf_dir), name)
+        docs = stored(stage(spark, docs, sf_dir), name)
     return docs
 
 
