@@ -115,7 +115,7 @@ def test_only_records_that_straddle_blocks_are_shuffled(spark, tmp_path):
     assert shuffles('h\n"' + "one cell\n" * 30 + '"\n') == 1
 
 
-def test_blocks_stay_as_they_were_surveyed(spark, tmp_path):
+def test_blocks_stay_as_they_were_first_read(spark, tmp_path):
     scan = scan_csv_folder(spark, write_files(tmp_path, {"f.csv": "h\n" + "line\n" * 30}))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 24}):
         assert scan.rows.sparkSession is spark and scan.rows.count() == 30
