@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -140,22 +140,19 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 def _repeated_words(words: Column, width: int = 3) -> Column:
     """How many words lie in a window that occurs twice or more.
 
-    Each window is written out with its position at the end, so that sorting puts equal windows
-    side by side.
+    A 32-bit hash rules out most windows cheaply, and the others are compared as text. Either way a
+    window's position goes at the end of its entry, so that sorting puts equal windows side by side.
     """
 
-    def entry(first: Column, position: Column) -> Column:
-        following = (words[position + offset] for offset in range(1, width))
-        return F.concat_ws(" ", first, *following, position.cast("string"))
+    def window(start: Column) -> list[Column]:
+        return [words[start + offset] for offset in range(width)]
 
-    def repeated_starts(entries: Column) -> Column:
-        def with_twins(windows: Column) -> Column:
-            return F.filter(
-                entries, lambda _, i: windows[i].isin(F.get(windows, i - 1), F.get(windows, i + 1))
-            )
+    def as_number(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
 
-        twins = let(F.transform(entries, lambda e: F.substring_index(e, " ", width)), with_twins)
-        return F.sort_array(F.transform(twins, lambda e: F.substring_index(e, " ", -1).cast("int")))
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.concat_ws(" ", *window(start), start.cast("string"))
 
     def covered(starts: Column) -> Column:
         return total(
@@ -163,4 +160,19 @@ def _repeated_words(words: Column, width: int = 3) -> Column:
         )
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
-    return let(let(F.sort_array(F.transform(firsts, entry)), repeated_starts), covered)
+    suspects = _with_twins(F.transform(firsts, as_number), lambda entry: F.shiftright(entry, 32))
+    twins = _with_twins(F.transform(suspects, as_text), lambda e: F.substring_index(e, " ", width))
+    starts = F.transform(twins, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+    return let(F.sort_array(starts), covered)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key`, a leading part, is also that of another."""
+
+    def among(ordered: Column, keys: Column) -> Column:
+        return F.filter(ordered, lambda _, i: keys[i].isin(F.get(keys, i - 1), F.get(keys, i + 1)))
+
+    return let(
+        F.sort_array(entries),
+        lambda ordered: let(F.transform(ordered, key), lambda keys: among(ordered, keys)),
+    )
