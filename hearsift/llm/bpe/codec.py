@@ -27,7 +27,9 @@ class BpeCodec:
 
     Ids and decoded texts equal those of the `tokenizers` library when it adds no special tokens,
     skips none, and neither truncates nor pads. A special token's string in a text becomes its id.
-    Texts and words of any length take linear time, and each row is treated by itself.
+    Texts and words of any length take linear time; of equal merges, the leftmost comes first.
+    Rows are independent: repeated ones get equal results, no rows give none, and other columns play
+    no part, whatever their names and values.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):

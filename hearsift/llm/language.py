@@ -88,6 +88,8 @@ class LanguageModel:
         `margin` is the share of the runner-up's bytes that it saves, and `score` grows from 0 to 1
         with the bytes saved. `lang` is `best_lang`, or "und" if the margin is below `min_margin`.
         Both are "und", with zeros, for a null text, one without a letter, or an empty model.
+        Texts of any length count to their end. Rows are independent: repeated ones get equal
+        results, no rows give none, and other columns play no part, whatever their names and values.
         """
         shared = SparkSession.active().sparkContext.broadcast(dict(self.dictionaries))
         return in_slices(text_or_empty(text), lambda: _Judge(shared.value, min_margin), _PREDICTION)

@@ -34,8 +34,9 @@ def scan_licenses(text: ColumnOrName, templates: Sequence[Template] = TEMPLATES)
     overlapping ones, but only the longest of those that end at one place. They are ordered by start
     and then as in `templates`. A score rises towards 1 with the exact wording behind it.
 
-    A null or empty text has no words and no matches. Texts of any length are read whole, and each
-    row by itself.
+    A null or empty text has no words and no matches. Texts of any length are read whole.
+    Rows are independent: repeated ones get equal results, no rows give none, and other columns play
+    no part, whatever their names and values.
     """
     automata = [Automaton(template.markup) for template in templates]
     result_type = to_arrow_type(DataType.fromDDL(_RESULT))

@@ -39,7 +39,7 @@ def cut_pieces(
     length 1. Only a document longer than `capacity` is cut, into full pieces after a first one that
     may be shorter. `piece` counts from 0, `start` is the number of the document's ids before it,
     and `ids` holds little-endian unsigned 32-bit numbers. Every row is a document, also if its id
-    is null or repeated. Other columns are ignored.
+    is null or repeated. Other columns are ignored, and no rows give no pieces.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     load_tokenizer(definition.value)

@@ -181,7 +181,9 @@ def find_pii(
 
     Spans are ordered by start, then as in `recognizers`; those of different kinds may overlap.
     Scores run from 0 to 1. A null or empty text has no spans. Texts of any length are searched
-    whole, in linear time, and each row by itself.
+    whole, in linear time.
+    Rows are independent: repeated ones get equal results, no rows give none, and other columns play
+    no part, whatever their names and values.
     """
     kinds = (pa.string(), pa.int32(), pa.int32(), pa.float64())
     span_list = pa.list_(pa.struct(list(zip(Span._fields, kinds))))

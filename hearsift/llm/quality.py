@@ -85,7 +85,9 @@ def assess_quality(
     """A struct of the `COUNTS`, the names of the `failed_rules` in table order, and `kept`.
 
     A null text counts as empty: all its counts are 0. Counts are exact for a text of any length,
-    at the cost of one sort of its words. Every row is judged alone, repeated ones alike.
+    at the cost of one sort of its words. A value that ties with a limit passes.
+    Rows are independent: repeated ones get equal results, no rows give none, and other columns play
+    no part, whatever their names and values.
     """
 
     def verdict(counts: Column) -> Column:

@@ -79,7 +79,9 @@ def find_secrets(
     is that of its most varied window, in bits per character. Spans of different kinds may overlap.
     They are ordered by start, then as in `shapes`, with entropy spans last.
 
-    A null or empty text has none. Texts of any length are searched whole, each row by itself.
+    A null or empty text has none. Texts of any length are searched whole.
+    Rows are independent: repeated ones get equal results, no rows give none, and other columns play
+    no part, whatever their names and values.
     """
 
     def span(match: Column, order: int, kind: Column, entropy: Column) -> Column:

@@ -59,7 +59,8 @@ def remove_repeats(
 
     A null text stays null, and like an empty one has no words. Texts of any length are read whole.
     Rows that share an id are ordered by text; of repeated rows, one counts as the earliest. A row
-    with a null id has no place in the order: it is returned unchanged and affects no other.
+    with a null id has no place in the order: it is returned unchanged and affects no other. No
+    rows give no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
