@@ -62,6 +62,11 @@ def ample_partitions(spark: SparkSession) -> int:
     return max(4 * spark.sparkContext.defaultParallelism, *configured)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size. It costs no job, and is no proven bound."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Ready a plain scan for costly work per row, by sharing it out if it would leave cores idle.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsift.operators.execution import checkpointed_with
+from hearsift.operators.joins import salted_join
 
 # Each pass doubles the distance covered, so no forest needs more; only a cycle can get this far.
 _MAX_PASSES = 64
@@ -13,7 +14,8 @@ def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Replace each node's `parent` by the root of its tree. A root is its own parent.
 
     In every pass the unfinished nodes jump to their parent's parent, so a chain of length n takes
-    about log2(n) passes. Finished nodes are only looked up, not joined again.
+    about log2(n) passes. Finished nodes are only looked up, not joined again. A parent may have any
+    number of children.
     """
     is_open = ~F.col("_at_root")
     state, unfinished = checkpointed_with(
@@ -24,8 +26,7 @@ def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             return state.drop("_at_root")
         hops = state.select(node, parent, "_at_root").toDF(parent, "_next", "_next_is_root")
         jumped = (
-            state.where(is_open)
-            .join(hops, parent)
+            salted_join(state.where(is_open), hops, parent, node, most_per_key=unfinished)
             .withColumns({parent: F.col("_next"), "_at_root": F.col("_next_is_root")})
             .select(state.columns)
         )

@@ -1,12 +1,13 @@
 """Joins with large tables: no shuffle where the other side proves small, and no hot keys."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearsift.operators.execution import checkpointed_with
+from hearsift.operators.execution import ample_partitions, checkpointed_with, estimated_bytes
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -19,7 +20,15 @@ _BYTES_PER_ID = 16
 _MAX_ID_RANGES = 32
 _MIN_RANGE_WIDTH = 1_000_000
 
-_SALTS = 32
+# One task can join this much on its own. A key with more rows is *hot*.
+ROWS_PER_TASK = 500_000
+BYTES_PER_TASK = 64 * 1024 * 1024
+
+# Keys beyond this many of the hottest are joined unsalted; each has under a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
+
+# Hot keys are found in a sample that has about this many rows of a key that is barely hot.
+_SAMPLED_PER_HOT_KEY = 100
 
 
 def lookup_side(keys: DataFrame) -> DataFrame:
@@ -32,18 +41,54 @@ def lookup_side(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if is_small else keys
 
 
+def salted_join(
+    rows: DataFrame,
+    others: DataFrame,
+    on: str,
+    spread_by: str,
+    how: str = "inner",
+    most_per_key: int | None = None,
+) -> DataFrame:
+    """An inner or left join of `rows`, of which a few keys may hold most, to `others`.
+
+    The rows of a hot key are spread over salts by their column `spread_by`, and only its partners
+    in `others` are repeated per salt. Without a hot key, this is a plain join. None is looked for
+    if one task could join all rows of a key, going by `most_per_key` where the caller knows such a
+    bound, and else by Spark's estimate of their size. The result is the same in every case.
+    """
+    if most_per_key is None:
+        fits_a_task = estimated_bytes(rows) <= BYTES_PER_TASK
+    else:
+        fits_a_task = most_per_key <= ROWS_PER_TASK
+    if fits_a_task or not (hot := _hot_keys(rows, on, spread_by)):
+        return rows.join(others, on, how)
+
+    salts = min(math.ceil(max(hot.values()) / ROWS_PER_TASK), ample_partitions(rows.sparkSession))
+    is_hot, salt = F.col(on).isin(list(hot)), F.pmod(F.hash(spread_by), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(on), salt).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    repeated = others.withColumn("_salt", F.explode(every_salt))
+    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, on: str, spread_by: str) -> dict[Hashable, int]:
+    """The hottest keys, with their estimated numbers of rows."""
+    one_in = max(ROWS_PER_TASK // _SAMPLED_PER_HOT_KEY, 1)
+    sample = rows.where(F.xxhash64(spread_by) % one_in == 0)
+    sizes = sample.groupBy(on).agg((F.count("*") * one_in).alias("_rows"))
+    hot = sizes.where(F.col("_rows") > ROWS_PER_TASK)
+    return dict(map(tuple, hot.orderBy(F.desc("_rows")).take(_MAX_HOT_KEYS)))
+
+
 def look_up_hot_keys(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str) -> DataFrame:
     """Left-join rows that repeat some keys very often to a lookup table.
 
-    A lookup that proves small is broadcast. Otherwise it is repeated once per salt, and the rows of
-    a key are spread over the salts by their column `spread_by`.
+    A lookup that proves small is broadcast, and any other goes through `salted_join`.
     """
     lookup, is_small = _measured(lookup)
     if is_small:
         return rows.join(F.broadcast(lookup), on, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated, [on, "_salt"], "left").drop("_salt")
+    return salted_join(rows, lookup, on, spread_by, "left")
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:

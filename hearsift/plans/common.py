@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import exact_sum, mean_of
 from hearsift.functions.dates import week_start
+from hearsift.operators.joins import salted_join
 from hearsift.operators.ranking import first_per_key
 
 # Shorter keywords are left out of word clouds; the lists of complaints ask for one character more.
@@ -22,11 +23,12 @@ SMOOTHING_WEEKS = 4
 def join_pairs(feedback: DataFrame, results: DataFrame) -> DataFrame:
     """Every result with its feedback and that feedback's `week_start`, which may be null.
 
-    Both sides grow together, so the join is left to Spark. It pushes a report's filters into the
-    scans, reads only the columns used, and splits the partition of an item with very many results.
+    Both sides grow together, so neither is marked for broadcast. A report's filters reach the
+    scans, only the columns used are read, and an item with very many results is spread over tasks.
     """
-    joined = feedback.join(results, "feedback_id")
-    return joined.withColumn("week_start", week_start("feedback_date"))
+    joined = salted_join(results, feedback, "feedback_id", spread_by="processed_id")
+    columns = dict.fromkeys([*feedback.columns, *results.columns])
+    return joined.select(*columns, week_start("feedback_date").alias("week_start"))
 
 
 def dated(pairs: DataFrame) -> DataFrame:

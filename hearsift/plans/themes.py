@@ -1,12 +1,15 @@
 """Group the keywords of negative feedback into themes, by which keywords appear together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsift.functions.arithmetic import commonest
 from hearsift.operators.cooccurrence import closest_companions
-from hearsift.operators.execution import checkpointed
+from hearsift.operators.execution import checkpointed_with
 from hearsift.operators.forests import with_roots
+from hearsift.operators.joins import salted_join
 from hearsift.plans.common import MIN_KEYWORD_LENGTH, negative
 
 
@@ -16,12 +19,14 @@ def keyword_themes(results: DataFrame) -> DataFrame:
     A keyword's partner is the keyword that shares most results with it. A theme is a set of
     keywords connected through partners, and is named after its commonest member.
     """
-    partners = checkpointed(keyword_partners(results))
+    partners, keywords = checkpointed_with(keyword_partners(results), F.count("*"))
+    # A very common keyword is the partner of most others, and so the root of their theme.
+    join = partial(salted_join, spread_by="keyword", most_per_key=keywords)
 
     # Sharing is symmetric and ties always go the same way, so following partners ends in a mutual
     # couple and never in a longer cycle. Cutting one link of each couple leaves a forest.
     returned = partners.selectExpr("keyword AS partner", "partner AS partner_of_partner")
-    linked = partners.where("partner IS NOT NULL").join(returned, "partner")
+    linked = join(partners.where("partner IS NOT NULL"), returned, "partner")
     parent = F.expr("if(partner_of_partner = keyword, least(keyword, partner), partner)")
     members = with_roots(linked.select(*partners.columns, parent.alias("root")), "keyword", "root")
 
@@ -31,7 +36,7 @@ def keyword_themes(results: DataFrame) -> DataFrame:
     alone = partners.where("partner IS NULL").selectExpr(
         "*", "keyword AS theme", "1L AS theme_size"
     )
-    return alone.unionByName(members.join(themes, "root").drop("root"))
+    return alone.unionByName(join(members, themes, "root").drop("root"))
 
 
 def keyword_partners(results: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def track_topic_changes(
         )
         transaction.replace(TOPIC_CHANGES, week_on_week(counts))
 
-    needed = results.select("feedback_id", "topic_label")
+    needed = results.select("processed_id", "feedback_id", "topic_label")
     return apply_exactly_once(needed, warehouse, "topic_changes", apply, trigger)
 
 

@@ -16,6 +16,11 @@ from hearsift.operators.ranking import number_rows, top_per_group
 from tests.rows import physical_plan, settings, sorted_values
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+PLAIN_SHUFFLES = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 16,
+}
 
 
 @pytest.mark.parametrize("within", [[], ["team"]])
@@ -66,6 +71,40 @@ def test_id_filters_and_hot_lookups_give_the_same_rows_at_any_size(spark, monkey
     assert sorted_values(found, "label") == [None, *["hot"] * 99]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("kind", ["long", "string", "binary"])
+def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, monkeypatch, how, kind):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END"
+    rows = spark.range(9000).selectExpr("id", f"CAST(string({key}) AS {kind}) AS key")
+    others = spark.range(8000).selectExpr(f"CAST(string(id div 2) AS {kind}) AS key", "id AS other")
+    with settings(spark, PLAIN_SHUFFLES):
+        joined = joins.salted_join(rows, others, "key", "id", how, most_per_key=9000)
+        assert sorted_values(joined) == sorted_values(rows.join(others, "key", how))
+        placed = joined.select("key", F.spark_partition_id()).collect()
+    assert max(Counter(placed).values()) < 2000
+
+
+def test_keys_beyond_the_hottest_are_joined_whole(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    rows = spark.range(4500).selectExpr("id", "id % 1500 AS key")
+    others = spark.range(1500).toDF("key")
+    joined = joins.salted_join(rows, others, "key", "id", most_per_key=3)
+    assert sorted_values(joined, "id") == list(range(4500))
+
+
+def test_a_join_without_hot_keys_is_left_plain(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BYTES_PER_TASK", 0)
+    joined = joins.salted_join(spark.range(100), spark.range(10), "id", "id")
+    assert "_salt" not in physical_plan(joined)
+
+
+def test_roots_below_a_parent_with_most_of_the_nodes(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    nodes = spark.range(200).selectExpr("id", "greatest(least(id - 1, 3), 0) AS parent")
+    assert sorted_values(with_roots(nodes, "id", "parent")) == [(node, 0) for node in range(200)]
+
+
 def test_roots_of_a_long_chain_and_a_lone_node(spark):
     nodes = spark.range(-1, 100).selectExpr("id", "if(id <= 0, id, id - 1) AS parent")
     roots = sorted_values(with_roots(nodes, "id", "parent"))

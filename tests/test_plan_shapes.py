@@ -9,11 +9,13 @@ from hearsift.enrichment.backlog import enrich_backlog, waiting_feedback
 from hearsift.enrichment.queries import word_list_model
 from hearsift.ingest import queries as ingest
 from hearsift.ingest.dedupe import new_items
+from hearsift.operators import joins
 from hearsift.operators.joins import IdFilter
 from hearsift.plans import queries as plans
+from hearsift.plans.common import join_pairs, negative
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK, STAGED_FEEDBACK
 from hearsift.warehouse.data_folders import read_table, working_copy
-from tests.rows import fill, item, physical_plan, settings, values
+from tests.rows import fill, item, physical_plan, result, settings, sorted_values, values
 
 NEED_THE_TEXT = {
     "vw_feedback_enriched",
@@ -49,6 +51,21 @@ def test_filters_on_pairs_reach_both_scans(large, small_data):
     assert "EqualTo(sentiment,negative)" in plan
 
 
+def test_an_item_with_most_results_is_salted_and_filters_still_reach_the_scans(
+    large, warehouse, monkeypatch
+):
+    monkeypatch.setattr(joins, "BYTES_PER_TASK", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    results = [result(n, min(n, 3), sentiment="negative") for n in range(1, 100)]
+    fill(warehouse, [item(n) for n in (1, 2, 3)], results)
+    pairs = join_pairs(warehouse.read(RAW_FEEDBACK), warehouse.read(PROCESSED_FEEDBACK))
+    report = negative(pairs).where("source != 'yelp'").groupBy("feedback_id").count()
+    plan = physical_plan(report)
+    assert "_salt" in plan and "raw_text" not in plan
+    assert "EqualTo(sentiment,negative)" in plan and "Not(EqualTo(source,yelp))" in plan
+    assert sorted_values(report) == [(1, 1), (2, 1), (3, 97)]
+
+
 def test_the_word_cloud_does_not_rank_the_whole_vocabulary_in_one_task(large, small_data):
     steps = operators(plans.keyword_cloud(large, small_data))
     assert steps.index("TakeOrderedAndProject") < steps.index("Window")
