@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearsift.enrichment.backlog import enrich
 from hearsift.enrichment.model import Model
-from hearsift.operators.joins import lookup_side, without_keys
+from hearsift.operators.joins import IdFilter, without_keys
 from hearsift.plans.common import latest_results
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Warehouse
@@ -17,22 +17,22 @@ def reprocess_outdated(warehouse: Warehouse, model: Model, version: str) -> Data
 
     An item whose latest result has that version keeps it. Any other gets a new result in place of
     all its old ones. Where none can be made, say because the model fails, the latest one stays.
-    Returns the rewritten table, with `reprocessed` set on the new rows.
+    Only the files that hold replaced results are rewritten. Returns the table as it is then, with
+    `reprocessed` set on the new rows.
     """
     is_current = F.col("processing_version").eqNullSafe(version)
     with logged_run(warehouse) as run:
         with warehouse.transaction() as transaction:
-            latest = latest_results(transaction.read(PROCESSED_FEEDBACK))
-            outdated = lookup_side(latest.where(~is_current).select("feedback_id"))
-            texts = transaction.read(RAW_FEEDBACK).join(outdated, "feedback_id", "left_semi")
-
-            transaction.clear(PROCESSED_FEEDBACK)
+            old = transaction.read(PROCESSED_FEEDBACK)
+            last_old_id = transaction.last_id(PROCESSED_FEEDBACK)
+            latest = latest_results(old)
+            outdated = IdFilter.of(latest.where(~is_current))
+            texts = outdated.select(transaction.read_stored(RAW_FEEDBACK))
             renewed = enrich(transaction, texts, model, version)
-            staying = latest.where(is_current)
-            if renewed.stored.count < outdated.count():
-                staying = without_keys(latest, renewed.stored.rows, ["feedback_id"])
-            kept = transaction.append(PROCESSED_FEEDBACK, staying)
+
+            staying = without_keys(latest, renewed.stored.rows, ["feedback_id"])
+            replaced = without_keys(old, staying, ["processed_id"])
+            transaction.delete(PROCESSED_FEEDBACK, IdFilter.of(replaced, "processed_id"))
         renewed.add_to(run)
-    return kept.rows.withColumn("reprocessed", F.lit(False)).unionByName(
-        renewed.stored.rows.withColumn("reprocessed", F.lit(True))
-    )
+    is_new = F.col("processed_id") > last_old_id
+    return transaction.read(PROCESSED_FEEDBACK).withColumn("reprocessed", is_new)

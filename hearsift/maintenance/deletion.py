@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from hearsift.ingest.dedupe import ITEM_KEY
 from hearsift.operators.execution import checkpointed, in_parallel
-from hearsift.operators.joins import IdFilter, lookup_side
+from hearsift.operators.joins import IdFilter, look_up_hot_keys
 from hearsift.operators.rules import repeated_keys
 from hearsift.plans.common import result_counts
-from hearsift.schema import Table
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.warehouse import Transaction, Warehouse
 
@@ -43,22 +42,20 @@ def delete_surplus_copies(warehouse: Warehouse) -> DataFrame:
 
 def surplus_copies(feedback: DataFrame) -> DataFrame:
     """All but the earliest ingested row of each item, with that row's id as `kept_feedback_id`."""
-    keyed = feedback.where("source_id IS NOT NULL")
+    item = F.concat_ws(":", F.octet_length("source"), *ITEM_KEY)
+    keyed = feedback.where("source_id IS NOT NULL").withColumn("item", item)
     first = F.min(F.struct("ingested_at", "feedback_id"))["feedback_id"].alias("kept_feedback_id")
+    repeated = repeated_keys(keyed, ["item"], first)
     return (
-        keyed.join(lookup_side(repeated_keys(keyed, ITEM_KEY, first)), list(ITEM_KEY))
+        look_up_hot_keys(keyed, repeated, "item", spread_by="feedback_id")
         .where("feedback_id != kept_feedback_id")
         .select("feedback_id", *ITEM_KEY, "kept_feedback_id")
     )
 
 
 def _delete(transaction: Transaction, ids: IdFilter) -> None:
-    def purge(table: Table) -> None:
-        if files := transaction.files_with(table, ids.select):
-            transaction.rewrite(table, files, ids.exclude)
-
     if ids.count:
         tables = (RAW_FEEDBACK, PROCESSED_FEEDBACK)
         # An item that has no result yet may be getting one from a job that is running just now.
         transaction.claim(PROCESSED_FEEDBACK)
-        in_parallel(transaction.spark, *(partial(purge, table) for table in tables))
+        in_parallel(transaction.spark, *(partial(transaction.delete, each, ids) for each in tables))

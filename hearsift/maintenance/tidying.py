@@ -1,14 +1,16 @@
-"""Restore the rule that a processed item has one result and a waiting item has none."""
+"""Restore the rule that a processed item has one result and a waiting item has none.
+
+Both jobs decide on narrow columns, and rewrite only the files that hold a row to change.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearsift.operators.joins import lookup_side
+from hearsift.operators.joins import IdFilter, lookup_side, salted_join
 from hearsift.operators.rules import repeated_keys
 from hearsift.plans.common import result_counts
-from hearsift.schema import Table
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
-from hearsift.warehouse import Transaction, Warehouse
+from hearsift.warehouse import Warehouse
 
 
 def keep_latest_results(warehouse: Warehouse) -> DataFrame:
@@ -20,40 +22,37 @@ def keep_latest_results(warehouse: Warehouse) -> DataFrame:
         results = transaction.read(PROCESSED_FEEDBACK)
         latest = F.max(F.struct("processed_at", "processed_id"))["processed_id"].alias("latest_id")
         contested = lookup_side(repeated_keys(results, ["feedback_id"], latest))
-        remaining = (
-            results.join(contested, "feedback_id", "left")
-            .where("latest_id IS NULL OR latest_id = processed_id")
-            .withColumn("results_dropped", F.expr("coalesce(row_count - 1, 0)"))
-        )
-        return _rewrite(transaction, PROCESSED_FEEDBACK, remaining, "results_dropped", contested)
+        rivals = salted_join(results, contested, "feedback_id", spread_by="processed_id")
+        superseded = IdFilter.of(rivals.where("processed_id != latest_id"), "processed_id")
+        transaction.delete(PROCESSED_FEEDBACK, superseded)
+    remaining = transaction.read(PROCESSED_FEEDBACK).join(contested, "feedback_id", "left")
+    return remaining.selectExpr(*results.columns, "coalesce(row_count - 1, 0) AS results_dropped")
 
 
 def correct_processed_flags(warehouse: Warehouse) -> DataFrame:
-    """Set is_processed exactly on the items that have a result.
+    """Store is_processed exactly on the items that have a result.
 
-    Returns the rewritten feedback, with the earlier flag as `was_processed`.
+    Returns the feedback as it is then, with the flag as it read before in `was_processed`.
     """
     with warehouse.transaction() as transaction:
-        feedback = transaction.read(RAW_FEEDBACK)
-        counts = result_counts(transaction.read(PROCESSED_FEEDBACK))
+        before = transaction.read(RAW_FEEDBACK)
         corrections = lookup_side(
-            feedback.join(counts, "feedback_id", "left")
+            transaction.read_stored(RAW_FEEDBACK)
+            .join(result_counts(transaction.read(PROCESSED_FEEDBACK)), "feedback_id", "left")
             .where("is_processed = (result_count IS NULL)")
             .selectExpr("feedback_id", "NOT is_processed AS corrected")
+            .join(before.selectExpr("feedback_id", "is_processed AS earlier"), "feedback_id")
         )
-        corrected = feedback.join(corrections, "feedback_id", "left").withColumns(
-            {
-                "was_processed": F.col("is_processed"),
-                "is_processed": F.coalesce("corrected", "is_processed"),
-            }
-        )
-        return _rewrite(transaction, RAW_FEEDBACK, corrected, "was_processed", corrections)
 
+        def wrong(rows: DataFrame) -> DataFrame:
+            return rows.join(corrections, "feedback_id", "left_semi")
+
+        def corrected(rows: DataFrame) -> DataFrame:
+            flag = F.coalesce("corrected", "is_processed")
+            return rows.join(corrections, "feedback_id", "left").withColumn("is_processed", flag)
 
-def _rewrite(
-    transaction: Transaction, table: Table, rows: DataFrame, reported: str, changes: DataFrame
-) -> DataFrame:
-    """Store `rows` unless there are no `changes`, and return them with the `reported` column."""
-    if changes.isEmpty():
-        return table.conform(rows, reported)
-    return transaction.replace(table, rows, keep=[reported]).rows
+        if files := transaction.files_with(RAW_FEEDBACK, wrong):
+            transaction.rewrite(RAW_FEEDBACK, files, corrected)
+            transaction.trust_stored_flags()
+    after = transaction.read(RAW_FEEDBACK).join(corrections, "feedback_id", "left")
+    return after.selectExpr(*before.columns, "coalesce(earlier, is_processed) AS was_processed")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearsift.operators.execution import ample_partitions
+from hearsift.operators.joins import IdFilter
 from hearsift.schema import Table
 from hearsift.sources.filesystem import FileInfo, FileSystem
 from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
@@ -78,7 +79,12 @@ class Transaction(Snapshot):
             last_id=self.last_id(table),
             rewrites=self.state(table).rewrites + 1,
         )
-        if table == RAW_FEEDBACK and FLAGS_COVER in self.bookmarks:
+        if table == RAW_FEEDBACK:
+            self.trust_stored_flags()
+
+    def trust_stored_flags(self) -> None:
+        """Note that the stored processed flags take all results so far into account."""
+        if FLAGS_COVER in self.bookmarks:
             self.bookmarks[FLAGS_COVER] = self.last_id(PROCESSED_FEEDBACK)
 
     def replace(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> Written:
@@ -109,6 +115,11 @@ class Transaction(Snapshot):
         )
         return self._write(table, change(self._scan(sorted(replaced), table.schema)))
 
+    def delete(self, table: Table, ids: IdFilter) -> None:
+        """Remove the rows that have one of the `ids`, rewriting only the files that hold them."""
+        if ids.count and (files := self.files_with(table, ids.select)):
+            self.rewrite(table, files, ids.exclude)
+
     def withdraw(self, table: Table, folder: str) -> bool:
         """Take the folder of an earlier write out of a table. False if it has been rewritten."""
         state = self.state(table)

@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 
 from hearsift.enrichment.backlog import enrich, enrich_backlog, waiting_feedback
+from hearsift.enrichment.reprocessing import reprocess_outdated
 from hearsift.enrichment.word_list import WordListModel
 from hearsift.maintenance.compaction import Compacted, compact, compact_tables, file_ranges
 from hearsift.maintenance.deletion import delete_feedback, delete_surplus_copies
@@ -95,6 +96,37 @@ def test_deletion_rewrites_only_the_files_that_hold_the_ids(spark, warehouse):
         assert sorted_values(warehouse.read(table), "feedback_id") == list(range(2, 9))
 
 
+def reprocess(warehouse):
+    return reprocess_outdated(warehouse, WordListModel(cue_terms(warehouse.spark)), "v2")
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (keep_latest_results, PROCESSED_FEEDBACK),
+        (reprocess, PROCESSED_FEEDBACK),
+        (correct_processed_flags, RAW_FEEDBACK),
+    ],
+)
+def test_tidying_leaves_the_files_alone_that_need_no_change(warehouse, job, table):
+    fill(warehouse, [item(1, is_processed=True)], [result(1, 1, processing_version="v2")])
+    fill(warehouse, [item(2)], [result(2, 2), result(3, 2)])
+    tidy, untidy = warehouse.snapshot().files(table)
+    assert sorted_values(job(warehouse), "feedback_id") == [1, 2]
+    files = warehouse.snapshot().files(table)
+    assert tidy in files and untidy not in files
+    job(warehouse)
+    assert warehouse.snapshot().files(table) == files
+
+
+def test_correcting_flags_stores_those_that_readers_had_to_derive(spark, warehouse):
+    enrich_backlog(fill(warehouse, [item(1)]), WordListModel(cue_terms(spark)))
+    flags = correct_processed_flags(fill(warehouse, [item(2)]))
+    assert sorted_values(flags, "was_processed", "is_processed") == [(False, False), (True, True)]
+    stored = warehouse.snapshot().read_stored(RAW_FEEDBACK)
+    assert sorted_values(stored, "feedback_id", "is_processed") == [(1, True), (2, False)]
+
+
 @pytest.mark.parametrize("deletion_commits_first", [True, False])
 def test_a_deletion_during_enrichment_leaves_no_orphan(
     spark, warehouse, monkeypatch, deletion_commits_first
