@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hearsift.operators.execution import checkpointed_with
 from hearsift.operators.forests import with_roots
+from hearsift.operators.joins import salted_join
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -26,18 +27,20 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component` to rows with a `node`: the smallest node that `edges` (left, right) reach.
 
     In each round every node hooks on to its smallest neighbour and the trees are contracted. Two
-    rounds at least halve a component; a star takes one. Neighbours are only ever aggregated, so a
-    node may have any number of them.
+    rounds at least halve a component; a star takes one. Neighbours are aggregated or joined by
+    salts, so a node may have any number of them.
     """
     edges, remaining = checkpointed_with(edges.select("left", "right"), F.count("*"))
-    rounds = []
+    largest_tree, rounds = remaining + 1, []
     while remaining:
         ends = edges.withColumn("node", F.explode(F.array("left", "right")))
         hooks = ends.groupBy("node").agg(F.min(F.least("left", "right")).alias("root"))
         roots = with_roots(hooks, "node", "root")
         rounds.append(roots)
-        contracted = _relabelled(_relabelled(edges, "left", roots), "right", roots)
-        between_trees = contracted.where(F.col("left") != F.col("right")).distinct()
+        contracted = edges.withColumn("edge", F.xxhash64("left", "right"))
+        for end in ("left", "right"):
+            contracted = _relabelled(contracted, end, roots, "edge", remaining)
+        between_trees = contracted.drop("edge").where(F.col("left") != F.col("right")).distinct()
         edges, remaining = checkpointed_with(between_trees, F.count("*"))
 
     nodes = nodes.withColumn("component", F.col("node"))
@@ -46,11 +49,13 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # Later rounds have far fewer nodes, so they are composed first.
     roots = rounds.pop()
     for earlier in reversed(rounds):
-        roots = _relabelled(earlier, "root", roots)
-    return _relabelled(nodes, "component", roots)
+        roots = _relabelled(earlier, "root", roots, "node", largest_tree)
+    return _relabelled(nodes, "component", roots, "node", most_per_node=1)
 
 
-def _relabelled(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _relabelled(
+    rows: DataFrame, column: str, roots: DataFrame, spread_by: str, most_per_node: int
+) -> DataFrame:
     """Replace the nodes in `column` by their roots, where they have one."""
-    found = rows.join(roots.toDF(column, "_root"), column, "left")
+    found = salted_join(rows, roots.toDF(column, "_root"), column, spread_by, "left", most_per_node)
     return found.withColumn(column, F.coalesce("_root", column)).select(rows.columns)

@@ -12,7 +12,8 @@ A frame of *members* has one row per set: the `_SET_FACTS`, its `group`, and tha
 `population`, `group_weight`, `smallest` size, number of `chunks` and most central member, `pivot`.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from hearsift.llm.jaccard.settings import JoinSettings
 from hearsift.llm.jaccard.tiles import BOTH, LEFT, RIGHT, TILE_KEY, tile_links
 from hearsift.operators.execution import checkpointed, checkpointed_with
-from hearsift.operators.joins import lookup_side
+from hearsift.operators.joins import lookup_side, salted_join
 from hearsift.operators.ranking import first_per_key
 
 # Pivots are tried again only while a round settles at least this share of the crowded sets.
@@ -31,6 +32,9 @@ _SET_FACTS = ("node", "size", "reach", "weight", "centrality")
 # The kinds of group. A group's number is made of its kind and the node that it is named after.
 _KINDS = _OPEN, _LOOSE, _SETTLED = range(3)
 
+# Joins rows with a `node` to others on a column, such as a group, that very many sets may share.
+_SharedKeyJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def find_links(sets: DataFrame, settings: JoinSettings, spanning: bool) -> DataFrame:
     """Links (left, right, similarity) between distinct sets, each named by its smallest node.
@@ -42,22 +46,23 @@ def find_links(sets: DataFrame, settings: JoinSettings, spanning: bool) -> DataF
     """
     linkable = sets.where("matches > 0").drop("id", "text_hash", "suffix")
     distinct = first_per_key(linkable, ["fingerprint"], ["node"])
-    members, crowded = _measured(_grouped(distinct), settings)
+    join = partial(salted_join, spread_by="node", most_per_key=linkable.count())
+    members, crowded = _measured(_grouped(distinct, join), settings, join)
     edges = []
     while spanning and crowded:
         found = tile_links(_pivot_seats(members), sets, settings, spanning=False)
         to_pivots, settled = checkpointed_with(found, F.count("*"))
         edges.append(to_pivots.where(F.col("left") != F.col("right")))
         was_worthwhile = settled >= _WORTHWHILE_SHARE * crowded
-        members, crowded = _measured(_settle(members, to_pivots), settings)
+        members, crowded = _measured(_settle(members, to_pivots), settings, join)
         if not was_worthwhile:
             break
-    visits = checkpointed(_visits(members, distinct))
-    seats = _home_seats(members).union(_visit_seats(members, visits, settings))
+    visits = _visits(members, distinct)
+    seats = _home_seats(members).union(_visit_seats(members, visits, settings, join))
     return reduce(DataFrame.union, edges, tile_links(seats, sets, settings, spanning))
 
 
-def _grouped(distinct: DataFrame) -> DataFrame:
+def _grouped(distinct: DataFrame, join: _SharedKeyJoin) -> DataFrame:
     """The sets that share a prefix shingle with another, each in its first group."""
     postings = distinct.select(*_SET_FACTS, F.explode("prefix").alias("shingle"))
     leaders = (
@@ -68,7 +73,7 @@ def _grouped(distinct: DataFrame) -> DataFrame:
     )
     leader = F.max(F.struct("lead", "leader"))["leader"]
     kind = F.when(F.col("reach") < F.col("size"), _LOOSE).otherwise(_OPEN)
-    return postings.join(leaders, "shingle").groupBy(*_SET_FACTS).agg(_group(leader, kind))
+    return join(postings, leaders, "shingle").groupBy(*_SET_FACTS).agg(_group(leader, kind))
 
 
 def _group(node: Column, kind: Column | int) -> Column:
@@ -95,7 +100,9 @@ def _every_chunk(chunks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(chunks) - 1))
 
 
-def _measured(grouped: DataFrame, settings: JoinSettings) -> tuple[DataFrame, int]:
+def _measured(
+    grouped: DataFrame, settings: JoinSettings, join: _SharedKeyJoin
+) -> tuple[DataFrame, int]:
     """The members of the groups as they are now, and how many are in crowded groups."""
     grouped = checkpointed(grouped)
     groups = lookup_side(
@@ -108,7 +115,7 @@ def _measured(grouped: DataFrame, settings: JoinSettings) -> tuple[DataFrame, in
         )
     )
     crowded = groups.where(_is_crowded()).agg(F.sum("population")).first()[0]
-    return grouped.join(groups, "group"), crowded or 0
+    return join(grouped, groups, "group"), crowded or 0
 
 
 def _settle(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
@@ -167,17 +174,20 @@ def _home_seats(members: DataFrame) -> DataFrame:
     return _seated(paired, "group", F.least(own, other), F.greatest(own, other), side)
 
 
-def _visit_seats(members: DataFrame, visits: DataFrame, settings: JoinSettings) -> DataFrame:
+def _visit_seats(
+    members: DataFrame, visits: DataFrame, settings: JoinSettings, join: _SharedKeyJoin
+) -> DataFrame:
     """Tiles of each host with its guests, who come in parties so that the host travels less."""
+    visits, count = checkpointed_with(visits, F.count("*"))
     parties = lookup_side(
         visits.groupBy("host").agg(
             F.ceil(F.sum("guest_weight") / settings.chunk_weight).alias("parties"),
             F.min("guest_smallest").alias("smallest_guest"),
         )
     )
-    invitations = lookup_side(visits.join(parties, "host"))
-    hosts = members.join(parties, F.col("group") == F.col("host"))
-    guests = members.join(invitations, F.col("group") == F.col("guest"))
+    invitations = lookup_side(salted_join(visits, parties, "host", "guest", most_per_key=count))
+    hosts = join(members.withColumnRenamed("group", "host"), parties, "host")
+    guests = join(members.withColumnRenamed("group", "guest"), invitations, "guest")
     hosts = hosts.where("reach >= smallest_guest").withColumn("other", _every_chunk("parties"))
     guests = guests.where("reach >= host_smallest").withColumn("other", _every_chunk("host_chunks"))
     return _seated(hosts, "host", _own_chunk("chunks"), -1 - F.col("other"), F.lit(LEFT)).union(

@@ -6,6 +6,8 @@ with nothing. Every row is a document of its own, also if its integer id is repe
 Columns other than the id and the text play no part, whatever their names.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from hearsift.llm.jaccard.candidates import find_links
 from hearsift.llm.jaccard.prefixes import shingle_sets
 from hearsift.llm.jaccard.settings import JoinSettings
 from hearsift.llm.storage import releasing_shuffles
+from hearsift.operators.joins import salted_join
 from hearsift.operators.ranking import first_per_key
 
 
@@ -34,7 +37,10 @@ def near_duplicate_groups(
     components = distinct.groupBy("component").agg(
         F.min("set_id").alias("component_id"), F.sum("copies").alias("component_size")
     )
-    return sets.join(distinct.join(components, "component"), "fingerprint").select(
+    # Much of a corpus may be in one component, or even be copies of one text.
+    join = partial(salted_join, spread_by="node", most_per_key=sets.count())
+    labelled = join(distinct, components, "component").drop("node")
+    return join(sets, labelled, "fingerprint").select(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
         "set_id",
@@ -104,4 +110,4 @@ def _distinct(sets: DataFrame) -> DataFrame:
 def _with_components(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     with releasing_shuffles(sets.sparkSession):
         edges = find_links(sets, settings, spanning=True)
-        return with_components(_distinct(sets), edges).drop("node")
+        return with_components(_distinct(sets), edges)

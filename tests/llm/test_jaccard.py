@@ -1,6 +1,7 @@
 """The Jaccard join, against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -17,7 +18,9 @@ from hearsift.llm.jaccard import (
     similar_pairs,
 )
 from hearsift.llm.jaccard.prefixes import cheapest_matches
+from hearsift.operators import joins
 from tests.llm.corpora import documents, edited, lower_ascii, prose, words_of
+from tests.rows import settings as session_settings
 from tests.rows import sorted_values
 
 
@@ -109,6 +112,19 @@ def test_a_crowd_costs_a_few_comparisons_each(spark, monkeypatch, variant, compo
     assert sum(seated) < 3 * 2000
 
 
+def test_groups_with_a_third_of_the_rows_are_salted_and_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    settings, base = JoinSettings(chunk_weight=8000), prose(70, 150)
+    texts = [*families(), *[prose(71, 60)] * 270, *(edited(base, n, 1) for n in range(270))]
+    unaided = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, unaided):
+        groups = near_duplicate_groups(documents(spark, texts), settings)
+        found = sorted(groups.select("doc_id", "component_id", F.spark_partition_id()).collect())
+    assert [row[1] for row in found] == smallest_reachable(len(texts), all_links(texts, settings))
+    assert max(Counter(row[1:] for row in found).values()) < 270 / 2
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     base, other = prose(0, 100), prose(1, 100)
     texts = [base, edited(base, 1, 1), base, other, other, None, "", prose(2, 9)]
