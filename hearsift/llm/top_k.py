@@ -1,7 +1,8 @@
 """Exact top-k search by inner product: tiled matrix products, and a tree of merges.
 
-Queries are dealt into blocks and candidates into shards, both of bounded size, and every block
-meets every shard in one task. Nothing is broadcast, so either side may be of any size.
+Queries are dealt into blocks and candidates into shards, both bounded in rows and in bytes, and
+every block meets every shard in one task. Nothing is broadcast, so either side may be of any size.
+A row is shuffled once per tile that it is in, so tiles are as large as a task can well hold.
 """
 
 import math
@@ -14,11 +15,17 @@ from pyspark.sql.types import IntegralType
 
 from hearsift.functions.arithmetic import ColumnOrName
 from hearsift.llm.arrays import bounds_of, enumerate_runs, list_column, run_starts
+from hearsift.llm.exchange import dealt_evenly
 
 _LONG_MAX = 2**63 - 1
 
+_BYTES_PER_COMPONENT = 8
+
 # A tile's scores are computed and reduced in strips of this many queries.
-_STRIP_QUERIES = 128
+_STRIP_QUERIES = 64
+
+# Each tile is a task of its own, up to this many.
+_MAX_TASKS = 100_000
 
 
 def quantized(vector: ColumnOrName, scale: int) -> Column:
@@ -34,9 +41,10 @@ def top_k(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     exclude_own_id: bool = False,
-    block_rows: int = 4096,
-    shard_rows: int = 8192,
+    block_rows: int = 32_768,
+    shard_rows: int = 32_768,
     fan_in: int = 32,
+    side_bytes: int = 32 * 1024 * 1024,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: query_id, rank (from 1), id and score.
 
@@ -45,8 +53,11 @@ def top_k(
     padded with zeros. Rows with a null id or vector, or with a null or non-finite component, take
     no part. Rows that share an id count as one, with their best score. Other columns are ignored,
     and if either side is empty, so is the result.
+
+    The last four parameters affect cost only. A block or shard holds about `side_bytes` of vectors
+    at most, so the longer they are, the fewer rows it has.
     """
-    if min(k, block_rows, shard_rows, fan_in - 1) < 1:
+    if min(k, block_rows, shard_rows, side_bytes, fan_in - 1) < 1:
         raise ValueError("k and the tile sizes must be positive, and the fan-in at least 2")
     is_whole = all(
         isinstance(side.schema[vector_col].dataType.elementType, IntegralType)
@@ -60,14 +71,14 @@ def top_k(
         for side in (queries, candidates)
     )
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    shards = max(math.ceil(cores / blocks), math.ceil(candidates.count() / shard_rows))
+    blocks = _parts_needed(queries, block_rows, side_bytes)
+    shards = max(math.ceil(cores / blocks), _parts_needed(candidates, shard_rows, side_bytes))
 
     def in_tiles(rows: DataFrame, block: Column, shard: Column):
         placed = rows.select("*", block.alias("block"), shard.alias("shard"))
         tiles = placed.selectExpr("id", "vector", f"block * {shards} + shard AS tile")
         # Tiles are small to read and costly to compute, so they must not be coalesced by size.
-        return tiles.repartition(max(2 * cores, blocks * shards // 8), "tile").groupBy("tile")
+        return dealt_evenly(tiles, "tile", min(blocks * shards, _MAX_TASKS))
 
     def own(parts: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(parts))
@@ -96,6 +107,11 @@ def top_k(
     )
 
 
+def _parts_needed(side: DataFrame, part_rows: int, part_bytes: int) -> int:
+    rows, components = side.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector")))).first()
+    return math.ceil(max(1, rows / part_rows, components * _BYTES_PER_COMPONENT / part_bytes))
+
+
 def _is_finite(vector: ColumnOrName) -> Column:
     # Spark orders NaN above infinity.
     return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))

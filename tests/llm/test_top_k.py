@@ -1,6 +1,7 @@
 """Exact top-k search, against scoring every pair."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,16 @@ def test_small_tiles_and_a_deep_tree_equal_brute_force(spark, kind, components,
     assert sorted_values(found) == brute_force(rows[:290], rows, 7, exclude_own_id)
 
 
+def test_long_vectors_get_more_and_smaller_tiles(spark):
+    chance = random.Random(1)
+    rows = [(vec_id, chance.choices(range(-9, 10), k=500)) for vec_id in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    found = top_k(vectors, vectors, 3, side_bytes=10 * 500 * 8)
+    assert sorted_values(found) == brute_force(rows, rows, 3, exclude_own_id=False)
+    tasks = re.findall(r"direct_shuffle_partition_id\(task#\d+\), (\d+)", physical_plan(found))
+    assert tasks and min(map(int, tasks)) >= 6 * 6
+
+
 def test_repeated_and_null_ids_huge_values_and_other_columns(spark):
     rows = [(1, [1, 0]), (1, [0, 1]), (2, [5, 0]), (2, [0, 7]), (3, [2**62, 0]), (None, [9, 9])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
