@@ -30,6 +30,9 @@ _MAX_HOT_KEYS = 1000
 # Hot keys are found in a sample that has about this many rows of a key that is barely hot.
 _SAMPLED_PER_HOT_KEY = 100
 
+# Salts reach tasks by hash, so each is kept small enough for several to meet in one.
+_SALTS_PER_TASK = 16
+
 
 def lookup_side(keys: DataFrame) -> DataFrame:
     """Compute and measure a narrow frame, and mark it for broadcast only if it proves small.
@@ -63,7 +66,8 @@ def salted_join(
     if fits_a_task or not (hot := _hot_keys(rows, on, spread_by)):
         return rows.join(others, on, how)
 
-    salts = min(math.ceil(max(hot.values()) / ROWS_PER_TASK), ample_partitions(rows.sparkSession))
+    tasks = min(math.ceil(max(hot.values()) / ROWS_PER_TASK), ample_partitions(rows.sparkSession))
+    salts = tasks * _SALTS_PER_TASK
     is_hot, salt = F.col(on).isin(list(hot)), F.pmod(F.hash(spread_by), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(on), salt).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
