@@ -11,11 +11,12 @@ from typing import Any
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsift.functions.text import words
+from hearsift.operators.execution import cached
 from hearsift.sources.filesystem import FileSystem
 
 HASH_BUCKETS = 2**16
@@ -35,6 +36,29 @@ def with_features(rows: DataFrame) -> DataFrame:
     return scaled.drop("raw_text", "words", "hashed")
 
 
+def _class_means(examples: DataFrame, sizes: list[int]) -> DataFrame:
+    """One row per `label`, with its `size` and the mean of its examples' sparse `features`.
+
+    The sums are shuffled by class and bucket, so any number of tasks can share the examples, and
+    only one number per bucket reaches the task that assembles a class.
+    """
+    vector = F.unwrap_udt("features")
+    entries = examples.select("label", F.inline(F.arrays_zip(vector["indices"], vector["values"])))
+    every_bucket = examples.sparkSession.range(len(sizes) * HASH_BUCKETS).selectExpr(
+        f"id div {HASH_BUCKETS} AS label", f"id % {HASH_BUCKETS} AS bucket", "0D AS weight"
+    )
+    size = F.lit(sizes)[F.col("label").cast("int")]
+    means = (
+        every_bucket.union(entries)
+        .groupBy("label", "bucket")
+        .agg((F.sum("weight") / size).alias("mean"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "mean")))["mean"]
+    return means.groupBy("label").agg(
+        size.alias("size"), array_to_vector(in_order).alias("features")
+    )
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """A trained model, and the value that each of its classes stands for."""
@@ -45,15 +69,15 @@ class TextClassifier:
     @classmethod
     def train(cls, examples: DataFrame, category: Column, value: Column) -> "TextClassifier":
         """Learn `category` from `features`. The aggregate `value` says what each stands for."""
-        classes = sorted(examples.groupBy(category).agg(value).collect())
+        classes = sorted(examples.groupBy(category).agg(value, F.count("*")).collect())
         if not classes:
             raise ValueError("there is no labelled feedback to learn from")
-        number = F.array_position(F.lit([row[0] for row in classes]), category) - 1
-        # Every task sends one dense vector per class, so there should be no more tasks than cores.
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        numbered = examples.select("features", number.alias("label")).coalesce(cores)
-        model = NaiveBayes(smoothing=SMOOTHING).fit(numbered)
-        return cls(model, [row[1] for row in classes])
+        categories, values, sizes = map(list, zip(*classes))
+        number = F.array_position(F.lit(categories), category) - 1
+        numbered = examples.select("features", number.alias("label"))
+        # Naive Bayes learns the same from a class's mean, weighted by its size, as from its rows.
+        with cached(_class_means(numbered, sizes)) as means:
+            return cls(NaiveBayes(smoothing=SMOOTHING, weightCol="size").fit(means), values)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":

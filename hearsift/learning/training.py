@@ -1,6 +1,7 @@
 """Train on older feedback, save the model, and try it on everything else."""
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,6 +16,11 @@ from hearsift.plans.common import latest_results
 
 log = logging.getLogger(__name__)
 
+# About this much of the examples goes to one task. As features, they take two to three times that.
+EXAMPLE_BYTES_PER_TASK = 32 * 1024 * 1024
+
+_BYTES_BESIDE_TEXT = 40
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -29,10 +35,22 @@ class Trial:
 
 
 def labelled(feedback: DataFrame, results: DataFrame) -> DataFrame:
-    """Each item's text and time of ingestion, with the labels of its latest result, if any."""
-    joined = feedback.join(latest_results(results), "feedback_id", "left")
-    labels = [target.column for target in TARGETS]
-    return joined.select("feedback_id", "raw_text", "ingested_at", *labels)
+    """Each item's text and time of ingestion, with the labels of its latest result, if any.
+
+    A cached partition is always read whole, so the join is cut to the measured size of the texts:
+    a longer history gets more partitions, not larger ones.
+    """
+    texts = feedback.select("feedback_id", "raw_text", "ingested_at")
+    labels = latest_results(results).select("feedback_id", *(target.column for target in TARGETS))
+    partitions = _partitions_for(texts)
+    texts, labels = (side.repartition(partitions, "feedback_id") for side in (texts, labels))
+    return texts.join(labels, "feedback_id", "left")
+
+
+def _partitions_for(texts: DataFrame) -> int:
+    size = texts.agg(F.sum(F.octet_length("raw_text") + _BYTES_BESIDE_TEXT)).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(size / EXAMPLE_BYTES_PER_TASK))
 
 
 def train(examples: DataFrame, target: Target, folder: str) -> None:

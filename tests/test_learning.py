@@ -3,16 +3,23 @@
 from collections import Counter
 from statistics import fmean, pstdev
 
+import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.ml.classification import NaiveBayes
+from pyspark.sql import functions as F
 
 from hearsift.enrichment.backlog import enrich_backlog
 from hearsift.enrichment.word_list import WordListModel
-from hearsift.learning import queries
+from hearsift.learning import queries, training
+from hearsift.learning.classifier import SMOOTHING, TextClassifier, with_features
 from hearsift.learning.model import LearnedModel, train_all
 from hearsift.learning.targets import SENTIMENT
 from hearsift.learning.training import train_and_try
-from hearsift.tables import PROCESSED_FEEDBACK, RAW_FEEDBACK
+from hearsift.tables import CUE_TERMS, PROCESSED_FEEDBACK, RAW_FEEDBACK
 from hearsift.vocabulary import TOPICS
+from hearsift.warehouse.data_folders import table_path
 from tests.comparison import assert_matches_sql
 from tests.rows import at, cue_terms, fill, frame, item, result, sorted_values, values
 
@@ -88,3 +95,57 @@ def test_the_learned_model_answers_the_whole_backlog(spark, odd_data):
     stored = queries.enrich_with_learned_model(spark, odd_data).select("feedback_id")
     waiting = "SELECT feedback_id FROM ({{enrichment/pending_feedback}})"
     assert_matches_sql(stored, odd_data, waiting)
+
+
+def test_class_means_give_the_same_model_as_the_examples_themselves(spark):
+    texts = [("lovely parcel", 0), ("lovely, lovely day", 0), ("", 0), ("awful parcel post", 1)]
+    rows = spark.createDataFrame([*texts, texts[0], (" ", 2)], "raw_text string, label int")
+    examples = with_features(rows)
+    model = TextClassifier.train(examples, F.col("label"), F.min("label")).model
+    expected = NaiveBayes(smoothing=SMOOTHING).fit(examples)
+    np.testing.assert_allclose(model.pi.toArray(), expected.pi.toArray(), rtol=1e-12)
+    np.testing.assert_allclose(model.theta.toArray(), expected.theta.toArray(), rtol=1e-12)
+
+
+@pytest.fixture
+def long_history(spark, tmp_path, monkeypatch) -> str:
+    """A data folder with 200 examples per core, while about 50 make a task. Items 0 and 1 wait."""
+    monkeypatch.setattr(training, "EXAMPLE_BYTES_PER_TASK", 2650)
+    kinds = [
+        ("lovely parcel", "positive", "1", "Shipping / Delivery"),
+        ("awful invoice", "negative", "-1", "Billing Issue"),
+    ]
+    columns = ("raw_text", "sentiment", "sentiment_score", "topic_label")
+    rows = [dict(zip(columns, kind)) for kind in kinds]
+    rows *= 100 * spark.sparkContext.defaultParallelism + 1
+    feedback = [item(number, **row) for number, row in enumerate(rows)]
+    results = [result(number, number, **row) for number, row in enumerate(rows)][2:]
+    for table, content in ((RAW_FEEDBACK, feedback), (PROCESSED_FEEDBACK, results)):
+        frame(spark, table, content).write.parquet(table_path(str(tmp_path), table))
+    cue_terms(spark).write.parquet(table_path(str(tmp_path), CUE_TERMS))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def examples_per_task(spark, monkeypatch):
+    """An accumulator of the examples that each task of any training reads from now on."""
+    tally = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+
+    def count() -> bool:
+        tally.add(Counter([TaskContext.get().taskAttemptId()]))
+        return True
+
+    counted, train = F.udf(count, "boolean").asNondeterministic()(), TextClassifier.train
+    monkeypatch.setattr(
+        TextClassifier, "train", lambda examples, *rest: train(examples.where(counted), *rest)
+    )
+    return tally
+
+
+def test_all_targets_are_learned_in_small_tasks(spark, long_history, examples_per_task):
+    stored = queries.enrich_with_learned_model(spark, long_history)
+    assert sorted_values(stored, "feedback_id", "sentiment", "sentiment_score", "topic_label") == [
+        (0, "positive", "1.000", "Shipping / Delivery"),
+        (1, "negative", "-1.000", "Billing Issue"),
+    ]
+    assert max(examples_per_task.value.values()) <= 100
