@@ -149,3 +149,9 @@ def test_all_targets_are_learned_in_small_tasks(spark, long_history, examples_pe
         (1, "negative", "-1.000", "Billing Issue"),
     ]
     assert max(examples_per_task.value.values()) <= 100
+
+
+def test_sentiment_is_learned_in_small_tasks(spark, long_history, examples_per_task):
+    predictions = queries.learn_sentiment(spark, long_history, cutoff=at(1))
+    assert sorted_values(predictions) == [(0, None, "positive"), (1, None, "negative")]
+    assert max(examples_per_task.value.values()) <= 100
