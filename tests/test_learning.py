@@ -155,3 +155,12 @@ def test_sentiment_is_learned_in_small_tasks(spark, long_history, examples_per_t
     predictions = queries.learn_sentiment(spark, long_history, cutoff=at(1))
     assert sorted_values(predictions) == [(0, None, "positive"), (1, None, "negative")]
     assert max(examples_per_task.value.values()) <= 100
+
+
+def test_topics_are_learned_in_small_tasks(spark, long_history, examples_per_task):
+    predictions = queries.learn_topic(spark, long_history, cutoff=at(1))
+    assert sorted_values(predictions) == [
+        (0, None, "Shipping / Delivery", "1.000"),
+        (1, None, "Billing Issue", "1.000"),
+    ]
+    assert max(examples_per_task.value.values()) <= 100
